@@ -1,0 +1,183 @@
+"""What research has found about a prospect: wealth records, notes, demographic scores and ratings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from giftferry.functions.columns import is_code, project, recode, same
+from giftferry.functions.text import fill_in
+from giftferry.operators.lookups import lookup, lookup_or_default
+from giftferry.operators.quality import accepted, rejected, screen
+from giftferry.operators.reshape import unpivot_slots
+from giftferry.plans.common.target import record_type_id
+from giftferry.plans.giving.funds import campaign_keys
+from giftferry.plans.job import Job
+from giftferry.plans.research.profiles import PROFILE_ID, profile_owners
+from giftferry.settings import DEFAULTS, RunOptions
+from giftferry.sources import storage
+from giftferry.sources.snapshot import Plan, Snapshot
+
+WEALTH, NOTES, DEMOGRAPHICS, RATINGS = "finance", "customprospect", "demogrph", "rating"
+
+# The one rating company that is named as the source of a wealth record.
+NAMED_RATING_COMPANY = "we"
+
+NOTE_FIELDS = ("cprscomm", "cprstext1", "cprstext2", "cprstext3")
+# The mark in the key of each field's note, and of a record without any note, with the source that it is given.
+NOTE_MARKS, DETAILS_MARK = "C123", "0"
+NOTE_SOURCES = {
+    "C": "Custom Prospect Comment",
+    "1": "Custom Prospect Text 1",
+    "2": "Custom Prospect Text 2",
+    "3": "Custom Prospect Text 3",
+    DETAILS_MARK: "Custom Prospect Details",
+}
+
+_AUDIT_DATES = {"created_at": "crdate", "modified_at": "moddate"}
+
+
+def screened_findings(db: Snapshot, *sources: str) -> DataFrame:
+    """The research rows of ``sources`` with their account and profile, or the ``reason`` why they are held back."""
+    owners = profile_owners(db).select("entity_id", "account_id", "is_named")
+    rows = db.table("research", *sources).withColumnRenamed("ownerid", "entity_id")
+    owned = lookup(rows, owners, "entity_id").withColumn("profile_id", fill_in(PROFILE_ID))
+    return screen(
+        db.decode(owned, data_source="srccode", wealth_type="fintype"),
+        no_account=F.expr("account_id IS NULL"),
+        no_preferred_name=F.expr("NOT is_named"),
+        unknown_type=F.expr(f"source_table = '{WEALTH}' AND wealth_type IS NULL"),
+        unknown_source=F.expr(f"source_table IN ('{WEALTH}', '{NOTES}') AND data_source IS NULL"),
+    )
+
+
+def _held_back(screened: DataFrame) -> DataFrame:
+    return rejected(screened, "source_table", "rowkey", "entity_id").withColumnRenamed("entity_id", "owner_id")
+
+
+def wealth_occurrences(db: Snapshot) -> DataFrame:
+    return project(
+        db.decode(accepted(screened_findings(db, WEALTH)), company="finratcomp"),
+        external_id=fill_in("FINC_{rowkey}"),
+        **same("account_id", "profile_id"),
+        record_type_id=record_type_id(db, "Occurrence", "Wealth"),
+        occurrence_type="wealth_type",
+        source_type="data_source",
+        other_source=F.when(is_code("finratcomp", NAMED_RATING_COMPANY), F.col("company")),
+        amount="finamount",
+        collected_at="finevaldt",
+        acquired_at="finacqdt",
+        summary="fincomm",
+        description="findescr",
+        is_active=is_code("finactive", "Y"),
+        confirmed=is_code("finlook1", "1"),
+        **_AUDIT_DATES,
+    )
+
+
+def note_occurrences(db: Snapshot) -> DataFrame:
+    """A note for each filled text field of a prospect record. A record without any still carries its details."""
+    kept = accepted(screened_findings(db, NOTES))
+    decoded = db.decode(kept, occurrence_type="cprslook1", lookup_2="cprslook2", lookup_3="cprslook3")
+    mark = F.expr(f"coalesce(substring('{NOTE_MARKS}', slot, 1), '{DETAILS_MARK}')")
+    return project(
+        unpivot_slots(decoded, {"summary": NOTE_FIELDS}, keep_empty=True).withColumn("mark", mark),
+        external_id=fill_in("NOTE_{mark}_{rowkey}"),
+        **same("account_id", "profile_id"),
+        record_type_id=record_type_id(db, "Occurrence", "Philanthropic Notes"),
+        other_source=recode("mark", NOTE_SOURCES),
+        summary="summary",
+        source_type="data_source",
+        **same("occurrence_type", "lookup_2", "lookup_3"),
+        confirmed=is_code("cprslook4", "1"),
+        **{f"amount_{number}": f"cprsmoney{number}" for number in (1, 2, 3)},
+        **{f"date_{number}": f"cprsdate{number}" for number in (1, 2, 3)},
+        **_AUDIT_DATES,
+    )
+
+
+def demographic_assessments(db: Snapshot) -> DataFrame:
+    return project(
+        db.decode(accepted(screened_findings(db, DEMOGRAPHICS)), subtype="demotype", rating_company="demortngco"),
+        external_id=fill_in("dp_{rowkey}"),
+        **same("account_id", "profile_id"),
+        assessment_type=F.lit("Demographic Profile"),
+        **same("subtype", "rating_company", "data_source"),
+        short_summary="demovalue",
+        extended_summary="democomm",
+        assessed_at="demordate",
+        is_active=is_code("demoactive", "Y"),
+        **_AUDIT_DATES,
+    )
+
+
+def rating_assessments(db: Snapshot) -> DataFrame:
+    """An assessment per rating. The legacy system knows one date for the research, so it begins and ends on it."""
+    scales = {
+        "rating_status": "ratestatus",
+        "ask_rating": "rateaskrat",
+        "cultivation_level": "ratecultiv",
+        "custom_lookup": "ratelook1",
+        "planned_giving_rating": "ratelook2",
+    }
+    decoded = db.decode(accepted(screened_findings(db, RATINGS)), **scales)
+    return project(
+        lookup_or_default(decoded, campaign_keys(db), "ratecamp", "campaign"),
+        external_id=fill_in("rtng_{rowkey}"),
+        **same("account_id", "profile_id"),
+        assessment_type=F.lit("Rating"),
+        **same(*scales, "data_source"),
+        inclination=F.expr("if(rating_status IS NULL, NULL, ratestatus)"),
+        campaign="campaign",
+        campaign_year="ratecampyr",
+        amount="rateaskamt",
+        assessed_at="ratedate1",
+        extended_summary="ratecomm",
+        research_start="ratebegin",
+        research_end="ratebegin",
+        is_active=is_code("rateflag", "Y"),
+        **_AUDIT_DATES,
+    )
+
+
+def _publish_findings(job: Job, source: str, load: Plan) -> DataFrame:
+    job.stage(profile_owners)
+    job.reject(_held_back(screened_findings(job.db, source)))
+    return job.publish_tracked(load(job.db))
+
+
+def wealth_occurrence_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Migrate wealth records; hold back those without a profile, a known type or a known source."""
+    with Job("wealth_occurrence_load", spark, source_dir, options) as job:
+        return _publish_findings(job, WEALTH, wealth_occurrences)
+
+
+def note_occurrence_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Migrate the free texts of prospect records as notes; hold back those without a profile or a known source."""
+    with Job("note_occurrence_load", spark, source_dir, options) as job:
+        return _publish_findings(job, NOTES, note_occurrences)
+
+
+def demographic_assessment_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Migrate demographic scores as assessments; hold back those whose owner has no profile."""
+    with Job("demographic_assessment_load", spark, source_dir, options) as job:
+        return _publish_findings(job, DEMOGRAPHICS, demographic_assessments)
+
+
+def rating_assessment_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Migrate prospect ratings as assessments; hold back those whose owner has no profile."""
+    with Job("rating_assessment_load", spark, source_dir, options) as job:
+        return _publish_findings(job, RATINGS, rating_assessments)
+
+
+def research_quarantine(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Split the research findings into those that the loads take and those that they hold back, and list the latter.
+
+    The two tables, ``rows/outcome=kept`` and ``rows/outcome=held_back``, come from one pass and one commit, so a
+    row is never in both or in neither.
+    """
+    with Job("research_quarantine", spark, source_dir, options) as job:
+        screened = screened_findings(job.db, WEALTH, NOTES, DEMOGRAPHICS, RATINGS)
+        split = screened.withColumn("outcome", F.expr("if(reason IS NULL, 'kept', 'held_back')"))
+        written = storage.write_table(split, job.path("rows"), partition_by=["outcome"])
+        return job.result(_held_back(written.where("outcome = 'held_back'")))
