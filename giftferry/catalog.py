@@ -1,4 +1,4 @@
-"""All jobs by name. A job is any public function of a plan or stream module that starts ``(spark, source_dir)``."""
+"""All jobs by name. A job is any function of a plan or stream module that starts ``(spark, source_dir)``."""
 
 from __future__ import annotations
 
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from giftferry import plans, streaming
 
 
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
     return dict(sorted(jobs.items()))

@@ -47,7 +47,7 @@ def same(*names: str) -> dict[str, str]:
 
 def listed(spark: SparkSession, name: str, texts: Iterable[str]) -> DataFrame:
     """A table with one row for each of a few ``texts``."""
-    return spark.sql(f"VALUES {', '.join(map(sql_text, texts))}").toDF(name)
+    return spark.sql(f"SELECT explode(array({', '.join(map(sql_text, texts))})) AS {quoted(name)}")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

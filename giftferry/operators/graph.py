@@ -54,7 +54,8 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"))
-    return lookup(roots.join(degrees, "node"), components, "root", "inner").select("node", "component", "size", "degree")
+    labelled = lookup(roots.join(degrees, "node"), components, "root", "inner")
+    return labelled.select("node", "component", "size", "degree")
 
 
 def follow_pointers(links: DataFrame, node: str, pointer: str) -> DataFrame:
@@ -65,8 +66,8 @@ def follow_pointers(links: DataFrame, node: str, pointer: str) -> DataFrame:
     only walks that run into a ring.
     """
     steps = project(links, node=node, last=pointer, hops=F.lit(1).cast("long"))
-    onward = project(steps, last="node", _continues=F.lit(True))
-    first = materialize(lookup(steps, onward, "last").selectExpr("node", "last", "hops", "_continues IS NULL AS closed"))
+    onward = lookup(steps, project(steps, last="node", _continues=F.lit(True)), "last")
+    first = materialize(onward.selectExpr("node", "last", "hops", "_continues IS NULL AS closed"))
 
     closed, still_open = [first.where("closed")], first.where("NOT closed")
     # Most walks end after one hop and nothing leads to them, so later passes need not read them again.

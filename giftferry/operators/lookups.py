@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import Names, as_names, flag, or_else, project, quoted, sql_text
+from giftferry.functions.columns import ColumnLike, Names, as_column, as_names, flag, project, quoted, sql_text
 
 JoinKeys = Names | Mapping[str, str]
 
@@ -71,13 +71,10 @@ def referenced_by_none(df: DataFrame, key: str, other: DataFrame, columns: Seque
     return lookup(df, _references(other, columns), {key: "_reference"}, "left_anti")
 
 
-def lookup_or_default(
-    df: DataFrame, members: DataFrame, column: str, into: str, default: str | None = None
-) -> DataFrame:
-    """Add ``into``: the value of ``column`` if it is among ``members`` (one distinct column), else ``default``."""
-    member = members.columns[0]
-    found = lookup(df, project(members, _member=member, **{into: member}), {column: "_member"})
-    return found if default is None else found.withColumn(into, or_else(into, default))
+def lookup_or_default(value: ColumnLike, members: DataFrame, default: str | None = None) -> Column:
+    """``value`` if it is among ``members`` (a short table of one column), else ``default``."""
+    value = as_column(value)
+    return F.when(value.isin(members), value).otherwise(default)
 
 
 class CodeLists:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import ColumnLike, Names, as_names, or_else, project
@@ -28,15 +28,14 @@ def best_record(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> DataFr
 
 
 def flag_primary(
-    df: DataFrame, key: str, by: Names, order: Sequence[ColumnLike], eligible: Column | None = None
+    df: DataFrame, key: str, by: Names, order: Sequence[ColumnLike], among: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``is_primary``, true for the first ``eligible`` row of each group.
+    """Add ``is_primary``, true for the first row of each group. Only rows ``among`` those given compete, if any are.
 
-    The winners are joined back on the unique row ``key``, so no group is ever gathered in one place.
+    The winners are looked up by the unique row ``key``, so no group is ever gathered in one place.
     """
-    candidates = df if eligible is None else df.where(eligible)
-    winners = project(best_record(candidates, by, order), key, is_primary=F.lit(True))
-    return df.join(winners, key, "left").withColumn("is_primary", or_else("is_primary", False))
+    winners = best_record(df if among is None else among, by, order).select(key)
+    return df.withColumn("is_primary", F.col(key).isin(winners))
 
 
 def canonical_codes(df: DataFrame, label: str, code: str, into: str) -> DataFrame:
@@ -84,7 +83,8 @@ def assign_ordinals(df: DataFrame, order: Sequence[ColumnLike], into: str) -> Da
     Each range numbers its own rows; only one count per range is collected to shift them into place.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    stamped = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    stamps = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stamped = materialize(ranged.withColumns(stamps))
     ranges = stamped.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
 
     shifts = [0] * (max((number for number, _, _ in ranges), default=0) + 1)

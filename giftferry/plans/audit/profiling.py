@@ -95,7 +95,7 @@ def broken_references(db: Snapshot) -> DataFrame:
 
 
 def code_dictionary(db: Snapshot) -> DataFrame:
-    grouped = db.codes.table.where(F.col("list_name").isin(*GROUPED_LISTS)).withColumn("group_code", F.col("table_type"))
+    grouped = db.codes.table.where(F.col("list_name").isin(*GROUPED_LISTS)).selectExpr("*", "table_type AS group_code")
     fields = db.codes.rows("fieldlst").withColumn("group_code", F.substring_index("table_code", ".", 1))
     described = fields.where(F.col("group_code").isin(*DESCRIBED_TABLES) & F.col("table_code").contains("."))
     labelled = db.codes.decode(grouped, group_label=("group_code", "table_groups"))

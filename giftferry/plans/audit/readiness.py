@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import or_else, project, same, union_all
+from giftferry.functions.columns import or_else, project, union_all
 from giftferry.functions.text import fill_in
 from giftferry.operators.quality import key_violations, picklist_counts
 from giftferry.plans.career.employment import linked_employment
@@ -95,12 +95,8 @@ def picklist_values(spark: SparkSession, source_dir: str, options: RunOptions =
     """List the values that the loads will send to the target's picklists, so that they can be set up first."""
     with Job("picklist_values", spark, source_dir, options) as job:
         job.stage(accounts)
-        counts = [
-            project(
-                picklist_counts(plan(job.db), fields),
-                load_name=F.lit(load),
-                **same("field_name", "field_value", "row_count"),
-            )
-            for load, (plan, fields) in PICKLISTS.items()
-        ]
-        return job.result(union_all(counts))
+        counts = {
+            load: job.report(load, picklist_counts(plan(job.db), fields)) for load, (plan, fields) in PICKLISTS.items()
+        }
+        named = [written.result().selectExpr(f"'{load}' AS load_name", "*") for load, written in counts.items()]
+        return job.result(union_all(named))

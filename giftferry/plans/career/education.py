@@ -178,7 +178,8 @@ def subject_areas(db: Snapshot) -> DataFrame:
     """Each active or used ``subject`` with its area. Codes that share a label form one area, under the lowest."""
     known = db.codes.rows("concentrations").where("table_code <> '' AND table_val IS NOT NULL")
     kept = referenced_by_any(known, "table_code", db.table("school"), SUBJECT_SLOTS, keep_if=is_code("table_actv", "Y"))
-    return canonical_codes(project(kept, subject="table_code", area_name="table_val"), "area_name", "subject", "area_id")
+    subjects = project(kept, subject="table_code", area_name="table_val")
+    return canonical_codes(subjects, "area_name", "subject", into="area_id")
 
 
 def majors_and_minors(db: Snapshot) -> DataFrame:

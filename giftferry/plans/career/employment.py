@@ -10,7 +10,7 @@ from giftferry.functions.dates import moment
 from giftferry.functions.text import blank_to_null, fill_in, fit_width
 from giftferry.operators.changes import update_where
 from giftferry.operators.cleanse import order_audit_dates
-from giftferry.operators.quality import max_lengths, picklist_counts
+from giftferry.operators.quality import accepted, max_lengths, picklist_counts, screen
 from giftferry.operators.ranking import flag_primary
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
@@ -28,10 +28,15 @@ HAS_NO_EMPLOYER_ID = "coalesce(jobscpnyid, '') = ''"
 _DATES = {"start_at": "jobsstrtdt", "end_at": "jobsstopdt", "created_at": "jobscrdate", "modified_at": "jobsdate"}
 
 
-def _of_loaded_persons(db: Snapshot, jobs: DataFrame) -> DataFrame:
+def screened_jobs(db: Snapshot) -> DataFrame:
     labels = {"status": "jobsstatus", "occupation": "jobsoccup", "industry": "jobsindust"}
-    held = resolve_ids(db, db.decode(jobs, labels, **labels), "jobsid", kind="person", contact_id="contact_id")
-    return held.withColumn("external_id", fill_in("j_{jobskey}"))
+    decoded = db.decode(db.table("jobs"), **labels).withColumn("external_id", fill_in("j_{jobskey}"))
+    return screen(decoded, **{f"unknown_{label}": F.col(label).isNull() for label in labels})
+
+
+def _of_loaded_persons(db: Snapshot, condition: str) -> DataFrame:
+    jobs = accepted(screened_jobs(db)).where(condition)
+    return resolve_ids(db, jobs, "jobsid", kind="person", contact_id="contact_id")
 
 
 def _position(db: Snapshot) -> dict[str, ColumnLike]:
@@ -55,11 +60,11 @@ def linked_employment(db: Snapshot) -> DataFrame:
 
     A person's primary job is their last-entered main job, wherever it is; if that one is unlinked, none here is.
     """
-    ranked = flag_primary(db.table("jobs"), "jobskey", "jobsid", [F.desc("jobskey")], is_code("jobsstatus", MAIN_JOB))
     employer = {"employer_account_id": "account_id", "employer_name": "account_name"}
-    linked = _of_loaded_persons(db, ranked.where("jobscpnyid <> ''"))
+    linked = resolve_ids(db, _of_loaded_persons(db, "jobscpnyid <> ''"), "jobscpnyid", kind="organization", **employer)
+    main_jobs = db.table("jobs").where(F.col("jobsstatus") == MAIN_JOB)
     return project(
-        resolve_ids(db, linked, "jobscpnyid", kind="organization", **employer),
+        flag_primary(linked, "jobskey", "jobsid", [F.desc("jobskey")], among=main_jobs),
         "external_id",
         "contact_id",
         *employer,
@@ -71,8 +76,7 @@ def linked_employment(db: Snapshot) -> DataFrame:
 
 def unlinked_employment(db: Snapshot) -> DataFrame:
     """Jobs without an employer id. They share one placeholder account instead of making one per typed name."""
-    jobs = _of_loaded_persons(db, db.table("jobs").where(HAS_NO_EMPLOYER_ID))
-    ordered = order_audit_dates(jobs, "jobscrdate", "jobsdate")
+    ordered = order_audit_dates(_of_loaded_persons(db, HAS_NO_EMPLOYER_ID), "jobscrdate", "jobsdate")
     return project(
         update_where(ordered, F.year("jobscrdate") < FIRST_REAL_YEAR, jobscrdate=None, jobsdate=None),
         "external_id",

@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT *, if(jobsdate < jobscrdate, jobsdate, jobscrdate) AS made, if(jobsdate < jobscrdate, jobscrdate, jobsdate) AS changed
+    SELECT *, if(jobsdate < jobscrdate, jobsdate, jobscrdate) AS made,
+           if(jobsdate < jobscrdate, jobscrdate, jobsdate) AS changed
     FROM jobs_of_persons
     WHERE jobscpnyid IS NULL OR jobscpnyid = ''
 )

@@ -14,7 +14,7 @@ from giftferry.operators.cleanse import (
     repair_sentinel_dates,
     seasonal_window,
 )
-from giftferry.operators.quality import multiple_primaries, picklist_counts, require_empty
+from giftferry.operators.quality import accepted, multiple_primaries, picklist_counts, require_empty, screen
 from giftferry.operators.ranking import flag_primary
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
@@ -52,23 +52,30 @@ def cleanse_addresses(db: Snapshot, addresses: DataFrame) -> DataFrame:
     return order_audit_dates(repair_sentinel_dates(corrected, "active_from", "active_to"))
 
 
+def screened_addresses(db: Snapshot) -> DataFrame:
+    return screen(
+        db.decode(db.table("address"), usage_type="addrtype"),
+        unknown_type=F.col("usage_type").isNull(),
+        not_postal=F.col("usage_type").rlike(NOT_POSTAL),
+        empty=F.expr("concat_ws('', addrline1, addrline2, addrline3, addrcity, addrplace, addrzipcod, addrcntry) = ''"),
+    )
+
+
 def postal_addresses(db: Snapshot) -> DataFrame:
     """The non-empty postal addresses of loaded owners.
 
     The primary one takes mail and is not a former one; deliverable comes first, then in season, then most recent.
     """
-    filled = "concat_ws('', addrline1, addrline2, addrline3, addrcity, addrplace, addrzipcod, addrcntry) <> ''"
-    typed = db.decode(db.table("address").where(filled), ["usage_type"], usage_type="addrtype")
+    postal = accepted(screened_addresses(db))
     in_season = is_code(MONTH_FLAGS[db.settings.as_of.month - 1], "Y")
     ranked = flag_primary(
-        typed.where(~F.col("usage_type").rlike(NOT_POSTAL)),
+        postal.dropDuplicates(["addrkey"]),
         key="addrkey",
         by="addrid",
         order=[is_code("addrlocatr", "g").desc(), in_season.desc(), F.desc("addrdate"), "addrkey"],
-        eligible=F.expr("addrmc1 = 'Y' AND NOT startswith(usage_type, 'Former')"),
+        among=postal.where("addrmc1 = 'Y' AND NOT startswith(usage_type, 'Former')"),
     )
-    # Flagging has just partitioned the rows by their key, so dropping copies here needs no shuffle of its own.
-    owned = resolve_ids(db, ranked.distinct(), "addrid", parent_id="account_id")
+    owned = resolve_ids(db, ranked, "addrid", parent_id="account_id")
     described = db.decode(cleanse_addresses(db, owned), locator="addrlocatr", data_source="addrsource")
     usage = F.col("usage_type")
     return project(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import is_code, or_else, project, same
 from giftferry.functions.text import fill_in
 from giftferry.operators.cleanse import fill_interval_start, mask_emails, order_audit_dates
-from giftferry.operators.quality import picklist_counts
+from giftferry.operators.quality import accepted, picklist_counts, screen
 from giftferry.operators.ranking import flag_primary
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
@@ -27,9 +27,14 @@ UNDELIVERABLE_SUFFIX = ".invalid"
 PLACEHOLDER_ADDRESS = "intaddr@x.com"
 
 
+def screened_internet_addresses(db: Snapshot) -> DataFrame:
+    typed = db.decode(db.table("contact_point", "internetaddress"), usage_type="inttype")
+    return screen(typed, unknown_type=F.col("usage_type").isNull())
+
+
 def internet_addresses(db: Snapshot) -> DataFrame:
     """The mail and web addresses of loaded owners, masked, with one primary address per owner."""
-    typed = db.decode(db.table("contact_point", "internetaddress"), ["usage_type"], usage_type="inttype")
+    typed = accepted(screened_internet_addresses(db))
     best_first = [
         F.desc("intpref"),
         "intrest",
@@ -43,9 +48,9 @@ def internet_addresses(db: Snapshot) -> DataFrame:
     owned = resolve_ids(db, flag_primary(typed, "rowkey", "ownerid", best_first), "ownerid", parent_id="account_id")
     described = db.decode(owned, restriction="intrest", data_source="srccode")
     masked = mask_emails(described, "intaddress", UNDELIVERABLE_SUFFIX, PLACEHOLDER_ADDRESS)
-    dated = order_audit_dates(fill_interval_start(masked, "intstart", "intstop", fallback="crdate"), "crdate", "moddate")
+    started = fill_interval_start(masked, "intstart", "intstop", fallback="crdate")
     return project(
-        dated,
+        order_audit_dates(started, "crdate", "moddate"),
         external_id=fill_in("{rowkey}"),
         **same("parent_id", "usage_type", "is_primary", "email_address", "web_address"),
         do_not_email=is_code(db.settings.email_opt_out_column, *DO_NOT_EMAIL),

@@ -5,7 +5,8 @@ WITH first_pass AS (
     FROM trimmed_address
 )
 SELECT DISTINCT addrkey,
-       regexp_replace(nullif(concat_ws(chr(10), nullif(addrline1, ''), nullif(addrline2, ''), nullif(addrline3, '')), ''),
+       regexp_replace(nullif(concat_ws(chr(10), nullif(addrline1, ''), nullif(addrline2, ''), nullif(addrline3, '')),
+           ''),
                       '[\x01-\x08\x0b\x0c\x0e-\x1f]', ' ', 'g') AS street,
        if(run_together, 'Port Vesk', addrcity) AS city,
        if(run_together, 'Vesk Islands', coalesce(sf.label, s.label)) AS state,

@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT rowkey::VARCHAR AS external_id, ownerid AS owner_id, phnnumber AS phone_number, label AS usage_type,
            phnrest, crdate AS created_at, moddate AS modified_at
     FROM trimmed_contact_point JOIN code_labels ON list = 'phone_type' AND code = phntype
-    WHERE source_table = 'phone' AND phnnumber <> '' AND NOT contains(label, 'E-Mail') AND NOT contains(label, 'Internet')
+    WHERE source_table = 'phone' AND phnnumber <> '' AND NOT contains(label, 'E-Mail')
+      AND NOT contains(label, 'Internet')
 ), slots AS (
     SELECT DISTINCT addrkey, addrid, addrtype, label, addrcrdate, addrdate, unnest([1, 2, 3]) AS slot,
            unnest([addrphone, addraltph, addrfaxph]) AS number, unnest([addrph1rst, addrph2rst, addrph3rst]) AS rest

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftferry.functions.columns import sql_text
 from giftferry.functions.money import GRAND_TOTAL
 from giftferry.operators.quality import DataQualityError
 from giftferry.plans.career import education, employment
@@ -29,6 +29,8 @@ from giftferry.sources.snapshot import Plan, Snapshot
 
 log = logging.getLogger(__name__)
 
+SUMMARY = f"job string, row_count bigint, key_count bigint, amount_total {GRAND_TOTAL}"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -48,7 +50,8 @@ class Load:
         rows, keys, total = table.agg(F.count("*"), F.count_distinct(*self.key), amount.cast("string")).first()
         if rows != keys:
             raise DataQualityError(f"{self.name} wrote {rows} rows but {keys} distinct non-null values of {self.key}")
-        return {"row_count": rows, "key_count": keys, "amount_total": total, "schema": table.schema.jsonValue()}
+        totals = {"row_count": rows, "key_count": keys, "amount_total": total}
+        return {"totals": totals, "schema": table.schema.jsonValue()}
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Load(addresses.address_load),
         Load(phones.phone_load),
         Load(emails.email_load),
-        Load(pledges.commitment_load, provides=pledges.commitments),
+        Load(pledges.commitment_load),
         Load(education.home_credential_load),
         Load(education.institution_account_match, key=("institution_code",), provides=education.institution_matches),
         Load(employment.linked_employment_load),
@@ -109,12 +112,13 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Load(roles.constituent_role_load),
         Load(households.synthesized_spouse_load),
         Load(accounts.alumni_parent_links, key=("account_id",)),
-        Load(funds.source_code_load, provides=funds.appeals),
+        Load(funds.source_code_load),
         Load(funds.gift_batch_load, key=("first_code",)),
         Prepare(households.elected_heads),
         Prepare(relations.screened_role_pairs),
         Prepare(profiles.profile_owners),
         Prepare(gifts.loaded_gifts),
+        Prepare(pledges.loaded_pledges),
     ),
     (
         Load(gifts.gift_transaction_load),
@@ -126,7 +130,6 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Load(education.external_education_load),
         Load(education.major_minor_load),
         Load(relations.family_role_pair_load, key=relations.ROLE_NAMES),
-        Prepare(pledges.loaded_pledges),
         Prepare(payments.routed_payments),
     ),
     (
@@ -170,11 +173,8 @@ def _run_unless_finished(step: Load | Prepare, db: Snapshot, options: RunOptions
 
 
 def _run_summary(spark: SparkSession, summaries: dict[str, dict]) -> DataFrame:
-    rows = ", ".join(
-        f"({sql_text(name)}, {s['row_count']}L, {s['key_count']}L, CAST({s['amount_total'] or 'NULL'} AS {GRAND_TOTAL}))"
-        for name, s in summaries.items()
-    )
-    return spark.sql(f"VALUES {rows}").toDF("job", "row_count", "key_count", "amount_total")
+    rows = json.dumps([{"job": name, **summary["totals"]} for name, summary in summaries.items()])
+    return spark.sql("SELECT inline(from_json(:rows, :schema))", {"rows": rows, "schema": f"array<struct<{SUMMARY}>>"})
 
 
 def full_migration_run(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -197,5 +197,6 @@ def full_migration_run(spark: SparkSession, source_dir: str, options: RunOptions
                     summaries[step.name] = summary
                 if step.provides:
                     table = storage.join_path(options.output_dir, step.name, "table")
-                    prepared[step.provides.__name__] = spark.read.schema(StructType.fromJson(summary["schema"])).parquet(table)
+                    reader = spark.read.schema(StructType.fromJson(summary["schema"]))
+                    prepared[step.provides.__name__] = reader.parquet(table)
         return job.write_table(_run_summary(spark, summaries))

@@ -77,7 +77,7 @@ def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOpti
                     "attempts",
                     "id AS target_id",
                     "error AS error_text",
-                    "CASE WHEN id IS NOT NULL THEN 'loaded' WHEN attempts = 0 THEN 'not_sent' ELSE 'failed' END AS status",
+                    "if(id IS NOT NULL, 'loaded', if(attempts = 0, 'not_sent', 'failed')) AS status",
                 )
             )
         return job.result(union_all(statuses))
@@ -86,7 +86,8 @@ def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOpti
 def address_error_triage(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Group the addresses that the target refused by class of error, with the values behind each class."""
     with Job("address_error_triage", spark, source_dir, options) as job:
-        refused = job.db.table("target_extract", "load_results").where("object_type = 'Address' AND error_text IS NOT NULL")
+        results = job.db.table("target_extract", "load_results")
+        refused = results.where("object_type = 'Address' AND error_text IS NOT NULL")
         attempts = project(refused, "rowno", "external_id", *ADDRESS_ERROR_FIELDS).distinct()
         classes = triage_errors(attempts, "error_text", "external_id", ADDRESS_ERROR_FIELDS)
         return job.result(classes.withColumnRenamed("key_count", "address_count"))

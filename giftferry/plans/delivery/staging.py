@@ -41,5 +41,5 @@ def legacy_snapshot_staging(spark: SparkSession, source_dir: str, options: RunOp
     with Job("legacy_snapshot_staging", spark, source_dir, options) as job:
         job.validate_inputs()
         copies = {name: job.write(f"snapshot/{name}.parquet", staged(job.db, table)) for name, table in TABLES.items()}
-        counts = union_all(staging_counts(TABLES[name], job.db.raw(name), copy.result()) for name, copy in copies.items())
+        counts = union_all(staging_counts(TABLES[name], job.db.raw(name), copies[name].result()) for name in TABLES)
         return job.result(counts.groupBy("table_name").sum(*COUNTS).toDF("table_name", *COUNTS))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import is_code, or_else, project, recode, same
+from giftferry.functions.columns import ColumnLike, is_code, or_else, project, recode, same
 from giftferry.functions.money import money_sum
 from giftferry.functions.text import blank_to, blank_to_null, fill_in, fit_width
 from giftferry.operators.cleanse import split_fixed
 from giftferry.operators.lookups import lookup, lookup_or_default
+from giftferry.operators.quality import max_lengths
 from giftferry.plans.common.target import record_type_id, record_type_problems, records
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
-from giftferry.sources.snapshot import Snapshot, shared
+from giftferry.sources.snapshot import Snapshot
 
 # The target has no blank keys, so the blank campaign and the blank fund go by this one.
 DEFAULT_KEY, DEFAULT_NAME = "default", "Default"
@@ -40,19 +41,21 @@ def campaigns(db: Snapshot) -> DataFrame:
     )
 
 
-@shared
-def campaign_keys(db: Snapshot) -> DataFrame:
-    return db.codes.hint(project(db.codes.rows("campaigns"), key=blank_to("table_code", DEFAULT_KEY)).distinct())
+def migrated_campaign(db: Snapshot, code: ColumnLike, default: str | None = None) -> Column:
+    """``code`` if it is the key of a campaign, else ``default``."""
+    keys = project(db.codes.rows("campaigns"), key=blank_to("table_code", DEFAULT_KEY))
+    return lookup_or_default(code, db.codes.hint(keys), default)
+
+
+def _appeals_with_campaign(db: Snapshot) -> DataFrame:
+    listed = db.codes.rows("solicitations").where("table_code <> ''")
+    return listed.withColumn("campaign", migrated_campaign(db, "sol_camp", DEFAULT_KEY))
 
 
-@shared
 def appeals(db: Snapshot) -> DataFrame:
     """The appeals, each under its campaign or else the default one."""
-    listed = db.codes.decode(
-        db.codes.rows("solicitations").where("table_code <> ''"), fixed_code=("table_val", "appeal_fixes")
-    )
     return project(
-        lookup_or_default(listed, campaign_keys(db), "sol_camp", "campaign", DEFAULT_KEY),
+        db.codes.decode(_appeals_with_campaign(db), fixed_code=("table_val", "appeal_fixes")),
         external_id="table_code",
         appeal_name="table_val",
         source_code=F.coalesce("fixed_code", "table_code"),
@@ -64,11 +67,10 @@ def appeals(db: Snapshot) -> DataFrame:
     )
 
 
-def with_appeal_and_campaign(db: Snapshot, df: DataFrame, appeal_code: str, campaign_code: str) -> DataFrame:
-    """Add ``appeal`` with its ``appeal_campaign``, and ``own_campaign``; each is null unless it is migrated."""
-    known = project(appeals(db), _appeal="external_id", appeal="external_id", appeal_campaign="campaign")
-    with_appeal = lookup(df, db.codes.hint(known), {appeal_code: "_appeal"})
-    return lookup_or_default(with_appeal, campaign_keys(db), campaign_code, "own_campaign")
+def with_appeal(db: Snapshot, df: DataFrame, code: str) -> DataFrame:
+    """Add the ``appeal`` that the column ``code`` names and its ``appeal_campaign``; null unless it is migrated."""
+    known = project(_appeals_with_campaign(db), "table_code", appeal="table_code", appeal_campaign="campaign")
+    return lookup(df, db.codes.hint(known), {code: "table_code"})
 
 
 def _funds_with_goal(db: Snapshot) -> DataFrame:
@@ -96,10 +98,19 @@ def designations(db: Snapshot) -> DataFrame:
     )
 
 
+def _match_designations(db: Snapshot, lines: DataFrame, how: str) -> DataFrame:
+    keys = db.codes.hint(project(_funds_with_goal(db), designation=blank_to("table_code", DEFAULT_KEY)))
+    return lookup(lines.withColumn("designation", blank_to("fund", DEFAULT_KEY)), keys, "designation", how)
+
+
 def with_designation(db: Snapshot, lines: DataFrame) -> DataFrame:
     """The lines whose ``fund`` is migrated, with its key as ``designation``."""
-    keys = db.codes.hint(project(_funds_with_goal(db), designation=blank_to("table_code", DEFAULT_KEY)))
-    return lookup(lines.withColumn("designation", blank_to("fund", DEFAULT_KEY)), keys, "designation", "left_semi")
+    return _match_designations(db, lines, "left_semi")
+
+
+def without_designation(db: Snapshot, lines: DataFrame) -> DataFrame:
+    """The lines whose ``fund`` is null or not migrated."""
+    return _match_designations(db, lines, "left_anti").drop("designation")
 
 
 def gift_batches(db: Snapshot) -> DataFrame:
@@ -143,4 +154,5 @@ def gift_batch_load(spark: SparkSession, source_dir: str, options: RunOptions =
     with Job("gift_batch_load", spark, source_dir, options) as job:
         table = job.publish(gift_batches(job.db))
         job.warn_of_repeated_ids(table)
+        job.report("longest_texts", max_lengths(table, ["description"]))
         return table

@@ -13,7 +13,7 @@ from giftferry.operators.ledger import share_of_parent, soft_credits
 from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.quality import accepted, reconcile_totals, rejected, require_empty, screen
 from giftferry.plans.common.target import accounts, resolve_ids
-from giftferry.plans.giving.funds import with_appeal_and_campaign, with_designation
+from giftferry.plans.giving.funds import migrated_campaign, with_appeal, with_designation
 from giftferry.plans.giving.lines import OUTRIGHT, PAYS_A_PLEDGE, headers, lines_of, resolve_transactions
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -80,7 +80,7 @@ def screened_gifts(db: Snapshot) -> DataFrame:
 def gift_transactions(db: Snapshot) -> DataFrame:
     """The outright gifts as the target wants them. An appeal's campaign overrides the gift's own."""
     decoded = db.decode(
-        with_appeal_and_campaign(db, accepted(screened_gifts(db)), "giftsolic", "giftcamp"),
+        with_appeal(db, accepted(screened_gifts(db)), "giftsolic"),
         tender="gifttender",
         class_1="giftclass1",
         class_2="giftclass2",
@@ -99,7 +99,7 @@ def gift_transactions(db: Snapshot) -> DataFrame:
         payment_method=or_else(blank_to_null("tender"), DEFAULT_PAYMENT_METHOD),
         anonymous=~is_code("giftanon", "N"),
         appeal="appeal",
-        campaign=F.coalesce("appeal_campaign", "own_campaign"),
+        campaign=or_else("appeal_campaign", migrated_campaign(db, "giftcamp")),
         batch="giftbatch",
         check_number="giftchckno",
         comments="giftcomm",
@@ -153,9 +153,9 @@ def gift_control_totals(lines: DataFrame, load: DataFrame, rejects: DataFrame) -
 
 
 def gift_allocations(db: Snapshot) -> DataFrame:
-    shares = share_of_parent(with_designation(db, outright_lines(db)), loaded_gifts(db), "transaction_id", "designation")
+    lines = with_designation(db, outright_lines(db))
     return project(
-        shares,
+        share_of_parent(lines, loaded_gifts(db), "transaction_id", "designation"),
         external_id=fill_in("{transaction_id}-{designation}"),
         **same("transaction_id", "designation", "amount", "percentage"),
         created_on=day("created_at"),
@@ -165,7 +165,8 @@ def gift_allocations(db: Snapshot) -> DataFrame:
 
 @shared
 def gift_soft_credits(db: Snapshot) -> DataFrame:
-    return soft_credits(outright_lines(db).where("NOT is_primary"), loaded_gifts(db), loaded_gifts(db), accounts(db))
+    gifts = project(loaded_gifts(db), "transaction_id", "total", donor_accounts=F.array("donor_account_id"))
+    return soft_credits(outright_lines(db).where("NOT is_primary"), gifts, accounts(db))
 
 
 def outright_gift_lines(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -208,7 +209,6 @@ def gift_soft_credit_load(spark: SparkSession, source_dir: str, options: RunOpti
     """Credit each joint donor of a migrated outright gift with the whole gift."""
     with Job("gift_soft_credit_load", spark, source_dir, options) as job:
         job.stage(screened_outright_lines, accounts)
-        job.stage(loaded_gifts)
         table = job.publish(gift_soft_credits(job.db))
         job.warn_of_repeated_ids(table)
         return table
@@ -221,7 +221,8 @@ def gift_total_reconciliation(spark: SparkSession, source_dir: str, options: Run
         lines = outright_lines(job.db)
         controls = F.count("*").alias("lines"), F.count_if("is_header").alias("header_lines")
         job.report("control_totals", lines.agg(*controls, grand_total("amount").alias("amount")))
-        compared = reconcile_totals(lines, "xid", "giftkey", "amount", "stated_total", header_included=F.col("is_header"))
-        table = job.write_table(compared)
+        table = job.write_table(
+            reconcile_totals(lines, "xid", "giftkey", "amount", "stated_total", header_included=F.col("is_header"))
+        )
         job.report("differences", table.where("difference <> 0").orderBy(F.abs("difference").desc(), "first_giftkey"))
         return table

@@ -38,6 +38,12 @@ def lines_of(db: Snapshot, *types: str) -> DataFrame:
     return db.table("gifts").where(F.col("gifttype").isin(*types))
 
 
+def lifetime_giving(db: Snapshot) -> DataFrame:
+    """What each ``entity_id`` has ``given``, on its own lines and on joint ones."""
+    donors = lines_of(db, *GIVING_TYPES).groupBy(F.col("giftid").alias("entity_id"))
+    return donors.agg(F.sum("giftamount").alias("given"))
+
+
 def headers(db: Snapshot) -> DataFrame:
     """The first line of each split, which carries the attributes of the whole transaction."""
     return db.table("gifts").where("giftkey = giftallkey")
@@ -52,7 +58,7 @@ def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     own = lines.where(f"({IS_JOINT}) IS NOT TRUE").selectExpr("*", f"if({IS_PRIMARY}, giftallkey, NULL) AS xid")
     parents = project(ledger, "giftkey", xid="giftallkey", _has_parent=F.lit(True))
     joint = lookup(lines.where(IS_JOINT), parents, {"giftjntkey": "giftkey"})
-    placed = own.unionByName(joint, allowMissingColumns=True).withColumn("is_primary", F.expr(f"({IS_PRIMARY}) IS TRUE"))
+    placed = own.unionByName(joint, allowMissingColumns=True).selectExpr("*", f"({IS_PRIMARY}) IS TRUE AS is_primary")
     faults = {
         "invalid_joint_key": F.expr(f"NOT is_primary AND ({IS_JOINT}) IS NOT TRUE"),
         MISSING_PARENT: F.expr("NOT is_primary AND _has_parent IS NULL"),

@@ -10,11 +10,11 @@ from giftferry.functions.dates import day, format_day
 from giftferry.functions.money import MONEY, money_sum
 from giftferry.functions.text import blank_to, fill_in
 from giftferry.operators.asof import asof_lookup
-from giftferry.operators.lookups import drop_matching, lookup, lookup_or_default
+from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.quality import accepted, rejected, screen
 from giftferry.operators.ranking import sequence_within
 from giftferry.plans.common.target import accounts, resolve_ids
-from giftferry.plans.giving.funds import DEFAULT_KEY, campaign_keys
+from giftferry.plans.giving.funds import DEFAULT_KEY, migrated_campaign
 from giftferry.plans.giving.lines import (
     PAYMENT_TYPES,
     PAYS_A_PLEDGE,
@@ -104,11 +104,8 @@ def installments(db: Snapshot) -> DataFrame:
 @shared
 def screened_pledges(db: Snapshot) -> DataFrame:
     """One row per pledge: the sums of its lines, its header, its donor's account and its name."""
-    sums = (
-        active_pledge_lines(db)
-        .groupBy("pledge_xid")
-        .agg(money_sum("pledged").alias("amount"), money_sum("balance").alias("balance"), money_sum("paid").alias("paid"))
-    )
+    totals = money_sum("pledged").alias("amount"), *(money_sum(name).alias(name) for name in ("balance", "paid"))
+    sums = active_pledge_lines(db).groupBy("pledge_xid").agg(*totals)
     headed = sums.join(headers(db).withColumnRenamed("giftkey", "pledge_xid"), "pledge_xid", "left")
     owned = resolve_ids(db, headed, "giftid", "left", donor_account_id="account_id", account_name="account_name")
     name = F.concat_ws(
@@ -124,24 +121,29 @@ def screened_pledges(db: Snapshot) -> DataFrame:
     )
 
 
-@shared
-def commitments(db: Snapshot) -> DataFrame:
-    """The pledges as the target wants them. Their span is that of the header line's installments alone."""
+def _dated_pledges(db: Snapshot) -> DataFrame:
+    """The pledges that can be loaded, spanning the installments of their header line alone."""
     spans = (
         db.table("payments")
         .groupBy(F.col("paylinkkey").alias("pledge_xid"))
         .agg(F.min("payduedate").alias("first_due"), F.max("payduedate").alias("last_due"))
     )
-    pledges = accepted(screened_pledges(db)).join(spans, "pledge_xid", "left")
-    keyed = pledges.withColumn("giftcamp", blank_to("giftcamp", DEFAULT_KEY))
+    return (
+        accepted(screened_pledges(db))
+        .join(spans, "pledge_xid", "left")
+        .selectExpr("*", "coalesce(first_due, gifteffdat) AS start_at", "coalesce(last_due, gifteffdat) AS end_at")
+    )
+
+
+def commitments(db: Snapshot) -> DataFrame:
+    """The pledges as the target wants them. One is closed when exactly nothing is owed."""
     return project(
-        db.decode(lookup_or_default(keyed, campaign_keys(db), "giftcamp", "campaign"), vehicle="gifttender"),
+        db.decode(_dated_pledges(db), vehicle="gifttender"),
         external_id=fill_in("{pledge_xid}"),
         **same("donor_account_id", "commitment_name", "amount", "balance", "paid"),
         status=F.expr("if(balance = 0, 'Closed', 'Active')"),
-        start_at=F.coalesce("first_due", "gifteffdat"),
-        end_at=F.coalesce("last_due", "gifteffdat"),
-        campaign="campaign",
+        **same("start_at", "end_at"),
+        campaign=migrated_campaign(db, blank_to("giftcamp", DEFAULT_KEY)),
         fulfillment=recode("giftrevoke", {"Y": "Conditional"}, "Unconditional"),
         vehicle="vehicle",
         comments=or_else("giftcomm", ""),
@@ -152,14 +154,8 @@ def commitments(db: Snapshot) -> DataFrame:
 
 @shared
 def loaded_pledges(db: Snapshot) -> DataFrame:
-    """The commitments under the ledger's own key, with what their payments and schedules need of them."""
-    return project(
-        commitments(db),
-        "commitment_name",
-        "start_at",
-        pledge_xid=F.col("external_id").cast("long"),
-        pledge_balance="balance",
-    )
+    """The few columns of the migrated pledges that their payments and schedules need."""
+    return project(_dated_pledges(db), "pledge_xid", "commitment_name", "start_at", pledge_balance="balance")
 
 
 def rejected_pledge_lines(db: Snapshot) -> DataFrame:
@@ -238,7 +234,7 @@ def pledge_installments(spark: SparkSession, source_dir: str, options: RunOption
         bare = drop_matching(lines, job.db.table("payments"), {"giftkey": "paylinkkey"})
         rows = installments(job.db).unionByName(bare, allowMissingColumns=True)
         numbered = sequence_within(rows, "pledge_xid", ["due_at", "paydate", "paykey", "giftkey"], "seq")
-        return job.result(project(numbered, "pledge_xid", "seq", "giftkey", "paykey", "due_at", "due_amount", "balance"))
+        return job.result(numbered.select("pledge_xid", "seq", "giftkey", "paykey", "due_at", "due_amount", "balance"))
 
 
 def payment_due_date_lookup(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -10,15 +10,18 @@ from giftferry.functions.money import GRAND_TOTAL, MONEY, grand_total
 from giftferry.operators.lookups import lookup
 from giftferry.operators.quality import DataQualityError, accepted
 from giftferry.plans.common.target import accounts
+from giftferry.plans.giving.funds import without_designation
 from giftferry.plans.giving.gifts import gift_soft_credits, loaded_gifts, outright_lines, screened_outright_lines
 from giftferry.plans.giving.lines import OUTRIGHT, PAYMENT_TYPES, PLEDGE_TYPES, resolve_transactions
 from giftferry.plans.giving.payments import GROUP_KEY, routed_payments, tendered_payment_lines
 from giftferry.plans.giving.pledges import (
     IS_WRITE_OFF,
     active_pledge_lines,
+    installments,
     loaded_pledges,
     payment_lines,
     screened_pledge_lines,
+    screened_pledges,
 )
 from giftferry.plans.job import Job
 from giftferry.plans.people.households import elected_heads, householders, households
@@ -81,6 +84,30 @@ def require_conservation(summary: DataFrame, ledger: DataFrame) -> None:
         raise DataQualityError(f"Destinations add up to {found.asDict()}, the ledger to {expected.asDict()}")
 
 
+def unbalanced_pledges(db: Snapshot) -> DataFrame:
+    """The ledger's balance against two others: pledged less paid, and what the installments still show as owed."""
+    owed = installments(db).groupBy("pledge_xid").agg(F.sum("balance").alias("owed"))
+    pledges = accepted(screened_pledges(db)).join(owed, "pledge_xid", "left")
+    compared = pledges.selectExpr(
+        "string(pledge_xid) AS commitment_id",
+        "amount AS pledged",
+        "paid",
+        "balance",
+        f"CAST(coalesce(amount, 0) - paid - coalesce(balance, 0) AS {GRAND_TOTAL}) AS payment_gap",
+        f"CAST(coalesce(owed, 0) - coalesce(balance, 0) AS {GRAND_TOTAL}) AS installment_gap",
+    )
+    return compared.where("payment_gap <> 0 OR installment_gap <> 0")
+
+
+def unallocated_funds(db: Snapshot) -> DataFrame:
+    lost = lookup(without_designation(db, outright_lines(db)), loaded_gifts(db), "transaction_id", "left_semi")
+    return lost.groupBy("fund").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("xid").alias("gift_count"),
+        grand_total("amount").alias("amount"),
+    )
+
+
 def household_giving(db: Snapshot) -> DataFrame:
     """The outright gifts that each household gave, or was credited with, per year.
 
@@ -102,7 +129,9 @@ def household_giving(db: Snapshot) -> DataFrame:
         households(db), household_id="external_id", account_id="primary_account_id", partner="secondary_account_id"
     )
     members = homes.selectExpr("household_id", "explode(array(account_id, partner)) AS account_id")
-    per_account = parts.groupBy("account_id", "gift_year", "is_own").agg(F.count("*").alias("gifts"), F.sum("total").alias("total"))
+    per_account = parts.groupBy("account_id", "gift_year", "is_own").agg(
+        F.count("*").alias("gifts"), F.sum("total").alias("total")
+    )
     counted = lookup(members, per_account, "account_id", "inner")
 
     # An account heads at most one household, so this join does not multiply either.
@@ -181,3 +210,17 @@ def approx_gift_amount_quantiles(spark: SparkSession, source_dir: str, options:
     """Profile the spread of ledger amounts per type and year, as a baseline to hold the migrated data against."""
     with Job("approx_gift_amount_quantiles", spark, source_dir, options) as job:
         return job.result(amount_quantiles(job.db))
+
+
+def pledge_balance_reconciliation(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """List the migrated pledges whose balance is not what their payments, or their installments, leave owing."""
+    with Job("pledge_balance_reconciliation", spark, source_dir, options) as job:
+        job.stage(screened_pledge_lines, accounts)
+        return job.findings(unbalanced_pledges(job.db))
+
+
+def unallocated_gift_report(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Sum, per fund, the money of migrated gifts that gets no allocation because the fund is not migrated."""
+    with Job("unallocated_gift_report", spark, source_dir, options) as job:
+        job.stage(screened_outright_lines, accounts)
+        return job.findings(unallocated_funds(job.db))

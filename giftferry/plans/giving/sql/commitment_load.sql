@@ -6,7 +6,8 @@ WITH sums AS (
 )
 SELECT pledge_xid::VARCHAR AS external_id, account_id AS donor_account_id,
        concat(account_name, ' - ', strftime(gifteffdat, '%m/%d/%Y'), ' - ',
-              CASE gifttype WHEN 'mp' THEN 'Match Pledge' WHEN 'e' THEN 'Expectancy' ELSE 'Pledge' END) AS commitment_name,
+              CASE gifttype WHEN 'mp' THEN 'Match Pledge' WHEN 'e' THEN 'Expectancy'
+                   ELSE 'Pledge' END) AS commitment_name,
        amount, balance, paid, if(balance = 0, 'Closed', 'Active') AS status,
        coalesce((SELECT min(payduedate) FROM trimmed_payments WHERE paylinkkey = pledge_xid), gifteffdat) AS start_at,
        coalesce((SELECT max(payduedate) FROM trimmed_payments WHERE paylinkkey = pledge_xid), gifteffdat) AS end_at,

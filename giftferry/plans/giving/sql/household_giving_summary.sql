@@ -10,7 +10,8 @@ WITH members AS (
 ), yearly AS (
     SELECT household_id, year(transaction_at)::INTEGER AS gift_year,
            count(*) FILTER (is_own) AS own_gifts, coalesce(sum(amount) FILTER (is_own), 0) AS own_amount,
-           count(*) FILTER (NOT is_own) AS credited_gifts, coalesce(sum(amount) FILTER (NOT is_own), 0) AS credited_amount
+           count(*) FILTER (NOT is_own) AS credited_gifts,
+           coalesce(sum(amount) FILTER (NOT is_own), 0) AS credited_amount
     FROM once JOIN gift_transaction_load ON external_id = gift_id
     WHERE transaction_at IS NOT NULL
     GROUP BY ALL

@@ -10,6 +10,7 @@ WITH RECURSIVE walk (giftkey, pointer, visited) AS (
 SELECT w.giftkey,
        CASE WHEN g.giftkey IS NULL THEN 'dangling' WHEN g.giftjntkey > 5000 THEN 'cycle'
             WHEN g.giftjntkey IN (0, 1) THEN 'primary' ELSE 'invalid' END AS outcome,
-       if(outcome = 'primary', g.giftkey, NULL) AS root_giftkey, if(outcome = 'primary', g.giftallkey, NULL) AS root_xid,
+       if(outcome = 'primary', g.giftkey, NULL) AS root_giftkey,
+       if(outcome = 'primary', g.giftallkey, NULL) AS root_xid,
        if(outcome = 'primary', steps, NULL) AS hops
 FROM longest w LEFT JOIN trimmed_gifts g ON g.giftkey = pointer

@@ -7,7 +7,8 @@ SELECT first_giftkey, payment_xid || '-' || pledge_xid AS external_id, c.externa
        effective_at::DATE AS due_date, if(tender = '', 'Check', tender) AS payment_method, anonymous,
        a.external_id AS appeal,
        CASE WHEN a.external_id IS NOT NULL THEN NULL
-            WHEN campaign_code IN (SELECT external_id FROM campaign_load) THEN campaign_code ELSE 'default' END AS campaign,
+            WHEN campaign_code IN (SELECT external_id FROM campaign_load) THEN campaign_code
+            ELSE 'default' END AS campaign,
        batch, check_number, r.comments,
        if(r.modified_at < r.created_at, r.modified_at, r.created_at) AS created_at,
        if(r.modified_at < r.created_at, r.created_at, r.modified_at) AS modified_at,

@@ -61,13 +61,13 @@ class Job:
             source, folder = (f"{storage.qualified(self.spark, path)}/" for path in (self.db.folder, self.folder))
             if source.startswith(folder):
                 raise ValueError(f"{self.name} would write over its own input in {self.db.folder}")
-            Manifest(self.spark, self.options.output_dir).record(self.name, "running")
+            Manifest(self.spark, self.options.output_dir).record(self.name, "started")
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         self._background.__exit__(error_type, error, traceback)
-        if self.options.output_dir:
-            Manifest(self.spark, self.options.output_dir).record(self.name, "failed" if error else "written")
+        if self.options.output_dir and error is None:
+            Manifest(self.spark, self.options.output_dir).record(self.name, "written")
 
     def validate_inputs(self) -> None:
         """Fail unless every input table has its declared columns and types."""

@@ -7,5 +7,6 @@ WITH people AS (
 SELECT a.coreid AS id_a, b.coreid AS id_b, birth_date, (a.given <> b.given)::INTEGER AS distance
 FROM people a JOIN people b USING (birth_date, surname)
 WHERE a.coreid < b.coreid AND list_bool_or([
-    a.given[:i] = b.given[:i] AND (a.given[i + 2:] IN (b.given[i + 1:], b.given[i + 2:]) OR a.given[i + 1:] = b.given[i + 2:])
+    a.given[:i] = b.given[:i] AND (a.given[i + 2:] IN (b.given[i + 1:], b.given[i + 2:])
+        OR a.given[i + 1:] = b.given[i + 2:])
     FOR i IN range(length(a.given) + 1)])

@@ -20,4 +20,5 @@ WITH typed AS (
                         FOR i IN range(length(a) + 1)])
     QUALIFY row_number() OVER (PARTITION BY a ORDER BY distance, account_id) = 1
 )
-SELECT a AS typed_name, job_count, account_id, account_name, distance FROM typed LEFT JOIN closest USING (a) WHERE a <> ''
+SELECT a AS typed_name, job_count, account_id, account_name, distance
+FROM typed LEFT JOIN closest USING (a) WHERE a <> ''

@@ -195,14 +195,13 @@ def unrouted_entities(db: Snapshot) -> DataFrame:
 
 
 def merge_person_accounts(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge ``fresh`` names (``external_id``, ``account_name``) into the ``current`` accounts, which add ``account_id``.
+    """Merge ``fresh`` rows (``external_id``, ``account_name``) into ``current`` ones, which add ``account_id``.
 
     A person without a name never erases the one in the target.
     """
     merged = upsert(current, fresh, "external_id", on_match={"account_name": lambda old, new: F.coalesce(new, old)})
-    return project(
-        merged, "external_id", "action", "account_id", previous_name=F.col("before.account_name"), **same("account_name")
-    )
+    previous_name = "before.account_name AS previous_name"
+    return merged.selectExpr("external_id", "action", "account_id", previous_name, "account_name")
 
 
 def person_account_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import classify, flag, is_code, or_else, project, recode, same
+from giftferry.functions.columns import classify, flag, is_code, project, recode, same
 from giftferry.functions.dates import day
 from giftferry.functions.money import GRAND_TOTAL
 from giftferry.functions.text import blank_to, fill_in, is_present
@@ -21,7 +21,7 @@ from giftferry.plans.common.target import (
     record_types,
     resolve_ids,
 )
-from giftferry.plans.giving.lines import GIVING_TYPES
+from giftferry.plans.giving.lines import lifetime_giving
 from giftferry.plans.job import Job
 from giftferry.plans.people.accounts import INDIVIDUAL_CATEGORY
 from giftferry.settings import DEFAULTS, RunOptions
@@ -51,8 +51,6 @@ def householders(db: Snapshot) -> DataFrame:
 
 def _standing(db: Snapshot) -> DataFrame:
     """How each householder scores on the rules that concern one person alone. Greater wins."""
-    given = db.table("gifts").where(F.col("gifttype").isin(*GIVING_TYPES))
-    lifetime = given.groupBy(F.col("giftid").alias("entity_id")).agg(F.sum("giftamount").alias("given"))
     scores = F.expr(
         f"""struct(deathid IS NULL AS living,
                    constituency = 'Alumni' AS alumnus,
@@ -60,7 +58,7 @@ def _standing(db: Snapshot) -> DataFrame:
                    CAST(coalesce(given, 0) AS {GRAND_TOTAL}) AS giving,
                    coresex <=> 'M' AS male)"""
     )
-    return project(householders(db).join(lifetime, "entity_id", "left"), "entity_id", standing=scores)
+    return project(householders(db).join(lifetime_giving(db), "entity_id", "left"), "entity_id", standing=scores)
 
 
 @shared
@@ -104,10 +102,15 @@ def elected_heads(db: Snapshot) -> DataFrame:
     )
 
 
+def _couples(db: Snapshot) -> DataFrame:
+    """Both ids of the couple on each edge; a partner without one gets the key of their synthesized person."""
+    return elected_heads(db).selectExpr("head_id", "coalesce(second_id, concat(head_id, 'S')) AS second_id")
+
+
 @shared
 def household_roster(db: Snapshot) -> DataFrame:
     """Every couple once as ``head_id`` and ``second_id``, and every person in no couple as a head alone."""
-    couples = elected_heads(db).selectExpr("head_id", "coalesce(second_id, concat(head_id, 'S')) AS second_id")
+    couples = _couples(db)
     people = project(householders(db).where("is_person"), head_id="entity_id")
     singles = referenced_by_none(people, "head_id", couples, ["head_id", "second_id"])
     return couples.distinct().unionByName(singles, allowMissingColumns=True)
@@ -116,7 +119,8 @@ def household_roster(db: Snapshot) -> DataFrame:
 @shared
 def households(db: Snapshot) -> DataFrame:
     """One row per head, with both members' accounts. A head of several couples keeps the lowest second id."""
-    heads = household_roster(db).groupBy("head_id").agg(F.min("second_id").alias("second_id"), F.count("*").alias("pair_count"))
+    pairs = household_roster(db).groupBy("head_id")
+    heads = pairs.agg(F.min("second_id").alias("second_id"), F.count("*").alias("pair_count"))
     with_head = resolve_ids(db, heads, "head_id", "left", primary_account_id="account_id")
     with_both = resolve_ids(db, with_head, "second_id", "left", secondary_account_id="account_id")
     return with_both.withColumn("external_id", fill_in("{head_id}H"))
@@ -218,13 +222,6 @@ def nonperson_households(db: Snapshot) -> DataFrame:
     return project(found, "household_account_id", "relkey", "spouse_role", "household_name", *head)
 
 
-def stage_roster(job: Job) -> None:
-    """Write the tables that lead up to the household roster; each is read more than once."""
-    job.stage(householders, accounts)
-    job.stage(elected_heads)
-    job.stage(household_roster)
-
-
 def current_spouses(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """List every entity's latest spouse edge, and whether the partner's own latest edge points back."""
     with Job("current_spouses", spark, source_dir, options) as job:
@@ -243,9 +240,12 @@ def household_account_load(spark: SparkSession, source_dir: str, options: RunOpt
     """Resolve couples and singles into households and migrate them; list heads of several couples for review."""
     with Job("household_account_load", spark, source_dir, options) as job:
         job.warn("record_types", record_type_problems(job.db, "Account", HOUSEHOLD_RECORD_TYPE))
-        stage_roster(job)
+        job.stage(householders, accounts)
+        job.stage(elected_heads)
+        job.stage(household_roster)
         table = job.publish(household_accounts(job.db))
-        job.report("several_partners", keep_matching(household_roster(job.db), table.where("pair_count > 1"), "head_id"))
+        contested = table.where("pair_count > 1")
+        job.report("several_partners", lookup(household_roster(job.db), contested, "head_id", "left_semi"))
         return table
 
 
@@ -273,3 +273,17 @@ def nonperson_household_review(spark: SparkSession, source_dir: str, options: Ru
     """List the target's households whose head is an organization that was entered as somebody's spouse."""
     with Job("nonperson_household_review", spark, source_dir, options) as job:
         return job.result(nonperson_households(job.db))
+
+
+def multi_household_review(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """List the people whom the household load seats in more than one household, so that one can be chosen."""
+    with Job("multi_household_review", spark, source_dir, options) as job:
+        couples = _couples(job.db).groupBy("head_id").agg(F.min("second_id").alias("second_id"))
+        seats = couples.selectExpr("head_id", "explode(array(head_id, second_id)) AS entity_id")
+        people = seats.groupBy("entity_id").agg(
+            F.expr("count(*) AS household_count"),
+            F.expr("bool_or(entity_id = head_id) AS heads_one"),
+            F.expr("min(concat(head_id, 'H')) AS first_household_id"),
+            F.expr("max(concat(head_id, 'H')) AS last_household_id"),
+        )
+        return job.findings(people.where("household_count > 1"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import is_code, project, same
 from giftferry.functions.dates import day
 from giftferry.functions.text import blank_to, fill_in
-from giftferry.operators.quality import picklist_counts
+from giftferry.operators.quality import accepted, picklist_counts, screen
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -31,9 +31,13 @@ def constituent_roles(db: Snapshot) -> DataFrame:
     )
 
 
+def screened_names(db: Snapshot) -> DataFrame:
+    return screen(db.decode(db.table("entity_name"), name_type="nametype"), unknown_type=F.col("name_type").isNull())
+
+
 def other_names(db: Snapshot) -> DataFrame:
     """Every name of every loaded entity. A name that is out of use ended on the day that it was last changed."""
-    typed = db.decode(db.table("entity_name").distinct(), ["name_type"], name_type="nametype", name_source="namesource")
+    typed = db.decode(accepted(screened_names(db)).distinct(), name_source="namesource")
     return project(
         resolve_ids(db, typed, "nameid", account_id="account_id"),
         external_id=fill_in("{namekey}"),

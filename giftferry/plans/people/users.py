@@ -14,7 +14,7 @@ from giftferry.operators.ranking import best_record
 from giftferry.plans.common.target import records
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
-from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.snapshot import Snapshot, shared
 
 # Relationship roles of staff who manage a prospect.
 MANAGER_ROLES = ("pm", "pmasst", "pmdir", "pmres", "pms", "pmsrd", "sm01", "sd01", "st01", "sv01", "gsol", "fpm")
@@ -43,16 +43,19 @@ def _campus_mail(db: Snapshot) -> DataFrame:
     on_campus = db.table("contact_point").where(F.col("intaddress").contains(db.settings.staff_mail_domain))
     typed = db.decode(_of_staff(db, on_campus, "ownerid"), ["usage"], usage="inttype")
     order = [F.desc("intpref"), F.col("intstop").isNotNull(), F.col("inttype") == FORMER_MAIL_TYPE]
-    return project(best_record(typed, "external_id", [*order, "rowkey", "source_table"]), "external_id", mail="intaddress")
+    best = best_record(typed, "external_id", [*order, "rowkey", "source_table"])
+    return project(best, "external_id", mail="intaddress")
 
 
 def _alias(first: str, last: str) -> Column:
     return F.expr(f"trim(lower(concat(left({first}, 1), left({last}, 4))))")
 
 
+@shared
 def screened_staff_users(db: Snapshot) -> DataFrame:
     """Staff who manage prospects, solicit or own tasks. Values of the target's user of the same surname win."""
-    names = best_record(_of_staff(db, db.table("entity_name"), "nameid"), "external_id", ["nametype", F.desc("namekey")])
+    all_names = _of_staff(db, db.table("entity_name"), "nameid")
+    names = best_record(all_names, "external_id", ["nametype", F.desc("namekey")])
     fields = ("first_name", "last_name", "email", "username", "is_active", "profile_id")
     namesakes = (
         records(db, "users", *fields)
@@ -83,7 +86,8 @@ def screened_staff_users(db: Snapshot) -> DataFrame:
 def staff_user_upsert(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Build the upsert file of staff users. New ones are inactive; one whose surname fits several is held back."""
     with Job("staff_user_upsert", spark, source_dir, options) as job:
+        job.stage(screened_staff_users)
         users, preferences = screened_staff_users(job.db), options.settings.user_preferences
-        users = job.write("staging/screened_staff_users", users).result()
         job.reject(rejected(users, "external_id", "external_username", "last_name"))
-        return job.publish(conform(accepted(users), dict.fromkeys(preferences, "string"), preferences)).drop(*preferences)
+        table = job.publish(conform(accepted(users), dict.fromkeys(preferences, "string"), defaults=preferences))
+        return table.drop(*preferences)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import is_code, project, recode, same
 from giftferry.functions.text import fill_in
-from giftferry.operators.lookups import lookup, lookup_or_default
+from giftferry.operators.lookups import lookup
 from giftferry.operators.quality import accepted, rejected, screen
 from giftferry.operators.reshape import unpivot_slots
 from giftferry.plans.common.target import record_type_id
-from giftferry.plans.giving.funds import campaign_keys
+from giftferry.plans.giving.funds import migrated_campaign
 from giftferry.plans.job import Job
 from giftferry.plans.research.profiles import PROFILE_ID, profile_owners
 from giftferry.settings import DEFAULTS, RunOptions
@@ -120,15 +120,14 @@ def rating_assessments(db: Snapshot) -> DataFrame:
         "custom_lookup": "ratelook1",
         "planned_giving_rating": "ratelook2",
     }
-    decoded = db.decode(accepted(screened_findings(db, RATINGS)), **scales)
     return project(
-        lookup_or_default(decoded, campaign_keys(db), "ratecamp", "campaign"),
+        db.decode(accepted(screened_findings(db, RATINGS)), **scales),
         external_id=fill_in("rtng_{rowkey}"),
         **same("account_id", "profile_id"),
         assessment_type=F.lit("Rating"),
         **same(*scales, "data_source"),
         inclination=F.expr("if(rating_status IS NULL, NULL, ratestatus)"),
-        campaign="campaign",
+        campaign=migrated_campaign(db, "ratecamp"),
         campaign_year="ratecampyr",
         amount="rateaskamt",
         assessed_at="ratedate1",

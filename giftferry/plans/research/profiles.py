@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import listed, or_else, project, same
+from giftferry.functions.columns import listed, project, same
 from giftferry.functions.text import fill_in
 from giftferry.operators.changes import update_where, upsert
 from giftferry.operators.quality import require_primary_key
@@ -134,10 +134,10 @@ def research_table_census(spark: SparkSession, source_dir: str, options: RunOpti
         counts = (
             prospect_rows(job.db.table("research"))
             .groupBy("source_table")
-            .agg(F.count("*").alias("rows"), F.count_distinct("ownerid").alias("owners"))
+            .agg(F.count("*").alias("row_count"), F.count_distinct("ownerid").alias("owner_count"))
         )
         every_source = listed(spark, "source_table", RESEARCH_SOURCES).join(counts, "source_table", "left")
-        return job.result(project(every_source, "source_table", row_count=or_else("rows", 0), owner_count=or_else("owners", 0)))
+        return job.result(every_source.fillna(0))
 
 
 def research_presence_merge(
@@ -149,7 +149,8 @@ def research_presence_merge(
     into it: matches are updated, new entities inserted and the rest kept.
     """
     with Job("research_presence_merge", spark, source_dir, options) as job:
-        table = job.write_table(presence(job.db) if stored is None else merge_presence(stored, job.db.table("research")))
+        merged = presence(job.db) if stored is None else merge_presence(stored, job.db.table("research"))
+        table = job.write_table(merged)
         require_primary_key(table, "entity_id")
         return table
 

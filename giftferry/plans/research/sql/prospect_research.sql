@@ -2,4 +2,5 @@
 SELECT *
 FROM trimmed_research
 WHERE (source_table = 'attribute' AND attrgroup = 'pt')
-   OR source_table IN ('customprospect', 'demogrph', 'donor', 'finance', 'media', 'rating', 'research_source', 'screener')
+   OR source_table IN ('customprospect', 'demogrph', 'donor', 'finance', 'media', 'rating', 'research_source',
+       'screener')

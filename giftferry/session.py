@@ -17,6 +17,9 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs build thousands of column expressions; recording a call site for each one slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # They also generate many classes. One shared class loader and a larger cache compile each of them only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -14,8 +14,9 @@ from giftferry.sources.schemas import LEGACY_TABLES, TABLES, text_columns
 
 
 def _trimmed(name: str) -> str:
-    texts = text_columns(TABLES[name].schema)
-    columns = (f"trim({column}, ' ') AS {column}" if column in texts else column for column in TABLES[name].schema.names)
+    schema = TABLES[name].schema
+    texts = text_columns(schema)
+    columns = (f"trim({column}, ' ') AS {column}" if column in texts else column for column in schema.names)
     return f"SELECT {', '.join(columns)} FROM {name}"
 
 

@@ -66,7 +66,8 @@ class GiftAssembler:
         candidates = parents.where(F.col("gifttype") == OUTRIGHT)
         if batch_id:
             # Waiting lines were already looked up in the earlier batches, so only new ones widen the search.
-            earlier = _within_span(self._arrived.read(0, batch_id - 1), "giftkey", candidates.where(IS_JOINT), "giftjntkey")
+            joint = candidates.where(IS_JOINT)
+            earlier = _within_span(self._arrived.read(0, batch_id - 1), "giftkey", joint, "giftjntkey")
             parents = parents.unionByName(earlier.drop("batch"))
             candidates = candidates.unionByName(self.waiting(batch_id - 1))
 

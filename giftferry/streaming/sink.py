@@ -46,16 +46,15 @@ class BatchLog:
     def last_batch(self) -> int:
         """The id of the last complete batch; -1 if there is none."""
         names = storage.list_names(self._spark, self._folder)
-        started = sorted((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), reverse=True)
-        return next((n for n in started if storage.exists(self._spark, self._path(n, self._MARKER))), -1)
+        started = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return next((n for n in reversed(started) if storage.exists(self._spark, self._path(n, self._MARKER))), -1)
 
     def read(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch``."""
         paths = [self._path(batch_id) for batch_id in range(max(first, 0), last + 1)]
-        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths) if paths else self._empty()
-
-    def _empty(self) -> DataFrame:
-        return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
+        if not paths:
+            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
+        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths)
 
 
 class KeyedTable:
