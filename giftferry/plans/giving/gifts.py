@@ -133,7 +133,7 @@ def rejected_gift_lines(db: Snapshot) -> DataFrame:
 
 def gift_control_totals(lines: DataFrame, load: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row with the lines and money that were staged, loaded and rejected, and whether they are ``balanced``."""
-    loaded_ids = project(load, xid=F.col("external_id").cast("long"), is_loaded=F.lit(True))
+    loaded_ids = project(load, xid=F.col("external_id").cast("long"), is_loaded=F.lit(True)).distinct()
     entries = union_all(
         [
             lookup(lines, loaded_ids, "xid").selectExpr("'staged' AS side", "amount", "is_loaded"),

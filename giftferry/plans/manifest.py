@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from giftferry.sources import storage
@@ -40,7 +41,8 @@ class Manifest:
             return None
         try:
             entry = json.loads(storage.read_text(self._spark, self._entry_path(job)))
-        except ValueError:
+        except (ValueError, Py4JJavaError):
+            # An entry that was cut off by a stop is not valid JSON, or fails its checksum.
             return None
         if entry["state"] == "finished" and entry["inputs"] == inputs and entry["bytes"] == self._bytes_written(job):
             return entry["summary"]

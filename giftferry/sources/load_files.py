@@ -51,8 +51,15 @@ def read_extract(
     A header that differs from the declared one, or a value that does not fit its type, fails the read.
     """
     in_file = StructType([StructField(target_name(column.name, headers), column.dataType) for column in schema])
-    # Spark turns text equal to nullValue into null, so it is given a value that no file holds.
     reader = spark.read.schema(in_file).options(
-        **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT,
+        lineSep=line_end,
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        # Text equal to this would be read as null, so it is a value that no file holds.
+        nullValue=uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which the parser then drops from quoted values.
+        charToEscapeQuoteEscaping='"',
     )
     return reader.csv(path).toDF(*schema.names)
