@@ -69,12 +69,17 @@ def text_widths(tables: Tables, width: int) -> DataFrame:
 def text_cardinality(tables: Tables) -> DataFrame:
     """Each text column's ``filled_count`` and a fixed-memory ``distinct_estimate``, nulls and blanks aside."""
 
+    def hashed(df: DataFrame) -> DataFrame:
+        # Sketches run outside generated code, where numbers cost half as much as texts.
+        texts = [quoted(column.name) for column in df.schema if _is_text(column)]
+        return df.selectExpr(*(f"if({text} <> '', xxhash64({text}), NULL) AS {text}" for text in texts))
+
     def measures(column: StructField) -> str:
-        value = f"nullif({quoted(column.name)}, '')"
+        value = quoted(column.name)
         estimate = f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))"
         return f"count({value}) AS filled_count, least({estimate}, count({value})) AS distinct_estimate"
 
-    return _measure_columns(tables, measures, _is_text)
+    return _measure_columns({name: hashed(df) for name, df in tables.items()}, measures)
 
 
 def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -27,6 +27,14 @@ def best_record(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> DataFr
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def drop_copies(df: DataFrame, key: Names) -> DataFrame:
+    """One row per key, for a table in which rows with equal keys are identical.
+
+    Unlike ``distinct``, this compares only the key, and columns that are not used later are never read.
+    """
+    return best_record(df, key, as_names(key))
+
+
 def flag_primary(
     df: DataFrame, key: str, by: Names, order: Sequence[ColumnLike], among: DataFrame | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from giftferry.operators.cleanse import (
     seasonal_window,
 )
 from giftferry.operators.quality import accepted, multiple_primaries, picklist_counts, require_empty, screen
-from giftferry.operators.ranking import flag_primary
+from giftferry.operators.ranking import drop_copies, flag_primary
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -69,7 +69,7 @@ def postal_addresses(db: Snapshot) -> DataFrame:
     postal = accepted(screened_addresses(db))
     in_season = is_code(MONTH_FLAGS[db.settings.as_of.month - 1], "Y")
     ranked = flag_primary(
-        postal.dropDuplicates(["addrkey"]),
+        drop_copies(postal, "addrkey"),
         key="addrkey",
         by="addrid",
         order=[is_code("addrlocatr", "g").desc(), in_season.desc(), F.desc("addrdate"), "addrkey"],
@@ -105,9 +105,9 @@ def address_load(spark: SparkSession, source_dir: str, options: RunOptions = DEF
 def address_cleanup(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Cleanse every address: one street text, no control characters, current place names and usable dates."""
     with Job("address_cleanup", spark, source_dir, options) as job:
-        cleansed = cleanse_addresses(job.db, job.db.table("address"))
+        cleansed = cleanse_addresses(job.db, drop_copies(job.db.table("address"), "addrkey"))
         columns = ("addrkey", *PLACE, "active_from", "active_to", "created_at", "modified_at")
-        return job.result(project(cleansed, *columns).distinct())
+        return job.result(project(cleansed, *columns))
 
 
 def address_seasonal_windows(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -136,13 +136,14 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Load(pledges.commitment_schedule_load, provides=pledges.commitment_schedules),
         Load(gifts.gift_allocation_load),
         Load(gifts.gift_soft_credit_load),
-        Load(payments.open_writeoff_load, key=_PAYMENT_KEY),
-        Load(payments.closed_payment_load, key=_PAYMENT_KEY),
+        Prepare(payments.loaded_payments),
         Load(households.household_member_load, key=("household_account_id", "member_role")),
         Load(relations.contact_relation_load),
     ),
     (
         Load(payments.scheduled_payment_load, key=_PAYMENT_KEY),
+        Load(payments.open_writeoff_load, key=_PAYMENT_KEY),
+        Load(payments.closed_payment_load, key=_PAYMENT_KEY),
         Load(relations.reciprocal_key_update, key=("relation_id",)),
     ),
     (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from giftferry.functions.columns import quoted, union_all
+from giftferry.operators.ranking import drop_copies
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.schemas import TABLES, Table, text_columns
@@ -15,7 +16,7 @@ COUNTS = ("rows_read", "rows_trimmed", "rows_staged", "blank_values", "null_valu
 
 def staged(db: Snapshot, table: Table) -> DataFrame:
     """The table with trimmed text and each row once. Only tables that can hold copies are shuffled."""
-    return db.table(table.name).distinct() if table.has_copies else db.table(table.name)
+    return drop_copies(db.table(table.name), table.key) if table.has_copies else db.table(table.name)
 
 
 def _count(table: Table, rows: DataFrame, **counts: str) -> DataFrame:

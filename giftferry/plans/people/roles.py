@@ -9,6 +9,7 @@ from giftferry.functions.columns import is_code, project, same
 from giftferry.functions.dates import day
 from giftferry.functions.text import blank_to, fill_in
 from giftferry.operators.quality import accepted, picklist_counts, screen
+from giftferry.operators.ranking import drop_copies
 from giftferry.plans.common.target import resolve_ids
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -37,7 +38,7 @@ def screened_names(db: Snapshot) -> DataFrame:
 
 def other_names(db: Snapshot) -> DataFrame:
     """Every name of every loaded entity. A name that is out of use ended on the day that it was last changed."""
-    typed = db.decode(accepted(screened_names(db)).distinct(), name_source="namesource")
+    typed = db.decode(drop_copies(accepted(screened_names(db)), "namekey"), name_source="namesource")
     return project(
         resolve_ids(db, typed, "nameid", account_id="account_id"),
         external_id=fill_in("{namekey}"),

@@ -15,6 +15,8 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured as no larger than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The jobs build thousands of column expressions; recording a call site for each one slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # They also generate many classes. One shared class loader and a larger cache compile each of them only once.
