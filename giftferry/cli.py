@@ -11,6 +11,7 @@ from pathlib import Path
 
 from giftferry.catalog import all_jobs
 from giftferry.operators.quality import DataQualityError
+from giftferry.plans.manifest import Manifest
 from giftferry.session import build_session
 from giftferry.settings import RunOptions, Settings
 from giftferry.sources.schemas import SchemaError
@@ -22,7 +23,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="giftferry", description="Migrate a legacy donor database into a CRM.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
-    run = commands.add_parser("run", help="run one job")
+    run = commands.add_parser("run", help="run one job and print the folder that it wrote")
     run.add_argument("job", choices=job_names, metavar="JOB", help="for example full_migration_run")
     run.add_argument("--source", required=True, help="folder with the legacy tables and the target's extracts")
     run.add_argument("--output", required=True, help="folder in which each job has a folder of its own")
@@ -53,12 +54,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         files_per_batch=args.files_per_batch,
         poll_interval=args.poll_interval,
     )
+    spark = build_session()
     try:
-        result = jobs[args.job](build_session(), args.source, options)
+        result = jobs[args.job](spark, args.source, options)
     except (DataQualityError, SchemaError) as error:
         log.error("%s", error)
         return 1
-    log.info("%s is written to %s/%s", args.job, args.output.rstrip("/"), args.job)
     if args.show:
         result.show(args.show, truncate=40)
+    print(Manifest(spark, args.output).current(args.job))
     return 0

@@ -197,7 +197,7 @@ def full_migration_run(spark: SparkSession, source_dir: str, options: RunOptions
                 if isinstance(step, Load):
                     summaries[step.name] = summary
                 if step.provides:
-                    table = storage.join_path(options.output_dir, step.name, "table")
+                    table = storage.join_path(Manifest(spark, options.output_dir).current(step.name), "table")
                     reader = spark.read.schema(StructType.fromJson(summary["schema"]))
                     prepared[step.provides.__name__] = reader.parquet(table)
         return job.write_table(_run_summary(spark, summaries))

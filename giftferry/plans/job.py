@@ -31,7 +31,7 @@ def with_result_columns(load: DataFrame) -> DataFrame:
 
 
 class Job:
-    """One run of one job, used as a ``with`` block. It writes only beneath ``<output_dir>/<name>``::
+    """One run of one job, used as a ``with`` block. It writes a new folder in ``<output_dir>/<name>``::
 
         table/            the result, in Parquet
         csv/              the load file for the target
@@ -39,7 +39,8 @@ class Job:
         reports/<name>/   checks and lists to look through
         staging/<plan>/   intermediate tables that several outputs read
 
-    Load files, rejects and reports are written side by side; the block ends when all of them are done.
+    Load files, rejects and reports are written side by side. The block ends when all of them are done, and only
+    then does the run replace the job's earlier one (see ``Manifest``).
     """
 
     def __init__(self, name: str, spark: SparkSession, source_dir: str, options: RunOptions):
@@ -48,26 +49,33 @@ class Job:
         self.options = options
         self.db = Snapshot(spark, source_dir, options)
         self._background = Background(spark)
+        self._manifest = Manifest(spark, options.output_dir) if options.output_dir else None
 
     @cached_property
-    def folder(self) -> str:
+    def home(self) -> str:
+        """The folder of all the job's runs."""
         return storage.join_path(self.options.output_dir or storage.new_scratch_path(self.spark), self.name)
 
+    @cached_property
+    def folder(self) -> str:
+        """The folder of this run."""
+        return self._manifest.start(self.name) if self._manifest else self.home
+
     def path(self, *names: str) -> str:
         return storage.join_path(self.folder, *names)
 
     def __enter__(self) -> Job:
-        if self.options.output_dir:
-            source, folder = (f"{storage.qualified(self.spark, path)}/" for path in (self.db.folder, self.folder))
-            if source.startswith(folder):
-                raise ValueError(f"{self.name} would write over its own input in {self.db.folder}")
-            Manifest(self.spark, self.options.output_dir).record(self.name, "started")
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         self._background.__exit__(error_type, error, traceback)
-        if self.options.output_dir and error is None:
-            Manifest(self.spark, self.options.output_dir).record(self.name, "written")
+        if self._manifest and error is None:
+            self._manifest.complete(self.folder)
+
+    def earlier_table(self) -> DataFrame | None:
+        """The main table of the run that this one will replace, if there is one."""
+        folder = self._manifest and self._manifest.current(self.name)
+        return self.spark.read.parquet(storage.join_path(folder, "table")) if folder else None
 
     def validate_inputs(self) -> None:
         """Fail unless every input table has its declared columns and types."""

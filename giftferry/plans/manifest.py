@@ -1,49 +1,72 @@
-"""The run manifest: which jobs of an output folder are finished, and on which inputs."""
+"""The runs in an output folder: which is each job's current one, and which a whole migration need not redo."""
 
 from __future__ import annotations
 
 import json
+import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from giftferry.sources import storage
 
+_STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
+
 
 class Manifest:
-    """One small JSON file per job in ``<output_dir>/_manifest``.
+    """The record of the runs in ``output_dir``::
+
+        <job>/run-000002/                one run's outputs; marked complete after the last of them is written
+        _manifest/<job>/run-000002.json  the inputs and totals of a run that a whole migration has checked
 
-    An entry is reset before a job touches its folder and completed only after everything in it is written, so a
-    stop at any moment leaves the job unfinished.
+    A run replaces the ones before it at the moment that it is marked complete. Nothing is overwritten, so a stop at
+    any point leaves the earlier table, load file and rejects current and consistent with each other.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._output_dir = output_dir
 
-    def _entry_path(self, job: str) -> str:
-        return storage.join_path(self._output_dir, "_manifest", f"{job}.json")
+    def _runs(self, job: str) -> list[int]:
+        names = storage.list_names(self._spark, storage.join_path(self._output_dir, job))
+        return sorted(int(name.removeprefix("run-")) for name in names if re.fullmatch(r"run-\d+", name))
+
+    def _folder(self, job: str, run: int) -> str:
+        return storage.join_path(self._output_dir, job, f"run-{run:06}")
+
+    def _entry_path(self, job: str, folder: str) -> str:
+        return storage.join_path(self._output_dir, "_manifest", job, f"{folder.rpartition('/')[2]}.json")
+
+    def start(self, job: str) -> str:
+        """Claim and return the folder for a new run of ``job``."""
+        folder = self._folder(job, max(self._runs(job), default=0) + 1)
+        storage.write_text(self._spark, storage.join_path(folder, _STARTED), "")
+        return folder
 
-    def _bytes_written(self, job: str) -> int | None:
-        folder = storage.join_path(self._output_dir, job)
-        return storage.size_in_bytes(self._spark, folder) if storage.exists(self._spark, folder) else None
+    def complete(self, folder: str) -> None:
+        """Make the run in ``folder`` its job's current one."""
+        storage.write_text(self._spark, storage.join_path(folder, _COMPLETE), "")
 
-    def record(self, job: str, state: str, **details: object) -> None:
-        storage.write_text(self._spark, self._entry_path(job), json.dumps({"job": job, "state": state, **details}))
+    def current(self, job: str) -> str | None:
+        """The folder of the last complete run of ``job``, if it has one."""
+        folders = (self._folder(job, run) for run in reversed(self._runs(job)))
+        return next((f for f in folders if storage.exists(self._spark, storage.join_path(f, _COMPLETE))), None)
 
     def finish(self, job: str, inputs: str, summary: dict) -> None:
-        """Record that ``job`` is written and checked. ``inputs`` identifies the snapshot and settings that it used."""
-        self.record(job, "finished", inputs=inputs, bytes=self._bytes_written(job), summary=summary)
+        """Record that the current run of ``job`` is checked. ``inputs`` identifies its snapshot and settings."""
+        folder = self.current(job)
+        entry = {"inputs": inputs, "bytes": storage.size_in_bytes(self._spark, folder), "summary": summary}
+        storage.write_text(self._spark, self._entry_path(job, folder), json.dumps(entry))
 
     def finished(self, job: str, inputs: str) -> dict | None:
-        """The summary of ``job`` if it was finished on the same inputs and its folder is as it left it, else None."""
-        if not storage.exists(self._spark, self._entry_path(job)):
+        """The summary of ``job`` if its current run was checked, used the same inputs and is still whole."""
+        folder = self.current(job)
+        if folder is None or not storage.exists(self._spark, self._entry_path(job, folder)):
             return None
         try:
-            entry = json.loads(storage.read_text(self._spark, self._entry_path(job)))
+            entry = json.loads(storage.read_text(self._spark, self._entry_path(job, folder)))
         except (ValueError, Py4JJavaError):
             # An entry that was cut off by a stop is not valid JSON, or fails its checksum.
             return None
-        if entry["state"] == "finished" and entry["inputs"] == inputs and entry["bytes"] == self._bytes_written(job):
-            return entry["summary"]
-        return None
+        is_whole = entry["bytes"] == storage.size_in_bytes(self._spark, folder)
+        return entry["summary"] if is_whole and entry["inputs"] == inputs else None

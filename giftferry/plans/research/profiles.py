@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,16 +143,17 @@ def research_table_census(spark: SparkSession, source_dir: str, options: RunOpti
 
 
 def research_presence_merge(
-    spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS, stored: DataFrame | None = None
+    spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS, further_sources: Sequence[str] = ()
 ) -> DataFrame:
     """Build the table that tells, per entity, which research sources hold it and since when.
 
-    With ``stored``, the presence table of an earlier run in another output folder, the snapshot's rows are merged
-    into it: matches are updated, new entities inserted and the rest kept.
+    With ``further_sources``, only those are read and merged into the table in the output folder: matches are
+    updated, new entities inserted and the rest kept.
     """
     with Job("research_presence_merge", spark, source_dir, options) as job:
-        merged = presence(job.db) if stored is None else merge_presence(stored, job.db.table("research"))
-        table = job.write_table(merged)
+        rows = job.db.table("research", *further_sources)
+        stored = job.earlier_table() if further_sources else None
+        table = job.write_table(presence_of(rows) if stored is None else merge_presence(stored, rows))
         require_primary_key(table, "entity_id")
         return table
 

@@ -130,7 +130,7 @@ def donor_retention_model(spark: SparkSession, source_dir: str, options: RunOpti
     with Job("donor_retention_model", spark, source_dir, options) as job:
         job.stage(donor_histories)
         model = fit_retention_model(donor_histories(job.db))
-        job.in_background(model.write().overwrite().save, job.path("model"))
+        job.in_background(model.save, job.path("model"))
         scores = job.write_table(score_donors(model, donor_histories(job.db)))
         job.report("quality", held_out_quality(scores))
         return scores

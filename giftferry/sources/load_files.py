@@ -33,14 +33,14 @@ def target_name(column: str, overrides: Mapping[str, str]) -> str:
 
 
 def export_load(df: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write ``df`` without its result columns as load files in ``path``, in place of an earlier export."""
+    """Write ``df`` without its result columns as load files in the new folder ``path``."""
     sent = df.drop(*RESULT_COLUMNS)
     sent.toDF(*(target_name(column, headers) for column in sent.columns)).write.options(
         **_DIALECT,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    ).csv(path)
 
 
 def read_extract(

@@ -1,4 +1,4 @@
-"""Parquet tables and small text files on any file system that Hadoop can reach."""
+"""Parquet tables and small text files on any file system that Hadoop can reach. Nothing is ever overwritten."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ def join_path(folder: str, *names: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table at ``path``, in place of an earlier version, and return the written copy."""
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write ``df`` as a new Parquet table at ``path``, and return the written copy."""
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -79,8 +79,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file; fail if there is one at ``path``."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:

@@ -17,7 +17,7 @@ from giftferry.plans.giving.lines import IS_JOINT, MISSING_PARENT, OUTRIGHT, res
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.streaming.sink import BatchLog, KeyedTable, run_stream
+from giftferry.streaming.sink import BatchLog, KeyedTable, run_stream, stream_path
 
 _LINE = f"giftkey bigint, giftallkey bigint, giftjntkey bigint, gifttype string, giftid string, giftamount {MONEY}"
 _PLACED_LINE = f"{_LINE}, xid bigint, is_primary boolean, reason string"
@@ -43,9 +43,11 @@ def _gift_totals(lines: DataFrame) -> DataFrame:
 class GiftAssembler:
     """The stored state of the assembly, in ``folder``::
 
-    arrived/   the keys of every ledger line so far
-    placed/    the outright lines that each batch placed in a gift, or still could not
-    table/     the gifts
+        arrived/   every ledger line so far, in a few columns
+        placed/    the outright lines that each batch placed in a gift, or still could not
+        table/     the gifts
+
+    A batch reads only what earlier batches wrote, so replaying it gives the same rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,7 +63,7 @@ class GiftAssembler:
         return self._placed.read(batch_id, batch_id).where(f"reason = '{MISSING_PARENT}'").select(self._columns)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Place new and waiting lines, and total the gifts that they join. It reads only earlier batches' state."""
+        """Place new and waiting lines, and total the gifts that they join."""
         parents = self._arrived.write(batch.select(self._columns), batch_id)
         candidates = parents.where(F.col("gifttype") == OUTRIGHT)
         if batch_id:
@@ -81,7 +83,7 @@ class GiftAssembler:
 def stream_gift_assembly(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Keep the totals of outright gifts current as their lines arrive; list the joint lines that are still waiting."""
     with Job("stream_gift_assembly", spark, source_dir, options) as job:
-        assembler = GiftAssembler(spark, job.folder)
+        assembler = GiftAssembler(spark, stream_path(job))
         run_stream(job, job.db.stream("gifts", options.files_per_batch), assembler.add_batch)
         job.report("waiting_lines", assembler.waiting())
-        return assembler.gifts.read()
+        return job.result(assembler.gifts.read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,39 +23,38 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class BatchLog:
-    """A table with one folder per micro-batch.
+    """A table that grows by one folder per micro-batch.
 
-    A batch counts only once its marker is written, and a batch that is replayed after a stop takes the place of
-    its own earlier attempt, so no row is lost or doubled.
+    Each attempt at a batch writes a folder of its own and then a marker in ``_complete``. Readers take one marked
+    attempt per batch, so a stop loses no row and a replay doubles none.
     """
 
-    _MARKER = "_COMPLETE"
-
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
         self._folder = folder
+        self._markers = storage.join_path(folder, "_complete")
         self._schema = StructType([*schema, StructField("batch", LongType())])
 
-    def _path(self, batch_id: int, *names: str) -> str:
-        return storage.join_path(self._folder, f"batch={batch_id}", *names)
+    def _attempts(self) -> dict[int, str]:
+        return {int(name.partition("-")[0]): name for name in storage.list_names(self._spark, self._markers)}
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        written = storage.write_table(rows, self._path(batch_id))
-        storage.write_text(self._spark, self._path(batch_id, self._MARKER), "")
-        return written
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        stamped = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        written = storage.write_table(stamped, storage.join_path(self._folder, attempt))
+        storage.write_text(self._spark, storage.join_path(self._markers, attempt), "")
+        return written.drop("batch")
 
     def last_batch(self) -> int:
         """The id of the last complete batch; -1 if there is none."""
-        names = storage.list_names(self._spark, self._folder)
-        started = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        return next((n for n in reversed(started) if storage.exists(self._spark, self._path(n, self._MARKER))), -1)
+        return max(self._attempts(), default=-1)
 
     def read(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch``."""
-        paths = [self._path(batch_id) for batch_id in range(max(first, 0), last + 1)]
+        paths = [storage.join_path(self._folder, name) for n, name in self._attempts().items() if first <= n <= last]
         if not paths:
             return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
-        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class KeyedTable:
@@ -100,12 +100,17 @@ def _state_off_heap(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(STATE_STORE)
 
 
+def stream_path(job: Job, *names: str) -> str:
+    """A path in the folder that all runs of a streaming job share, so that each goes on where the last one stopped."""
+    return storage.join_path(job.home, "stream", *names)
+
+
 def run_stream(job: Job, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass the new and changed rows of each micro-batch to ``on_batch``, going on from the job's checkpoint."""
     interval = job.options.poll_interval
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", job.path("checkpoint"))
+        .option("checkpointLocation", stream_path(job, "checkpoint"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
@@ -118,7 +123,7 @@ def run_stream(job: Job, rows: DataFrame, on_batch: Callable[[DataFrame, int], N
 
 
 def keep_current(job: Job, aggregate: DataFrame, key: Names) -> DataFrame:
-    """Run a streaming aggregate into the job's table, and return that table."""
-    table = KeyedTable(job.spark, job.path("table"), aggregate.schema, key)
+    """Run a streaming aggregate into the stream's table, and return the job's result: that table as it then is."""
+    table = KeyedTable(job.spark, stream_path(job, "table"), aggregate.schema, key)
     run_stream(job, aggregate, table.upsert)
-    return table.read()
+    return job.result(table.read())

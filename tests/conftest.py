@@ -1,8 +1,10 @@
 import random
+from pathlib import Path
 
 import pytest
 
 from giftferry import RunOptions, Settings
+from giftferry.plans.manifest import Manifest
 from giftferry.sources.schemas import TABLES
 from giftferry.sources.snapshot import Snapshot
 from tests.support import corrupted_rows, local_session, read_rows, sample_dir, write_rows, write_snapshot
@@ -53,3 +55,14 @@ def out(tmp_path):
 @pytest.fixture
 def options(out):
     return RunOptions(output_dir=str(out))
+
+
+@pytest.fixture
+def written(spark, out):
+    """The path of ``job/part`` in the job's current run."""
+
+    def path(job_and_part):
+        job, _, part = job_and_part.partition("/")
+        return Path(Manifest(spark, str(out)).current(job), part)
+
+    return path

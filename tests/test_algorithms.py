@@ -131,7 +131,9 @@ def test_within_one_edit(spark):
 def test_near_duplicate_pairs_with_many_copies(spark):
     rows = [(n, n % 2, word) for n, word in enumerate(random_words(100, 8) + ["aa"] * 50)]
     expected = [
-        (a[0], b[0], a[1], d) for a, b in combinations(rows, 2) if a[1] == b[1] and (d := edit_distance(a[2], b[2])) <= 1
+        (a, b, block, distance)
+        for (a, block, word), (b, other_block, other_word) in combinations(rows, 2)
+        if block == other_block and (distance := edit_distance(word, other_word)) <= 1
     ]
     pairs = near_duplicate_pairs(frame(spark, "id int, g int, w string", rows), "id", "w", ["g"], tile_rows=4)
     assert_same_rows(pairs.collect(), expected)

@@ -86,7 +86,7 @@ def test_credentials_get_a_date_a_primary_and_remapped_subjects(snapshot):
     assert subjects == [("con1_1", "Major", "BIO"), ("con2_2", "Minor", "BIO")]
 
 
-def test_one_new_account_serves_every_code_of_an_institution(spark, source, options, out):
+def test_one_new_account_serves_every_code_of_an_institution(spark, source, options, written):
     folder = source(
         school=[{"schlkey": key, "schlinstit": code} for key, code in enumerate("abcd")],
         code_table=codes(institutions={"a": "North", "b": "North", "c": "Name X", "d": "d", "e": "Unused"}),
@@ -97,10 +97,10 @@ def test_one_new_account_serves_every_code_of_an_institution(spark, source, opti
         ("b", "North", None, "inst_a", False),
         ("c", "Name X", "acct-X", None, False),
     ]
-    written = out / "institution_account_match"
-    resolved = {row["institution_code"]: row["account_id"] for row in read_rows(written / "resolved")}
+    run = written("institution_account_match")
+    resolved = {row["institution_code"]: row["account_id"] for row in read_rows(run / "resolved")}
     assert resolved == {"a": "acct-inst_a", "b": "acct-inst_a", "c": "acct-X"}
-    assert values(spark.read.csv(str(written / "csv"), header=True), "ExternalId") == ["inst_a"]
+    assert values(spark.read.csv(str(run / "csv"), header=True), "ExternalId") == ["inst_a"]
 
 
 def test_the_primary_job_may_be_an_unlinked_one(snapshot):

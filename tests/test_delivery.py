@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, codes, frame, read_rows, run_sql, sa
 
 def test_every_value_survives_a_load_file(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
-    rng, pieces = random.Random(2), [*',"\\\r\n\t #', "\x00", "﻿", " ", "é", "🎓", "0", "\\N", "NULL"]
+    rng, pieces = random.Random(2), [*',"\\\r\n\t #', "\x00", "\ufeff", "\u2028", "é", "🎓", "0", "\\N", "NULL"]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randrange(2, 7))) for _ in range(2_000))]
     times = [None, datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
     amounts = [None, Decimal("0.0000"), Decimal("-0.0001"), Decimal("999999999999999.9999")]
@@ -47,13 +47,13 @@ def test_an_extract_with_other_columns_is_refused(spark, tmp_path):
         read_extract(spark, path, declared.select("id", "error").schema, {}, line_end="\r\n").collect()
 
 
-def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, out):
+def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, written):
     summary, expected = legacy_snapshot_staging(spark, corrupted, options).collect(), []
     for name in TABLES:
         raw = [tuple(row.values()) for row in read_rows(f"{corrupted}/{name}.parquet")]
         trimmed = [tuple(cell.strip(" ") if isinstance(cell, str) else cell for cell in row) for row in raw]
-        written = read_rows(out / f"legacy_snapshot_staging/snapshot/{name}.parquet")
-        assert_same_rows((row.values() for row in written), set(trimmed))
+        copy = read_rows(written(f"legacy_snapshot_staging/snapshot/{name}.parquet"))
+        assert_same_rows((row.values() for row in copy), set(trimmed))
         cells = [cell for row in set(trimmed) for cell in row]
         changed = sum(before != after for before, after in zip(raw, trimmed))
         expected.append((name, len(raw), changed, len(set(trimmed)), cells.count(""), cells.count(None)))
@@ -67,18 +67,25 @@ def test_staging_refuses_a_missing_column_and_a_wrong_type(spark, source):
         legacy_snapshot_staging(spark, folder)
 
 
-def test_a_job_never_writes_over_its_input(spark, options, out):
-    with pytest.raises(ValueError, match="its own input"):
-        legacy_snapshot_staging(spark, f"file://{out}/legacy_snapshot_staging/snapshot", options)
+def test_a_run_replaces_the_one_before_only_once_it_is_complete(spark, source, options, written, monkeypatch):
+    def run(**degrees):
+        degree_catalog_load(spark, source(code_table=codes(degrees=degrees)), options)
 
+    def current():
+        exported = spark.read.csv(str(written("degree_catalog_load/csv")), header=True)
+        table = read_rows(written("degree_catalog_load/table"))
+        return values(exported, "ExternalId"), [row["external_id"] for row in table]
 
-def test_a_second_run_takes_the_place_of_the_first_and_of_nothing_else(spark, source, options, out):
-    degree_catalog_load(spark, source(code_table=codes(degrees={"BA": "Bachelor", "MA": "Master"})), options)
-    (out / "degree_catalog_load/notes.txt").write_text("mine")
-    degree_catalog_load(spark, source(code_table=codes(degrees={"JDM": "Master of Law"})), options)
-    exported = spark.read.csv(str(out / "degree_catalog_load/csv"), header=True)
-    assert values(exported, "ExternalId", "DegreeType") == [("JDM", "Doctoral Degree")]
-    assert (out / "degree_catalog_load/notes.txt").exists()
+    def crash(*args):
+        raise OSError("simulated full disk")
+
+    run(BA="Bachelor")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr("giftferry.plans.job.export_load", crash)
+        run(MA="Master")
+    assert current() == (["BA"], ["BA"])
+    run(JD="Law")
+    assert current() == (["JD"], ["JD"])
 
 
 def test_cardinality_estimates_are_close(spark):
@@ -99,10 +106,10 @@ def test_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
-def test_command_line_runs_a_job_with_site_settings(spark, source, tmp_path, out):
+def test_command_line_runs_a_job_with_site_settings(spark, source, tmp_path, out, written):
     folder = source(code_table=codes(campaigns={"X": "Spring"}), address=[{"addrkey": 1}] * 2)
     (tmp_path / "site.json").write_text('{"annual_fund_campaigns": ["X"]}')
     places = ["--source", folder, "--output", str(out)]
     assert cli.main(["run", "campaign_load", *places, "--settings", str(tmp_path / "site.json")]) == 0
-    assert [row["annual_fund"] for row in read_rows(out / "campaign_load/table")] == [True]
+    assert [row["annual_fund"] for row in read_rows(written("campaign_load/table"))] == [True]
     assert cli.main(["run", "duplicate_key_audit", *places, "--strict"]) == 1

@@ -35,12 +35,12 @@ SPLIT_AND_JOINT_GIFT = [
 ]
 
 
-def test_a_split_and_joint_gift_is_one_transaction_and_the_rest_is_accounted_for(spark, source, options, out):
+def test_a_split_and_joint_gift_is_one_transaction_and_the_rest_is_accounted_for(spark, source, options, written):
     load = gifts.gift_transaction_load(spark, source(gifts=SPLIT_AND_JOINT_GIFT, **LISTS), options)
     assert values(load, "external_id", "amount", "gift_name") == [("6001", 100, "Name A 12/01/19 Outright Gift")]
-    reasons = {row["giftkey"]: row["reason"] for row in read_rows(out / "gift_transaction_load/rejects")}
+    reasons = {row["giftkey"]: row["reason"] for row in read_rows(written("gift_transaction_load/rejects"))}
     assert reasons == {6005: "invalid_joint_key", 6006: "missing_parent_line", 6007: "no_donor_account"}
-    (totals,) = read_rows(out / "gift_transaction_load/reports/control_totals")
+    (totals,) = read_rows(written("gift_transaction_load/reports/control_totals"))
     assert list(totals.values()) == [7, 4, 3, 124, 100, 24, True]
 
 
@@ -49,7 +49,7 @@ def test_gifts_that_do_not_add_up_are_not_exported(spark, source, options, out,
     monkeypatch.setattr(gifts, "gift_transactions", lambda db: honest(db).union(honest(db)))
     with pytest.raises(DataQualityError, match="do not add up"):
         gifts.gift_transaction_load(spark, source(gifts=SPLIT_AND_JOINT_GIFT, **LISTS), options)
-    assert not (out / "gift_transaction_load/csv").exists()
+    assert not list(out.rglob("*.csv"))
 
 
 def test_allocations_and_soft_credit_of_a_joint_gift(snapshot):

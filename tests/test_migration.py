@@ -1,6 +1,8 @@
 """The whole migration on the sample, stopped part of the way and started again."""
 
+import csv
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,8 +19,9 @@ from tests.support import assert_meets_spec, assert_same_rows, read_rows, run_sq
 LOADS = [step.name for phase in PHASES for step in phase if isinstance(step, Load)]
 
 
-def table_files(out):
-    return {name: sorted((out / name / "table").glob("*.parquet")) for name in LOADS}
+def current_runs(spark, out):
+    manifest = Manifest(spark, str(out))
+    return {name: Path(folder) for name in LOADS if (folder := manifest.current(name))}
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +38,10 @@ def run(spark, sample, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
         patch.setattr(Job, "export", crash_in_gifts)
         full_migration_run(spark, sample, options)
-    at_the_crash = table_files(out)
-    at_the_crash["email_load"][0].write_bytes(b"")
-    return SimpleNamespace(out=out, at_the_crash=at_the_crash, summary=full_migration_run(spark, sample, options))
+    at_the_crash = current_runs(spark, out)
+    next(at_the_crash["email_load"].glob("table/*.parquet")).write_bytes(b"")
+    summary = full_migration_run(spark, sample, options)
+    return SimpleNamespace(at_the_crash=at_the_crash, at_the_end=current_runs(spark, out), summary=summary)
 
 
 def test_every_load_job_is_part_of_the_run():
@@ -52,31 +56,38 @@ def test_summary(run, sample):
 @pytest.mark.parametrize("name", LOADS)
 def test_written_table_meets_its_spec(run, sample, name):
     columns, expected = run_sql(sample, spec_sql(name))
-    assert_same_rows(([row[column] for column in columns] for row in read_rows(run.out / name / "table")), expected)
-    assert any((run.out / name / "csv").glob("*.csv"))
+    table = read_rows(run.at_the_end[name] / "table")
+    assert_same_rows(([row[column] for column in columns] for row in table), expected)
+
+    exported = []
+    for path in run.at_the_end[name].glob("csv/*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            exported += csv.DictReader(file)
+    assert len(exported) == sum(row.get("creates_account", True) for row in table)
 
 
 def test_only_unfinished_and_damaged_jobs_are_redone(run):
-    now = table_files(run.out)
-    kept = {name for name in LOADS if now[name] == run.at_the_crash[name]}
-    assert {"person_account_load", "address_load", "commitment_load"} <= kept
-    assert run.at_the_crash["gift_transaction_load"] and not {"gift_transaction_load", "email_load"} & kept
+    assert "person_account_load" in run.at_the_crash and "payment_allocation_load" not in run.at_the_crash
+    redone = {name for name, folder in run.at_the_end.items() if folder.name != "run-000001"}
+    assert redone == {"gift_transaction_load", "email_load"}
 
 
 def test_other_inputs_or_settings_are_not_resumed(spark, source):
     folder = source()
     before = input_fingerprint(Snapshot(spark, folder))
     assert input_fingerprint(Snapshot(spark, folder + "/")) == before
-    assert input_fingerprint(Snapshot(spark, folder, RunOptions(settings=Settings(as_of=datetime(2030, 1, 1))))) != before
+    later = RunOptions(settings=Settings(as_of=datetime(2030, 1, 1)))
+    assert input_fingerprint(Snapshot(spark, folder, later)) != before
     assert input_fingerprint(Snapshot(spark, source(gifts=[{"giftkey": 1}]))) != before
 
 
 def test_manifest_trusts_only_a_complete_entry_for_the_same_inputs(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
+    manifest.complete(manifest.start("job"))
+    assert manifest.finished("job", "inputs") is None
     manifest.finish("job", "inputs", {"rows": 1})
+    manifest.start("job")
     assert manifest.finished("job", "inputs") == {"rows": 1}
     assert manifest.finished("job", "other inputs") is None
-    (tmp_path / "_manifest/job.json").write_text('{"job": "job", "sta')
-    assert manifest.finished("job", "inputs") is None
-    manifest.record("job", "started")
+    (tmp_path / "_manifest/job/run-000001.json").write_text('{"inputs": "inp')
     assert manifest.finished("job", "inputs") is None

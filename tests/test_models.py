@@ -23,7 +23,7 @@ def area_under_roc(rows, column):
     return mean(bisect_left(lapsed, value) + bisect_right(lapsed, value) for value in gave) / 2 / len(lapsed)
 
 
-def test_retention_scores_rank_well_and_are_calibrated_on_the_held_out_year(spark, options, out):
+def test_retention_scores_rank_well_and_are_calibrated_on_the_held_out_year(spark, options, written):
     folder = str(sample_dir("sf0.01"))
     rows = retention.donor_retention_model(spark, folder, options).collect()
     _, histories = run_sql(
@@ -38,9 +38,10 @@ def test_retention_scores_rank_well_and_are_calibrated_on_the_held_out_year(spar
     assert area_under_roc(rows, "score") >= area_under_roc(rows, "last_gift_at") - 0.03
     assert mean(row.score for row in rows) == pytest.approx(mean(row.gave_again for row in rows), abs=0.05)
 
-    (quality,) = read_rows(out / "donor_retention_model/reports/quality")
+    (quality,) = read_rows(written("donor_retention_model/reports/quality"))
     assert quality["area_under_roc"] == pytest.approx(area_under_roc(rows, "score"), abs=0.005)
-    assert PipelineModel.load(str(out / "donor_retention_model/model")).stages[-1].numFeatures == len(retention.FEATURES)
+    saved = PipelineModel.load(str(written("donor_retention_model/model")))
+    assert saved.stages[-1].numFeatures == len(retention.FEATURES)
 
 
 def test_the_held_out_year_reaches_neither_training_nor_features(spark, sample, tmp_path):
@@ -93,7 +94,7 @@ def made_up_population(rng):
     return people + children + second_entries
 
 
-def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, options, out):
+def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, options, written):
     records = dict(enumerate(made_up_population(random.Random(11)), start=1000))
     folder = source(
         corebio=[
@@ -113,5 +114,5 @@ def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, op
     merges = values(learned_person_linkage(spark, folder, options), "duplicate_id", "survivor_id")
     right = sum(records[int(a)]["individual"] == records[int(b)]["individual"] for a, b in merges)
     assert right >= 0.98 * len(merges) and right >= 0.9 * 150
-    learned = json.loads((out / "learned_person_linkage/model.json").read_text())
+    learned = json.loads((written("learned_person_linkage/model.json")).read_text())
     assert learned["shares"]["first_name"]["near"] == pytest.approx(0.2, abs=0.05)

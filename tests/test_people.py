@@ -26,7 +26,8 @@ def couples(*pairs):
             tables["entity_name"].append(name(key, entity, nameformn=entity))
             roles = {"relisa": traits.get("role", "sp"), "relwhose": others.get("role", "sp")}
             tables["relation"].append({"relkey": key, "relid": entity, "relrelatid": f"{number}{other}", **roles})
-            tables["gifts"].append({"giftkey": key, "giftid": entity, "gifttype": "y", "giftamount": traits.get("gave")})
+            payment = {"giftkey": key, "giftid": entity, "gifttype": "y", "giftamount": traits.get("gave")}
+            tables["gifts"].append(payment)
     return {**tables, "code_table": CONSTITUENCIES}
 
 
@@ -69,7 +70,8 @@ def test_an_account_that_was_rekeyed_no_longer_counts_for_its_old_id(snapshot):
     assert values(target.accounts(db), "entity_id", "account_id") == [("2", "acct-1")]
 
 
-def test_organizations_are_named_routed_and_reported_on(spark, source, options, out):
+def test_organizations_are_named_routed_and_reported_on(spark, source, options, written):
+    corporation = {"source_table": "record_types", "object_type": "Account", "record_name": "Corporation"}
     folder = source(
         corebio=[
             {"coreid": "1", "coretbltyp": "C"},
@@ -79,12 +81,7 @@ def test_organizations_are_named_routed_and_reported_on(spark, source, options,
             {"coreid": "5", "coretbltyp": "SF"},
         ],
         entity_name=[name(1, "1", namesuffix="Jr", nametitle="Dr", namemiddle="Q"), name(2, "2", namemiddle="Q")],
-        target_extract=extract(
-            *(
-                {"source_table": "record_types", "target_id": id, "object_type": "Account", "record_name": "Corporation"}
-                for id in ("old", "new")
-            )
-        ),
+        target_extract=extract({**corporation, "target_id": "old"}, {**corporation, "target_id": "new"}),
     )
     load = accounts.organization_account_load(spark, folder, options)
     assert values(load, "external_id", "account_name", "record_type_id") == [
@@ -92,8 +89,8 @@ def test_organizations_are_named_routed_and_reported_on(spark, source, options,
         ("2", "Doe Q", None),
         ("3", "(No Name)", None),
     ]
-    assert [row["coreid"] for row in read_rows(out / "organization_account_load/rejects")] == ["5"]
-    report = read_rows(out / "organization_account_load/reports/record_types")
+    assert [row["coreid"] for row in read_rows(written("organization_account_load/rejects"))] == ["5"]
+    report = read_rows(written("organization_account_load/reports/record_types"))
     problems = {row["record_name"]: row["problem"] for row in report}
     assert (problems["Corporation"], problems["Foundation"]) == ("ambiguous", "missing")
     with pytest.raises(DataQualityError, match="record_types"):
@@ -101,14 +98,15 @@ def test_organizations_are_named_routed_and_reported_on(spark, source, options,
 
 
 def test_merging_the_same_persons_again_changes_nothing(spark):
-    current = frame(spark, "external_id string, account_id string, account_name string", [("1", "A", "x"), ("2", "B", "y")])
+    loaded = [("1", "A", "x"), ("2", "B", "y")]
+    current = frame(spark, "external_id string, account_id string, account_name string", loaded)
     fresh = frame(spark, "external_id string, account_name string", [("1", "X"), ("2", None), ("3", "z")])
     merged = accounts.merge_person_accounts(current, fresh)
     assert values(merged, "action", "account_name") == [("insert", "z"), ("unchanged", "y"), ("update", "X")]
     assert values(accounts.merge_person_accounts(merged.select(current.columns), fresh), "action") == ["unchanged"] * 3
 
 
-def test_staff_users_are_merged_created_or_rejected(spark, source, options, out):
+def test_staff_users_are_merged_created_or_rejected(spark, source, options, written):
     def user(id, last, **more):
         return {"source_table": "users", "target_id": id, "last_name": last, **more}
 
@@ -124,14 +122,16 @@ def test_staff_users_are_merged_created_or_rejected(spark, source, options, out)
             {**mail, "rowkey": 1, "intaddress": "old@quillmere.example", "intstop": "2020-01-01"},
             {**mail, "rowkey": 2, "intaddress": "ann@quillmere.example"},
         ],
-        target_extract=extract(user("U1", "Oak", first_name="Bo", is_active=True), user("U2", "Ash"), user("U3", "Ash")),
+        target_extract=extract(
+            user("U1", "Oak", first_name="Bo", is_active=True), user("U2", "Ash"), user("U3", "Ash")
+        ),
     )
     upsert = users.staff_user_upsert(spark, folder, options)
     assert values(upsert, "external_id", "target_id", "email", "is_active", "user_alias") == [
         ("1", "U1", None, True, "boak"),
         ("2", "", "ann@quillmere.example.inactive", False, "ade v"),
     ]
-    assert [row["external_id"] for row in read_rows(out / "staff_user_upsert/rejects")] == ["3"]
+    assert [row["external_id"] for row in read_rows(written("staff_user_upsert/rejects"))] == ["3"]
 
 
 def test_only_approved_directions_of_relations_are_loaded(snapshot):

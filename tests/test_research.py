@@ -22,14 +22,11 @@ def answer(key, target_id=None, error=None, at=None):
     return {"source_table": "load_results", "object_type": "Assessment", **result}
 
 
-def test_merging_sources_in_any_order_or_twice_equals_building_at_once(spark, sample):
-    research = Snapshot(spark, sample).table("research")
-    stored = profiles.presence_of(research.where("source_table >= 'media'"))
-    for part in ("source_table < 'donor'", "source_table BETWEEN 'demogrph' AND 'rating'"):
-        stored = profiles.merge_presence(stored, research.where(part))
-    at_once = values(profiles.presence_of(research))
-    assert values(stored) == at_once
-    assert values(profiles.research_presence_merge(spark, sample, stored=stored)) == at_once
+def test_merging_sources_in_any_order_or_twice_equals_building_at_once(spark, sample, options):
+    sources = profiles.RESEARCH_SOURCES
+    for further in (sources[5:], sources[:3], sources[2:7]):
+        merged = profiles.research_presence_merge(spark, sample, options, further)
+    assert values(merged) == values(profiles.presence(Snapshot(spark, sample)))
 
 
 def test_one_note_per_filled_field_or_one_for_the_details(snapshot):
@@ -42,32 +39,32 @@ def test_one_note_per_filled_field_or_one_for_the_details(snapshot):
     ]
 
 
-def test_quarantine_puts_each_row_in_one_table(spark, source, options, out):
+def test_quarantine_puts_each_row_in_one_table(spark, source, options, written):
     wealth = {"source_table": "finance", "fintype": "re"}
     faults = [{"ownerid": None}, {"ownerid": "B"}, {"fintype": "?", "srccode": "?"}, {"srccode": None}]
     rows = [*({**wealth, **fault} for fault in faults), wealth, {"source_table": "rating", "srccode": "?"}]
     held_back = findings.research_quarantine(spark, source(**researched(*rows)), options)
     reasons = ["no_account", "no_preferred_name", "unknown_type", "unknown_source"]
     assert values(held_back, "rowkey", "reason") == list(enumerate(reasons, start=1))
-    assert sorted(row["rowkey"] for row in read_rows(out / "research_quarantine/rows/outcome=kept")) == [5, 6]
+    assert sorted(row["rowkey"] for row in read_rows(written("research_quarantine/rows/outcome=kept"))) == [5, 6]
 
 
 def test_a_repeated_key_stops_a_tracked_load_before_its_export(spark, source, options, out):
     twice = [{"source_table": "rating", "rowkey": 1}] * 2
     with pytest.raises(DataQualityError, match="rtng_1"):
         findings.rating_assessment_load(spark, source(**researched(*twice)), options)
-    assert not (out / "rating_assessment_load/csv").exists()
+    assert not list(out.rglob("*.csv"))
 
 
-def test_provisional_ids_reach_the_rehearsal_but_not_the_export(spark, source, options, out):
+def test_provisional_ids_reach_the_rehearsal_but_not_the_export(spark, source, options, written):
     numbered = profiles.provisional_load_ids(spark, source(**researched({"source_table": "media"})), options)
     assert values(numbered) == [("rp_A", 1, "MOCK-1")]
-    written = out / "provisional_load_ids"
-    assert [[row["id"] for row in read_rows(written / part)] for part in ("rehearsal", "table")] == [["MOCK-1"], [None]]
-    assert not {"Id", "Error"} & set(spark.read.csv(str(written / "csv"), header=True).columns)
+    run = written("provisional_load_ids")
+    assert [[row["id"] for row in read_rows(run / part)] for part in ("rehearsal", "table")] == [["MOCK-1"], [None]]
+    assert not {"Id", "Error"} & set(spark.read.csv(str(run / "csv"), header=True).columns)
 
 
-def test_results_are_written_back_and_only_unloaded_rows_are_retried(spark, source, options, out):
+def test_results_are_written_back_and_only_unloaded_rows_are_retried(spark, source, options, written):
     answers = [
         answer("rtng_1", "ID1", at="2026-07-01"),
         answer("rtng_1", error="later failure", at="2026-07-02"),
@@ -81,7 +78,7 @@ def test_results_are_written_back_and_only_unloaded_rows_are_retried(spark, sour
         ("rtng_2", 2, None, "last", "failed"),
         ("rtng_3", 0, None, None, "not_sent"),
     ]
-    retry = spark.read.csv(str(out / "load_result_writeback/Assessment/retry"), header=True)
+    retry = spark.read.csv(str(written("load_result_writeback/Assessment/retry")), header=True)
     assert values(retry, "ExternalId") == ["rtng_2", "rtng_3"]
 
 

@@ -62,7 +62,8 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates_on_it(spark, how):
         "spark.sql.shuffle.partitions": 32,
     }
     with configured(spark, NO_BROADCAST | small_limits):
-        facts = spark.range(60_000, numPartitions=6).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "hash(id) AS v")
+        skewed_key = "nullif(if(id % 3 = 0, 0, id), 1) AS k"
+        facts = spark.range(60_000, numPartitions=6).selectExpr(skewed_key, "hash(id) AS v")
         dimension = spark.range(1_000).selectExpr("nullif(id, 1) AS k").groupBy("k").count()
         result = lookup(facts, dimension, "k", how)
         totals = result.groupBy("k").agg(F.max(F.hash(*result.columns)).alias("v")).agg(F.max("v"))
@@ -95,7 +96,8 @@ def test_code_lists_are_broadcast_only_while_small(spark, sample, monkeypatch, l
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert storage.new_scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -43,12 +43,12 @@ def test_shuffled_arrivals_with_a_crash_between_write_and_commit(spark, corrupte
     assert assert_meets_spec(job.__name__, folder, job(spark, str(folder), options)) > 0
 
 
-def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, out):
+def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, written):
     def deliver_and_run(key, pointer, donor):
-        line = {"giftkey": key, "giftallkey": key, "giftjntkey": pointer, "giftid": donor}
-        write_rows(tmp_path / f"source/gifts.parquet/{key}.parquet", "gifts", [{**line, "gifttype": "g", "giftamount": 5}])
+        line = {"giftkey": key, "giftallkey": key, "giftjntkey": pointer, "giftid": donor, "giftamount": 5}
+        write_rows(tmp_path / f"source/gifts.parquet/{key}.parquet", "gifts", [{**line, "gifttype": "g"}])
         gifts = values(stream_gift_assembly(spark, str(tmp_path / "source"), options))
-        return gifts, [row["giftkey"] for row in read_rows(out / "stream_gift_assembly/reports/waiting_lines")]
+        return gifts, [row["giftkey"] for row in read_rows(written("stream_gift_assembly/reports/waiting_lines"))]
 
     assert deliver_and_run(6002, 6001, "B") == ([], [6002])
     assert deliver_and_run(6001, 1, "A") == ([(6001, 2, 1, 10, "A", 2)], [])
