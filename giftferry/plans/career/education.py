@@ -40,8 +40,8 @@ STAND_IN_DATE = datetime(1975, 1, 1)
 COMMENCEMENT_MONTH = "5"
 IMPUTED_DATE_NOTE = "(Achieved Date is required. Placeholder added)"
 
-# Columns that only the written table of home credentials carries.
-CREDENTIAL_EXTRAS = ("data_source", "campus")
+# Columns that only the written tables and their load files carry.
+DEGREE_EXTRAS = ("degree_code", "degree_year", "issuer_name", "campus", "data_source")
 
 
 @shared
@@ -67,12 +67,13 @@ def _home_degrees(db: Snapshot) -> DataFrame:
 
 
 def _with_graduation(db: Snapshot, degrees: DataFrame) -> DataFrame:
-    """Add ``graduation_date``, ``class_year``, ``school`` (the label) and ``school_name`` (null if that is blank)."""
-    return db.decode(degrees, school="schlschool").withColumns(
+    """Add the columns that all degrees share. ``school`` is the bare label, which may be blank."""
+    return db.decode(degrees, school="schlschool", data_source="schlsource").withColumns(
         {
             "graduation_date": assemble_date("schldegyr", "schldegmn", "schldegdy"),
             "class_year": F.coalesce(blank_to_null("schlprefyr"), blank_to_null("schldegyr")),
             "school_name": blank_to_null("school"),
+            "data_source": blank_to_null("data_source"),
         }
     )
 
@@ -99,9 +100,9 @@ def home_credentials(db: Snapshot) -> DataFrame:
     ranked = flag_primary(_home_degrees(db), "schlkey", "schlid", ["schldegyr", "schlkey"])
     held = resolve_ids(db, ranked, "schlid", kind="person", contact_id="contact_id")
     folded = best_record(degree_catalog(db).withColumn("folded", F.upper("external_id")), "folded", ["external_id"])
-    catalog = db.codes.hint(folded.select("folded", "degree_name", "degree_type"))
+    catalog = db.codes.hint(project(folded, "folded", "degree_name", "degree_type", degree_code="external_id"))
     degrees = lookup(held.withColumn("folded", F.upper("schldegree")), catalog, "folded")
-    described = db.decode(_with_graduation(db, degrees), data_source="schlsource", campus="schlcampus")
+    described = db.decode(_with_graduation(db, degrees), campus="schlcampus")
     return project(
         _with_achieved_date(described),
         external_id=fill_in("{schlkey}"),
@@ -113,7 +114,11 @@ def home_credentials(db: Snapshot) -> DataFrame:
         **same("achieved_date", "comments"),
         created_at="schlcrdate",
         modified_at="schldate",
-        **{name: blank_to_null(name) for name in CREDENTIAL_EXTRAS},
+        degree_code="degree_code",
+        degree_year=blank_to_null("schldegyr"),
+        issuer_name="institution",
+        campus=blank_to_null("campus"),
+        data_source="data_source",
     )
 
 
@@ -170,6 +175,7 @@ def external_education(db: Snapshot) -> DataFrame:
         school_name="school_name",
         created_at="schlcrdate",
         modified_at="schldate",
+        data_source="data_source",
     )
 
 
@@ -201,11 +207,11 @@ def degree_catalog_load(spark: SparkSession, source_dir: str, options: RunOption
 
 
 def home_credential_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Migrate the degrees that the home institution awarded. The written table also names source and campus."""
+    """Migrate the degrees that the home institution awarded."""
     with Job("home_credential_load", spark, source_dir, options) as job:
         table = job.publish(home_credentials(job.db))
-        job.report("picklists", picklist_counts(table, ["school_name", *CREDENTIAL_EXTRAS]))
-        return table.drop(*CREDENTIAL_EXTRAS)
+        job.report("picklists", picklist_counts(table, ["data_source", "school_name", "campus"]))
+        return table.drop(*DEGREE_EXTRAS)
 
 
 def institution_account_match(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -233,7 +239,7 @@ def external_education_load(spark: SparkSession, source_dir: str, options: RunOp
     with Job("external_education_load", spark, source_dir, options) as job:
         job.stage(institution_matches, accounts)
         job.reject(rejected(screened_external_degrees(job.db), "schlkey", "schlid", "schlinstit"))
-        return job.publish(external_education(job.db))
+        return job.publish(external_education(job.db)).drop(*DEGREE_EXTRAS)
 
 
 def area_of_study_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -13,9 +13,13 @@ from giftferry.plans.research.findings import rating_assessments, wealth_occurre
 from giftferry.plans.research.profiles import profile_owners
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.load_files import read_extract
+from giftferry.sources.snapshot import Snapshot
 
-# The loads whose results are written back, by the target's object type.
-TRACKED_LOADS = {"Occurrence": wealth_occurrences, "Assessment": rating_assessments}
+# The job and plan of each load whose results are written back, by the target's object type.
+TRACKED_LOADS = {
+    "Occurrence": ("wealth_occurrence_load", wealth_occurrences),
+    "Assessment": ("rating_assessment_load", rating_assessments),
+}
 
 # What the target echoes of an address that it refuses.
 ADDRESS_ERROR_FIELDS = ("address_type", "state_name", "country_name", "error_text")
@@ -53,6 +57,23 @@ def apply_outcomes(load: DataFrame, outcomes: DataFrame) -> DataFrame:
     return answered.withColumns(filled).drop("_id", "_error", "_attempts")
 
 
+def _answered_load(db: Snapshot, kind: str) -> DataFrame:
+    _, plan = TRACKED_LOADS[kind]
+    results = db.table("target_extract", "load_results").where(F.col("object_type") == kind)
+    return apply_outcomes(plan(db), load_outcomes(results))
+
+
+def _statuses(kind: str, answered: DataFrame) -> DataFrame:
+    return answered.selectExpr(
+        f"'{kind}' AS object_type",
+        "external_id",
+        "attempts",
+        "id AS target_id",
+        "error AS error_text",
+        "CASE WHEN id IS NOT NULL THEN 'loaded' WHEN attempts = 0 THEN 'not_sent' ELSE 'failed' END AS status",
+    )
+
+
 def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Write the target's ids and errors onto the wealth and rating loads, and find what must be sent again.
 
@@ -60,27 +81,12 @@ def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOpti
     """
     with Job("load_result_writeback", spark, source_dir, options) as job:
         job.stage(profile_owners)
-        outcomes = load_outcomes(job.db.table("target_extract", "load_results"))
-        tables = {
-            kind: job.write(f"{kind}/table", apply_outcomes(load(job.db), outcomes.where(F.col("object_type") == kind)))
-            for kind, load in TRACKED_LOADS.items()
-        }
-        statuses = []
-        for kind, written in tables.items():
-            table = written.result()
-            job.write(f"{kind}/unloaded", unloaded_rows(table))
-            job.export(table.where("id IS NULL").drop("attempts"), f"{kind}/retry")
-            statuses.append(
-                table.selectExpr(
-                    f"'{kind}' AS object_type",
-                    "external_id",
-                    "attempts",
-                    "id AS target_id",
-                    "error AS error_text",
-                    "if(id IS NOT NULL, 'loaded', if(attempts = 0, 'not_sent', 'failed')) AS status",
-                )
-            )
-        return job.result(union_all(statuses))
+        answered = {kind: job.write(f"{kind}/table", _answered_load(job.db, kind)) for kind in TRACKED_LOADS}
+        tables = {kind: written.result() for kind, written in answered.items()}
+        for kind, (load, _) in TRACKED_LOADS.items():
+            job.write(f"{kind}/unloaded", unloaded_rows(tables[kind]))
+            job.export(tables[kind].where("id IS NULL").drop("attempts"), f"{kind}/retry", load)
+        return job.result(union_all(_statuses(kind, table) for kind, table in tables.items()))
 
 
 def address_error_triage(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

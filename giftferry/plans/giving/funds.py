@@ -95,6 +95,7 @@ def designations(db: Snapshot) -> DataFrame:
         start_at="chart_strt",
         stop_at="chart_stop",
         created_at="table_date",
+        comments=blank_to_null("table_comm"),
     )
 
 
@@ -146,7 +147,7 @@ def designation_load(spark: SparkSession, source_dir: str, options: RunOptions =
     with Job("designation_load", spark, source_dir, options) as job:
         table = job.publish(designations(job.db))
         job.warn_of_repeated_ids(table)
-        return table
+        return table.drop("comments")
 
 
 def gift_batch_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

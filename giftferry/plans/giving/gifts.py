@@ -23,6 +23,9 @@ DEFAULT_PAYMENT_METHOD = "Check"
 # The status under which received money is loaded.
 LOAD_STATUS = "Unpaid"
 
+# The labels that a transaction takes from the codes on its first line.
+HEADER_LABELS = {"class_1": "giftclass1", "class_2": "giftclass2", "data_source": "giftsource"}
+
 LINE_COLUMNS = ("giftkey", "xid", "is_primary", "donor_id", "fund", "amount", "stated_total")
 
 
@@ -79,13 +82,8 @@ def screened_gifts(db: Snapshot) -> DataFrame:
 @shared
 def gift_transactions(db: Snapshot) -> DataFrame:
     """The outright gifts as the target wants them. An appeal's campaign overrides the gift's own."""
-    decoded = db.decode(
-        with_appeal(db, accepted(screened_gifts(db)), "giftsolic"),
-        tender="gifttender",
-        class_1="giftclass1",
-        class_2="giftclass2",
-        data_source="giftsource",
-    )
+    gifts = with_appeal(db, accepted(screened_gifts(db)), "giftsolic")
+    decoded = db.decode(gifts, tender="gifttender", **HEADER_LABELS)
     return project(
         decoded.withColumn("given_on", format_day("gifteffdat", "MM/dd/yy")),
         external_id=fill_in("{xid}"),
@@ -103,7 +101,7 @@ def gift_transactions(db: Snapshot) -> DataFrame:
         batch="giftbatch",
         check_number="giftchckno",
         comments="giftcomm",
-        **same("class_1", "class_2", "data_source"),
+        **same(*HEADER_LABELS),
         created_at="giftcrdate",
         modified_at="giftdate",
     )

@@ -35,7 +35,9 @@ IS_WRITE_OFF = f"gifttype = '{WRITE_OFF}'"
 # Types that end in v are voided, those that end in j adjusted.
 STILL_COUNTS = "NOT endswith(gifttype, 'v') AND NOT endswith(gifttype, 'j')"
 
-SCHEDULE_COLUMNS = ("external_id", "commitment_id", "kind", "amount", "start_date")
+# Columns that only the written tables and their load files carry.
+COMMITMENT_EXTRAS = {"contact_id": "contact_id", "effective_at": "gifteffdat", "processed_at": "giftprocdt"}
+SCHEDULE_EXTRAS = ("commitment_name", "created_on", "modified_on")
 
 
 @shared
@@ -83,6 +85,7 @@ def payment_lines(db: Snapshot) -> DataFrame:
         effective_at="gifteffdat",
         created_at="giftcrdate",
         modified_at="giftdate",
+        processed_at="giftprocdt",
     )
 
 
@@ -107,7 +110,8 @@ def screened_pledges(db: Snapshot) -> DataFrame:
     totals = money_sum("pledged").alias("amount"), *(money_sum(name).alias(name) for name in ("balance", "paid"))
     sums = active_pledge_lines(db).groupBy("pledge_xid").agg(*totals)
     headed = sums.join(headers(db).withColumnRenamed("giftkey", "pledge_xid"), "pledge_xid", "left")
-    owned = resolve_ids(db, headed, "giftid", "left", donor_account_id="account_id", account_name="account_name")
+    donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
+    owned = resolve_ids(db, headed, "giftid", "left", **donor)
     name = F.concat_ws(
         " - ",
         or_else("account_name", ""),
@@ -149,13 +153,20 @@ def commitments(db: Snapshot) -> DataFrame:
         comments=or_else("giftcomm", ""),
         created_at="giftcrdate",
         modified_at="giftdate",
+        **COMMITMENT_EXTRAS,
     )
 
 
 @shared
 def loaded_pledges(db: Snapshot) -> DataFrame:
     """The few columns of the migrated pledges that their payments and schedules need."""
-    return project(_dated_pledges(db), "pledge_xid", "commitment_name", "start_at", pledge_balance="balance")
+    return project(
+        _dated_pledges(db),
+        **same("pledge_xid", "commitment_name", "start_at"),
+        pledge_balance="balance",
+        created_on=day("giftcrdate"),
+        modified_on=day("giftdate"),
+    )
 
 
 def rejected_pledge_lines(db: Snapshot) -> DataFrame:
@@ -177,14 +188,6 @@ def payments_with_due_dates(db: Snapshot) -> DataFrame:
     return asof_lookup(received, installments(db), "pledge_xid", on="paid_at", other_on="due_at")
 
 
-def _on_open_pledges(db: Snapshot, entries: DataFrame) -> DataFrame:
-    """Keep the entries of pledges with money still owed; one without a ``due_at`` starts with its commitment."""
-    still_open = loaded_pledges(db).where("pledge_balance > 0").select("pledge_xid", "start_at")
-    return lookup(entries, still_open, "pledge_xid", "inner").withColumns(
-        {"commitment_id": fill_in("{pledge_xid}"), "start_date": day(F.coalesce("due_at", "start_at"))}
-    )
-
-
 @shared
 def commitment_schedules(db: Snapshot) -> DataFrame:
     """For each open pledge, a row for each payment made and for what is left of each installment.
@@ -207,7 +210,14 @@ def commitment_schedules(db: Snapshot) -> DataFrame:
         kind=F.lit("installment"),
         amount="balance",
     )
-    return project(_on_open_pledges(db, paid.unionByName(owed)), *SCHEDULE_COLUMNS)
+    return project(
+        lookup(paid.unionByName(owed), loaded_pledges(db).where("pledge_balance > 0"), "pledge_xid", "inner"),
+        "external_id",
+        commitment_id=fill_in("{pledge_xid}"),
+        **same("kind", "amount"),
+        start_date=day(F.coalesce("due_at", "start_at")),
+        **same(*SCHEDULE_EXTRAS),
+    )
 
 
 def pledge_lines(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -223,7 +233,7 @@ def pledge_payment_lines(spark: SparkSession, source_dir: str, options: RunOptio
     with Job("pledge_payment_lines", spark, source_dir, options) as job:
         job.stage(payment_lines)
         order = [F.desc("gifttype"), "effective_at", "payment_xid", "giftkey"]
-        return job.result(sequence_within(payment_lines(job.db), "pledge_xid", order, "seq"))
+        return job.result(sequence_within(payment_lines(job.db).drop("processed_at"), "pledge_xid", order, "seq"))
 
 
 def pledge_installments(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -263,7 +273,7 @@ def commitment_load(spark: SparkSession, source_dir: str, options: RunOptions =
         job.reject(rejected_pledge_lines(job.db))
         table = job.publish(commitments(job.db))
         job.warn_of_repeated_ids(table)
-        return table
+        return table.drop(*COMMITMENT_EXTRAS)
 
 
 def commitment_schedule_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
@@ -273,4 +283,4 @@ def commitment_schedule_load(spark: SparkSession, source_dir: str, options: RunO
         job.stage(payment_lines, installments, loaded_pledges)
         table = job.publish(commitment_schedules(job.db))
         job.warn_of_repeated_ids(table)
-        return table
+        return table.drop(*SCHEDULE_EXTRAS)

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from giftferry.functions.columns import quoted
 from giftferry.operators.changes import conform
 from giftferry.operators.quality import duplicate_keys, require_empty, require_primary_key
 from giftferry.plans.manifest import Manifest
@@ -111,9 +112,12 @@ class Job:
             require_empty(found, f"{self.name} has findings")
         return found
 
-    def export(self, df: DataFrame, part: str = "csv") -> Future[None]:
-        """Start writing a load file."""
-        return self.in_background(export_load, df, self.path(part), self.options.settings.target_columns)
+    def export(self, df: DataFrame, part: str = "csv", load: str | None = None) -> Future[None]:
+        """Start writing a load file, with the further fields that the target requires of this job or of ``load``."""
+        settings = self.options.settings
+        required = settings.required_fields.get(load or self.name, {})
+        rows = df.selectExpr("*", *(f"{value} AS {quoted(name)}" for name, value in required.items()))
+        return self.in_background(export_load, rows, self.path(part), settings.target_columns)
 
     def publish(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write the load table and export it, unless ``check`` raises on it. Returns the written copy."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import ColumnLike, is_code, match_patterns, or_else, project, recode, same
@@ -79,14 +79,23 @@ ORGANIZATION_RECORD_TYPES = (
     DEFAULT_RECORD_TYPE,
 )
 
-# Free texts that only the written person table carries, and their sources.
+# The target derives these names by itself unless a flag tells it to keep ours.
+NAME_OVERRIDES = {
+    "nickname_override": "nickname",
+    "formal_name_override": "nameformn",
+    "formal_salutation_override": "namesalut",
+    "president_salutation_override": "president_salutation",
+}
+
+# Columns that only the written tables and their load files carry.
+ORGANIZATION_EXTRAS = ("account_source", "display_title", *NAME_OVERRIDES)
 PERSON_NOTES = {"years_attended": "coretext", "display_title": "corettlbar", "death_comment": "deathcomm"}
 
 
 def _with_names(db: Snapshot, entities: DataFrame) -> DataFrame:
     """Add the ``preferred`` name as a struct, the ``nickname`` and the ``president_salutation``, in one aggregate."""
 
-    def latest(value: str, condition: str, name: str):
+    def latest(value: str, condition: str, name: str) -> Column:
         return F.expr(f"max_by({value}, namekey) FILTER (WHERE {condition}) AS {name}")
 
     pieces = "struct(nametitle, namefirst, namemiddle, namelast, namesuffix, nameformn, namesalut)"
@@ -136,11 +145,7 @@ def person_accounts(db: Snapshot, **extra: ColumnLike) -> DataFrame:
         formal_name="nameformn",
         formal_salutation="namesalut",
         **same("nickname", "president_salutation"),
-        # The target derives these names by itself unless it is told to keep ours.
-        nickname_override=is_present("nickname"),
-        formal_name_override=is_present("nameformn"),
-        formal_salutation_override=is_present("namesalut"),
-        president_salutation_override=is_present("president_salutation"),
+        **{flag: is_present(name) for flag, name in NAME_OVERRIDES.items()},
         birth_date=day("corebirthd"),
         death_date=day("deathdecdt"),
         deceased=F.col("deathid").isNotNull(),
@@ -167,7 +172,10 @@ def organization_accounts(db: Snapshot) -> DataFrame:
     )
     by_entity_type = recode("coretbltyp", RECORD_TYPE_BY_ENTITY_TYPE, DEFAULT_RECORD_TYPE)
     described = db.decode(
-        _with_names(db, organizations).join(websites, "coreid", "left"), account_type="coreconst", industry="coreindust"
+        _with_names(db, organizations).join(websites, "coreid", "left"),
+        account_type="coreconst",
+        industry="coreindust",
+        account_source="coresource",
     ).withColumn("record_name", recode("coreconst", RECORD_TYPE_BY_CONSTITUENCY, by_entity_type))
     # At most one row for each of the five names.
     type_ids = F.broadcast(named_record_types(db, "Account", ORGANIZATION_RECORD_TYPES))
@@ -185,6 +193,9 @@ def organization_accounts(db: Snapshot) -> DataFrame:
         president_salutation="president_salutation",
         created_at="corecrdate",
         modified_at="coredate",
+        account_source=blank_to_null("account_source"),
+        display_title=blank_to_null("corettlbar"),
+        **{flag: is_present(name) for flag, name in NAME_OVERRIDES.items()},
     )
 
 
@@ -226,7 +237,7 @@ def organization_account_load(spark: SparkSession, source_dir: str, options: Run
     with Job("organization_account_load", spark, source_dir, options) as job:
         job.warn("record_types", record_type_problems(job.db, "Account", *ORGANIZATION_RECORD_TYPES))
         job.reject(unrouted_entities(job.db))
-        return job.publish(organization_accounts(job.db))
+        return job.publish(organization_accounts(job.db)).drop(*ORGANIZATION_EXTRAS)
 
 
 def alumni_parent_links(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import classify, flag, is_code, project, recode, same
@@ -74,7 +74,7 @@ def elected_heads(db: Snapshot) -> DataFrame:
         edges.join(standing.toDF("person_id", "own"), "person_id"), standing.toDF("partner_id", "other"), "partner_id"
     ).where("partner_id IS NULL OR other IS NOT NULL")
 
-    def survives(one: str, other: str):
+    def survives(one: str, other: str) -> Column:
         return is_code(one, SURVIVING) & is_code(other, DECEASED)
 
     contests = {

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import or_else, project
 from giftferry.functions.text import fill_in
-from giftferry.operators.changes import conform
 from giftferry.operators.lookups import keep_matching, lookup
 from giftferry.operators.quality import accepted, rejected, screen
 from giftferry.operators.ranking import best_record
@@ -87,7 +86,6 @@ def staff_user_upsert(spark: SparkSession, source_dir: str, options: RunOptions
     """Build the upsert file of staff users. New ones are inactive; one whose surname fits several is held back."""
     with Job("staff_user_upsert", spark, source_dir, options) as job:
         job.stage(screened_staff_users)
-        users, preferences = screened_staff_users(job.db), options.settings.user_preferences
+        users = screened_staff_users(job.db)
         job.reject(rejected(users, "external_id", "external_username", "last_name"))
-        table = job.publish(conform(accepted(users), dict.fromkeys(preferences, "string"), defaults=preferences))
-        return table.drop(*preferences)
+        return job.publish(accepted(users))

@@ -9,6 +9,40 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+_UNMODIFIED = {"modified_at": "created_at"}
+_RECEIVED = {"received_at": "created_at"}
+
+# Fields that the target requires in a job's load file although they say nothing new: constants, and columns that it
+# wants under a second name. Each is a SQL expression over the job's table.
+REQUIRED_FIELDS = {
+    "staff_user_upsert": {
+        "digest_frequency": "'N'",
+        "email_encoding": "'UTF-8'",
+        "language": "'en_US'",
+        "locale": "'en_US'",
+        "time_zone": "'America/New_York'",
+    },
+    "address_load": {"name": "external_id", "is_default": "false", "copy_to_account": "is_primary"},
+    "family_role_pair_load": {"relationship_object": "'Contact_Contact_Relationship'"},
+    "contact_relation_load": {"create_reciprocal": "true"},
+    "degree_catalog_load": _UNMODIFIED,
+    "home_credential_load": {"name": "external_id"},
+    "institution_account_match": {"industry": "'Education'"},
+    "external_education_load": {"is_active": "false"},
+    "campaign_load": _UNMODIFIED,
+    "source_code_load": _UNMODIFIED,
+    "designation_load": {"short_name": "fund_name", **_UNMODIFIED},
+    "gift_batch_load": {"created_at": "last_processed_at", "modified_at": "last_processed_at"},
+    "gift_transaction_load": _RECEIVED,
+    "commitment_load": {"schedule_type": "'Custom'"},
+    "commitment_schedule_load": {"payment_method": "'Unknown'", "period": "'Custom'", "type": "'CreateTransactions'"},
+    "scheduled_payment_load": _RECEIVED,
+    "open_writeoff_load": _RECEIVED,
+    "closed_payment_load": _RECEIVED,
+    "wealth_occurrence_load": {"research_type": "'Wealth'", "legacy_source": "'finance table'"},
+    "note_occurrence_load": {"legacy_source": "'customprospect table'"},
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -25,16 +59,6 @@ class Settings:
     staff_mail_domain: str = "quillmere.example"
     service_logins: Sequence[str] = ("svc_reports",)
     new_user_profile: str = "MINIMUM_ACCESS"
-    # Preferences that the target requires on every user.
-    user_preferences: Mapping[str, str] = field(
-        default_factory=lambda: {
-            "digest_frequency": "N",
-            "email_encoding": "UTF-8",
-            "language": "en_US",
-            "locale": "en_US",
-            "time_zone": "America/New_York",
-        }
-    )
 
     # Rules that pick the head of a couple, strongest first. The lower id settles what they leave open.
     head_rules: Sequence[str] = ("role", "living", "alumnus", "not_friend", "giving", "male")
@@ -51,8 +75,12 @@ class Settings:
 
     # Headers of the load files, where they are not the column name in PascalCase.
     target_columns: Mapping[str, str] = field(
-        default_factory=lambda: {"created_at": "CreatedDate", "modified_at": "LastModifiedDate"}
+        default_factory=lambda: {
+            **dict.fromkeys(("created_at", "created_on"), "CreatedDate"),
+            **dict.fromkeys(("modified_at", "modified_on"), "LastModifiedDate"),
+        }
     )
+    required_fields: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: REQUIRED_FIELDS)
 
     @classmethod
     def from_json(cls, text: str) -> Settings:

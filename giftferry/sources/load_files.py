@@ -43,23 +43,21 @@ def export_load(df: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     ).csv(path)
 
 
-def read_extract(
-    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str], line_end: str = "\n"
-) -> DataFrame:
-    """Read CSV files that carry the target's headers as a table with ``schema``'s names and types.
-
-    A header that differs from the declared one, or a value that does not fit its type, fails the read.
-    """
-    in_file = StructType([StructField(target_name(column.name, headers), column.dataType) for column in schema])
-    reader = spark.read.schema(in_file).options(
+def csv_read_options() -> dict[str, object]:
+    """Reader options under which a header or a value that does not fit the declared schema fails the read."""
+    return {
         **_DIALECT,
-        lineSep=line_end,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
         # Text equal to this would be read as null, so it is a value that no file holds.
-        nullValue=uuid.uuid4().hex,
+        "nullValue": uuid.uuid4().hex,
         # Left unset, this is the NUL character, which the parser then drops from quoted values.
-        charToEscapeQuoteEscaping='"',
-    )
-    return reader.csv(path).toDF(*schema.names)
+        "charToEscapeQuoteEscaping": '"',
+    }
+
+
+def read_extract(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
+    """Read CSV files that carry the target's headers as a table with ``schema``'s names and types."""
+    in_file = StructType([StructField(target_name(column.name, headers), column.dataType) for column in schema])
+    return spark.read.schema(in_file).options(**csv_read_options()).csv(path).toDF(*schema.names)

@@ -22,7 +22,7 @@ MONTH_FLAGS = (
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it in another type."""
+    """An input is missing, lacks a declared column or holds it in another type."""
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Table:
     """An input table.
 
     Attributes:
-        name: The table lies in ``<name>.parquet``, a file or a folder of files.
+        name: The table lies in ``<name>.<format>``, a file or a folder of files.
         key: Never null. Rows that agree on it are identical.
         schema: Its columns.
         has_copies: Whole rows may have been delivered more than once.
@@ -243,7 +243,6 @@ CODE_LIST_OF = {
     "addrtype": "address_types",
     "addrplace": "places",
     "addrcntry": "countries",
-    "addrregion": "regions",
     "addrlocatr": "locators",
     "addrsource": "source_types",
     "srccode": "source_types",

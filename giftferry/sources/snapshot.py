@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import cached_property, wraps
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from giftferry.functions.columns import quoted, sql_text
 from giftferry.operators.lookups import CodeLists
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.sources.schemas import CODE_LIST_OF, TABLES, text_columns
+from giftferry.sources.load_files import csv_read_options
+from giftferry.sources.schemas import CODE_LIST_OF, TABLES, SchemaError, text_columns
+
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
+FORMATS = ("parquet", "orc", "csv")
 
 # Code lists are broadcast while their files are no larger than this, and joined like any table beyond it.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -26,8 +33,7 @@ def trim_text(df: DataFrame) -> DataFrame:
 class Snapshot:
     """Lazy access to the tables in one folder, and to the plans already built on them.
 
-    Everything is read through ``raw``, so a subclass that overrides it and ``codes`` can take its tables from a
-    catalog or a database instead.
+    Each table is a file or a folder named ``<table>.parquet``, ``<table>.orc`` or ``<table>.csv``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = DEFAULTS):
@@ -35,21 +41,38 @@ class Snapshot:
         self.folder = folder
         self.settings = options.settings
         self.plans: dict[str, DataFrame] = dict(options.prepared)
+        self._formats: dict[str, str] = {}
         self._raw: dict[str, DataFrame] = {}
         self._trimmed: dict[tuple[str, ...], DataFrame] = {}
 
+    def _format(self, name: str) -> str:
+        if name not in self._formats:
+            for candidate in FORMATS:
+                if storage.exists(self.spark, storage.join_path(self.folder, f"{name}.{candidate}")):
+                    self._formats[name] = candidate
+                    break
+            else:
+                raise SchemaError(f"{name} is not in {self.folder} as any of {', '.join(FORMATS)}")
+        return self._formats[name]
+
+    def _declare(self, reader: Reader, name: str) -> Reader:
+        options = csv_read_options() if self._format(name) == "csv" else {}
+        return reader.format(self._format(name)).schema(TABLES[name].schema).options(**options)
+
     def path(self, name: str) -> str:
-        return storage.join_path(self.folder, f"{name}.parquet")
+        return storage.join_path(self.folder, f"{name}.{self._format(name)}")
 
     def raw(self, name: str) -> DataFrame:
         """A table as delivered, read with its declared schema."""
         if name not in self._raw:
-            self._raw[name] = self.spark.read.schema(TABLES[name].schema).parquet(self.path(name))
+            self._raw[name] = self._declare(self.spark.read, name).load(self.path(name))
         return self._raw[name]
 
     def discover(self, name: str) -> DataFrame:
-        """A table as delivered, with whatever columns its files hold."""
-        return self.spark.read.parquet(self.path(name))
+        """A table as delivered, with whatever columns its files describe. CSV files are checked as they are read."""
+        if self._format(name) == "csv":
+            return self.raw(name)
+        return self.spark.read.load(self.path(name), self._format(name))
 
     def validate(self, name: str) -> None:
         """Fail if the table's files lack a declared column or hold it in another type."""
@@ -70,11 +93,11 @@ class Snapshot:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table with trimmed text, as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(TABLES[name].schema)
+        reader = self._declare(self.spark.readStream, name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; written as a pattern it may also be a single file.
-        return trim_text(reader.parquet(storage.join_path(self.folder, f"{{{name}.parquet}}")))
+        return trim_text(reader.load(storage.join_path(self.folder, f"{{{name}}}.{self._format(name)}")))
 
     @cached_property
     def codes(self) -> CodeLists:

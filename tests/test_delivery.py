@@ -14,10 +14,13 @@ from giftferry.catalog import all_jobs
 from giftferry.plans.audit.profiling import approx_column_cardinality
 from giftferry.plans.career.education import degree_catalog_load
 from giftferry.plans.delivery.staging import legacy_snapshot_staging
+from giftferry.plans.giving.funds import designation_load, gift_batch_load
 from giftferry.sources.load_files import export_load, read_extract
 from giftferry.sources.schemas import TABLES, SchemaError
+from giftferry.sources.snapshot import Snapshot
 from giftferry.specs import spec_sql
-from tests.support import assert_same_rows, codes, frame, read_rows, run_sql, sample_dir, values
+from giftferry.streaming.monitors import stream_load_status
+from tests.support import assert_meets_spec, assert_same_rows, codes, frame, read_rows, run_sql, sample_dir, values
 
 
 def test_every_value_survives_a_load_file(spark, tmp_path):
@@ -42,9 +45,28 @@ def test_load_files_are_ordinary_csv_under_the_targets_headers(spark, tmp_path):
 def test_an_extract_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "result.csv").write_bytes(b"Error,Id\r\nx,y\r\n")
     path, declared = str(tmp_path / "result.csv"), frame(spark, "error string, id string", [])
-    assert values(read_extract(spark, path, declared.schema, {}, line_end="\r\n")) == [("x", "y")]
+    assert values(read_extract(spark, path, declared.schema, {})) == [("x", "y")]
     with pytest.raises(Exception, match="header does not conform"):
-        read_extract(spark, path, declared.select("id", "error").schema, {}, line_end="\r\n").collect()
+        read_extract(spark, path, declared.select("id", "error").schema, {}).collect()
+
+
+def test_a_snapshot_may_mix_file_formats(spark, sample, tmp_path):
+    db = Snapshot(spark, sample)
+    db.raw("code_table").write.orc(str(tmp_path / "code_table.orc"))
+    own_names = {name: name for name in TABLES["target_extract"].schema.names}
+    export_load(db.raw("target_extract"), str(tmp_path / "target_extract.csv"), own_names)
+    for job in (gift_batch_load, stream_load_status):
+        assert assert_meets_spec(job.__name__, sample, job(spark, str(tmp_path))) > 0
+    with pytest.raises(SchemaError, match="gifts is not in"):
+        Snapshot(spark, str(tmp_path)).table("gifts")
+
+
+def test_load_files_carry_the_fields_that_the_target_requires(spark, source, out, written):
+    fund = {"list_name": "chart_of_accounts", "table_code": "", "chart_goal": "g", "table_comm": "Keep"}
+    settings = Settings(required_fields={"designation_load": {"short_name": "upper(fund_name)"}})
+    designation_load(spark, source(code_table=[fund, *codes(campaign_goals={"g": ""})]), RunOptions(str(out), settings))
+    exported = spark.read.csv(str(written("designation_load/csv")), header=True)
+    assert values(exported, "ExternalId", "Comments", "ShortName") == [("default", "Keep", "DEFAULT")]
 
 
 def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, written):
