@@ -65,6 +65,11 @@ def slice_in_order(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> Dat
     return materialize(ranged.withColumns({"_group": F.struct(*groups), "_slice": F.spark_partition_id()}))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition by slice number for a window. Hashing the numbers would pile several slices into one task."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+
+
 def sequence_within(
     df: DataFrame, by: Names, order: Sequence[ColumnLike], into: str, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
@@ -81,7 +86,7 @@ def sequence_within(
     # Only the group that a slice begins in can have earlier slices: at most one row per shuffle partition.
     shifts = project(sizes, "_group", "_slice", _shift=F.sum("_rows").over(earlier)).where("_shift IS NOT NULL")
     in_slice = F.row_number().over(Window.partitionBy("_group", "_slice").orderBy(*order))
-    numbered = sliced.join(F.broadcast(shifts), ["_group", "_slice"], "left")
+    numbered = one_task_per_slice(sliced).join(F.broadcast(shifts), ["_group", "_slice"], "left")
     return project(numbered, *df.columns, **{into: in_slice + or_else("_shift", 0)})
 
 

@@ -1,5 +1,5 @@
 """The migration itself, one package per subject.
 
-A *plan* takes a ``Snapshot`` and returns a lazy DataFrame. A *job* takes ``(spark, source_dir, options)``, runs
+A *plan* takes a ``Snapshot`` and returns a DataFrame. A *job* takes ``(spark, source_dir, options)``, runs
 plans, writes their tables, load files and reports, and returns its main result.
 """

@@ -21,7 +21,7 @@ from giftferry.plans.giving import funds, gifts, payments, pledges
 from giftferry.plans.job import Job
 from giftferry.plans.manifest import Manifest
 from giftferry.plans.people import accounts, households, relations, roles, users
-from giftferry.plans.research import findings, profiles
+from giftferry.plans.research import dossier, profiles
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
 from giftferry.sources.schemas import TABLES
@@ -123,10 +123,10 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
     (
         Load(gifts.gift_transaction_load),
         Load(households.household_account_load),
-        Load(findings.wealth_occurrence_load),
-        Load(findings.note_occurrence_load),
-        Load(findings.demographic_assessment_load),
-        Load(findings.rating_assessment_load),
+        Load(dossier.wealth_occurrence_load),
+        Load(dossier.note_occurrence_load),
+        Load(dossier.demographic_assessment_load),
+        Load(dossier.rating_assessment_load),
         Load(education.external_education_load),
         Load(education.major_minor_load),
         Load(relations.family_role_pair_load, key=relations.ROLE_NAMES),

@@ -9,7 +9,7 @@ from giftferry.functions.columns import is_code, or_else, project, union_all
 from giftferry.functions.text import fill_in
 from giftferry.operators.quality import triage_errors, unloaded_rows
 from giftferry.plans.job import Job, with_result_columns
-from giftferry.plans.research.findings import rating_assessments, wealth_occurrences
+from giftferry.plans.research.dossier import rating_assessments, wealth_occurrences
 from giftferry.plans.research.profiles import profile_owners
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.load_files import read_extract

@@ -1,4 +1,4 @@
-"""What research has found about a prospect: wealth records, notes, demographic scores and ratings."""
+"""The entries in a prospect's dossier: wealth records, notes, demographic scores and ratings."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ NOTE_SOURCES = {
 _AUDIT_DATES = {"created_at": "crdate", "modified_at": "moddate"}
 
 
-def screened_findings(db: Snapshot, *sources: str) -> DataFrame:
+def screened_entries(db: Snapshot, *sources: str) -> DataFrame:
     """The research rows of ``sources`` with their account and profile, or the ``reason`` why they are held back."""
     owners = profile_owners(db).select("entity_id", "account_id", "is_named")
     rows = db.table("research", *sources).withColumnRenamed("ownerid", "entity_id")
@@ -57,7 +57,7 @@ def _held_back(screened: DataFrame) -> DataFrame:
 
 def wealth_occurrences(db: Snapshot) -> DataFrame:
     return project(
-        db.decode(accepted(screened_findings(db, WEALTH)), company="finratcomp"),
+        db.decode(accepted(screened_entries(db, WEALTH)), company="finratcomp"),
         external_id=fill_in("FINC_{rowkey}"),
         **same("account_id", "profile_id"),
         record_type_id=record_type_id(db, "Occurrence", "Wealth"),
@@ -77,7 +77,7 @@ def wealth_occurrences(db: Snapshot) -> DataFrame:
 
 def note_occurrences(db: Snapshot) -> DataFrame:
     """A note for each filled text field of a prospect record. A record without any still carries its details."""
-    kept = accepted(screened_findings(db, NOTES))
+    kept = accepted(screened_entries(db, NOTES))
     decoded = db.decode(kept, occurrence_type="cprslook1", lookup_2="cprslook2", lookup_3="cprslook3")
     mark = F.expr(f"coalesce(substring('{NOTE_MARKS}', slot, 1), '{DETAILS_MARK}')")
     return project(
@@ -98,7 +98,7 @@ def note_occurrences(db: Snapshot) -> DataFrame:
 
 def demographic_assessments(db: Snapshot) -> DataFrame:
     return project(
-        db.decode(accepted(screened_findings(db, DEMOGRAPHICS)), subtype="demotype", rating_company="demortngco"),
+        db.decode(accepted(screened_entries(db, DEMOGRAPHICS)), subtype="demotype", rating_company="demortngco"),
         external_id=fill_in("dp_{rowkey}"),
         **same("account_id", "profile_id"),
         assessment_type=F.lit("Demographic Profile"),
@@ -121,7 +121,7 @@ def rating_assessments(db: Snapshot) -> DataFrame:
         "planned_giving_rating": "ratelook2",
     }
     return project(
-        db.decode(accepted(screened_findings(db, RATINGS)), **scales),
+        db.decode(accepted(screened_entries(db, RATINGS)), **scales),
         external_id=fill_in("rtng_{rowkey}"),
         **same("account_id", "profile_id"),
         assessment_type=F.lit("Rating"),
@@ -139,44 +139,44 @@ def rating_assessments(db: Snapshot) -> DataFrame:
     )
 
 
-def _publish_findings(job: Job, source: str, load: Plan) -> DataFrame:
+def _publish_entries(job: Job, source: str, load: Plan) -> DataFrame:
     job.stage(profile_owners)
-    job.reject(_held_back(screened_findings(job.db, source)))
+    job.reject(_held_back(screened_entries(job.db, source)))
     return job.publish_tracked(load(job.db))
 
 
 def wealth_occurrence_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate wealth records; hold back those without a profile, a known type or a known source."""
     with Job("wealth_occurrence_load", spark, source_dir, options) as job:
-        return _publish_findings(job, WEALTH, wealth_occurrences)
+        return _publish_entries(job, WEALTH, wealth_occurrences)
 
 
 def note_occurrence_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate the free texts of prospect records as notes; hold back those without a profile or a known source."""
     with Job("note_occurrence_load", spark, source_dir, options) as job:
-        return _publish_findings(job, NOTES, note_occurrences)
+        return _publish_entries(job, NOTES, note_occurrences)
 
 
 def demographic_assessment_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate demographic scores as assessments; hold back those whose owner has no profile."""
     with Job("demographic_assessment_load", spark, source_dir, options) as job:
-        return _publish_findings(job, DEMOGRAPHICS, demographic_assessments)
+        return _publish_entries(job, DEMOGRAPHICS, demographic_assessments)
 
 
 def rating_assessment_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate prospect ratings as assessments; hold back those whose owner has no profile."""
     with Job("rating_assessment_load", spark, source_dir, options) as job:
-        return _publish_findings(job, RATINGS, rating_assessments)
+        return _publish_entries(job, RATINGS, rating_assessments)
 
 
 def research_quarantine(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Split the research findings into those that the loads take and those that they hold back, and list the latter.
+    """Split the entries of dossiers into those that the loads take and those that they hold back, and list the latter.
 
     The two tables, ``rows/outcome=kept`` and ``rows/outcome=held_back``, come from one pass and one commit, so a
     row is never in both or in neither.
     """
     with Job("research_quarantine", spark, source_dir, options) as job:
-        screened = screened_findings(job.db, WEALTH, NOTES, DEMOGRAPHICS, RATINGS)
+        screened = screened_entries(job.db, WEALTH, NOTES, DEMOGRAPHICS, RATINGS)
         split = screened.withColumn("outcome", F.expr("if(reason IS NULL, 'kept', 'held_back')"))
         written = storage.write_table(split, job.path("rows"), partition_by=["outcome"])
         return job.result(_held_back(written.where("outcome = 'held_back'")))

@@ -86,4 +86,4 @@ def stream_gift_assembly(spark: SparkSession, source_dir: str, options: RunOptio
         assembler = GiftAssembler(spark, stream_path(job))
         run_stream(job, job.db.stream("gifts", options.files_per_batch), assembler.add_batch)
         job.report("waiting_lines", assembler.waiting())
-        return job.result(assembler.gifts.read())
+        return job.result(assembler.gifts.current())

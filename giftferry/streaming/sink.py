@@ -15,8 +15,8 @@ from giftferry.operators.ranking import best_record
 from giftferry.plans.job import Job
 from giftferry.sources import storage
 
-# After this many batches of changes, the next one stores the whole table again so that reads stay short.
-BATCHES_PER_BASE = 32
+# How many folders of a stream's table are merged into one.
+FAN_IN = 32
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,65 +26,76 @@ class BatchLog:
     """A table that grows by one folder per micro-batch.
 
     Each attempt at a batch writes a folder of its own and then a marker in ``_complete``. Readers take one marked
-    attempt per batch, so a stop loses no row and a replay doubles none.
+    folder per batch, so a stop loses no row and a replay doubles none. Every ``fan_in`` folders are merged into
+    one, and so on, which keeps the folders that a read touches logarithmic in the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN):
         self._spark = spark
         self._folder = folder
         self._markers = storage.join_path(folder, "_complete")
         self._schema = StructType([*schema, StructField("batch", LongType())])
+        self._fan_in = fan_in
 
-    def _attempts(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): name for name in storage.list_names(self._spark, self._markers)}
+    def _spans(self) -> list[tuple[int, int, str]]:
+        """The first batch, last batch and name of each complete folder, in that order."""
+        names = storage.list_names(self._spark, self._markers)
+        return sorted((*map(int, name.split("-")[:2]), name) for name in names)
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        name = f"{first}-{last}-{uuid.uuid4().hex}"
+        written = storage.write_table(rows, storage.join_path(self._folder, name))
+        storage.write_text(self._spark, storage.join_path(self._markers, name), "")
+        return written
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several folders amount to."""
+        return rows
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        attempt = f"{batch_id}-{uuid.uuid4().hex}"
-        stamped = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        written = storage.write_table(stamped, storage.join_path(self._folder, attempt))
-        storage.write_text(self._spark, storage.join_path(self._markers, attempt), "")
+        """Store a batch and return its written rows."""
+        written = self._store(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id, batch_id)
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            self._store(self.read(batch_id + 1 - span, batch_id), batch_id + 1 - span, batch_id)
         return written.drop("batch")
 
     def last_batch(self) -> int:
         """The id of the last complete batch; -1 if there is none."""
-        return max(self._attempts(), default=-1)
+        return max((last for _, last, _ in self._spans()), default=-1)
 
     def read(self, first: int, last: int) -> DataFrame:
         """The rows of the batches from ``first`` to ``last``, each with its ``batch``."""
-        paths = [storage.join_path(self._folder, name) for n, name in self._attempts().items() if first <= n <= last]
+        widest = {start: (end, name) for start, end, name in self._spans() if end <= last}
+        paths = []
+        while first in widest:
+            end, name = widest[first]
+            paths.append(storage.join_path(self._folder, name))
+            first = end + 1
         if not paths:
             return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if len(paths) == 1 else self._combine(rows)
 
 
-class KeyedTable:
-    """A table that each batch upserts into, at a cost that follows the batch rather than the table.
-
-    A batch stores only the rows that it changed; reading takes each key from the last batch that has it.
-    """
+class KeyedTable(BatchLog):
+    """A table that each batch upserts into: it stores only the rows that it changed, and the last version counts."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Names, batches_per_base: int = BATCHES_PER_BASE
-    ):
-        self._log = BatchLog(spark, folder, schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Names, fan_in: int = FAN_IN):
+        super().__init__(spark, folder, schema, fan_in)
         self._key = key
-        self._span = batches_per_base
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return best_record(versions, self._key, [F.desc("batch")]).drop("batch")
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return best_record(rows, self._key, [F.desc("batch")])
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self._span == 0:
-            stored = self._log.read(batch_id - self._span, batch_id - 1)
-            changed = self._latest(changed.withColumn("batch", F.lit(batch_id)).unionByName(stored))
-        self._log.write(changed, batch_id)
+        self.write(changed, batch_id)
 
-    def read(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The table as of the last complete batch."""
-        last = self._log.last_batch()
-        base = last - last % self._span
-        versions = self._log.read(base, last)
-        return versions.drop("batch") if base == last else self._latest(versions)
+        return self.read(0, self.last_batch()).drop("batch")
 
 
 @contextmanager
@@ -126,4 +137,4 @@ def keep_current(job: Job, aggregate: DataFrame, key: Names) -> DataFrame:
     """Run a streaming aggregate into the stream's table, and return the job's result: that table as it then is."""
     table = KeyedTable(job.spark, stream_path(job, "table"), aggregate.schema, key)
     run_stream(job, aggregate, table.upsert)
-    return job.result(table.read())
+    return job.result(table.current())

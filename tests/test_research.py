@@ -2,7 +2,7 @@ import pytest
 
 from giftferry.operators.quality import DataQualityError
 from giftferry.plans.delivery import results
-from giftferry.plans.research import findings, profiles
+from giftferry.plans.research import dossier, profiles
 from giftferry.sources.snapshot import Snapshot
 from tests.support import codes, extract, frame, read_rows, values
 
@@ -32,7 +32,7 @@ def test_merging_sources_in_any_order_or_twice_equals_building_at_once(spark, sa
 def test_one_note_per_filled_field_or_one_for_the_details(snapshot):
     note = {"source_table": "customprospect"}
     db = snapshot(**researched({**note, "cprscomm": "x", "cprstext1": " ", "cprstext3": "x"}, note))
-    assert values(findings.note_occurrences(db), "external_id", "other_source", "summary") == [
+    assert values(dossier.note_occurrences(db), "external_id", "other_source", "summary") == [
         ("NOTE_0_2", "Custom Prospect Details", None),
         ("NOTE_3_1", "Custom Prospect Text 3", "x"),
         ("NOTE_C_1", "Custom Prospect Comment", "x"),
@@ -43,7 +43,7 @@ def test_quarantine_puts_each_row_in_one_table(spark, source, options, written):
     wealth = {"source_table": "finance", "fintype": "re"}
     faults = [{"ownerid": None}, {"ownerid": "B"}, {"fintype": "?", "srccode": "?"}, {"srccode": None}]
     rows = [*({**wealth, **fault} for fault in faults), wealth, {"source_table": "rating", "srccode": "?"}]
-    held_back = findings.research_quarantine(spark, source(**researched(*rows)), options)
+    held_back = dossier.research_quarantine(spark, source(**researched(*rows)), options)
     reasons = ["no_account", "no_preferred_name", "unknown_type", "unknown_source"]
     assert values(held_back, "rowkey", "reason") == list(enumerate(reasons, start=1))
     assert sorted(row["rowkey"] for row in read_rows(written("research_quarantine/rows/outcome=kept"))) == [5, 6]
@@ -52,7 +52,7 @@ def test_quarantine_puts_each_row_in_one_table(spark, source, options, written):
 def test_a_repeated_key_stops_a_tracked_load_before_its_export(spark, source, options, out):
     twice = [{"source_table": "rating", "rowkey": 1}] * 2
     with pytest.raises(DataQualityError, match="rtng_1"):
-        findings.rating_assessment_load(spark, source(**researched(*twice)), options)
+        dossier.rating_assessment_load(spark, source(**researched(*twice)), options)
     assert not list(out.rglob("*.csv"))
 
 

@@ -1,6 +1,7 @@
 """The streams reach the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,14 +55,15 @@ def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, writt
     assert deliver_and_run(6001, 1, "A") == ([(6001, 2, 1, 10, "A", 2)], [])
 
 
-def test_keyed_table_compacts_and_ignores_an_unfinished_batch(spark, tmp_path):
+def test_keyed_table_merges_folders_and_ignores_replayed_and_unfinished_batches(spark, tmp_path):
     def batch(*rows):
         return frame(spark, "k string, v int", rows)
 
-    table = KeyedTable(spark, str(tmp_path), batch().schema, "k", batches_per_base=2)
-    assert values(table.read()) == []
-    for batch_id, row in enumerate([("a", 0), ("b", 1), ("b", 2), ("c", 3)]):
-        table.upsert(batch(row), batch_id)
-    batch(("a", 99)).write.parquet(str(tmp_path / "batch=4"))
-    assert values(table.read()) == [("a", 0), ("b", 2), ("c", 3)]
-    assert not any("batch=0" in path or "batch=1" in path for path in table.read().inputFiles())
+    table = KeyedTable(spark, str(tmp_path), batch().schema, "k", fan_in=2)
+    assert values(table.current()) == []
+    for batch_id, key in [*enumerate("abbc"), (3, "c"), (4, "c")]:
+        table.upsert(batch((key, batch_id)), batch_id)
+    batch(("a", 99)).write.parquet(str(tmp_path / "5-5-unfinished"))
+    assert values(table.current()) == [("a", 0), ("b", 2), ("c", 4)]
+    assert {Path(file).parent.name[:3] for file in table.current().inputFiles()} == {"0-3", "4-4"}
+    assert values(table.read(1, 2)) == [("b", 2, 2)]
