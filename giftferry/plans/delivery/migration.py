@@ -17,7 +17,7 @@ from giftferry.operators.quality import DataQualityError
 from giftferry.plans.career import education, employment
 from giftferry.plans.common import entities, target
 from giftferry.plans.contact import addresses, emails, phones
-from giftferry.plans.giving import funds, gifts, payments, pledges
+from giftferry.plans.giving import funds, gifts, lines, payments, pledges
 from giftferry.plans.job import Job
 from giftferry.plans.manifest import Manifest
 from giftferry.plans.people import accounts, households, relations, roles, users
@@ -80,6 +80,7 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Prepare(entities.preferred_names),
         Prepare(gifts.screened_outright_lines),
         Prepare(pledges.screened_pledge_lines),
+        Prepare(lines.cross_linked_lines),
         Prepare(households.latest_spouse_edges),
         Prepare(profiles.presence),
         Prepare(education.subject_areas),

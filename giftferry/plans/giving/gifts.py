@@ -14,7 +14,7 @@ from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.quality import accepted, reconcile_totals, rejected, require_empty, screen
 from giftferry.plans.common.target import accounts, resolve_ids
 from giftferry.plans.giving.funds import migrated_campaign, with_appeal, with_designation
-from giftferry.plans.giving.lines import OUTRIGHT, PAYS_A_PLEDGE, headers, lines_of, resolve_transactions
+from giftferry.plans.giving.lines import IS_HEADER, OUTRIGHT, PAYS_A_PLEDGE, lines_of, resolve_transactions
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.snapshot import Snapshot, shared
@@ -48,7 +48,7 @@ def screened_outright_lines(db: Snapshot) -> DataFrame:
         fund="giftrest",
         amount="giftamount",
         stated_total="gifttotal",
-        is_header=F.expr("giftkey <=> giftallkey AND giftkey <=> xid"),
+        is_header=F.expr(f"({IS_HEADER} AND giftkey = xid) IS TRUE"),
         reason="reason",
     )
 
@@ -69,7 +69,7 @@ def screened_gifts(db: Snapshot) -> DataFrame:
         .groupBy("xid")
         .agg(money_sum("amount").alias("amount"), F.bool_or("is_primary").alias("has_primary"))
     )
-    headed = sums.join(headers(db).withColumnRenamed("giftkey", "xid"), "xid", "left")
+    headed = sums.join(db.table("gifts").where(IS_HEADER).withColumnRenamed("giftkey", "xid"), "xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     return screen(
         resolve_ids(db, headed, "giftid", "left", **donor),

@@ -6,6 +6,8 @@ of a joint donor point, through ``giftjntkey``, at the primary donor's.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from giftferry.operators.lookups import lookup
 from giftferry.operators.quality import screen
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
-from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.snapshot import Snapshot, shared
 
 # Types of ledger line.
 OUTRIGHT = "g"
@@ -30,6 +32,8 @@ LAST_MARKER = 5000
 IS_PRIMARY = "giftjntkey IN (0, 1)"
 IS_JOINT = f"giftjntkey > {LAST_MARKER}"
 PAYS_A_PLEDGE = f"giftplgkey > {LAST_MARKER}"
+# The first line of a split carries the attributes of the whole transaction.
+IS_HEADER = "giftkey = giftallkey"
 
 MISSING_PARENT = "missing_parent_line"
 
@@ -44,9 +48,27 @@ def lifetime_giving(db: Snapshot) -> DataFrame:
     return donors.agg(F.sum("giftamount").alias("given"))
 
 
-def headers(db: Snapshot) -> DataFrame:
-    """The first line of each split, which carries the attributes of the whole transaction."""
-    return db.table("gifts").where("giftkey = giftallkey")
+@shared
+def cross_linked_lines(db: Snapshot) -> DataFrame:
+    """The keys of the few lines at which a pledge or a payment may begin although they are of another kind."""
+    kinds = [(F.col("gifttype").isin(*PLEDGE_TYPES), "pledge"), (F.col("gifttype").isin(*PAYMENT_TYPES), "payment")]
+    lines = db.table("gifts").withColumn("kind", classify(kinds))
+    pointers = (
+        lines.where("kind IS NOT NULL")
+        .selectExpr("giftkey", "kind", f"explode(array(giftallkey, if({IS_JOINT}, giftjntkey, NULL))) AS pointer")
+        .where("pointer <> giftkey")
+    )
+    targets = project(lines, "giftallkey", pointer="giftkey", target_kind="kind")
+    crossing = lookup(pointers, targets, "pointer", "inner").where("kind IS DISTINCT FROM target_kind")
+    return crossing.selectExpr("explode(array(pointer, giftallkey)) AS giftkey").distinct()
+
+
+def possible_first_lines(db: Snapshot, types: Sequence[str]) -> DataFrame:
+    """The part of the ledger that holds the first line of every pledge, or of every payment, by their ``types``.
+
+    Joining with this instead of the whole ledger keeps the long texts of all other lines out of the shuffle.
+    """
+    return db.table("gifts").where(F.col("gifttype").isin(*types) | F.col("giftkey").isin(cross_linked_lines(db)))
 
 
 def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:

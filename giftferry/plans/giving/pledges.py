@@ -16,12 +16,14 @@ from giftferry.operators.ranking import sequence_within
 from giftferry.plans.common.target import accounts, resolve_ids
 from giftferry.plans.giving.funds import DEFAULT_KEY, migrated_campaign
 from giftferry.plans.giving.lines import (
+    IS_HEADER,
     PAYMENT_TYPES,
     PAYS_A_PLEDGE,
     PLEDGE_TYPES,
     WRITE_OFF,
-    headers,
+    cross_linked_lines,
     lines_of,
+    possible_first_lines,
     resolve_transactions,
 )
 from giftferry.plans.job import Job
@@ -109,7 +111,8 @@ def screened_pledges(db: Snapshot) -> DataFrame:
     """One row per pledge: the sums of its lines, its header, its donor's account and its name."""
     totals = money_sum("pledged").alias("amount"), *(money_sum(name).alias(name) for name in ("balance", "paid"))
     sums = active_pledge_lines(db).groupBy("pledge_xid").agg(*totals)
-    headed = sums.join(headers(db).withColumnRenamed("giftkey", "pledge_xid"), "pledge_xid", "left")
+    headers = possible_first_lines(db, PLEDGE_TYPES).where(IS_HEADER)
+    headed = sums.join(headers.withColumnRenamed("giftkey", "pledge_xid"), "pledge_xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     owned = resolve_ids(db, headed, "giftid", "left", **donor)
     name = F.concat_ws(
@@ -220,6 +223,10 @@ def commitment_schedules(db: Snapshot) -> DataFrame:
     )
 
 
+# The tables that every job on migrated pledges or payments stages first.
+PLEDGE_BASICS = (screened_pledge_lines, cross_linked_lines, accounts)
+
+
 def pledge_lines(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """List the pledge lines with what is pledged, paid and owed; hold back childless and unresolved ones."""
     with Job("pledge_lines", spark, source_dir, options) as job:
@@ -269,7 +276,7 @@ def payment_due_date_lookup(spark: SparkSession, source_dir: str, options: RunOp
 def commitment_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate pledges, one commitment for all lines of each; hold back those without activity, header or donor."""
     with Job("commitment_load", spark, source_dir, options) as job:
-        job.stage(screened_pledge_lines, accounts)
+        job.stage(*PLEDGE_BASICS)
         job.reject(rejected_pledge_lines(job.db))
         table = job.publish(commitments(job.db))
         job.warn_of_repeated_ids(table)
@@ -279,7 +286,7 @@ def commitment_load(spark: SparkSession, source_dir: str, options: RunOptions =
 def commitment_schedule_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Rebuild the schedule of every open pledge from the payments made and the installments still owed."""
     with Job("commitment_schedule_load", spark, source_dir, options) as job:
-        job.stage(screened_pledge_lines, accounts)
+        job.stage(*PLEDGE_BASICS)
         job.stage(payment_lines, installments, loaded_pledges)
         table = job.publish(commitment_schedules(job.db))
         job.warn_of_repeated_ids(table)

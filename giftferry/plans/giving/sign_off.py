@@ -16,11 +16,11 @@ from giftferry.plans.giving.lines import OUTRIGHT, PAYMENT_TYPES, PLEDGE_TYPES,
 from giftferry.plans.giving.payments import GROUP_KEY, routed_payments, tendered_payment_lines
 from giftferry.plans.giving.pledges import (
     IS_WRITE_OFF,
+    PLEDGE_BASICS,
     active_pledge_lines,
     installments,
     loaded_pledges,
     payment_lines,
-    screened_pledge_lines,
     screened_pledges,
 )
 from giftferry.plans.job import Job
@@ -189,7 +189,7 @@ def ledger_conservation_audit(spark: SparkSession, source_dir: str, options: Run
     The ``lineage`` table tells the destination of each single line.
     """
     with Job("ledger_conservation_audit", spark, source_dir, options) as job:
-        job.stage(screened_outright_lines, screened_pledge_lines, accounts)
+        job.stage(screened_outright_lines, *PLEDGE_BASICS)
         job.stage(loaded_gifts, loaded_pledges, payment_lines)
         lineage = job.write("lineage", ledger_lineage(job.db)).result()
         summary = job.write_table(lineage.groupBy("destination", "gifttype").agg(*_ledger_totals()))
@@ -215,7 +215,7 @@ def approx_gift_amount_quantiles(spark: SparkSession, source_dir: str, options:
 def pledge_balance_reconciliation(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """List the migrated pledges whose balance is not what their payments, or their installments, leave owing."""
     with Job("pledge_balance_reconciliation", spark, source_dir, options) as job:
-        job.stage(screened_pledge_lines, accounts)
+        job.stage(*PLEDGE_BASICS)
         return job.findings(unbalanced_pledges(job.db))
 
 

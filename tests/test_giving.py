@@ -139,6 +139,19 @@ def test_a_lost_line_fails_the_conservation_check(spark, pledge_book):
         sign_off.require_conservation(summary, pledge_book.table("gifts"))
 
 
+def test_a_pledge_or_payment_may_begin_at_a_line_of_another_kind(snapshot):
+    ledger = [
+        line(6001, "g", 1, "B", giftcomm="gift"),
+        line(6002, "g", 1, giftallkey=6001),
+        line(6003, None, 1, giftcomm="untyped"),
+        line(7001, "p", 0, giftjntkey=6002),
+        line(8001, "y", 5, giftplgkey=7001, giftallkey=6003),
+    ]
+    db = snapshot(gifts=ledger, **LISTS)
+    assert values(pledges.commitments(db), "external_id", "comments") == [("6001", "gift")]
+    assert values(payments.loaded_payments(db), "transaction_id", "comments") == [("6003-6001", "untyped")]
+
+
 def test_ledger_segments_come_from_the_credit_account_first(snapshot):
     numbers = [("a", "11111-2", "12345-678901"), ("b", " ", "12345-678901"), ("c", None, "12345-6789")]
     rows = [{**FUNDS[0], "table_code": code, "chart_cred": credit, "chart_acct": own} for code, credit, own in numbers]
