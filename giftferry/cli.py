@@ -19,6 +19,13 @@ from giftferry.sources.schemas import SchemaError
 log = logging.getLogger(__name__)
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="giftferry", description="Migrate a legacy donor database into a CRM.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -27,7 +34,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=job_names, metavar="JOB", help="for example full_migration_run")
     run.add_argument("--source", required=True, help="folder with the legacy tables and the target's extracts")
     run.add_argument("--output", required=True, help="folder in which each job has a folder of its own")
-    run.add_argument("--settings", type=Path, help="JSON file with the site's settings")
+    run.add_argument("--settings", type=_settings_file, default=Settings(), help="JSON file with the site's settings")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the time that counts as now, in ISO format")
     run.add_argument("--strict", action="store_true", help="fail on findings instead of only reporting them")
     run.add_argument("--files-per-batch", type=int, help="streams: the most files to read in one micro-batch")
@@ -46,10 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("giftferry").setLevel(logging.INFO)
-    settings = Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else Settings()
     options = RunOptions(
         output_dir=args.output,
-        settings=replace(settings, as_of=args.as_of or settings.as_of),
+        settings=replace(args.settings, as_of=args.as_of or args.settings.as_of),
         strict=args.strict,
         files_per_batch=args.files_per_batch,
         poll_interval=args.poll_interval,

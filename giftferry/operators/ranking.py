@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import ColumnLike, Names, as_names, or_else, project
 from giftferry.sources.storage import materialize
 
-# A group with more rows than this is spread over several tasks.
+# A group with up to this many rows is never worth spreading over several tasks.
 HOT_GROUP_ROWS = 100_000
 
 
@@ -51,8 +51,15 @@ def canonical_codes(df: DataFrame, label: str, code: str, into: str) -> DataFram
     return df.join(df.groupBy(label).agg(F.min(code).alias(into)), label)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_hot_group(df: DataFrame, by: Names, hot_rows: int) -> bool:
-    return not df.groupBy(*as_names(by)).agg(F.expr("count(*) AS _rows")).where(f"_rows > {hot_rows}").isEmpty()
+    """Whether a group has more than ``hot_rows`` rows, and more than an even share of a shuffle would be."""
+    sizes = df.groupBy(*as_names(by)).agg(F.expr("count(*) AS _rows"))
+    largest, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
+    return largest > max(hot_rows, total / _shuffle_partitions(df))
 
 
 def slice_in_order(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> DataFrame:
@@ -67,7 +74,7 @@ def slice_in_order(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> Dat
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Partition by slice number for a window. Hashing the numbers would pile several slices into one task."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    return sliced.repartitionById(_shuffle_partitions(sliced), "_slice")
 
 
 def sequence_within(

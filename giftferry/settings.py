@@ -9,6 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+HEAD_RULES = ("role", "living", "alumnus", "not_friend", "giving", "male")
+
 _UNMODIFIED = {"modified_at": "created_at"}
 _RECEIVED = {"received_at": "created_at"}
 
@@ -61,7 +63,7 @@ class Settings:
     new_user_profile: str = "MINIMUM_ACCESS"
 
     # Rules that pick the head of a couple, strongest first. The lower id settles what they leave open.
-    head_rules: Sequence[str] = ("role", "living", "alumnus", "not_friend", "giving", "male")
+    head_rules: Sequence[str] = HEAD_RULES
 
     # The contact point column that carries the do-not-email codes.
     email_opt_out_column: str = "inttype"
@@ -82,9 +84,13 @@ class Settings:
     )
     required_fields: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: REQUIRED_FIELDS)
 
+    def __post_init__(self) -> None:
+        if not set(self.head_rules) <= set(HEAD_RULES):
+            raise ValueError(f"head_rules must be among {', '.join(HEAD_RULES)}")
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
-        """Settings from a JSON object; fields that it leaves out keep their defaults."""
+        """Settings from a JSON object; each field that it names replaces the whole default."""
         values = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
         if "as_of" in values:
             values["as_of"] = datetime.fromisoformat(values["as_of"])

@@ -123,6 +123,14 @@ def test_settings_survive_json():
     assert Settings.from_json(settings.to_json()) == settings
 
 
+@pytest.mark.parametrize("text", ['{"no_such_field": 1}', '{"head_rules": ["tallest"]}', "{"])
+def test_command_line_refuses_bad_settings(tmp_path, capsys, text):
+    (tmp_path / "site.json").write_text(text)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "campaign_load", "--source", "s", "--output", "o", "--settings", str(tmp_path / "site.json")])
+    assert "argument --settings" in capsys.readouterr().err
+
+
 def test_command_line_lists_every_job(capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
