@@ -17,6 +17,7 @@ def _is_job(member: object) -> bool:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job function, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

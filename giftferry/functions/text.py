@@ -14,6 +14,7 @@ CONTROL_CHARACTERS = r"[\x01-\x08\x0B\x0C\x0E-\x1F]"
 
 
 def is_present(text: ColumnLike) -> Column:
+    """Whether the text is neither null nor blank."""
     return flag(as_column(text) != "")
 
 

@@ -90,6 +90,7 @@ class CodeLists:
         self._broadcast = broadcast
 
     def rows(self, list_name: str) -> DataFrame:
+        """The rows of one list, with all their columns."""
         return self.table.where(f"list_name = {sql_text(list_name)}")
 
     def hint(self, derived: DataFrame) -> DataFrame:

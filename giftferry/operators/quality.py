@@ -59,6 +59,7 @@ def key_violations(df: DataFrame, key: Names) -> DataFrame:
 
 
 def require_primary_key(df: DataFrame, key: Names) -> None:
+    """Fail, showing a few offenders, if the key is null or repeated anywhere."""
     require_empty(key_violations(df, key), f"{', '.join(as_names(key))} is null or repeated")
 
 

@@ -95,6 +95,7 @@ def broken_references(db: Snapshot) -> DataFrame:
 
 
 def code_dictionary(db: Snapshot) -> DataFrame:
+    """The grouped codes with the label of their group, and the dictionary entries of the described tables."""
     grouped = db.codes.table.where(F.col("list_name").isin(*GROUPED_LISTS)).selectExpr("*", "table_type AS group_code")
     fields = db.codes.rows("fieldlst").withColumn("group_code", F.substring_index("table_code", ".", 1))
     described = fields.where(F.col("group_code").isin(*DESCRIBED_TABLES) & F.col("table_code").contains("."))

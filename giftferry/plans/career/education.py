@@ -163,6 +163,7 @@ def screened_external_degrees(db: Snapshot) -> DataFrame:
 
 
 def external_education(db: Snapshot) -> DataFrame:
+    """The loadable degrees from other institutions, with the institution's account or the key of its new one."""
     return project(
         db.decode(_with_graduation(db, accepted(screened_external_degrees(db))), degree="schldegree"),
         external_id=fill_in("{schlkey}"),
@@ -189,6 +190,7 @@ def subject_areas(db: Snapshot) -> DataFrame:
 
 
 def majors_and_minors(db: Snapshot) -> DataFrame:
+    """One row per filled subject slot of a home degree. A code that shares its label counts for that label's area."""
     held = resolve_ids(db, _home_degrees(db), "schlid", "left_semi", "person")
     subjects = unpivot_slots(project(held, "schlkey", *SUBJECT_SLOTS), {"subject": SUBJECT_SLOTS})
     return project(

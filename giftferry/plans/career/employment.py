@@ -29,6 +29,7 @@ _DATES = {"start_at": "jobsstrtdt", "end_at": "jobsstopdt", "created_at": "jobsc
 
 
 def screened_jobs(db: Snapshot) -> DataFrame:
+    """Every job with its labels. The target requires all three, so an unknown code is a ``reason``."""
     labels = {"status": "jobsstatus", "occupation": "jobsoccup", "industry": "jobsindust"}
     decoded = db.decode(db.table("jobs"), **labels).withColumn("external_id", fill_in("j_{jobskey}"))
     return screen(decoded, **{f"unknown_{label}": F.col(label).isNull() for label in labels})

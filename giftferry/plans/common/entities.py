@@ -17,6 +17,7 @@ PREFERRED_NAME, NICKNAME, PRESIDENT_SALUTATION = "a", "n", "ps"
 
 
 def persons(db: Snapshot) -> DataFrame:
+    """The entities that are people."""
     return db.table("corebio").where(IS_PERSON)
 
 

@@ -25,6 +25,7 @@ def records(db: Snapshot, source: str, *columns: str) -> DataFrame:
 
 @shared
 def account_records(db: Snapshot) -> DataFrame:
+    """Every account in the target, whether or not we loaded it."""
     columns = ("external_id", "record_name", "account_type", "contact_id", "record_type_id")
     return records(db, "accounts", *columns, "primary_member_id", "secondary_member_id")
 
@@ -58,6 +59,7 @@ def resolve_ids(
 
 @shared
 def record_types(db: Snapshot) -> DataFrame:
+    """Every record type in the target."""
     return records(db, "record_types", "object_type", "record_name")
 
 

@@ -53,6 +53,7 @@ def cleanse_addresses(db: Snapshot, addresses: DataFrame) -> DataFrame:
 
 
 def screened_addresses(db: Snapshot) -> DataFrame:
+    """Every address row with its ``usage_type``, and a ``reason`` if it holds no postal address."""
     return screen(
         db.decode(db.table("address"), usage_type="addrtype"),
         unknown_type=F.col("usage_type").isNull(),

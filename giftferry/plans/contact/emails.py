@@ -28,6 +28,7 @@ PLACEHOLDER_ADDRESS = "intaddr@x.com"
 
 
 def screened_internet_addresses(db: Snapshot) -> DataFrame:
+    """Every mail or web address with its ``usage_type``, and a ``reason`` if that is unknown."""
     typed = db.decode(db.table("contact_point", "internetaddress"), usage_type="inttype")
     return screen(typed, unknown_type=F.col("usage_type").isNull())
 

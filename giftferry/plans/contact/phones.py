@@ -41,6 +41,7 @@ DOMESTIC_DIGITS = 10
 
 @shared
 def screened_listed_phones(db: Snapshot) -> DataFrame:
+    """The numbers in the phone table, with a ``reason`` on those that cannot be loaded."""
     typed = db.decode(db.table("contact_point", "phone").where("phnnumber <> ''"), usage_type="phntype")
     usage = F.col("usage_type")
     return project(
@@ -56,6 +57,7 @@ def screened_listed_phones(db: Snapshot) -> DataFrame:
 
 @shared
 def screened_address_phones(db: Snapshot) -> DataFrame:
+    """The numbers on addresses, one row per slot. Their usage follows the slot and the type of the address."""
     columns = ("addrkey", "addrid", "addrtype", "addrcrdate", "addrdate", *sum(ADDRESS_SLOTS.values(), ()))
     slots = unpivot_slots(project(db.table("address"), *columns), ADDRESS_SLOTS).distinct()
     is_fax, address_type, label = F.col("slot") == FAX_SLOT, F.col("addrtype"), F.col("label")

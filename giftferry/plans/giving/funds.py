@@ -29,6 +29,7 @@ def _name_or_default(name: Column) -> Column:
 
 
 def campaigns(db: Snapshot) -> DataFrame:
+    """The campaigns, used or not. Names are cut to fit the target; keys never are."""
     return project(
         db.codes.rows("campaigns"),
         external_id=blank_to("table_code", DEFAULT_KEY),

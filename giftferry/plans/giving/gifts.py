@@ -55,6 +55,7 @@ def screened_outright_lines(db: Snapshot) -> DataFrame:
 
 @shared
 def outright_lines(db: Snapshot) -> DataFrame:
+    """The outright lines that belong to a transaction, with its id also as text."""
     return accepted(screened_outright_lines(db)).withColumn("transaction_id", fill_in("{xid}"))
 
 
@@ -151,6 +152,7 @@ def gift_control_totals(lines: DataFrame, load: DataFrame, rejects: DataFrame) -
 
 
 def gift_allocations(db: Snapshot) -> DataFrame:
+    """Each migrated fund's part of each gift. A gift that sums to nothing has no parts."""
     lines = with_designation(db, outright_lines(db))
     return project(
         share_of_parent(lines, loaded_gifts(db), "transaction_id", "designation"),
@@ -163,6 +165,7 @@ def gift_allocations(db: Snapshot) -> DataFrame:
 
 @shared
 def gift_soft_credits(db: Snapshot) -> DataFrame:
+    """A credit for each joint donor of a gift who has an account of their own."""
     gifts = project(loaded_gifts(db), "transaction_id", "total", donor_accounts=F.array("donor_account_id"))
     return soft_credits(outright_lines(db).where("NOT is_primary"), gifts, accounts(db))
 

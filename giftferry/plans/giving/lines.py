@@ -39,6 +39,7 @@ MISSING_PARENT = "missing_parent_line"
 
 
 def lines_of(db: Snapshot, *types: str) -> DataFrame:
+    """The ledger lines of the given types."""
     return db.table("gifts").where(F.col("gifttype").isin(*types))
 
 

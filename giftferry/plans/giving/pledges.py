@@ -65,6 +65,7 @@ def screened_pledge_lines(db: Snapshot) -> DataFrame:
 
 @shared
 def active_pledge_lines(db: Snapshot) -> DataFrame:
+    """The pledge lines that belong to a transaction and have had some activity."""
     return accepted(screened_pledge_lines(db))
 
 

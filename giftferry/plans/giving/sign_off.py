@@ -100,6 +100,7 @@ def unbalanced_pledges(db: Snapshot) -> DataFrame:
 
 
 def unallocated_funds(db: Snapshot) -> DataFrame:
+    """The lines, gifts and money of migrated gifts in each fund that is not migrated."""
     lost = lookup(without_designation(db, outright_lines(db)), loaded_gifts(db), "transaction_id", "left_semi")
     return lost.groupBy("fund").agg(
         F.count("*").alias("line_count"),

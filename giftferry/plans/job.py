@@ -145,6 +145,7 @@ class Job:
         self.in_background(self._write_findings, name, findings, self.path("reports", name))
 
     def warn_of_repeated_ids(self, table: DataFrame) -> None:
+        """Report the external ids that occur more than once, which the target would take for one record."""
         self.warn("repeated_ids", duplicate_keys(table, "external_id"))
 
     def _write_findings(self, name: str, findings: DataFrame, path: str) -> None:

@@ -68,6 +68,7 @@ def screened_role_pairs(db: Snapshot) -> DataFrame:
 
 
 def family_role_pairs(db: Snapshot) -> DataFrame:
+    """The approved pairs of roles. The target makes the inverse of a pair whose two roles differ."""
     return project(
         accepted(screened_role_pairs(db)),
         *ROLE_NAMES,

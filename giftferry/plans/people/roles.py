@@ -33,6 +33,7 @@ def constituent_roles(db: Snapshot) -> DataFrame:
 
 
 def screened_names(db: Snapshot) -> DataFrame:
+    """Every name row with its ``name_type``, and a ``reason`` if that is unknown."""
     return screen(db.decode(db.table("entity_name"), name_type="nametype"), unknown_type=F.col("name_type").isNull())
 
 

@@ -56,6 +56,7 @@ def _held_back(screened: DataFrame) -> DataFrame:
 
 
 def wealth_occurrences(db: Snapshot) -> DataFrame:
+    """An occurrence per wealth record of a profiled entity."""
     return project(
         db.decode(accepted(screened_entries(db, WEALTH)), company="finratcomp"),
         external_id=fill_in("FINC_{rowkey}"),
@@ -97,6 +98,7 @@ def note_occurrences(db: Snapshot) -> DataFrame:
 
 
 def demographic_assessments(db: Snapshot) -> DataFrame:
+    """An assessment per demographic score of a profiled entity. Unknown codes leave their label null."""
     return project(
         db.decode(accepted(screened_entries(db, DEMOGRAPHICS)), subtype="demotype", rating_company="demortngco"),
         external_id=fill_in("dp_{rowkey}"),

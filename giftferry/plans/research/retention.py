@@ -98,6 +98,7 @@ def fit_retention_model(histories: DataFrame) -> PipelineModel:
 
 
 def score_donors(model: PipelineModel, histories: DataFrame) -> DataFrame:
+    """Each donor at the scoring cutoff with the probability that they give again."""
     score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
     scored = model.transform(histories.where("years_back = 0"))
     return project(scored, "donor_id", "past_lines", "last_gift_at", "gave_again", score=score)

@@ -44,6 +44,7 @@ class Background:
         self._started: list[Future] = []
 
     def submit(self, action: Callable[..., T], *args) -> Future[T]:
+        """Start ``action`` with the caller's job group and scheduler pool."""
         future = self._pool.submit(inheritable_thread_target(self._spark)(action), *args)
         self._started.append(future)
         return future

@@ -101,6 +101,7 @@ class Snapshot:
 
     @cached_property
     def codes(self) -> CodeLists:
+        """The code lists, marked for broadcast if their files are small."""
         small = storage.size_in_bytes(self.spark, self.path("code_table")) <= BROADCAST_LIMIT_BYTES
         return CodeLists(self.table("code_table"), broadcast=small)
 

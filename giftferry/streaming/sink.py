@@ -91,6 +91,7 @@ class KeyedTable(BatchLog):
         return best_record(rows, self._key, [F.desc("batch")])
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the new and changed rows of a batch."""
         self.write(changed, batch_id)
 
     def current(self) -> DataFrame:
