@@ -108,7 +108,7 @@ class RunOptions:
         output_dir: Each job writes beneath ``<output_dir>/<job name>``. Without it, a job writes to a new
             folder under ``spark.checkpoint.dir``; name one to resume a run or a stream.
         settings: The site's values.
-        strict: Audits and checks fail on a finding instead of only reporting it.
+        strict: Inputs are checked against their schemas, and a finding fails the job instead of being only reported.
         files_per_batch: The most input files that one micro-batch of a stream reads.
         poll_interval: Keeps a stream running and looking for new files, e.g. ``"1 minute"``. Without it, a
             stream catches up and stops.

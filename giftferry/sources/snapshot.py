@@ -41,6 +41,7 @@ class Snapshot:
         self.folder = folder
         self.settings = options.settings
         self.plans: dict[str, DataFrame] = dict(options.prepared)
+        self._strict = options.strict
         self._formats: dict[str, str] = {}
         self._raw: dict[str, DataFrame] = {}
         self._trimmed: dict[tuple[str, ...], DataFrame] = {}
@@ -63,15 +64,17 @@ class Snapshot:
         return storage.join_path(self.folder, f"{name}.{self._format(name)}")
 
     def raw(self, name: str) -> DataFrame:
-        """A table as delivered, read with its declared schema."""
+        """A table as delivered, read with its declared schema. A strict run first checks its files against that."""
         if name not in self._raw:
+            if self._strict:
+                self.validate(name)
             self._raw[name] = self._declare(self.spark.read, name).load(self.path(name))
         return self._raw[name]
 
     def discover(self, name: str) -> DataFrame:
         """A table as delivered, with whatever columns its files describe. CSV files are checked as they are read."""
         if self._format(name) == "csv":
-            return self.raw(name)
+            return self._declare(self.spark.read, name).load(self.path(name))
         return self.spark.read.load(self.path(name), self._format(name))
 
     def validate(self, name: str) -> None:

@@ -82,11 +82,13 @@ def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, writte
     assert_same_rows(summary, expected)
 
 
-def test_staging_refuses_a_missing_column_and_a_wrong_type(spark, source):
+def test_staging_and_strict_runs_refuse_a_missing_column_and_a_wrong_type(spark, source):
     folder = source()
     pq.write_table(pa.table({"paykey": ["1"]}), f"{folder}/payments.parquet")
     with pytest.raises(SchemaError, match="paykey is string, not bigint; paylinkkey is missing"):
         legacy_snapshot_staging(spark, folder)
+    with pytest.raises(SchemaError):
+        Snapshot(spark, folder, RunOptions(strict=True)).table("payments")
 
 
 def test_a_run_replaces_the_one_before_only_once_it_is_complete(spark, source, options, written, monkeypatch):
