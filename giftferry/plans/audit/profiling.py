@@ -131,7 +131,7 @@ def field_width_audit(spark: SparkSession, source_dir: str, options: RunOptions
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Estimate the distinct values of every text column, to tell picklists from free text without a shuffle."""
+    """Estimate the distinct values of every text column, to tell picklists from free text in one pass."""
     with Job("approx_column_cardinality", spark, source_dir, options) as job:
         return job.result(text_cardinality(legacy_tables(job.db)))
 

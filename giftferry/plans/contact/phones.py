@@ -58,8 +58,7 @@ def screened_listed_phones(db: Snapshot) -> DataFrame:
 @shared
 def screened_address_phones(db: Snapshot) -> DataFrame:
     """The numbers on addresses, one row per slot. Their usage follows the slot and the type of the address."""
-    columns = ("addrkey", "addrid", "addrtype", "addrcrdate", "addrdate", *sum(ADDRESS_SLOTS.values(), ()))
-    slots = unpivot_slots(project(db.table("address"), *columns), ADDRESS_SLOTS).distinct()
+    slots = unpivot_slots(db.table("address"), ADDRESS_SLOTS)
     is_fax, address_type, label = F.col("slot") == FAX_SLOT, F.col("addrtype"), F.col("label")
     usages = [
         (is_fax & address_type.isin(*FORMER_ADDRESS_TYPES), "Former Fax"),
@@ -75,7 +74,7 @@ def screened_address_phones(db: Snapshot) -> DataFrame:
         modified_at="addrdate",
         usage_type=classify(usages, default=label),
         **same("phone_number", "phnrest", "reason"),
-    )
+    ).distinct()
 
 
 def consolidated_phones(db: Snapshot) -> DataFrame:

@@ -30,7 +30,7 @@ from giftferry.plans.common.target import (
 )
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
-from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.snapshot import Snapshot, shared
 
 # Entity types of organizations: corporation, foundation, alumni class, and untyped.
 ORGANIZATION_TYPES = ("C", "F", "AL", "")
@@ -205,6 +205,16 @@ def unrouted_entities(db: Snapshot) -> DataFrame:
     return project(others, "coreid", "coretbltyp", reason=F.lit("unrouted_entity_type"))
 
 
+@shared
+def alumni_and_home_accounts(db: Snapshot) -> DataFrame:
+    """The few accounts that are an alumni organization (``is_alumni``) or bear the home institution's name."""
+    kinds = {
+        "is_alumni": is_code("account_type", ALUMNI_ORGANIZATION),
+        "is_home": is_code("record_name", db.settings.home_institution),
+    }
+    return project(account_records(db), account_id="target_id", **kinds).where("is_alumni OR is_home")
+
+
 def merge_person_accounts(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge ``fresh`` rows (``external_id``, ``account_name``) into ``current`` ones, which add ``account_id``.
 
@@ -243,11 +253,11 @@ def organization_account_load(spark: SparkSession, source_dir: str, options: Run
 def alumni_parent_links(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Build the update file that makes the home institution the parent of every alumni organization."""
     with Job("alumni_parent_links", spark, source_dir, options) as job:
-        home = account_records(job.db).where(F.col("record_name") == options.settings.home_institution)
+        job.stage(alumni_and_home_accounts)
+        alumni, home = (alumni_and_home_accounts(job.db).where(kind) for kind in ("is_alumni", "is_home"))
         counted = home.selectExpr("count(*) AS matches", "if(count(*) = 0, 'missing', 'ambiguous') AS problem")
         job.warn("home_institution", counted.where("matches <> 1"))
-        clubs = account_records(job.db).where(F.col("account_type") == ALUMNI_ORGANIZATION)
-        return job.publish(project(clubs, account_id="target_id", parent_id=home.select(F.min("target_id")).scalar()))
+        return job.publish(project(alumni, "account_id", parent_id=home.select(F.min("account_id")).scalar()))
 
 
 def account_delta_upsert(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -6,8 +6,8 @@ WITH staff AS (
         UNION
         SELECT relid
         FROM trimmed_relation JOIN code_labels ON list = 'relationships' AND code = relisa
-        WHERE relisa IN ('pm', 'pmasst', 'pmdir', 'pmres', 'pms', 'pmsrd', 'sm01', 'sd01', 'st01', 'sv01', 'gsol',
-            'fpm')
+        WHERE relisa IN ('pm', 'pmasst', 'pmdir', 'pmres', 'pms', 'pmsrd',
+                         'sm01', 'sd01', 'st01', 'sv01', 'gsol', 'fpm')
     )
 ), legacy_name AS (
     SELECT * FROM trimmed_entity_name

@@ -120,6 +120,14 @@ def research_orphans(db: Snapshot) -> DataFrame:
     )
 
 
+def unprofiled_entities(db: Snapshot) -> DataFrame:
+    """The researched entities that get no profile, with the ``reason``."""
+    unnamed = presence(db).join(profile_owners(db).where("NOT is_named"), "entity_id", "left_semi")
+    orphans = research_orphans(db).withColumn("reason", F.lit("no_account"))
+    nameless = project(unnamed, "entity_id", reason=F.lit("no_preferred_name"))
+    return orphans.unionByName(nameless, allowMissingColumns=True)
+
+
 def fill_provisional_ids(load: DataFrame) -> DataFrame:
     """Add ``ordinal``, each row's position by external id, and a made-up ``id`` from it."""
     numbered = assign_ordinals(with_result_columns(load), ["external_id"], "ordinal")
@@ -166,10 +174,10 @@ def research_orphan_report(spark: SparkSession, source_dir: str, options: RunOpt
 
 
 def research_profile_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Migrate one research profile per researched entity; hold back the entities without an account."""
+    """Migrate one research profile per researched entity; hold back those without an account or a name."""
     with Job("research_profile_load", spark, source_dir, options) as job:
         job.stage(presence, accounts, preferred_names)
-        job.reject(research_orphans(job.db).withColumn("reason", F.lit("no_account")))
+        job.reject(unprofiled_entities(job.db))
         return job.publish_tracked(research_profiles(job.db))
 
 

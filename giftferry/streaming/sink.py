@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from giftferry.functions.columns import Names
+from giftferry.functions.columns import Names, as_names
 from giftferry.operators.ranking import best_record
 from giftferry.plans.job import Job
 from giftferry.sources import storage
@@ -18,6 +18,8 @@ from giftferry.sources import storage
 # How many folders of a stream's table are merged into one.
 FAN_IN = 32
 
+_MARKERS = "_complete"
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,7 +35,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN):
         self._spark = spark
         self._folder = folder
-        self._markers = storage.join_path(folder, "_complete")
+        self._markers = storage.join_path(folder, _MARKERS)
         self._schema = StructType([*schema, StructField("batch", LongType())])
         self._fan_in = fan_in
 
@@ -85,13 +87,15 @@ class KeyedTable(BatchLog):
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Names, fan_in: int = FAN_IN):
         super().__init__(spark, folder, schema, fan_in)
-        self._key = key
+        self._key = as_names(key)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return best_record(rows, self._key, [F.desc("batch")])
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the new and changed rows of a batch."""
+        """Store the new and changed rows of a batch. The files name the key, so that ``live_table`` can find it."""
+        for name in self._key:
+            changed = changed.withMetadata(name, {"is_key": True})
         self.write(changed, batch_id)
 
     def current(self) -> DataFrame:
@@ -117,6 +121,17 @@ def stream_path(job: Job, *names: str) -> str:
     return storage.join_path(job.home, "stream", *names)
 
 
+def live_table(spark: SparkSession, output_dir: str, job_name: str) -> DataFrame | None:
+    """The result of a streaming job as of its last complete batch, even while it runs; None before the first."""
+    folder = storage.join_path(output_dir, job_name, "stream", "table")
+    complete = storage.list_names(spark, storage.join_path(folder, _MARKERS))
+    if not complete:
+        return None
+    schema = spark.read.parquet(storage.join_path(folder, complete[0])).drop("batch").schema
+    key = [column.name for column in schema if "is_key" in column.metadata]
+    return KeyedTable(spark, folder, schema, key).current()
+
+
 def run_stream(job: Job, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass the new and changed rows of each micro-batch to ``on_batch``, going on from the job's checkpoint."""
     interval = job.options.poll_interval

@@ -29,6 +29,13 @@ def test_merging_sources_in_any_order_or_twice_equals_building_at_once(spark, sa
     assert values(merged) == values(profiles.presence(Snapshot(spark, sample)))
 
 
+def test_every_researched_entity_gets_a_profile_or_a_reason(snapshot):
+    db = snapshot(**researched(*({"source_table": "media", "ownerid": owner} for owner in "ABC")))
+    assert values(profiles.research_profiles(db), "external_id") == ["rp_A"]
+    held_back = values(profiles.unprofiled_entities(db), "entity_id", "reason")
+    assert held_back == [("B", "no_preferred_name"), ("C", "no_account")]
+
+
 def test_one_note_per_filled_field_or_one_for_the_details(snapshot):
     note = {"source_table": "customprospect"}
     db = snapshot(**researched({**note, "cprscomm": "x", "cprstext1": " ", "cprstext3": "x"}, note))

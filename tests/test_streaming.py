@@ -1,6 +1,8 @@
 """The streams reach the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from giftferry import RunOptions
 from giftferry.streaming import monitors
 from giftferry.streaming.assembly import stream_gift_assembly
-from giftferry.streaming.sink import KeyedTable
+from giftferry.streaming.sink import KeyedTable, live_table
 from tests.support import assert_meets_spec, frame, read_rows, values, write_rows
 
 STREAMS = {
@@ -55,6 +57,32 @@ def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, writt
     assert deliver_and_run(6001, 1, "A") == ([(6001, 2, 1, 10, "A", 2)], [])
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path, out):
+    job, folder = monitors.stream_ledger_control_totals, tmp_path / "source"
+
+    def deliver(key):
+        # Spark skips hidden files, so the file is whole by the time that it gets its name.
+        write_rows(folder / f"gifts.parquet/.{key}", "gifts", [{"giftkey": key, "giftamount": 10}])
+        (folder / f"gifts.parquet/.{key}").rename(folder / f"gifts.parquet/{key}.parquet")
+
+    def wait_for(amounts):
+        deadline = time.monotonic() + 300
+        while (table := live_table(spark, str(out), job.__name__)) is None or values(table, "amount") != amounts:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(folder), RunOptions(str(out), poll_interval="200 milliseconds"))
+        try:
+            wait_for([10])
+            deliver(2)
+            wait_for([20])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_keyed_table_merges_folders_and_ignores_replayed_and_unfinished_batches(spark, tmp_path):
     def batch(*rows):
         return frame(spark, "k string, v int", rows)
