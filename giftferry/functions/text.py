@@ -60,3 +60,8 @@ def fit_width(text: ColumnLike, width: int) -> Column:
 def name_normal_form(text: ColumnLike) -> Column:
     """A name in lower case, without commas and full stops, with single spaces between its words."""
     return F.trim(F.regexp_replace(F.translate(F.lower(as_column(text)), ",.", ""), " +", " "))
+
+
+def phone_digits(number: ColumnLike) -> Column:
+    """The digits of a phone number, without the domestic country code, which most entries leave off."""
+    return F.regexp_replace(F.regexp_replace(as_column(number), "[^0-9]", ""), "^1(?=[0-9]{10}$)", "")

@@ -52,6 +52,13 @@ def duplicate_keys(df: DataFrame, key: Names) -> DataFrame:
     return _key_counts(df, key).where("row_count > 1")
 
 
+def later_copies(df: DataFrame, alike: Names, key: str) -> DataFrame:
+    """The rows that equal one with a lower ``key`` in the ``alike`` columns, with ``first_<key>`` and ``copies``."""
+    first = f"first_{key}"
+    groups = df.groupBy(*as_names(alike)).agg(F.min(key).alias(first), F.count("*").alias("copies"))
+    return lookup(df, groups.where("copies > 1"), alike, "inner").where(F.col(key) != F.col(first))
+
+
 def key_violations(df: DataFrame, key: Names) -> DataFrame:
     """Keys that occur more than once or hold a null, with their ``row_count``."""
     has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in as_names(key))

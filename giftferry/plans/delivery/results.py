@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import is_code, or_else, project, union_all
 from giftferry.functions.text import fill_in
 from giftferry.operators.quality import triage_errors, unloaded_rows
+from giftferry.plans.contact.addresses import postal_addresses
 from giftferry.plans.job import Job, with_result_columns
 from giftferry.plans.research.dossier import rating_assessments, wealth_occurrences
 from giftferry.plans.research.profiles import profile_owners
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.load_files import read_extract
-from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.snapshot import Plan, Snapshot
 
 # The job and plan of each load whose results are written back, by the target's object type.
 TRACKED_LOADS = {
@@ -57,8 +58,7 @@ def apply_outcomes(load: DataFrame, outcomes: DataFrame) -> DataFrame:
     return answered.withColumns(filled).drop("_id", "_error", "_attempts")
 
 
-def _answered_load(db: Snapshot, kind: str) -> DataFrame:
-    _, plan = TRACKED_LOADS[kind]
+def _answered_load(db: Snapshot, kind: str, plan: Plan) -> DataFrame:
     results = db.table("target_extract", "load_results").where(F.col("object_type") == kind)
     return apply_outcomes(plan(db), load_outcomes(results))
 
@@ -81,7 +81,10 @@ def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOpti
     """
     with Job("load_result_writeback", spark, source_dir, options) as job:
         job.stage(profile_owners)
-        answered = {kind: job.write(f"{kind}/table", _answered_load(job.db, kind)) for kind in TRACKED_LOADS}
+        answered = {
+            kind: job.write(f"{kind}/table", _answered_load(job.db, kind, plan))
+            for kind, (_, plan) in TRACKED_LOADS.items()
+        }
         tables = {kind: written.result() for kind, written in answered.items()}
         for kind, (load, _) in TRACKED_LOADS.items():
             job.write(f"{kind}/unloaded", unloaded_rows(tables[kind]))
@@ -99,6 +102,14 @@ def address_error_triage(spark: SparkSession, source_dir: str, options: RunOptio
         return job.result(classes.withColumnRenamed("key_count", "address_count"))
 
 
+def address_retry_file(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Export again, with today's fixes, the addresses that the target refused or never got, and list them."""
+    with Job("address_retry_file", spark, source_dir, options) as job:
+        table = job.write_table(_answered_load(job.db, "Address", postal_addresses).where("id IS NULL"))
+        job.export(table.drop("attempts"), load="address_load")
+        return project(table, "external_id", "parent_id", "state", "country", "attempts", error_text="error")
+
+
 def load_file_round_trip(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Export the untrimmed ledger as load files and read it back, to show that the file format loses nothing."""
     with Job("load_file_round_trip", spark, source_dir, options) as job:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import project, same, sql_text
 from giftferry.functions.text import fill_in
 from giftferry.operators.cleanse import fill_interval_start
-from giftferry.operators.lookups import lookup
+from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.quality import accepted, rejected, screen
 from giftferry.plans.common.target import accounts, records, resolve_ids
 from giftferry.plans.job import Job
@@ -29,6 +29,7 @@ IMPOSSIBLE_PAIRS = (
     ("Uncle", "Aunt"),
 )
 
+EDGE = ("relkey", "relrevkey", "relid", "relrelatid", "relisa", "relwhose")
 ROLE_NAMES = ("role_name", "related_role_name")
 
 
@@ -36,10 +37,10 @@ def _with_role_names(db: Snapshot, edges: DataFrame) -> DataFrame:
     return db.decode(edges, ROLE_NAMES, role_name="relisa", related_role_name="relwhose")
 
 
-def _between_persons(db: Snapshot, edges: DataFrame) -> DataFrame:
-    near = resolve_ids(db, edges, "relid", kind="person", account_id="account_id", contact_id="contact_id")
+def _between_persons(db: Snapshot, edges: DataFrame, how: str = "inner") -> DataFrame:
+    near = resolve_ids(db, edges, "relid", how, "person", account_id="account_id", contact_id="contact_id")
     return resolve_ids(
-        db, near, "relrelatid", kind="person", related_account_id="account_id", related_contact_id="contact_id"
+        db, near, "relrelatid", how, "person", related_account_id="account_id", related_contact_id="contact_id"
     )
 
 
@@ -93,6 +94,43 @@ def contact_relations(db: Snapshot) -> DataFrame:
     )
 
 
+@shared
+def screened_relations(db: Snapshot) -> DataFrame:
+    """Every edge with the first ``reason``, if any, why ``contact_relations`` leaves it out."""
+    named = db.decode(db.table("relation"), role_name="relisa", related_role_name="relwhose")
+    approved = accepted(screened_role_pairs(db)).withColumn("is_approved", F.lit(True))
+    screened = screen(
+        lookup(_between_persons(db, named, "left"), approved, ROLE_NAMES),
+        unknown_role=F.expr("role_name IS NULL OR related_role_name IS NULL"),
+        no_person_account=F.expr("account_id IS NULL OR related_account_id IS NULL"),
+        self_edge=F.expr("account_id = related_account_id"),
+        pair_not_approved=F.expr("is_approved IS NULL"),
+        no_mirror_key=F.expr("relrevkey IS NULL"),
+    )
+    return project(screened, *EDGE, "reason")
+
+
+def lost_relations(db: Snapshot) -> DataFrame:
+    """The edges that are neither loaded nor made again by the target as the mirror of one that is."""
+    mirrors = {"relkey": "relrevkey", "relid": "relrelatid", "relrelatid": "relid"}
+    return drop_matching(rejected(screened_relations(db), *EDGE), accepted(screened_relations(db)), mirrors)
+
+
+def broken_mirrors(db: Snapshot) -> DataFrame:
+    """The edges between two ids whose mirror is absent or is not the same relation seen from the other end."""
+    mirrors = project(db.table("relation"), relrevkey="relkey", mirror=F.struct(*EDGE))
+    edges = project(db.table("relation").where("relid <> '' AND relrelatid <> ''"), *EDGE)
+    screened = screen(
+        lookup(edges, mirrors, "relrevkey"),
+        no_mirror_key=F.expr("coalesce(relrevkey, 0) = 0"),
+        mirror_lost=F.expr("mirror IS NULL"),
+        not_mutual=F.expr("mirror.relrevkey IS DISTINCT FROM relkey"),
+        other_ends=F.expr("NOT (mirror.relid <=> relrelatid AND mirror.relrelatid <=> relid)"),
+        other_roles=F.expr("NOT (mirror.relisa <=> relwhose AND mirror.relwhose <=> relisa)"),
+    )
+    return rejected(screened, *EDGE)
+
+
 def reciprocal_keys(db: Snapshot) -> DataFrame:
     """For each keyless mirror, its counterpart's key with the halves around the first hyphen swapped."""
     relations = records(db, "relations", "external_id", "inverse_id")
@@ -133,3 +171,18 @@ def reciprocal_key_update(spark: SparkSession, source_dir: str, options: RunOpti
     """Build the update file that gives the mirror relations made by the target an external id."""
     with Job("reciprocal_key_update", spark, source_dir, options) as job:
         return job.publish(reciprocal_keys(job.db))
+
+
+def relation_mirror_audit(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Find the edges whose mirror is lost or disagrees. Only one of the two is loaded, so they must say the same."""
+    with Job("relation_mirror_audit", spark, source_dir, options) as job:
+        return job.findings(broken_mirrors(job.db))
+
+
+def unmigrated_relation_report(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """List the edges that will not exist as a relation in the target, in either direction, and why."""
+    with Job("unmigrated_relation_report", spark, source_dir, options) as job:
+        job.stage(accounts)
+        job.stage(screened_role_pairs)
+        job.stage(screened_relations)
+        return job.result(lost_relations(job.db))

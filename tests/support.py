@@ -150,7 +150,7 @@ HOT_COLUMNS = ("addrid", "ownerid", "schlid", "jobsid", "giftid", "paylinkkey")
 
 
 def corrupted_rows(name: str, rows: list[dict], rng: random.Random) -> list[dict]:
-    """The rows with nulls, odd values, padding, hot keys and copies mixed in. Only their keys stay sound."""
+    """The rows with nulls, odd values, padding, hot keys and double entries mixed in. Only their keys stay sound."""
     table = TABLES[name]
     odd = {"string": ODD_TEXTS, "timestamp_ntz": ODD_TIMES, "decimal(19,4)": ODD_AMOUNTS, "bigint": ODD_POINTERS}
     # Rows with one key must stay identical, so copies are taken out here and put in again afterwards.
@@ -166,6 +166,8 @@ def corrupted_rows(name: str, rows: list[dict], rng: random.Random) -> list[dict
                     row[column.name] = rng.choice([None, rng.choice(pool), rng.choice(odd.get(kind, (True,)))])
             if kind == "string" and row[column.name] is not None and rng.random() < 0.1:
                 row[column.name] = f" {row[column.name]}  "
+    if name == "gifts":
+        changed += [{**line, "giftkey": key, "giftallkey": key} for key, line in enumerate(changed[:40], start=10**9)]
     if table.has_copies:
         changed += rng.sample(changed, len(changed) // 10) + [changed[0]] * (len(changed) // 2)
     rng.shuffle(changed)
