@@ -68,7 +68,11 @@ def screened_gifts(db: Snapshot) -> DataFrame:
     sums = (
         outright_lines(db)
         .groupBy("xid")
-        .agg(money_sum("amount").alias("amount"), F.bool_or("is_primary").alias("has_primary"))
+        .agg(
+            money_sum("amount").alias("amount"),
+            F.count("*").alias("line_count"),
+            F.bool_or("is_primary").alias("has_primary"),
+        )
     )
     headed = sums.join(db.table("gifts").where(IS_HEADER).withColumnRenamed("giftkey", "xid"), "xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
@@ -82,7 +86,7 @@ def screened_gifts(db: Snapshot) -> DataFrame:
 
 @shared
 def gift_transactions(db: Snapshot) -> DataFrame:
-    """The outright gifts as the target wants them. An appeal's campaign overrides the gift's own."""
+    """The outright gifts as the target wants them, and their ``line_count``. An appeal's campaign comes first."""
     gifts = with_appeal(db, accepted(screened_gifts(db)), "giftsolic")
     decoded = db.decode(gifts, tender="gifttender", **HEADER_LABELS)
     return project(
@@ -105,6 +109,7 @@ def gift_transactions(db: Snapshot) -> DataFrame:
         **same(*HEADER_LABELS),
         created_at="giftcrdate",
         modified_at="giftdate",
+        line_count="line_count",
     )
 
 
@@ -132,19 +137,12 @@ def rejected_gift_lines(db: Snapshot) -> DataFrame:
 
 def gift_control_totals(lines: DataFrame, load: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row with the lines and money that were staged, loaded and rejected, and whether they are ``balanced``."""
-    loaded_ids = project(load, xid=F.col("external_id").cast("long"), is_loaded=F.lit(True)).distinct()
+    sides = {"staged": (lines, "1L"), "loaded": (load, "line_count"), "rejected": (rejects, "1L")}
     entries = union_all(
-        [
-            lookup(lines, loaded_ids, "xid").selectExpr("'staged' AS side", "amount", "is_loaded"),
-            load.selectExpr("'loaded' AS side", "amount", "false AS is_loaded"),
-            rejects.selectExpr("'rejected' AS side", "amount", "false AS is_loaded"),
-        ]
+        rows.selectExpr(f"'{side}' AS side", f"{count} AS lines", "amount") for side, (rows, count) in sides.items()
     )
-    sides = ("staged", "loaded", "rejected")
     totals = entries.agg(
-        F.expr("count_if(side = 'staged') AS staged_lines"),
-        F.expr("count_if(is_loaded) AS loaded_lines"),
-        F.expr("count_if(side = 'rejected') AS rejected_lines"),
+        *(F.expr(f"coalesce(sum(if(side = '{side}', lines, NULL)), 0) AS {side}_lines") for side in sides),
         *(grand_total(F.expr(f"if(side = '{side}', amount, NULL)")).alias(f"{side}_amount") for side in sides),
     )
     balanced = "staged_lines = loaded_lines + rejected_lines AND staged_amount = loaded_amount + rejected_amount"
@@ -186,20 +184,19 @@ def gift_transaction_load(spark: SparkSession, source_dir: str, options: RunOpti
     with Job("gift_transaction_load", spark, source_dir, options) as job:
         job.stage(screened_outright_lines, accounts)
         rejects = job.reject(rejected_gift_lines(job.db))
-
-        def reconcile(load: DataFrame) -> None:
-            totals = gift_control_totals(screened_outright_lines(job.db), load, rejects.result())
-            require_empty(job.report("control_totals", totals).result().where("NOT balanced"), "Gifts do not add up")
-
-        table = job.publish(gift_transactions(job.db), check=reconcile)
-        job.warn_of_repeated_ids(table)
-        return table
+        table = job.write_table(gift_transactions(job.db))
+        totals = gift_control_totals(screened_outright_lines(job.db), table, rejects.result())
+        require_empty(job.report("control_totals", totals).result().where("NOT balanced"), "Gifts do not add up")
+        load = table.drop("line_count")
+        job.export(load)
+        job.warn_of_repeated_ids(load)
+        return load
 
 
 def gift_allocation_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Split each migrated outright gift over its funds, by amount and percentage."""
     with Job("gift_allocation_load", spark, source_dir, options) as job:
-        job.stage(screened_outright_lines, accounts)
+        job.stage(screened_outright_lines)
         table = job.publish(gift_allocations(job.db))
         job.report("under_one_percent", table.where("percentage < 1"))
         job.warn_of_repeated_ids(table)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -45,13 +46,14 @@ def db(spark, sample):
     return Snapshot(spark, sample)
 
 
-@pytest.mark.parametrize("module", [m for m in MODULES if any(plans_of(m))], ids=lambda module: module.__name__)
-def test_no_plan_pairs_all_rows_or_runs_python_or_one_big_window(spark, db, module):
-    with configured(spark, NO_BROADCAST):
-        for plan in plans_of(module):
-            text = physical_plan(plan(db))
-            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text), plan.__name__
-            assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text), plan.__name__
+def test_no_plan_pairs_all_rows_or_runs_python_or_one_big_window(spark, db):
+    every_plan = [plan for module in MODULES for plan in plans_of(module)]
+    with configured(spark, NO_BROADCAST), ThreadPoolExecutor(6) as pool:
+        texts = list(pool.map(lambda plan: physical_plan(plan(db)), every_plan))
+    assert len(every_plan) > 90
+    for plan, text in zip(every_plan, texts):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text), plan.__name__
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text), plan.__name__
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
