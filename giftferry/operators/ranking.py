@@ -51,7 +51,7 @@ def canonical_codes(df: DataFrame, label: str, code: str, into: str) -> DataFram
     return df.join(df.groupBy(label).agg(F.min(code).alias(into)), label)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -59,7 +59,7 @@ def has_hot_group(df: DataFrame, by: Names, hot_rows: int) -> bool:
     """Whether a group has more than ``hot_rows`` rows, and more than an even share of a shuffle would be."""
     sizes = df.groupBy(*as_names(by)).agg(F.expr("count(*) AS _rows"))
     largest, total = sizes.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_rows), 0)").first()
-    return largest > max(hot_rows, total / _shuffle_partitions(df))
+    return largest > max(hot_rows, total / shuffle_partitions(df))
 
 
 def slice_in_order(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> DataFrame:
@@ -74,7 +74,7 @@ def slice_in_order(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> Dat
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Partition by slice number for a window. Hashing the numbers would pile several slices into one task."""
-    return sliced.repartitionById(_shuffle_partitions(sliced), "_slice")
+    return sliced.repartitionById(shuffle_partitions(sliced), "_slice")
 
 
 def sequence_within(

@@ -107,6 +107,14 @@ def installments(db: Snapshot) -> DataFrame:
     return lookup(due, active_pledge_lines(db).select("giftkey", "pledge_xid"), "giftkey", "inner")
 
 
+@shared
+def installments_of_every_line(db: Snapshot) -> DataFrame:
+    """The installments, and an empty row for each line without any. An outer join could not split a hot line."""
+    lines = active_pledge_lines(db).select("giftkey", "pledge_xid")
+    bare = drop_matching(lines, db.table("payments"), {"giftkey": "paylinkkey"})
+    return installments(db).unionByName(bare, allowMissingColumns=True)
+
+
 @shared
 def screened_pledges(db: Snapshot) -> DataFrame:
     """One row per pledge: the sums of its lines, its header, its donor's account and its name."""
@@ -248,10 +256,9 @@ def pledge_installments(spark: SparkSession, source_dir: str, options: RunOption
     """Number the installments of each pledge by due date. A pledge line without any shows as one empty row."""
     with Job("pledge_installments", spark, source_dir, options) as job:
         job.stage(screened_pledge_lines)
-        lines = active_pledge_lines(job.db).select("giftkey", "pledge_xid")
-        bare = drop_matching(lines, job.db.table("payments"), {"giftkey": "paylinkkey"})
-        rows = installments(job.db).unionByName(bare, allowMissingColumns=True)
-        numbered = sequence_within(rows, "pledge_xid", ["due_at", "paydate", "paykey", "giftkey"], "seq")
+        job.stage(installments_of_every_line)
+        order = ["due_at", "paydate", "paykey", "giftkey"]
+        numbered = sequence_within(installments_of_every_line(job.db), "pledge_xid", order, "seq")
         return job.result(numbered.select("pledge_xid", "seq", "giftkey", "paykey", "due_at", "due_amount", "balance"))
 
 

@@ -137,3 +137,11 @@ def test_near_duplicate_pairs_with_many_copies(spark):
     ]
     pairs = near_duplicate_pairs(frame(spark, "id int, g int, w string", rows), "id", "w", ["g"], tile_rows=4)
     assert_same_rows(pairs.collect(), expected)
+
+
+def test_pairs_of_one_large_set_of_copies_come_from_many_tasks(spark):
+    copies = spark.range(600).selectExpr("id", "0 AS g", "'same' AS w")
+    with configured(spark, {"spark.sql.shuffle.partitions": 8}):
+        pairs = near_duplicate_pairs(copies, "id", "w", ["g"], tile_rows=10)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 // 2 and max(per_task) < sum(per_task) / 3
