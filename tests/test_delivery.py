@@ -69,7 +69,7 @@ def test_load_files_carry_the_fields_that_the_target_requires(spark, source, out
     assert values(exported, "ExternalId", "Comments", "ShortName") == [("default", "Keep", "DEFAULT")]
 
 
-def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, written):
+def test_staging_trims_drops_copies_and_serves_as_a_source(spark, corrupted, options, written):
     summary, expected = legacy_snapshot_staging(spark, corrupted, options).collect(), []
     for name in TABLES:
         raw = [tuple(row.values()) for row in read_rows(f"{corrupted}/{name}.parquet")]
@@ -81,6 +81,11 @@ def test_staging_trims_drops_copies_and_counts(spark, corrupted, options, writte
         expected.append((name, len(raw), changed, len(set(trimmed)), cells.count(""), cells.count(None)))
     assert_same_rows(summary, expected)
 
+    staged_copy = str(written("legacy_snapshot_staging/snapshot"))
+    unchanged = [(name, rows, 0, rows, blanks, nulls) for name, _, _, rows, blanks, nulls in expected]
+    assert_same_rows(legacy_snapshot_staging(spark, staged_copy, options).collect(), unchanged)
+    assert assert_meets_spec("gift_batch_load", corrupted, gift_batch_load(spark, staged_copy)) > 0
+
 
 def test_staging_and_strict_runs_refuse_a_missing_column_and_a_wrong_type(spark, source):
     folder = source()
