@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOCAL_SCRATCH_VARIABLE = "GIFTFERRY_LOCAL_SCRATCH"
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -29,20 +30,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    A session on a single machine may name the folder in the environment instead. A cluster never can.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = _single_machine_scratch()
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return join_path(root, "giftferry", uuid.uuid4().hex)
 
 
-@cache
-def _single_machine_scratch() -> str:
-    return tempfile.mkdtemp(prefix="giftferry-")
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

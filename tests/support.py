@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ from giftferry.specs import spec_sql
 def local_session() -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="giftferry-tests-"),
         "spark.driver.memory": "6g",
         # Tests run many short queries, for which the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -36,6 +38,8 @@ def local_session() -> SparkSession:
 
 
 def sample_dir(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
@@ -117,10 +121,8 @@ def values(df: DataFrame, *columns: str) -> list:
 
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
