@@ -7,6 +7,7 @@ a linear model with hinge loss is fitted by dual coordinate descent (Hsieh and o
 
 from __future__ import annotations
 
+import logging
 import string
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,13 +22,15 @@ from giftferry.llm.ragged import pack, row_numbers, row_sums, run_offsets, slice
 from giftferry.llm.tasks import Batches, id_and_text, share, stage, text_of
 from giftferry.llm.words import byte_lengths, hash_sequence, small_batches, split_words
 
+log = logging.getLogger(__name__)
+
 HASH_BITS = 20
 BATCH_BYTES = 1 << 20
 # N-grams in fewer training texts than this could only be learned by heart.
 MIN_TEXTS = 3
 SMOOTHING = 1.0
-FOLDS = 4
-MAX_EPOCHS = 200
+FOLDS = 3
+MAX_EPOCHS = 1000
 # Descent stops when no example is further than this from its optimal side of the margin.
 TOLERANCE = 0.1
 
@@ -72,6 +75,7 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    converged: bool
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -124,9 +128,9 @@ def fit_support_vectors(examples: list[np.ndarray], good: np.ndarray, cost: floa
             if duals[number] != dual or abs(gradient) < TOLERANCE:
                 still_active.append(number)
         if worst < TOLERANCE and len(active) == len(examples):
-            return QualityModel(ratios, weights, bias)
+            return QualityModel(ratios, weights, bias, converged=True)
         active = range(len(examples)) if worst < TOLERANCE else still_active
-    raise RuntimeError(f"Coordinate descent did not converge in {MAX_EPOCHS} epochs; try a lower cost")
+    return QualityModel(ratios, weights, bias, converged=False)
 
 
 def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -153,7 +157,7 @@ def _fit_fold(rows: pa.Table, cost: float) -> pa.Table:
     margins = [model.margins(examples[number], np.array([0, len(examples[number])]))[0] for number in order[left_out]]
     arrays = dict(ratios=model.ratios, weights=model.weights, margins=np.array(margins), good=good[order[left_out]])
     packed = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table({"left_out": rows["left_out"][:1], "bias": [model.bias], **packed})
+    return pa.table({"left_out": rows["left_out"][:1], "bias": [model.bias], "converged": [model.converged], **packed})
 
 
 def train_quality_model(
@@ -190,16 +194,18 @@ def train_quality_model(
     examples = chosen.mapInArrow(featurize, "order long, fold long, good boolean, features binary")
     each_fold_and_none = F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))
     tasks = examples.dropDuplicates(["order"]).withColumn("left_out", each_fold_and_none).groupBy("left_out")
-    schema = "left_out int, bias double, ratios binary, weights binary, margins binary, good binary"
+    schema = "left_out int, bias double, converged boolean, ratios binary, weights binary, margins binary, good binary"
     fits = sorted(stage(tasks.applyInArrow(fit, schema), large_rows=True).collect())
     if not fits:
         return fit_support_vectors([], np.zeros(0, bool), cost)
 
     *folds, whole = fits
+    if not whole.converged:
+        log.warning("Coordinate descent stopped after %s epochs without converging; try a lower cost", MAX_EPOCHS)
     margins = np.concatenate([np.frombuffer(fold.margins) for fold in folds])
     good = np.concatenate([np.frombuffer(fold.good, bool) for fold in folds])
     ratios, weights = np.frombuffer(whole.ratios, np.float32), np.frombuffer(whole.weights, np.float32)
-    return QualityModel(ratios, weights, whole.bias, *calibrate(margins, good))
+    return QualityModel(ratios, weights, whole.bias, whole.converged, *calibrate(margins, good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", into: str = "quality") -> DataFrame:
