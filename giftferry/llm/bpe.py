@@ -57,15 +57,16 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def _split_at_token_edges(texts: pa.Array, reserved: bytes) -> Words:
+def _split_at_token_edges(texts: pa.Array, special_tokens: list[bytes]) -> Words:
     """Cut only where the tokenizer is certain to, whichever Unicode version it knows; no byte is left out.
 
     That is before a space or line break that a visible character follows, and between an ASCII letter and ASCII
-    punctuation. ``reserved`` bytes occur in special tokens and never cause a cut.
+    punctuation. Nothing that may be a special token is cut, or parted from the white space before it.
     """
     # In UTF-8, all white space beyond ASCII begins with one of these four bytes.
-    visible = bytes([*range(0x21, 0x7F), *range(0xC2, 0xF5)]).translate(None, b"\xc2\xe1\xe2\xe3" + reserved)
-    punctuation = string.punctuation.encode().translate(None, reserved)
+    doubtful = b"\xc2\xe1\xe2\xe3" + b"".join(token[:1] for token in special_tokens)
+    visible = bytes([*range(0x21, 0x7F), *range(0xC2, 0xF5)]).translate(None, doubtful)
+    punctuation = string.punctuation.encode().translate(None, b"".join(special_tokens))
 
     data, offsets = unpack(texts)
     text_edge = np.zeros(len(data) + 1, bool)
@@ -79,8 +80,8 @@ def _split_at_token_edges(texts: pa.Array, reserved: bytes) -> Words:
 
 def word_splitter(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
     """A function that splits texts into words whose encodings, one after the other, are that of the whole text."""
-    reserved = "".join(added.content for added in tokenizer.get_added_tokens_decoder().values())
-    return partial(_split_at_token_edges, reserved=reserved.encode())
+    special_tokens = [added.content.encode() for added in tokenizer.get_added_tokens_decoder().values()]
+    return partial(_split_at_token_edges, special_tokens=special_tokens)
 
 
 def word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:

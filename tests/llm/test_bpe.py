@@ -46,8 +46,8 @@ def test_odd_rows_encode_like_the_tokenizer_and_decode_to_themselves(spark, toke
 
 
 def test_word_table_has_each_word_once(spark, tokenizer):
-    table = bpe.word_table(frame(spark, "text string", [("a cat, a cat",), ("a cat",)]), tokenizer)
-    assert values(table, "word", "count") == [(b" a", 1), (b" cat", 3), (b",", 1), (b"a", 2)]
+    table = bpe.word_table(frame(spark, "text string", [("a dog, a dog",), ("a dog",)]), tokenizer)
+    assert values(table, "word", "count") == [(b" a", 1), (b" dog", 3), (b",", 1), (b"a", 2)]
 
 
 def test_decoding_any_ids_matches_the_tokenizer_without_a_shuffle(spark, tokenizer):
