@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from giftferry.functions.columns import as_column
 from giftferry.llm.ragged import as_lists, offsets_of, pack, ranges, unpack
-from giftferry.llm.tasks import Batches, id_and_text, share, stage
+from giftferry.llm.tasks import Batches, id_and_text, share, stage, unused_name
 from giftferry.llm.words import Words, among, count_words, most_common, places_in, small_batches
 from giftferry.operators.lookups import lookup
 
@@ -175,60 +174,37 @@ def encode(
             ids = entries.values.to_numpy()[ranges(entries.offsets.to_numpy()[picks], lengths)]
             yield pa.record_batch({"id": batch["id"], "token_ids": as_lists(ids, offsets_of(lengths)[offsets])})
 
-    joined = lookup(ranked.drop("rare"), rare_ids, "doc").select("doc.id", "ranks", "rare_ids")
+    # A broadcast would put both Python steps into one task, and so double the workers that an executor keeps.
+    joined = lookup(ranked.drop("rare"), rare_ids.hint("merge"), "doc").select("doc.id", "ranks", "rare_ids")
     return joined.mapInArrow(assemble, "id long, token_ids array<int>").toDF(id_column, "token_ids")
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
-    """One row per ``token_id`` with the bytes of its ``piece``."""
+    """One row per ``token_id`` from 0 to the highest, with the bytes of its ``piece``: none if the id is unused."""
     # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(0x100)) - set(printable))
     byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
     vocabulary = tokenizer.get_vocab()
-    pieces = [bytes(map(byte_of.get, t)) if all(map(byte_of.__contains__, t)) else t.encode() for t in vocabulary]
-    return spark.createDataFrame(pa.table({"token_id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
-
-
-def _join_pieces(batches: Batches) -> Batches:
-    """Concatenate consecutive pieces into texts. A text begins at each piece that carries a ``row``."""
-    rows, texts = [], []
-
-    def finished(count: int) -> pa.RecordBatch:
-        waiting = pa.concat_arrays(rows)
-        decoded = pa.array([text.decode(errors="replace") for text in texts[:count]], pa.string())
-        rows[:], texts[:count] = [waiting[count:]], []
-        return pa.record_batch({"row": waiting[:count], "text": decoded})
-
-    for batch in batches:
-        data, offsets = unpack(batch["piece"])
-        firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        continued, *begun = map(bytearray, np.split(data, offsets[firsts]))
-        if continued:
-            texts[-1] += continued
-        if begun:
-            rows.append(batch["row"].take(firsts))
-            texts += begun
-            yield finished(len(texts) - 1)
-    if texts:
-        yield finished(1)
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for token, token_id in vocabulary.items():
+        pieces[token_id] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+    return spark.createDataFrame(pa.table({"token_id": np.arange(len(pieces), dtype=np.int32), "piece": pieces}))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids", into: str = "text") -> DataFrame:
     """Replace the token ids by their text, special tokens included, keeping all other columns.
 
     Null or empty ids give the empty text, null and unknown ids are skipped, and bytes that are not valid UTF-8
-    become U+FFFD. Ids are joined with the broadcast piece table where they are, which keeps them in order, so
-    decoding needs no shuffle.
+    become U+FFFD.
+
+    The join of ids and pieces runs on the map side: every task gets the piece table in the order of its ids, and each
+    id probes it from its place in the array. A row per token would cost four times as much, and a shuffle to regroup.
     """
-    others = encoded.drop(ids_column, into).columns
-    tokens = encoded.select(
-        F.struct(F.lit(0), *map(as_column, others)).alias("row"),
-        F.posexplode_outer(as_column(ids_column)).alias("position", "token_id"),
-    )
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "token_id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece"
-    )
-    texts = pieces.mapInArrow(_join_pieces, StructType([pieces.schema["row"], StructField("text", StringType())]))
-    return texts.select(*(F.col("row")[name].alias(name) for name in others), F.col("text").alias(into))
+    by_id = "sort_array(collect_list(struct(token_id, string(piece) AS piece))).piece"
+    pieces = unused_name(encoded, "pieces")
+    with_table = encoded.withColumn(pieces, piece_table(encoded.sparkSession, tokenizer).selectExpr(by_id).scalar())
+    joined = F.array_join(F.transform(as_column(ids_column), lambda token_id: F.get(pieces, token_id)), "")
+    decoded = with_table.withColumn(pieces, F.make_valid_utf8(F.coalesce(joined, F.lit(""))))
+    return decoded.drop(ids_column, into).withColumnRenamed(pieces, into)

@@ -35,7 +35,7 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     encoded = bpe.encode(read_table(spark, corpus_dir, "documents"), tokenizer).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256),
         }
     )
     return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

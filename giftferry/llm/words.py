@@ -99,6 +99,8 @@ def small_batches(batches: Batches, column: str = "text", limit: int = BATCH_BYT
     for batch in batches:
         for rows in slices_up_to(byte_lengths(batch[column]), limit):
             yield batch[rows]
+        # Arrow would keep freed memory for itself, out of NumPy's reach, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words] = split_words) -> DataFrame:
