@@ -15,6 +15,7 @@ from giftferry.plans.manifest import Manifest
 from giftferry.session import build_session
 from giftferry.settings import RunOptions, Settings
 from giftferry.sources.schemas import SchemaError
+from giftferry.sources.storage import join_path
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder in which each job has a folder of its own")
     run.add_argument("--settings", type=_settings_file, default=Settings(), help="JSON file with the site's settings")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="the time that counts as now, in ISO format")
-    run.add_argument("--strict", action="store_true", help="check the schemas of the inputs and fail on any finding")
+    run.add_argument("--strict", action="store_true", help="fail on any finding instead of reporting it")
     run.add_argument("--files-per-batch", type=int, help="streams: the most files to read in one micro-batch")
     run.add_argument("--poll-interval", help="streams: keep running and look for files this often, e.g. '1 minute'")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
@@ -61,6 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         poll_interval=args.poll_interval,
     )
     spark = build_session()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(join_path(args.output, "_scratch"))
     try:
         result = jobs[args.job](spark, args.source, options)
     except (DataQualityError, SchemaError) as error:

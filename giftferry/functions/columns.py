@@ -50,8 +50,9 @@ def listed(spark: SparkSession, name: str, texts: Iterable[str]) -> DataFrame:
     return spark.sql(f"SELECT explode(array({', '.join(map(sql_text, texts))})) AS {quoted(name)}")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all ``frames``, matched by column name. With ``fill_missing``, columns that some lack are null."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)
 
 
 def flag(condition: Column) -> Column:

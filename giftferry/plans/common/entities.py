@@ -24,7 +24,7 @@ def persons(db: Snapshot) -> DataFrame:
 @shared
 def preferred_names(db: Snapshot) -> DataFrame:
     """The last-entered preferred name of each ``entity_id`` that has one."""
-    names = db.table("entity_name").where(f"nametype = '{PREFERRED_NAME}' AND nameid IS NOT NULL")
+    names = db.table("entity_name", PREFERRED_NAME).where("nameid IS NOT NULL")
     pieces = ("namekey", "namefirst", "namemiddle", "namelast", "nameformn", "nameplural", "namecsalut")
     return best_record(project(names, *pieces, entity_id="nameid"), "entity_id", [F.desc("namekey")])
 

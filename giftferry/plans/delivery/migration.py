@@ -17,6 +17,7 @@ from giftferry.operators.quality import DataQualityError
 from giftferry.plans.career import education, employment
 from giftferry.plans.common import entities, target
 from giftferry.plans.contact import addresses, emails, phones
+from giftferry.plans.delivery.staging import write_staged_copy
 from giftferry.plans.giving import funds, gifts, lines, payments, pledges
 from giftferry.plans.job import Job
 from giftferry.plans.manifest import Manifest
@@ -69,6 +70,16 @@ class Prepare:
             return {"schema": job.write_table(self.provides(job.db)).schema.jsonValue()}
 
 
+class Stage:
+    """The first step, which writes the trimmed and partitioned copy of the inputs that all the others read."""
+
+    name = "shared_snapshot"
+
+    def run(self, spark: SparkSession, source_dir: str, options: RunOptions) -> dict:
+        with Job(self.name, spark, source_dir, options) as job:
+            return {"folder": write_staged_copy(job).removeprefix(job.folder)}
+
+
 _PAYMENT_KEY = ("first_giftkey",)
 
 # A step comes in a later phase than every table that it reads and every load that its rows refer to. The steps of
@@ -118,7 +129,7 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Prepare(households.elected_heads),
         Prepare(relations.screened_role_pairs),
         Prepare(profiles.profile_owners),
-        Prepare(gifts.loaded_gifts),
+        Prepare(gifts.screened_gifts),
         Prepare(pledges.loaded_pledges),
     ),
     (
@@ -137,7 +148,6 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
         Load(pledges.commitment_schedule_load, provides=pledges.commitment_schedules),
         Load(gifts.gift_allocation_load),
         Load(gifts.gift_soft_credit_load),
-        Prepare(payments.loaded_payments),
         Load(households.household_member_load, key=("household_account_id", "member_role")),
         Load(relations.contact_relation_load),
     ),
@@ -154,15 +164,13 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
 )
 
 
-def input_fingerprint(db: Snapshot) -> str:
-    """Changes with the settings and with the place, size or age of any input, so that stale work is not resumed."""
-    facts = [db.settings.to_json()]
-    for path in map(db.path, TABLES):
-        facts += [fact(db.spark, path) for fact in (storage.qualified, storage.size_in_bytes, storage.modified_at)]
+def input_fingerprint(db: Snapshot, strict: bool = False) -> str:
+    """Changes with the settings, the strictness and any input file, so that stale or unchecked work is not resumed."""
+    facts = [db.settings.to_json(), strict, storage.files_digest(db.spark, list(map(db.path, TABLES)))]
     return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
-def _run_unless_finished(step: Load | Prepare, db: Snapshot, options: RunOptions, inputs: str) -> dict:
+def _run_unless_finished(step: Stage | Load | Prepare, db: Snapshot, options: RunOptions, inputs: str) -> dict:
     manifest = Manifest(db.spark, options.output_dir)
     summary = manifest.finished(step.name, inputs)
     if summary is None:
@@ -187,12 +195,14 @@ def full_migration_run(spark: SparkSession, source_dir: str, options: RunOptions
     """
     options = replace(options, output_dir=options.output_dir or storage.new_scratch_path(spark))
     with Job("full_migration_run", spark, source_dir, options) as job:
-        job.validate_inputs()
-        inputs = input_fingerprint(job.db)
+        db, inputs = job.db, input_fingerprint(job.db, options.strict)
+        if not db.is_staged:
+            copy = _run_unless_finished(Stage(), db, options, inputs)["folder"]
+            db = Snapshot(spark, Manifest(spark, options.output_dir).current(Stage.name) + copy, options)
         prepared, summaries = dict(options.prepared), {}
         for phase in PHASES:
             options = replace(options, prepared=dict(prepared))
-            running = {step: job.in_background(_run_unless_finished, step, job.db, options, inputs) for step in phase}
+            running = {step: job.in_background(_run_unless_finished, step, db, options, inputs) for step in phase}
             for step, outcome in running.items():
                 summary = outcome.result()
                 if isinstance(step, Load):

@@ -8,8 +8,9 @@ from giftferry.functions.columns import quoted, union_all
 from giftferry.operators.ranking import drop_copies
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
+from giftferry.sources import storage
 from giftferry.sources.schemas import TABLES, Table, text_columns
-from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.snapshot import PART, STAGED_MARKER, Snapshot, part_of
 
 COUNTS = ("rows_read", "rows_trimmed", "rows_staged", "blank_values", "null_values")
 
@@ -34,13 +35,31 @@ def staging_counts(table: Table, raw: DataFrame, copy: DataFrame) -> DataFrame:
     return read.union(_count(table, copy, rows_staged="count(*)", **cells))
 
 
+def _write_copy(db: Snapshot, table: Table, folder: str) -> None:
+    rows, path = staged(db, table), storage.join_path(folder, f"{table.name}.parquet")
+    if table.split_by:
+        storage.write_table(rows.selectExpr("*", f"{part_of(table.split_by)} AS {PART}"), path, [PART])
+    else:
+        storage.write_table(rows, path)
+
+
+def write_staged_copy(job: Job) -> str:
+    """Check all inputs, write the staged copy into the job's folder, and return where it is."""
+    job.validate_inputs()
+    folder = job.path("snapshot")
+    for written in [job.in_background(_write_copy, job.db, table, folder) for table in TABLES.values()]:
+        written.result()
+    storage.write_text(job.spark, storage.join_path(folder, STAGED_MARKER), "")
+    return folder
+
+
 def legacy_snapshot_staging(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Check every input against its declared schema, and write it trimmed and without repeated rows.
 
-    The copies lie in ``snapshot``, laid out like the source folder, so any job can take that as its source.
+    The copies lie in ``snapshot``, which any job can take as its source. It then trims nothing, and reads only the
+    partitions of the ledger types, name types and stacked sources that it needs.
     """
     with Job("legacy_snapshot_staging", spark, source_dir, options) as job:
-        job.validate_inputs()
-        copies = {name: job.write(f"snapshot/{name}.parquet", staged(job.db, table)) for name, table in TABLES.items()}
-        counts = union_all(staging_counts(TABLES[name], job.db.raw(name), copies[name].result()) for name in TABLES)
+        copy = Snapshot(spark, write_staged_copy(job))
+        counts = union_all(staging_counts(table, job.db.raw(name), copy.raw(name)) for name, table in TABLES.items())
         return job.result(counts.groupBy("table_name").sum(*COUNTS).toDF("table_name", *COUNTS))

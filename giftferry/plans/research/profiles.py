@@ -70,7 +70,7 @@ def merge_presence(stored: DataFrame, research: DataFrame) -> DataFrame:
 @shared
 def presence(db: Snapshot) -> DataFrame:
     """The presence table of the whole snapshot."""
-    return presence_of(db.table("research"))
+    return presence_of(db.table("research", *RESEARCH_SOURCES))
 
 
 @shared

@@ -65,6 +65,12 @@ class Settings:
     # Rules that pick the head of a couple, strongest first. The lower id settles what they leave open.
     head_rules: Sequence[str] = HEAD_RULES
 
+    # The retention model learns from the outcomes of this many fiscal years before the one that it holds out.
+    retention_training_years: int = 3
+
+    # Parts of the target's error messages that say that it does not know a place.
+    place_error_patterns: Sequence[str] = ("state is not in the list", "country is not in the list")
+
     # The contact point column that carries the do-not-email codes.
     email_opt_out_column: str = "inttype"
 
@@ -87,6 +93,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not set(self.head_rules) <= set(HEAD_RULES):
             raise ValueError(f"head_rules must be among {', '.join(HEAD_RULES)}")
+        if self.retention_training_years < 1:
+            raise ValueError("retention_training_years must be at least 1")
 
     @classmethod
     def from_json(cls, text: str) -> Settings:
@@ -108,7 +116,7 @@ class RunOptions:
         output_dir: Each job writes beneath ``<output_dir>/<job name>``. Without it, a job writes to a new
             folder under ``spark.checkpoint.dir``; name one to resume a run or a stream.
         settings: The site's values.
-        strict: Inputs are checked against their schemas, and a finding fails the job instead of being only reported.
+        strict: A finding fails the job instead of being only reported.
         files_per_batch: The most input files that one micro-batch of a stream reads.
         poll_interval: Keeps a stream running and looking for new files, e.g. ``"1 minute"``. Without it, a
             stream catches up and stops.

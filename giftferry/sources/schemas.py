@@ -34,12 +34,14 @@ class Table:
         key: Never null. Rows that agree on it are identical.
         schema: Its columns.
         has_copies: Whole rows may have been delivered more than once.
+        split_by: The column that tells apart kinds of rows which jobs read separately.
     """
 
     name: str
     key: tuple[str, ...]
     schema: StructType
     has_copies: bool = False
+    split_by: str | None = None
 
     def validate(self, found: StructType) -> None:
         """Fail unless ``found`` holds every declared column in its declared type."""
@@ -90,6 +92,7 @@ _LEGACY = (
             (_TIME, "namecrdate namedate"),
         ),
         has_copies=True,
+        split_by="nametype",
     ),
     Table(
         "relation",
@@ -128,6 +131,7 @@ _LEGACY = (
             (_TEXT, "intaddress inttype intpref intrest intpubfl intcomm"),
             (_TIME, "intstart intstop"),
         ),
+        split_by="source_table",
     ),
     Table(
         "school",
@@ -159,6 +163,7 @@ _LEGACY = (
             (_TEXT, "giftclass1 giftclass2 giftsource giftcomm"),
             (_TIME, "gifteffdat giftprocdt giftcrdate giftdate"),
         ),
+        split_by="gifttype",
     ),
     Table(
         "payments",
@@ -193,6 +198,7 @@ _LEGACY = (
             (_TEXT, "rateaskrat ratecultiv ratelook1 ratelook2 ratecomm"),
             (_TIME, "ratebegin ratedate1"),
         ),
+        split_by="source_table",
     ),
 )
 
@@ -223,6 +229,7 @@ _TARGET_EXTRACT = Table(
         (_TEXT, "profile_id external_username"),
     ),
     has_copies=True,
+    split_by="source_table",
 )
 
 LEGACY_TABLES = tuple(table.name for table in _LEGACY)

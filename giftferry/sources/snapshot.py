@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from giftferry.functions.columns import quoted, sql_text
 from giftferry.operators.lookups import CodeLists
@@ -23,6 +24,15 @@ FORMATS = ("parquet", "orc", "csv")
 # Code lists are broadcast while their files are no larger than this, and joined like any table beyond it.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+# A folder with this file is a staged copy: checked, trimmed, and partitioned by ``PART`` where a table is split.
+STAGED_MARKER = "_STAGED"
+PART = "part"
+
+
+def part_of(value: str) -> str:
+    """SQL for the partition of a value. Null, blank and odd ones share one, and the rows keep the value itself."""
+    return f"if({value} RLIKE r'^[a-z_]{{1,32}}\\z', {value}, 'other-values')"
+
 
 def trim_text(df: DataFrame) -> DataFrame:
     """Remove the padding spaces from both ends of every text. Blank stays distinct from null."""
@@ -41,62 +51,72 @@ class Snapshot:
         self.folder = folder
         self.settings = options.settings
         self.plans: dict[str, DataFrame] = dict(options.prepared)
-        self._strict = options.strict
-        self._formats: dict[str, str] = {}
-        self._raw: dict[str, DataFrame] = {}
+        self._formats: dict[str, str | None] = {}
+        self._files: dict[str, DataFrame] = {}
         self._trimmed: dict[tuple[str, ...], DataFrame] = {}
 
-    def _format(self, name: str) -> str:
+    @cached_property
+    def is_staged(self) -> bool:
+        return storage.exists(self.spark, storage.join_path(self.folder, STAGED_MARKER))
+
+    def has(self, name: str) -> bool:
         if name not in self._formats:
-            for candidate in FORMATS:
-                if storage.exists(self.spark, storage.join_path(self.folder, f"{name}.{candidate}")):
-                    self._formats[name] = candidate
-                    break
-            else:
-                raise SchemaError(f"{name} is not in {self.folder} as any of {', '.join(FORMATS)}")
+            paths = {kind: storage.join_path(self.folder, f"{name}.{kind}") for kind in FORMATS}
+            self._formats[name] = next((kind for kind in FORMATS if storage.exists(self.spark, paths[kind])), None)
+        return self._formats[name] is not None
+
+    def _format(self, name: str) -> str:
+        if not self.has(name):
+            raise SchemaError(f"{name} is not in {self.folder} as any of {', '.join(FORMATS)}")
         return self._formats[name]
 
-    def _declare(self, reader: Reader, name: str) -> Reader:
+    def _declare(self, reader: Reader, name: str, *more: StructField) -> Reader:
         options = csv_read_options() if self._format(name) == "csv" else {}
-        return reader.format(self._format(name)).schema(TABLES[name].schema).options(**options)
+        return reader.format(self._format(name)).schema(StructType([*TABLES[name].schema, *more])).options(**options)
 
     def path(self, name: str) -> str:
         return storage.join_path(self.folder, f"{name}.{self._format(name)}")
 
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._files:
+            self.validate(name)
+            partitions = [StructField(PART, StringType())] if self.is_staged and TABLES[name].split_by else []
+            self._files[name] = self._declare(self.spark.read, name, *partitions).load(self.path(name))
+        return self._files[name]
+
     def raw(self, name: str) -> DataFrame:
-        """A table as delivered, read with its declared schema. A strict run first checks its files against that."""
-        if name not in self._raw:
-            if self._strict:
-                self.validate(name)
-            self._raw[name] = self._declare(self.spark.read, name).load(self.path(name))
-        return self._raw[name]
+        """A table as delivered, checked against its declared schema and read with it."""
+        return self._read(name).drop(PART)
 
     def discover(self, name: str) -> DataFrame:
         """A table as delivered, with whatever columns its files describe. CSV files are checked as they are read."""
-        if self._format(name) == "csv":
-            return self._declare(self.spark.read, name).load(self.path(name))
+        if self.is_staged or self._format(name) == "csv":
+            return self._declare(self.spark.read, name).load(self.path(name)).drop(PART)
         return self.spark.read.load(self.path(name), self._format(name))
 
     def validate(self, name: str) -> None:
-        """Fail if the table's files lack a declared column or hold it in another type."""
+        """Fail if the table's files lack a declared column, which would be read as null, or hold it in another type."""
         TABLES[name].validate(self.discover(name).schema)
 
-    def table(self, name: str, *sources: str) -> DataFrame:
-        """A table with trimmed text; of a stacked table, only the rows of ``sources`` if any are named."""
-        wanted = (name, *sources)
+    def table(self, name: str, *kinds: str) -> DataFrame:
+        """A table with trimmed text; if ``kinds`` are named, only the rows with one of them in its ``split_by`` column."""
+        wanted = (name, *kinds)
         if wanted not in self._trimmed:
-            rows = self.raw(name)
-            if sources:
+            rows, column, values = self._read(name), TABLES[name].split_by, [sql_text(kind) for kind in kinds]
+            if kinds and self.is_staged:
+                rows = rows.where(f"{PART} IN ({', '.join(map(part_of, values))}) AND {column} IN ({', '.join(values)})")
+            elif kinds:
                 # Parquet cannot evaluate trim(), but it can skip row groups on the looser contains().
-                names = [sql_text(source) for source in sources]
-                possible = " OR ".join(f"contains(source_table, {source})" for source in names)
-                rows = rows.where(f"({possible}) AND trim(source_table) IN ({', '.join(names)})")
-            self._trimmed[wanted] = trim_text(rows)
+                possible = " OR ".join(f"contains({column}, {value})" for value in values)
+                rows = rows.where(f"({possible}) AND trim({column}) IN ({', '.join(values)})")
+            self._trimmed[wanted] = rows.drop(PART) if self.is_staged else trim_text(rows)
         return self._trimmed[wanted]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table with trimmed text, as a stream of the files that arrive in it."""
-        reader = self._declare(self.spark.readStream, name)
+        """A table with trimmed text, as a stream of the files that arrive in it. Those already there are checked."""
+        if storage.size_in_bytes(self.spark, self.path(name)):
+            self.validate(name)
+        reader = self._declare(self.spark.readStream, name).option("recursiveFileLookup", self.is_staged)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; written as a pattern it may also be a single file.

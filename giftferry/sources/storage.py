@@ -52,10 +52,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, so that two spellings of one place compare equal."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers need it, which would otherwise take brackets and stars for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -64,9 +63,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A value that changes with the path, length or time of any file at or below ``paths``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return str(files.selectExpr("sum(CAST(xxhash64(path, length, modificationTime) AS decimal(38, 0)))").first()[0])
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -94,3 +94,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_first_line(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()

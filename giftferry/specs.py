@@ -51,13 +51,18 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """One self-contained query over the input tables that returns the rows of ``name``."""
+    return with_specs(_statements()[name])
+
+
+def with_specs(query: str) -> str:
+    """``query`` preceded by the statements that it reads, and by those that they read."""
     statements, needed = _statements(), {}
 
-    def include(current: str) -> None:
-        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[current]):
+    def include(name: str, sql: str) -> None:
+        for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
             if used in statements and used not in needed:
-                include(used)
-        needed[current] = statements[current]
+                include(used, statements[used])
+        needed[name] = sql
 
-    include(name)
-    return "WITH " + ",\n".join(f"{n} AS (\n{sql.strip()}\n)" for n, sql in needed.items()) + f"\nSELECT * FROM {name}"
+    include("result", query)
+    return "WITH " + ",\n".join(f"{n} AS (\n{sql.strip()}\n)" for n, sql in needed.items()) + "\nSELECT * FROM result"

@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -75,7 +76,7 @@ def test_staging_trims_drops_copies_and_serves_as_a_source(spark, corrupted, opt
         raw = [tuple(row.values()) for row in read_rows(f"{corrupted}/{name}.parquet")]
         trimmed = [tuple(cell.strip(" ") if isinstance(cell, str) else cell for cell in row) for row in raw]
         copy = read_rows(written(f"legacy_snapshot_staging/snapshot/{name}.parquet"))
-        assert_same_rows((row.values() for row in copy), set(trimmed))
+        assert_same_rows((map(row.get, TABLES[name].schema.names) for row in copy), set(trimmed))
         cells = [cell for row in set(trimmed) for cell in row]
         changed = sum(before != after for before, after in zip(raw, trimmed))
         expected.append((name, len(raw), changed, len(set(trimmed)), cells.count(""), cells.count(None)))
@@ -84,16 +85,22 @@ def test_staging_trims_drops_copies_and_serves_as_a_source(spark, corrupted, opt
     staged_copy = str(written("legacy_snapshot_staging/snapshot"))
     unchanged = [(name, rows, 0, rows, blanks, nulls) for name, _, _, rows, blanks, nulls in expected]
     assert_same_rows(legacy_snapshot_staging(spark, staged_copy, options).collect(), unchanged)
-    assert assert_meets_spec("gift_batch_load", corrupted, gift_batch_load(spark, staged_copy)) > 0
+    for job in (gift_batch_load, stream_load_status):
+        assert assert_meets_spec(job.__name__, corrupted, job(spark, staged_copy)) > 0
+
+    pledges = Snapshot(spark, staged_copy).table("gifts", "p", "mp")
+    plan = pledges._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(p,mp\)\]", plan) and "trim(" not in plan
 
 
-def test_staging_and_strict_runs_refuse_a_missing_column_and_a_wrong_type(spark, source):
+def test_every_read_refuses_a_missing_column_and_a_wrong_type(spark, source):
     folder = source()
     pq.write_table(pa.table({"paykey": ["1"]}), f"{folder}/payments.parquet")
     with pytest.raises(SchemaError, match="paykey is string, not bigint; paylinkkey is missing"):
         legacy_snapshot_staging(spark, folder)
-    with pytest.raises(SchemaError):
-        Snapshot(spark, folder, RunOptions(strict=True)).table("payments")
+    for read in (Snapshot.table, Snapshot.stream):
+        with pytest.raises(SchemaError):
+            read(Snapshot(spark, folder), "payments")
 
 
 def test_a_run_replaces_the_one_before_only_once_it_is_complete(spark, source, options, written, monkeypatch):

@@ -1,6 +1,7 @@
 """The whole migration on the sample, stopped part of the way and started again."""
 
 import csv
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +13,10 @@ from giftferry.catalog import all_jobs
 from giftferry.plans.delivery.migration import PHASES, Load, full_migration_run, input_fingerprint
 from giftferry.plans.job import Job
 from giftferry.plans.manifest import Manifest
+from giftferry.sources.schemas import TABLES
 from giftferry.sources.snapshot import Snapshot
 from giftferry.specs import spec_sql
-from tests.support import assert_meets_spec, assert_same_rows, read_rows, run_sql
+from tests.support import assert_meets_spec, assert_same_rows, read_rows, run_sql, write_rows
 
 LOADS = [step.name for phase in PHASES for step in phase if isinstance(step, Load)]
 
@@ -66,6 +68,44 @@ def test_written_table_meets_its_spec(run, sample, name):
     assert len(exported) == sum(row.get("creates_account", True) for row in table)
 
 
+# The loads that must write each side output, without the ending "_load".
+SIDE_OUTPUTS = {
+    "rejects": """closed_payment commitment demographic_assessment external_education family_role_pair gift_transaction
+        note_occurrence open_writeoff organization_account phone rating_assessment research_profile scheduled_payment
+        staff_user_upsert wealth_occurrence""",
+    "reports/repeated_ids": """address closed_payment commitment commitment_schedule designation gift_allocation
+        gift_batch gift_soft_credit gift_transaction open_writeoff other_name payment_allocation payment_soft_credit
+        scheduled_payment""",
+    "reports/picklists": "address constituent_role email home_credential linked_employment person_account phone",
+    "reports/longest_texts": "gift_batch linked_employment person_account",
+    "reports/record_types": "campaign household_account organization_account person_account",
+    "reports/several_partners": "household_account",
+    "reports/under_one_percent": "gift_allocation",
+    "reports/control_totals": "gift_transaction",
+    "reports/home_institution": "alumni_parent_links",
+}
+
+
+@pytest.mark.parametrize("part", SIDE_OUTPUTS)
+def test_side_outputs_are_written_and_agree_with_their_table(run, part):
+    folders = {name.removesuffix("_load"): path for name, path in run.at_the_end.items() if (path / part).exists()}
+    assert sorted(folders) == SIDE_OUTPUTS[part].split()
+    for folder in folders.values():
+        table, rows = read_rows(folder / "table"), read_rows(folder / part)
+        if part == "rejects":
+            assert all(row["reason"] for row in rows)
+        elif part == "reports/repeated_ids":
+            counts = Counter(row["external_id"] for row in table)
+            assert_same_rows((row.values() for row in rows), (item for item in counts.items() if item[1] > 1))
+        elif part == "reports/picklists":
+            fields = {row["field_name"] for row in rows}
+            counts = Counter((field, row[field]) for row in table for field in fields if row[field] is not None)
+            assert fields and counts == {(row["field_name"], row["field_value"]): row["row_count"] for row in rows}
+        elif part == "reports/longest_texts":
+            for field, length in (row.values() for row in rows):
+                assert (length or 0) == max(len(row[field] or "") for row in table)
+
+
 def test_only_unfinished_and_damaged_jobs_are_redone(run):
     assert "person_account_load" in run.at_the_crash and "payment_allocation_load" not in run.at_the_crash
     redone = {name for name, folder in run.at_the_end.items() if folder.name != "run-000001"}
@@ -78,9 +118,21 @@ def test_other_inputs_or_settings_are_not_resumed(spark, source):
     assert input_fingerprint(Snapshot(spark, folder + "/")) == before
     later = RunOptions(settings=Settings(as_of=datetime(2030, 1, 1)))
     assert input_fingerprint(Snapshot(spark, folder, later)) != before
+    assert input_fingerprint(Snapshot(spark, folder), strict=True) != before
     assert input_fingerprint(Snapshot(spark, source(gifts=[{"giftkey": 1}]))) != before
 
 
+def test_a_part_file_that_is_rewritten_in_place_is_not_resumed(spark, tmp_path):
+    for name in TABLES:
+        write_rows(tmp_path / f"{name}.parquet/part.parquet", name, [])
+
+    def fingerprint_with(amount):
+        write_rows(tmp_path / "gifts.parquet/part.parquet", "gifts", [{"giftkey": 1, "giftamount": amount}])
+        return input_fingerprint(Snapshot(spark, str(tmp_path)))
+
+    assert fingerprint_with(5) != fingerprint_with(6)
+
+
 def test_manifest_trusts_only_a_complete_entry_for_the_same_inputs(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     manifest.complete(manifest.start("job"))
