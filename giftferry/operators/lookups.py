@@ -12,6 +12,9 @@ from giftferry.functions.columns import ColumnLike, Names, as_column, as_names,
 
 JoinKeys = Names | Mapping[str, str]
 
+# The most numbers that ``possibly_matching`` broadcasts.
+FILTER_SLOTS = 1 << 22
+
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
@@ -51,6 +54,16 @@ def drop_matching(df: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup(df, project(other, *_key_pairs(on).values()).distinct(), on, "left_anti")
 
 
+def possibly_matching(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``other``, and a few more, without shuffling ``df``.
+
+    It thins wide rows before an exact join. The keys are hashed into ``FILTER_SLOTS`` slots, like a Bloom filter with
+    one hash, so the broadcast is bounded however many keys there are; more of them only let more rows through.
+    """
+    slots = other.selectExpr(f"pmod(hash({quoted(other_key)}), {FILTER_SLOTS}) AS _slot").distinct()
+    return df.join(F.broadcast(slots), F.expr(f"pmod(hash({quoted(key)}), {FILTER_SLOTS}) = _slot"), "left_semi")
+
+
 def _references(other: DataFrame, columns: Sequence[str]) -> DataFrame:
     return other.select(F.explode(F.array(*columns)).alias("_reference")).distinct()
 

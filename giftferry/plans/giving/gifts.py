@@ -14,7 +14,14 @@ from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.quality import accepted, reconcile_totals, rejected, require_empty, screen
 from giftferry.plans.common.target import accounts, resolve_ids
 from giftferry.plans.giving.funds import migrated_campaign, with_appeal, with_designation
-from giftferry.plans.giving.lines import IS_HEADER, OUTRIGHT, PAYS_A_PLEDGE, lines_of, resolve_transactions
+from giftferry.plans.giving.lines import (
+    IS_HEADER,
+    OUTRIGHT,
+    PAYS_A_PLEDGE,
+    lines_of,
+    possible_first_lines,
+    resolve_transactions,
+)
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.snapshot import Snapshot, shared
@@ -61,9 +68,9 @@ def outright_lines(db: Snapshot) -> DataFrame:
 
 @shared
 def screened_gifts(db: Snapshot) -> DataFrame:
-    """One row per transaction: the sum of its lines, its header and its donor's account.
+    """One row per transaction: the sum of its lines, its header's type and dates, and its donor's account.
 
-    Lines are summed before anything is joined to them, so each counts exactly once.
+    Lines are summed before anything is joined to them, so each counts exactly once. The header's texts stay behind.
     """
     sums = (
         outright_lines(db)
@@ -74,7 +81,8 @@ def screened_gifts(db: Snapshot) -> DataFrame:
             F.bool_or("is_primary").alias("has_primary"),
         )
     )
-    headed = sums.join(db.table("gifts").where(IS_HEADER).withColumnRenamed("giftkey", "xid"), "xid", "left")
+    narrow = ("giftallkey", "giftid", "gifttype", "gifteffdat", "giftcrdate", "giftdate")
+    headed = sums.join(project(db.table("gifts").where(IS_HEADER), *narrow, xid="giftkey"), "xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     return screen(
         resolve_ids(db, headed, "giftid", "left", **donor),
@@ -87,7 +95,10 @@ def screened_gifts(db: Snapshot) -> DataFrame:
 @shared
 def gift_transactions(db: Snapshot) -> DataFrame:
     """The outright gifts as the target wants them, and their ``line_count``. An appeal's campaign comes first."""
-    gifts = with_appeal(db, accepted(screened_gifts(db)), "giftsolic")
+    sound = accepted(screened_gifts(db))
+    strays = project(sound.where(~is_code("gifttype", OUTRIGHT)), giftkey="xid")
+    texts = possible_first_lines(db, [OUTRIGHT], strays).where(IS_HEADER).drop(*sound.columns)
+    gifts = with_appeal(db, sound.join(texts.withColumnRenamed("giftkey", "xid"), "xid"), "giftsolic")
     decoded = db.decode(gifts, tender="gifttender", **HEADER_LABELS)
     return project(
         decoded.withColumn("given_on", format_day("gifteffdat", "MM/dd/yy")),
@@ -118,6 +129,7 @@ def loaded_gifts(db: Snapshot) -> DataFrame:
     """The few columns of the migrated gifts that other loads need, without the cost of decoding the rest."""
     return project(
         accepted(screened_gifts(db)),
+        "xid",
         "donor_account_id",
         transaction_id=fill_in("{xid}"),
         total="amount",
@@ -153,7 +165,7 @@ def gift_allocations(db: Snapshot) -> DataFrame:
     """Each migrated fund's part of each gift. A gift that sums to nothing has no parts."""
     lines = with_designation(db, outright_lines(db))
     return project(
-        share_of_parent(lines, loaded_gifts(db), "transaction_id", "designation"),
+        share_of_parent(lines, loaded_gifts(db), "xid", "designation"),
         external_id=fill_in("{transaction_id}-{designation}"),
         **same("transaction_id", "designation", "amount", "percentage"),
         created_on=day("created_at"),
@@ -183,6 +195,7 @@ def gift_transaction_load(spark: SparkSession, source_dir: str, options: RunOpti
     """
     with Job("gift_transaction_load", spark, source_dir, options) as job:
         job.stage(screened_outright_lines, accounts)
+        job.stage(screened_gifts)
         rejects = job.reject(rejected_gift_lines(job.db))
         table = job.write_table(gift_transactions(job.db))
         totals = gift_control_totals(screened_outright_lines(job.db), table, rejects.result())

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import classify, project
+from giftferry.functions.columns import classify, is_code, project
 from giftferry.operators.graph import follow_pointers
-from giftferry.operators.lookups import lookup
+from giftferry.operators.lookups import lookup, possibly_matching
 from giftferry.operators.quality import screen
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -40,7 +40,7 @@ MISSING_PARENT = "missing_parent_line"
 
 def lines_of(db: Snapshot, *types: str) -> DataFrame:
     """The ledger lines of the given types."""
-    return db.table("gifts").where(F.col("gifttype").isin(*types))
+    return db.table("gifts", *types)
 
 
 def lifetime_giving(db: Snapshot) -> DataFrame:
@@ -64,12 +64,13 @@ def cross_linked_lines(db: Snapshot) -> DataFrame:
     return crossing.selectExpr("explode(array(pointer, giftallkey)) AS giftkey").distinct()
 
 
-def possible_first_lines(db: Snapshot, types: Sequence[str]) -> DataFrame:
-    """The part of the ledger that holds the first line of every pledge, or of every payment, by their ``types``.
+def possible_first_lines(db: Snapshot, types: Sequence[str], strays: DataFrame) -> DataFrame:
+    """A part of the ledger that holds all lines of ``types``, and the few others whose ``giftkey`` is in ``strays``.
 
-    Joining with this instead of the whole ledger keeps the long texts of all other lines out of the shuffle.
+    Joining with this instead of the whole ledger keeps the long texts of the remaining lines out of every shuffle.
     """
-    return db.table("gifts").where(F.col("gifttype").isin(*types) | F.col("giftkey").isin(cross_linked_lines(db)))
+    others = db.table("gifts").where(~is_code("gifttype", *types))
+    return lines_of(db, *types).unionByName(possibly_matching(others, "giftkey", strays, "giftkey"))
 
 
 def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -115,13 +115,17 @@ def installments_of_every_line(db: Snapshot) -> DataFrame:
     return installments(db).unionByName(bare, allowMissingColumns=True)
 
 
+def _headers(db: Snapshot) -> DataFrame:
+    headers = possible_first_lines(db, PLEDGE_TYPES, cross_linked_lines(db)).where(IS_HEADER)
+    return headers.withColumnRenamed("giftkey", "pledge_xid")
+
+
 @shared
 def screened_pledges(db: Snapshot) -> DataFrame:
-    """One row per pledge: the sums of its lines, its header, its donor's account and its name."""
+    """One row per pledge: the sums of its lines, its header but for the comment, its donor's account and its name."""
     totals = money_sum("pledged").alias("amount"), *(money_sum(name).alias(name) for name in ("balance", "paid"))
     sums = active_pledge_lines(db).groupBy("pledge_xid").agg(*totals)
-    headers = possible_first_lines(db, PLEDGE_TYPES).where(IS_HEADER)
-    headed = sums.join(headers.withColumnRenamed("giftkey", "pledge_xid"), "pledge_xid", "left")
+    headed = sums.join(_headers(db).drop("giftcomm"), "pledge_xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     owned = resolve_ids(db, headed, "giftid", "left", **donor)
     name = F.concat_ws(
@@ -153,8 +157,9 @@ def _dated_pledges(db: Snapshot) -> DataFrame:
 
 def commitments(db: Snapshot) -> DataFrame:
     """The pledges as the target wants them. One is closed when exactly nothing is owed."""
+    commented = _dated_pledges(db).join(_headers(db).select("pledge_xid", "giftcomm"), "pledge_xid")
     return project(
-        db.decode(_dated_pledges(db), vehicle="gifttender"),
+        db.decode(commented, vehicle="gifttender"),
         external_id=fill_in("{pledge_xid}"),
         **same("donor_account_id", "commitment_name", "amount", "balance", "paid"),
         status=F.expr("if(balance = 0, 'Closed', 'Active')"),
@@ -189,15 +194,15 @@ def rejected_pledge_lines(db: Snapshot) -> DataFrame:
     return rejected(screened_pledge_lines(db), *columns).unionByName(of_faulty_pledges)
 
 
-def payments_with_due_dates(db: Snapshot) -> DataFrame:
-    """Each payment on each pledge, with the pledge's ``previous_due_at`` and ``next_due_at`` where it has them."""
-    received = (
-        payment_lines(db)
-        .where(f"NOT {IS_WRITE_OFF}")
-        .groupBy("pledge_xid", "payment_xid")
-        .agg(F.min("effective_at").alias("paid_at"), money_sum("amount").alias("amount"))
+def payments_with_due_dates(db: Snapshot, only: DataFrame | None = None) -> DataFrame:
+    """Each payment on each pledge, or on ``only`` some, with the pledge's ``previous_due_at`` and ``next_due_at``."""
+    lines, due = payment_lines(db).where(f"NOT {IS_WRITE_OFF}"), installments(db)
+    if only is not None:
+        lines, due = (lookup(rows, only, "pledge_xid", "left_semi") for rows in (lines, due))
+    received = lines.groupBy("pledge_xid", "payment_xid").agg(
+        F.min("effective_at").alias("paid_at"), money_sum("amount").alias("amount")
     )
-    return asof_lookup(received, installments(db), "pledge_xid", on="paid_at", other_on="due_at")
+    return asof_lookup(received, due, "pledge_xid", on="paid_at", other_on="due_at")
 
 
 @shared
@@ -206,8 +211,9 @@ def commitment_schedules(db: Snapshot) -> DataFrame:
 
     A payment is taken to settle the installment due before it, so one made on a due date settles the one before.
     """
+    open_pledges = loaded_pledges(db).where("pledge_balance > 0")
     paid = project(
-        payments_with_due_dates(db),
+        payments_with_due_dates(db, only=open_pledges),
         "pledge_xid",
         "amount",
         external_id=fill_in("{payment_xid}p-{pledge_xid}"),
@@ -223,7 +229,7 @@ def commitment_schedules(db: Snapshot) -> DataFrame:
         amount="balance",
     )
     return project(
-        lookup(paid.unionByName(owed), loaded_pledges(db).where("pledge_balance > 0"), "pledge_xid", "inner"),
+        lookup(paid.unionByName(owed), open_pledges, "pledge_xid", "inner"),
         "external_id",
         commitment_id=fill_in("{pledge_xid}"),
         **same("kind", "amount"),
@@ -285,6 +291,7 @@ def commitment_load(spark: SparkSession, source_dir: str, options: RunOptions =
     """Migrate pledges, one commitment for all lines of each; hold back those without activity, header or donor."""
     with Job("commitment_load", spark, source_dir, options) as job:
         job.stage(*PLEDGE_BASICS)
+        job.stage(screened_pledges)
         job.reject(rejected_pledge_lines(job.db))
         table = job.publish(commitments(job.db))
         job.warn_of_repeated_ids(table)

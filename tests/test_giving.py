@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from giftferry import RunOptions
+from giftferry.functions.columns import union_all
 from giftferry.operators.quality import DataQualityError, rejected
 from giftferry.plans.common.target import accounts
 from giftferry.plans.giving import funds, gifts, payments, pledges, sign_off
@@ -149,7 +150,9 @@ def test_a_pledge_or_payment_may_begin_at_a_line_of_another_kind(snapshot):
     ]
     db = snapshot(gifts=ledger, **LISTS)
     assert values(pledges.commitments(db), "external_id", "comments") == [("6001", "gift")]
-    assert values(payments.loaded_payments(db), "transaction_id", "comments") == [("6003-6001", "untyped")]
+    routes = (payments.SCHEDULED_PAYMENT, payments.CLOSED_PAYMENT)
+    loaded = union_all(payments.payment_transactions(db, route).select("external_id", "comments") for route in routes)
+    assert values(loaded) == [("6003-6001", "untyped")]
 
 
 def test_ledger_segments_come_from_the_credit_account_first(snapshot):

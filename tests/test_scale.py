@@ -15,7 +15,9 @@ from giftferry.operators.lookups import lookup
 from giftferry.operators.profile import column_usage
 from giftferry.operators.ranking import best_record
 from giftferry.plans.common.target import accounts
-from giftferry.plans.giving.gifts import loaded_gifts
+from giftferry.plans.giving.gifts import gift_transactions, loaded_gifts
+from giftferry.plans.giving.payments import scheduled_payments
+from giftferry.plans.giving.pledges import commitments
 from giftferry.sources import snapshot as snapshots
 from giftferry.sources import storage
 from giftferry.sources.snapshot import Snapshot
@@ -84,6 +86,22 @@ def test_scans_are_filtered_and_narrow(spark, db):
         assert not re.search("giftcomm|error_text", physical_plan(loaded_gifts(db)))
 
 
+def shuffles_of(plan, column):
+    """How many shuffles of a physical plan carry ``column``."""
+    is_shuffle = plan.getClass().getSimpleName() == "ShuffleExchangeExec"
+    below = (plan.children().apply(n) for n in range(plan.children().size()))
+    return bool(is_shuffle and re.search(column, plan.output().toString())) + sum(shuffles_of(p, column) for p in below)
+
+
+@pytest.mark.parametrize("plan", [gift_transactions, commitments, scheduled_payments], ids=lambda plan: plan.__name__)
+def test_ledger_comments_are_shuffled_once_and_only_for_the_wanted_types(spark, sample, plan):
+    with configured(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": 5000}):
+        load = plan(Snapshot(spark, sample))
+        assert not re.search(r"SortMergeJoin .*ExistenceJoin", physical_plan(load))
+        assert "StringContains(gifttype," in physical_plan(load)
+        assert shuffles_of(load._jdf.queryExecution().executedPlan().initialPlan(), "giftcomm|comments") == 1
+
+
 def test_profile_reads_a_table_once(db):
     assert physical_plan(column_usage({"research": db.table("research")})).count("FileScan") == 1
 
@@ -96,7 +114,9 @@ def test_code_lists_are_broadcast_only_while_small(spark, sample, monkeypatch, l
         assert ("Broadcast" in physical_plan(db.decode(db.table("gifts"), tender="gifttender"))) == is_broadcast
 
 
-def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
+def test_a_cluster_never_falls_back_to_a_local_scratch_folder(monkeypatch, tmp_path):
+    monkeypatch.setenv(storage.LOCAL_SCRATCH_VARIABLE, str(tmp_path))
+
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
