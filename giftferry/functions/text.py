@@ -11,6 +11,7 @@ from giftferry.functions.columns import ColumnLike, as_column, flag, quoted, sql
 
 # Control characters that the target refuses: all but tab, line feed and carriage return.
 CONTROL_CHARACTERS = r"[\x01-\x08\x0B\x0C\x0E-\x1F]"
+LOCAL_NUMBER_LENGTH = 7
 
 
 def is_present(text: ColumnLike) -> Column:
@@ -62,6 +63,13 @@ def name_normal_form(text: ColumnLike) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.lower(as_column(text)), ",.", ""), " +", " "))
 
 
-def phone_digits(number: ColumnLike) -> Column:
-    """The digits of a phone number, without the domestic country code, which most entries leave off."""
-    return F.regexp_replace(F.regexp_replace(as_column(number), "[^0-9]", ""), "^1(?=[0-9]{10}$)", "")
+def phone_normal_form(number: ColumnLike) -> Column:
+    """A phone number's digits and letters, and its extension after an ``x``, without punctuation or remark.
+
+    The domestic country code, which most entries leave off, goes too. A text that holds no whole number is kept whole.
+    """
+    text = F.regexp_replace(F.lower(as_column(number)), r"([0-9])[ ,(]*(?:x|ext|extension)[.: ]*([0-9])", "$1x$2")
+    dialled = F.regexp_extract(text, r"[0-9][0-9a-z]*+(?:[.-][0-9a-z]++|[ ()./-]++[0-9][0-9a-z]*+)*+", 0)
+    bare, whole = (F.regexp_replace(part, r"[^\p{L}\p{N}]", "") for part in (dialled, text))
+    chosen = F.when(F.length(bare) >= LOCAL_NUMBER_LENGTH, bare).otherwise(whole)
+    return F.regexp_replace(chosen, "^1(?=[0-9a-z]{10}(x[0-9]+)?$)", "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import project, same
 from giftferry.functions.dates import day
-from giftferry.functions.text import phone_digits
+from giftferry.functions.text import phone_normal_form
 from giftferry.operators.quality import later_copies
 from giftferry.plans.giving.gifts import loaded_gifts
 from giftferry.plans.job import Job
@@ -16,26 +16,20 @@ from giftferry.sources.snapshot import Snapshot
 
 
 def repeated_contacts(db: Snapshot) -> DataFrame:
-    """The phone numbers and internet addresses that their owner already has, punctuation and case aside."""
+    """The phone numbers and internet addresses that their owner already has, punctuation, case and remarks aside."""
     is_phone = F.col("source_table") == "phone"
     points = project(
         db.table("contact_point", "phone", "internetaddress"),
         **same("source_table", "rowkey"),
         owner_id="ownerid",
-        value=F.when(is_phone, phone_digits("phnnumber")).otherwise(F.lower("intaddress")),
+        value=F.when(is_phone, phone_normal_form("phnnumber")).otherwise(F.lower("intaddress")),
     )
     return later_copies(points.where("value <> ''"), ["source_table", "owner_id", "value"], "rowkey")
 
 
 def repeated_gifts(db: Snapshot) -> DataFrame:
-    """The migrated outright gifts that have the donor, day and positive amount of an earlier one."""
-    gifts = project(
-        loaded_gifts(db).where("total > 0"),
-        xid=F.col("transaction_id").cast("long"),
-        donor_account_id="donor_account_id",
-        given_on=day("transaction_at"),
-        amount="total",
-    )
+    """The migrated outright gifts that have the donor, day and amount of an earlier one."""
+    gifts = project(loaded_gifts(db), "xid", "donor_account_id", given_on=day("transaction_at"), amount="total")
     return later_copies(gifts, ["donor_account_id", "given_on", "amount"], "xid")
 
 

@@ -1,7 +1,10 @@
 WITH points AS (
-    SELECT source_table, rowkey, ownerid AS owner_id, regexp_replace(phnnumber, '[^0-9]', '', 'g') AS digits,
+    SELECT source_table, rowkey, ownerid AS owner_id,
+           regexp_replace(lower(phnnumber), '(\d)[ ,(]*(?:x|ext|extension)[.: ]*(\d)', '\1x\2', 'g') AS typed,
+           translate(regexp_extract(typed, '\d[\da-z]*([.-][\da-z]+|[ ()./-]+\d[\da-z]*)*'), ' ()./-', '') AS dialled,
+           if(length(dialled) >= 7, dialled, regexp_replace(typed, '[^\pL\pN]', '', 'g')) AS bare,
            CASE WHEN source_table = 'internetaddress' THEN lower(intaddress)
-                WHEN source_table = 'phone' THEN if(digits LIKE '1__________', digits[2:], digits) END AS value
+                WHEN source_table = 'phone' THEN if(bare SIMILAR TO '1\w{10}(x\d+)?', bare[2:], bare) END AS value
     FROM trimmed_contact_point
 )
 SELECT source_table, rowkey, owner_id, value, min(rowkey) OVER alike AS first_rowkey, count(*) OVER alike AS copies

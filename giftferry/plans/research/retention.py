@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,8 +18,9 @@ from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions, Settings
 from giftferry.sources.snapshot import Snapshot, shared
 
-# The model learns from what happened after this many earlier cutoffs, a year apart.
-TRAINING_YEARS = 3
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 SCORE_DECIMALS = 6
 # The quality report groups scores into this many bands.
 SCORE_BANDS = 1_000
@@ -63,7 +65,8 @@ def donor_histories(db: Snapshot) -> DataFrame:
             F.bool_or(F.col("gifttype") != OUTRIGHT).alias("paid_pledge"),
         )
     )
-    seen_from_cutoffs = years.selectExpr("*", f"explode(sequence(0, {TRAINING_YEARS})) AS years_back").selectExpr(
+    cutoffs = f"explode(sequence(0, {db.settings.retention_training_years})) AS years_back"
+    seen_from_cutoffs = years.selectExpr("*", cutoffs).selectExpr(
         "*",
         f"{cutoff.year} - years_back - fiscal_year AS age",
         f"make_date({cutoff.year} - years_back, {cutoff.month}, 1) AS cutoff",
@@ -92,9 +95,12 @@ def fit_retention_model(histories: DataFrame) -> PipelineModel:
     )
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    model = Pipeline(stages=stages).fit(examples.unionByName(prior))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The retention model stopped after %s iterations without converging", MAX_ITERATIONS)
+    return model
 
 
 def score_donors(model: PipelineModel, histories: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import json
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
+from itertools import permutations
 from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
 
-from giftferry.plans.matching.person_linkage import learned_person_linkage
+from giftferry.plans.matching.person_linkage import candidate_pairs, contact_traits, learned_person_linkage
 from giftferry.plans.research import retention
 from giftferry.sources.snapshot import Snapshot
 from tests.support import assert_same_rows, read_rows, run_sql, sample_dir, values, write_snapshot
@@ -94,9 +95,8 @@ def made_up_population(rng):
     return people + children + second_entries
 
 
-def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, options, written):
-    records = dict(enumerate(made_up_population(random.Random(11)), start=1000))
-    folder = source(
+def person_tables(records):
+    return dict(
         corebio=[
             {"coreid": str(n), "coretbltyp": "INDIV", "corebirthd": p["born"] and p["born"].isoformat()}
             for n, p in records.items()
@@ -111,6 +111,37 @@ def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, op
             for n, p in records.items()
         ],
     )
+
+
+def test_a_second_entry_joins_the_child_and_not_the_parent_in_every_order_of_ids(spark, source):
+    people, expected = made_up_population(random.Random(11)), set()
+    for family, births in enumerate(permutations([date(1950, 3, 4), date(1981, 7, 19), date(1981, 7, 18)])):
+        home = {"first": "abcdef"[family] * 4, "last": "uvwxyz"[family] * 6, "street": f"{family} Home Street"}
+        ids = [str(1000 + len(people) + n) for n, born in enumerate(births) if born.year == 1981]
+        expected.add((ids[1], ids[0]))
+        people += [{**home, "mail": f"{family}@home.example", "born": born} for born in births]
+    merges = learned_person_linkage(spark, source(**person_tables(dict(enumerate(people, start=1000)))))
+    in_families = merges.where(f"duplicate_id >= '{1000 + len(people) - 18}'")
+    assert set(values(in_families, "duplicate_id", "survivor_id")) == expected
+
+
+def test_a_huge_block_at_one_address_gives_few_candidates(snapshot):
+    rng, people = random.Random(12), made_up_population(random.Random(11))
+    crowd = [{field: rng.choice(people)[field] for field in ("first", "last", "born")} for _ in range(4000)]
+    crowd += [people[1]] * 2000
+    records = {n: {**person, "street": "1 Campus Way", "mail": f"{n}@mail.example"} for n, person in enumerate(crowd)}
+    assert 1999 <= candidate_pairs(snapshot(**person_tables(records))).count() < len(records)
+
+
+def test_linkage_reads_whole_addresses_and_every_phone_slot(snapshot):
+    address = {"addrkey": 1, "addrid": "A", "addrline1": "", "addrline3": "Hall 2", "addrcity": "Town", "addrfaxph": "4-21"}
+    traits = contact_traits(snapshot(address=[address]))
+    assert values(traits, "field", "value") == [("address", "hall 2 town"), ("phone", "421")]
+
+
+def test_linkage_finds_planted_duplicates_and_spares_namesakes(spark, source, options, written):
+    records = dict(enumerate(made_up_population(random.Random(11)), start=1000))
+    folder = source(**person_tables(records))
     merges = values(learned_person_linkage(spark, folder, options), "duplicate_id", "survivor_id")
     right = sum(records[int(a)]["individual"] == records[int(b)]["individual"] for a, b in merges)
     assert right >= 0.98 * len(merges) and right >= 0.9 * 150
