@@ -9,13 +9,14 @@ from giftferry.functions.columns import classify, is_code, or_else, project, sam
 from giftferry.functions.dates import PLACEHOLDER_YEAR, moment
 from giftferry.functions.money import GRAND_TOTAL
 from giftferry.functions.text import fill_in
-from giftferry.operators.quality import rejected, screen
+from giftferry.operators.lookups import lookup
+from giftferry.operators.quality import accepted, rejected, screen
 from giftferry.plans.career.employment import screened_jobs
 from giftferry.plans.common.entities import IS_PERSON
 from giftferry.plans.common.target import account_records, accounts, resolve_ids
 from giftferry.plans.contact.addresses import screened_addresses
 from giftferry.plans.contact.emails import screened_internet_addresses
-from giftferry.plans.contact.phones import screened_listed_phones
+from giftferry.plans.contact.phones import screened_address_phones, screened_listed_phones
 from giftferry.plans.giving.lines import lifetime_giving
 from giftferry.plans.job import Job
 from giftferry.plans.people.accounts import ORGANIZATION_TYPES
@@ -38,6 +39,13 @@ AUDIT_DATES = {
 }
 
 
+def _screened_phones(db: Snapshot) -> DataFrame:
+    """Every row of the phone table and every filled phone slot of an address."""
+    listed, number = screened_listed_phones(db), ["owner_id", "phone_number"]
+    slots = lookup(screened_address_phones(db), project(accepted(listed), *number, listed=F.lit(1)).distinct(), number)
+    return listed.unionByName(screen(slots, already_in_phone_table=F.isnotnull("listed")), allowMissingColumns=True)
+
+
 def unmigrated_rows(db: Snapshot) -> DataFrame:
     """The names, addresses, phones, mail addresses and jobs that are in no load, each with the first reason."""
     employers = resolve_ids(db, screened_jobs(db), "jobscpnyid", "left", "organization", employer="account_id")
@@ -45,7 +53,7 @@ def unmigrated_rows(db: Snapshot) -> DataFrame:
     sources = {
         "name": (screened_names(db), fill_in("{namekey}"), "nameid"),
         "address": (screened_addresses(db), fill_in("{addrkey}"), "addrid"),
-        "phone": (screened_listed_phones(db), "external_id", "owner_id"),
+        "phone": (_screened_phones(db), "external_id", "owner_id"),
         "email": (screened_internet_addresses(db), fill_in("{rowkey}"), "ownerid"),
         "job": (jobs, "external_id", "jobsid"),
     }

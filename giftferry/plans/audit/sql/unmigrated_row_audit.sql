@@ -10,10 +10,18 @@ WITH offered (kind, external_id, owner_id, fault) AS (
     FROM trimmed_address LEFT JOIN code_labels ON list = 'address_types' AND code = addrtype
     UNION
     SELECT 'phone', rowkey::VARCHAR, ownerid,
-           CASE WHEN label IS NULL THEN 'unknown_type'
+           CASE WHEN coalesce(phnnumber, '') = '' THEN 'no_number' WHEN label IS NULL THEN 'unknown_type'
                 WHEN regexp_matches(label, 'E-Mail|Internet') THEN 'not_a_phone' END
     FROM trimmed_contact_point LEFT JOIN code_labels ON list = 'phone_type' AND code = phntype
-    WHERE source_table = 'phone' AND phnnumber <> ''
+    WHERE source_table = 'phone'
+    UNION
+    SELECT 'phone', id, addrid,
+           CASE WHEN label IS NULL THEN 'unknown_type'
+                WHEN id NOT IN (SELECT external_id FROM phone_consolidation) THEN 'already_in_phone_table' END
+    FROM (SELECT 'addr_' || unnest([1, 2, 3]) || '_' || addrkey AS id, addrid, addrtype,
+                 unnest([addrphone, addraltph, addrfaxph]) AS number FROM trimmed_address)
+    LEFT JOIN code_labels ON list = 'address_types' AND code = addrtype
+    WHERE number <> ''
     UNION
     SELECT 'email', rowkey::VARCHAR, ownerid, if(label IS NULL, 'unknown_type', NULL)
     FROM trimmed_contact_point LEFT JOIN code_labels ON list = 'internetaddress_type' AND code = inttype

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import classify, is_code, project, recode, same
 from giftferry.functions.dates import moment
-from giftferry.functions.text import blank_to_null, fill_in, fit_width
+from giftferry.functions.text import blank_to_null, fill_in, fit_width, is_present
 from giftferry.operators.cleanse import order_audit_dates
 from giftferry.operators.quality import accepted, picklist_counts, rejected, screen
 from giftferry.operators.reshape import union_preferring, unpivot_slots
@@ -41,11 +41,12 @@ DOMESTIC_DIGITS = 10
 
 @shared
 def screened_listed_phones(db: Snapshot) -> DataFrame:
-    """The numbers in the phone table, with a ``reason`` on those that cannot be loaded."""
-    typed = db.decode(db.table("contact_point", "phone").where("phnnumber <> ''"), usage_type="phntype")
+    """The rows of the phone table, with a ``reason`` on those that cannot be loaded."""
+    typed = db.decode(db.table("contact_point", "phone"), usage_type="phntype")
     usage = F.col("usage_type")
+    faults = {"unknown_type": usage.isNull(), "not_a_phone": usage.rlike(NOT_A_PHONE)}
     return project(
-        screen(typed, unknown_type=usage.isNull(), not_a_phone=usage.rlike(NOT_A_PHONE)),
+        screen(typed, no_number=~is_present("phnnumber"), **faults),
         external_id=fill_in("{rowkey}"),
         owner_id="ownerid",
         phone_number="phnnumber",
@@ -119,7 +120,7 @@ def phone_consolidation(spark: SparkSession, source_dir: str, options: RunOption
 
 
 def phone_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Migrate all phone numbers; hold back those whose type is unknown or no kind of phone."""
+    """Migrate all phone numbers; hold back rows without one, and those whose type is unknown or no kind of phone."""
     with Job("phone_load", spark, source_dir, options) as job:
         phones = screened_listed_phones(job.db).unionByName(screened_address_phones(job.db), allowMissingColumns=True)
         job.reject(rejected(phones, "external_id", "owner_id", "phone_number"))

@@ -85,8 +85,11 @@ def require_conservation(summary: DataFrame, ledger: DataFrame) -> None:
 
 
 def unbalanced_pledges(db: Snapshot) -> DataFrame:
-    """The ledger's balance against two others: pledged less paid, and what the installments still show as owed."""
-    owed = installments(db).groupBy("pledge_xid").agg(F.sum("balance").alias("owed"))
+    """The ledger's balance against two others: pledged less paid, and what the installments still show as owed.
+
+    A pledge without installments has no ``installment_gap``, since nothing says what they would show.
+    """
+    owed = installments(db).groupBy("pledge_xid").agg(or_else(F.sum("balance"), 0).alias("owed"))
     pledges = accepted(screened_pledges(db)).join(owed, "pledge_xid", "left")
     compared = pledges.selectExpr(
         "string(pledge_xid) AS commitment_id",
@@ -94,7 +97,8 @@ def unbalanced_pledges(db: Snapshot) -> DataFrame:
         "paid",
         "balance",
         f"CAST(coalesce(amount, 0) - paid - coalesce(balance, 0) AS {GRAND_TOTAL}) AS payment_gap",
-        f"CAST(coalesce(owed, 0) - coalesce(balance, 0) AS {GRAND_TOTAL}) AS installment_gap",
+        f"CAST(owed - coalesce(balance, 0) AS {GRAND_TOTAL}) AS installment_gap",
+        "owed IS NOT NULL AS has_installments",
     )
     return compared.where("payment_gap <> 0 OR installment_gap <> 0")
 
