@@ -7,12 +7,14 @@ each micro-batch is joined to them like any other table, with hot keys split.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from giftferry.functions.money import GRAND_TOTAL, MONEY
-from giftferry.operators.lookups import keep_matching
+from giftferry.operators.lookups import drop_matching, keep_matching
 from giftferry.plans.giving.lines import IS_JOINT, MISSING_PARENT, OUTRIGHT, resolve_transactions
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -20,21 +22,41 @@ from giftferry.sources import storage
 from giftferry.streaming.sink import BatchLog, KeyedTable, run_stream, stream_path
 
 _LINE = f"giftkey bigint, giftallkey bigint, giftjntkey bigint, gifttype string, giftid string, giftamount {MONEY}"
-_PLACED_LINE = f"{_LINE}, xid bigint, is_primary boolean, reason string"
+_SHARE = f"xid bigint, giftid string, is_primary boolean, lines bigint, amount {GRAND_TOTAL}"
 _GIFT = f"xid bigint, line_count bigint, joint_lines bigint, amount {GRAND_TOTAL}, donor_id string, donor_count bigint"
 
+# The most key ranges in which one batch looks up the history.
+MAX_SPANS = 64
 
-def _within_span(stored: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
-    """Narrow ``stored`` to the range of the wanted keys. Keys rise with time, so Parquet skips most old batches."""
-    lowest, highest = wanted.agg(F.min(wanted_column), F.max(wanted_column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
 
+def near_keys(stored: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
+    """Narrow ``stored`` to a few ranges that cover the wanted keys, so that Parquet skips the pages between them.
 
-def _gift_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("xid").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(~F.col("is_primary")).alias("joint_lines"),
-        F.sum("giftamount").cast(GRAND_TOTAL).alias("amount"),
+    The keys are gathered into a bounded number of bands, and the ranges are cut at the widest gaps between those. A
+    very late line thus adds a range of its own instead of stretching one over the whole history.
+    """
+    keys = wanted.select(F.col(wanted_column).alias("key")).dropna()
+    lowest, highest = keys.agg(F.min("key"), F.max("key")).first()
+    if lowest is None:
+        return stored.limit(0)
+    band = F.expr(f"key DIV {(highest - lowest) // MAX_SPANS**2 + 1}").alias("band")
+    bands = sorted(row[1:] for row in keys.groupBy(band).agg(F.min("key"), F.max("key")).collect())
+    by_gap = sorted(range(1, len(bands)), key=lambda n: bands[n - 1][1] - bands[n][0])
+    cuts = sorted([0, *by_gap[: MAX_SPANS - 1], len(bands)])
+    return stored.where(" OR ".join(f"{column} BETWEEN {bands[a][0]} AND {bands[b - 1][1]}" for a, b in pairwise(cuts)))
+
+
+def _shares(lines: DataFrame) -> DataFrame:
+    """What each donor's lines add to each gift."""
+    amount = F.sum("giftamount").cast(GRAND_TOTAL).alias("amount")
+    return lines.groupBy("xid", "giftid", "is_primary").agg(F.count("*").alias("lines"), amount)
+
+
+def _gift_totals(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("xid").agg(
+        F.sum("lines").alias("line_count"),
+        F.expr("sum(if(is_primary, 0, lines)) AS joint_lines"),
+        F.sum("amount").cast(GRAND_TOTAL).alias("amount"),
         F.expr("min(if(is_primary, giftid, NULL)) AS donor_id"),
         F.count_distinct("giftid").alias("donor_count"),
     )
@@ -44,40 +66,46 @@ class GiftAssembler:
     """The stored state of the assembly, in ``folder``::
 
         arrived/   every ledger line so far, in a few columns
-        placed/    the outright lines that each batch placed in a gift, or still could not
+        parked/    the joint lines that came before the line they point at, each written once
+        shares/    what each batch added to each gift, per donor
         table/     the gifts
 
-    A batch reads only what earlier batches wrote, so replaying it gives the same rows.
+    A batch reads only what earlier batches wrote, so replaying it gives the same rows. Each log is sorted by the key
+    that it is looked up by, and is read only near the keys that the batch touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         line = StructType.fromDDL(_LINE)
         self._columns = line.names
-        self._arrived = BatchLog(spark, storage.join_path(folder, "arrived"), line)
-        self._placed = BatchLog(spark, storage.join_path(folder, "placed"), StructType.fromDDL(_PLACED_LINE))
+        self._arrived = BatchLog(spark, storage.join_path(folder, "arrived"), line, order="giftkey")
+        self._parked = BatchLog(spark, storage.join_path(folder, "parked"), line, order="giftjntkey")
+        self._shares = BatchLog(spark, storage.join_path(folder, "shares"), StructType.fromDDL(_SHARE), order="xid")
         self.gifts = KeyedTable(spark, storage.join_path(folder, "table"), StructType.fromDDL(_GIFT), "xid")
 
-    def waiting(self, batch_id: int | None = None) -> DataFrame:
-        """The joint lines whose primary line had not arrived by the given batch, or by the last one."""
-        batch_id = self._placed.last_batch() if batch_id is None else batch_id
-        return self._placed.read(batch_id, batch_id).where(f"reason = '{MISSING_PARENT}'").select(self._columns)
+    def waiting(self) -> DataFrame:
+        """The joint lines whose primary line has not arrived."""
+        last = self._parked.last_batch()
+        parked = self._parked.read(0, last).select(self._columns)
+        return drop_matching(parked, self._arrived.read(0, last), {"giftjntkey": "giftkey"})
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Place new and waiting lines, and total the gifts that they join."""
-        parents = self._arrived.write(batch.select(self._columns), batch_id)
-        candidates = parents.where(F.col("gifttype") == OUTRIGHT)
-        if batch_id:
-            # Waiting lines were already looked up in the earlier batches, so only new ones widen the search.
-            joint = candidates.where(IS_JOINT)
-            earlier = _within_span(self._arrived.read(0, batch_id - 1), "giftkey", joint, "giftjntkey")
-            parents = parents.unionByName(earlier.drop("batch"))
-            candidates = candidates.unionByName(self.waiting(batch_id - 1))
-
-        lines = self._placed.write(resolve_transactions(candidates, parents), batch_id).where("xid IS NOT NULL")
-        if batch_id:
-            earlier = _within_span(self._placed.read(0, batch_id - 1), "xid", lines, "xid")
-            lines = lines.unionByName(keep_matching(earlier.drop("batch"), lines, "xid"))
-        self.gifts.upsert(_gift_totals(lines), batch_id)
+        """Place the new lines and the parked ones that they free, and total the gifts that those join."""
+
+        def earlier(log: BatchLog, wanted: DataFrame, wanted_column: str) -> DataFrame:
+            stored = log.read(0, batch_id - 1).drop("batch")
+            if not batch_id:
+                return stored
+            nearby = near_keys(stored, log.order, wanted, wanted_column)
+            return keep_matching(nearby, wanted, {log.order: wanted_column})
+
+        new = self._arrived.write(batch.select(self._columns), batch_id)
+        outright = new.where(F.col("gifttype") == OUTRIGHT)
+        parents = new.unionByName(earlier(self._arrived, outright.where(IS_JOINT), "giftjntkey"))
+        lines = resolve_transactions(outright.unionByName(earlier(self._parked, new, "giftkey")), parents)
+
+        self._parked.write(lines.where(F.col("reason") == MISSING_PARENT).select(self._columns), batch_id)
+        shares = self._shares.write(_shares(lines.where("xid IS NOT NULL")), batch_id)
+        self.gifts.upsert(_gift_totals(shares.unionByName(earlier(self._shares, shares, "xid"))), batch_id)
 
 
 def stream_gift_assembly(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -29,10 +29,14 @@ class BatchLog:
 
     Each attempt at a batch writes a folder of its own and then a marker in ``_complete``. Readers take one marked
     folder per batch, so a stop loses no row and a replay doubles none. Every ``fan_in`` folders are merged into
-    one, and so on, which keeps the folders that a read touches logarithmic in the number of batches.
+    one, and so on, which keeps the folders that a read touches logarithmic in the number of batches. Files are
+    sorted by ``order``, if it is given, so that a filter on it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN, order: str | None = None
+    ):
+        self.order = order
         self._spark = spark
         self._folder = folder
         self._markers = storage.join_path(folder, _MARKERS)
@@ -46,6 +50,7 @@ class BatchLog:
 
     def _store(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         name = f"{first}-{last}-{uuid.uuid4().hex}"
+        rows = rows.sortWithinPartitions(self.order) if self.order else rows
         written = storage.write_table(rows, storage.join_path(self._folder, name))
         storage.write_text(self._spark, storage.join_path(self._markers, name), "")
         return written

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from giftferry import RunOptions
 from giftferry.streaming import monitors
-from giftferry.streaming.assembly import stream_gift_assembly
+from giftferry.streaming.assembly import GiftAssembler, near_keys, stream_gift_assembly
 from giftferry.streaming.sink import KeyedTable, live_table
 from tests.support import assert_meets_spec, frame, read_rows, values, write_rows
 
@@ -57,6 +57,22 @@ def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, writt
     assert deliver_and_run(6001, 1, "A") == ([(6001, 2, 1, 10, "A", 2)], [])
 
 
+def test_a_very_late_line_does_not_widen_the_search_to_all_history(spark):
+    history = spark.range(1_000_000).toDF("giftkey")
+    wanted = frame(spark, "pointer long", [(7,), (None,), *((key,) for key in range(999_000, 999_900))])
+    assert near_keys(history, "giftkey", wanted, "pointer").count() == 901
+
+
+def test_a_line_that_never_resolves_is_stored_once(spark, tmp_path):
+    columns = "giftkey long, giftallkey long, giftjntkey long, gifttype string, giftid string, giftamount decimal(19,4)"
+    assembler = GiftAssembler(spark, str(tmp_path))
+    for batch_id, (key, pointer) in enumerate([(6001, 9999), (6002, 0), (6003, 6002)]):
+        assembler.add_batch(frame(spark, columns, [(key, key, pointer, "g", "A", 5)]), batch_id)
+    assert values(assembler.waiting(), "giftkey") == [6001]
+    assert [row["giftkey"] for row in read_rows(tmp_path / "parked")] == [6001]
+    assert values(assembler.gifts.current()) == [(6002, 2, 1, 10, "A", 1)]
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path, out):
     job, folder = monitors.stream_ledger_control_totals, tmp_path / "source"
 
