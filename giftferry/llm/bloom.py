@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftferry.llm.tasks import Batches
+from giftferry.llm.tasks import Batches, share
 from giftferry.llm.words import hash_sequence
 
 BLOCK_WORDS = 8
@@ -53,3 +53,13 @@ class BloomFilter:
     def might_contain(self, hashes: np.ndarray) -> np.ndarray:
         numbers, masks = _places(hashes, len(self.blocks))
         return (self.blocks[numbers] & masks).all(axis=1)
+
+    def filter(self, df: DataFrame, hashes: Column) -> DataFrame:
+        """The rows of ``df`` whose hash might be in the filter."""
+        shared = share(df.sparkSession, self)
+
+        @F.arrow_udf("boolean")
+        def passes(batch: pa.Array) -> pa.Array:
+            return pa.array(shared.value.might_contain(batch.to_numpy()))
+
+        return df.where(passes(hashes))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftferry.llm.bloom import BloomFilter
 from giftferry.llm.divide_skip import InvertedLists
 from giftferry.llm.ragged import offsets_of, pack, ranges, run_offsets, unpack
 from giftferry.llm.tasks import Batches, id_and_text, share, stage
@@ -36,6 +37,7 @@ SAMPLE_HITS = 4
 MAX_SAMPLED_LISTS = 1 << 20
 # What a text weighs in a block besides its shingles. It bounds the number of very short texts there.
 TEXT_WEIGHT = 100
+MAX_FILTER_BYTES = 64 << 20
 
 _DOC = "struct<id: long, text_hash: long>"
 _LINKS = f"head long, a {_DOC}, b {_DOC}, root {_DOC}, intersection long, union long"
@@ -155,7 +157,8 @@ def _shared_lists(texts: DataFrame, similarity: Similarity, n_postings: int) ->
         return weights.rename_columns({"count_all": "weight"})
 
     routed = texts.mapInArrow(route, "bucket long, keys binary, ids binary")
-    return routed.groupBy("bucket").applyInArrow(measure, "id long, length long, head long, weight long")
+    per_bucket = stage(routed.groupBy("bucket").applyInArrow(measure, "id long, length long, head long, weight long"))
+    return per_bucket.repartition("id").groupBy("id", "length", "head").agg(F.sum("weight").alias("weight"))
 
 
 def _neighbourhoods(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -246,7 +249,9 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, every_link
     near copies costs linear work, and no link is missed if it is not as uniform as it looks.
     """
     members = _neighbourhoods(texts, sets, similarity)
-    texts = stage(keep_matching(texts, members, "doc"))
+    # Few texts have a neighbourhood, and the filter keeps the others out of the join's shuffle.
+    bloom = BloomFilter.build(members.select(F.xxhash64("doc")), bits_per_key=16, max_bytes=MAX_FILTER_BYTES)
+    texts = stage(keep_matching(bloom.filter(texts, F.xxhash64("doc")), members, "doc"))
     all_blocks = "sequence(0, blocks - 1)"
 
     with_anchor = F.explode(F.expr(f"if(doc = anchor, {all_blocks}, array(block))"))
