@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import as_column
-from giftferry.llm.ragged import pack, run_offsets
 from giftferry.sources.storage import new_scratch_path
 
 T = TypeVar("T")
@@ -93,17 +92,10 @@ def sum_over_tasks(df: DataFrame, partial: Callable[[Batches], np.ndarray], shap
     """
     schema = "chunk long, places binary, values binary"
 
-    def non_zero_chunks(vector: np.ndarray, first_chunk: int = 0) -> pa.RecordBatch:
-        filled = np.flatnonzero(vector)
-        chunks, places = np.divmod(filled, _VECTOR_CHUNK)
-        offsets = run_offsets(chunks)
-        return pa.record_batch(
-            {
-                "chunk": chunks[offsets[:-1]] + first_chunk,
-                "places": pack(places.astype(np.uint16), offsets),
-                "values": pack(vector[filled].astype(np.float64), offsets),
-            }
-        )
+    def non_zero(chunk: int, vector: np.ndarray) -> pa.RecordBatch:
+        places = np.flatnonzero(vector).astype(np.uint16)
+        values = vector[places].astype(np.float64)
+        return pa.record_batch({"chunk": [chunk], "places": [places.tobytes()], "values": [values.tobytes()]})
 
     def add_up(batches: Batches) -> dict[int, np.ndarray]:
         sums = defaultdict(lambda: np.zeros(_VECTOR_CHUNK))
@@ -113,10 +105,12 @@ def sum_over_tasks(df: DataFrame, partial: Callable[[Batches], np.ndarray], shap
         return sums
 
     def send(batches: Batches) -> Batches:
-        yield non_zero_chunks(partial(batches).ravel())
+        vector = partial(batches).ravel()
+        chunks = enumerate(np.split(vector, range(_VECTOR_CHUNK, len(vector), _VECTOR_CHUNK)))
+        return (non_zero(chunk, part) for chunk, part in chunks if part.any())
 
     def combine(batches: Batches) -> Batches:
-        return (non_zero_chunks(vector, chunk) for chunk, vector in add_up(batches).items())
+        return (non_zero(chunk, vector) for chunk, vector in add_up(batches).items())
 
     summed = stage(df.mapInArrow(send, schema).repartition("chunk").mapInArrow(combine, schema))
     total = np.zeros(shape)
