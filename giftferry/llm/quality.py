@@ -140,22 +140,31 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
         return 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
     targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     design = np.column_stack([margins, np.ones(len(margins))])
-    # This bounds the curvature everywhere, so that every step is an improvement.
-    inverse_curvature, line = np.linalg.pinv(design.T @ design / 4, rcond=1e-9), np.zeros(2)
-    while np.abs(design @ (step := inverse_curvature @ design.T @ (targets - _sigmoid(design @ line)))).max() > 1e-4:
+
+    def loss(line: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, design @ line) - targets * (design @ line))
+
+    # Newton's method, with each step halved until it is an improvement.
+    line, gain = np.zeros(2), np.inf
+    while gain > 1e-9:
+        fitted = _sigmoid(design @ line)
+        step = np.linalg.pinv(design.T * fitted * (1 - fitted) @ design, rcond=1e-9) @ design.T @ (targets - fitted)
+        while (gain := loss(line) - loss(line + step)) < 0:
+            step /= 2
         line += step
     return float(line[0]), float(line[1])
 
 
 def _fit_fold(rows: pa.Table, cost: float) -> pa.Table:
-    """Fit on the examples outside fold ``left_out``; return the model and its margins on that fold."""
+    """Fit on the examples outside fold ``left_out``; return the margins on that fold, or the model of all folds."""
     features, offsets = unpack(rows["features"], np.int32)
     examples = [features[start:end] for start, end in pairwise(offsets.tolist())]
     good, order = rows["good"].to_numpy(), np.argsort(rows["order"].to_numpy())
     left_out = (rows["fold"].to_numpy() == rows["left_out"].to_numpy())[order]
     model = fit_support_vectors([examples[number] for number in order[~left_out]], good[order[~left_out]], cost)
     margins = [model.margins(examples[number], np.array([0, len(examples[number])]))[0] for number in order[left_out]]
-    arrays = dict(ratios=model.ratios, weights=model.weights, margins=np.array(margins), good=good[order[left_out]])
+    vectors = np.stack([model.ratios, model.weights]) if rows["left_out"][0].as_py() == FOLDS else np.zeros(0)
+    arrays = {"vectors": vectors, "margins": np.array(margins), "good": good[order[left_out]]}
     packed = {name: [values.tobytes()] for name, values in arrays.items()}
     return pa.table({"left_out": rows["left_out"][:1], "bias": [model.bias], "converged": [model.converged], **packed})
 
@@ -194,18 +203,17 @@ def train_quality_model(
     examples = chosen.mapInArrow(featurize, "order long, fold long, good boolean, features binary")
     each_fold_and_none = F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))
     tasks = examples.dropDuplicates(["order"]).withColumn("left_out", each_fold_and_none).groupBy("left_out")
-    schema = "left_out int, bias double, converged boolean, ratios binary, weights binary, margins binary, good binary"
-    fits = sorted(stage(tasks.applyInArrow(fit, schema), large_rows=True).collect())
-    if not fits:
+    schema = "left_out int, bias double, converged boolean, vectors binary, margins binary, good binary"
+    fits = stage(tasks.applyInArrow(fit, schema), large_rows=True).toArrow().sort_by("left_out")
+    if not len(fits):
         return fit_support_vectors([], np.zeros(0, bool), cost)
 
-    *folds, whole = fits
-    if not whole.converged:
+    bias, converged = fits["bias"][FOLDS].as_py(), fits["converged"][FOLDS].as_py()
+    if not converged:
         log.warning("Coordinate descent stopped after %s epochs without converging; try a lower cost", MAX_EPOCHS)
-    margins = np.concatenate([np.frombuffer(fold.margins) for fold in folds])
-    good = np.concatenate([np.frombuffer(fold.good, bool) for fold in folds])
-    ratios, weights = np.frombuffer(whole.ratios, np.float32), np.frombuffer(whole.weights, np.float32)
-    return QualityModel(ratios, weights, whole.bias, whole.converged, *calibrate(margins, good))
+    ratios, weights = unpack(fits["vectors"], np.float32)[0].reshape(2, -1)
+    sigmoid = calibrate(unpack(fits["margins"], np.float64)[0], unpack(fits["good"], bool)[0])
+    return QualityModel(ratios, weights, bias, converged, *sigmoid)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", into: str = "quality") -> DataFrame:

@@ -64,6 +64,8 @@ def stage(df: DataFrame, path: str | None = None, large_rows: bool = False) -> D
     """
     spark = df.sparkSession
     path = path or new_scratch_path(spark)
+    # Arrow keeps the memory of collected tables after they are dropped, and over a long session that adds up.
+    pa.default_memory_pool().release_unused()
     with _discarding_shuffles(spark):
         df.write.options(compression="zstd", **(_LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
