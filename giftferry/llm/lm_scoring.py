@@ -99,7 +99,7 @@ def _train_step(sequences: DataFrame, maxent: MaxEnt, learners: int, seed: int)
     start = share(sequences.sparkSession, maxent)
 
     def changes(batches: Batches) -> np.ndarray:
-        local = replace(start.value, weights=start.value.weights.copy(), updates=start.value.updates.copy())
+        local = start.value.copy()
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in small_batches(batches, "units", 1 << 18):
             local.learn(*unpack(batch["units"], np.uint16), rng)

@@ -8,7 +8,7 @@ token touches a few short rows instead of every unit (Goodman, 2001; Mikolov and
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -43,6 +43,10 @@ class MaxEnt:
         weights = np.zeros((1 << hash_bits, width), np.float32)
         return cls(class_bias, member_bias, weights, np.zeros(len(weights)))
 
+    def copy(self) -> MaxEnt:
+        """A model that can learn on its own. Its arrays get fresh types, as unpickled ones make ``np.add.at`` slow."""
+        return replace(self, weights=self.weights.astype(np.float32), updates=self.updates.astype(np.float64))
+
     def _factors(
         self, units: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
