@@ -85,7 +85,7 @@ def _comparable(header: str) -> str:
 def _layout(spark: SparkSession, path: str, kind: FileKind) -> tuple[str | None, ...]:
     """Our name for each column of a file, or None for one that is not needed."""
     ours = {_comparable(TARGET_HEADERS[column]): column for column in kind.columns}
-    headers = next(csv.reader([storage.read_first_line(spark, path).removeprefix("﻿")]))
+    headers = next(csv.reader([storage.read_first_line(spark, path).removeprefix("\ufeff")]))
     layout = tuple(ours.pop(_comparable(header), None) for header in headers)
     if ours:
         raise SchemaError(f"{path} lacks {', '.join(TARGET_HEADERS[column] for column in ours.values())}")
@@ -105,9 +105,8 @@ def _read_kind(spark: SparkSession, folder: str, kind: FileKind) -> Iterator[Dat
         # Unneeded columns are read too: Spark counts a record's fields only if it parses them all.
         fields = [EXTRACT[name] if name else StructField(f"other_{n}", StringType()) for n, name in enumerate(layout)]
         records = spark.read.schema(StructType(fields).add("record", StringType())).options(**options).csv(paths)
-        yield records.selectExpr(
-            "*", f"'{kind.source_table}' AS source_table", "_metadata.file_name", "monotonically_increasing_id() AS place"
-        )
+        placed = records.selectExpr("*", "_metadata.file_name", "monotonically_increasing_id() AS place")
+        yield placed.withColumn("source_table", F.lit(kind.source_table))
 
 
 def target_file_intake(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

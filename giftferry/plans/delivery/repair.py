@@ -52,7 +52,8 @@ def repair_actions(db: Snapshot, current: DataFrame) -> DataFrame:
         error_text="error",
     )
     made = project(_results(db, *OBJECT_TYPES), *KEY, "target_id").dropna().distinct()
-    surplus = lookup(drop_matching(made, current, {"target_id": "id"}), trial_outcomes(db).select(*KEY, "attempts"), KEY)
+    not_kept = drop_matching(made, current, {"target_id": "id"})
+    surplus = lookup(not_kept, trial_outcomes(db).select(*KEY, "attempts"), KEY)
     deletes = lookup(surplus, project(current, *KEY, "load_name", kept_id="id"), KEY)
     action = F.expr("if(load_name IS NULL, 'delete_obsolete', 'delete_double')")
     return sends.unionByName(deletes.withColumn("action", action), allowMissingColumns=True)
@@ -61,8 +62,8 @@ def repair_actions(db: Snapshot, current: DataFrame) -> DataFrame:
 def trial_load_repair(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Reconcile the address and research loads with the target's results: what to send, resend or delete.
 
-    Each load gets a folder with its ``unloaded`` rows by error and a ``retry`` file. ``deletes`` holds a file per object
-    type with the records that were loaded twice, or whose key is no longer loaded.
+    Each load gets a folder with its ``unloaded`` rows by error and a ``retry`` file. ``deletes`` holds a file per
+    object type with the records that were loaded twice, or whose key is no longer loaded.
     """
     with Job("trial_load_repair", spark, source_dir, options) as job:
         job.stage(profile_owners, trial_outcomes)

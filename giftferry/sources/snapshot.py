@@ -99,12 +99,13 @@ class Snapshot:
         TABLES[name].validate(self.discover(name).schema)
 
     def table(self, name: str, *kinds: str) -> DataFrame:
-        """A table with trimmed text; if ``kinds`` are named, only the rows with one of them in its ``split_by`` column."""
+        """A table with trimmed text; if ``kinds`` are named, only the rows whose ``split_by`` is among them."""
         wanted = (name, *kinds)
         if wanted not in self._trimmed:
             rows, column, values = self._read(name), TABLES[name].split_by, [sql_text(kind) for kind in kinds]
             if kinds and self.is_staged:
-                rows = rows.where(f"{PART} IN ({', '.join(map(part_of, values))}) AND {column} IN ({', '.join(values)})")
+                parts = ", ".join(map(part_of, values))
+                rows = rows.where(f"{PART} IN ({parts}) AND {column} IN ({', '.join(values)})")
             elif kinds:
                 # Parquet cannot evaluate trim(), but it can skip row groups on the looser contains().
                 possible = " OR ".join(f"contains({column}, {value})" for value in values)

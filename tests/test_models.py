@@ -134,8 +134,8 @@ def test_a_huge_block_at_one_address_gives_few_candidates(snapshot):
 
 
 def test_linkage_reads_whole_addresses_and_every_phone_slot(snapshot):
-    address = {"addrkey": 1, "addrid": "A", "addrline1": "", "addrline3": "Hall 2", "addrcity": "Town", "addrfaxph": "4-21"}
-    traits = contact_traits(snapshot(address=[address]))
+    address = {"addrkey": 1, "addrid": "A", "addrline1": "", "addrline3": "Hall 2", "addrcity": "Town"}
+    traits = contact_traits(snapshot(address=[{**address, "addrfaxph": "4-21"}]))
     assert values(traits, "field", "value") == [("address", "hall 2 town"), ("phone", "421")]
 
 

@@ -57,14 +57,16 @@ def test_a_pledge_without_installments_has_no_installment_gap(snapshot):
     pledges = [line(key, "p", balance, giftamtplg=100) for key, balance in ((7001, 60), (7002, 50), (7003, 60))]
     paid = [line(key + 1000, "y", 40, giftplgkey=key) for key in (7001, 7002, 7003)]
     db = snapshot(gifts=pledges + paid, payments=[{"paykey": 1, "paylinkkey": 7003, "paybalamt": 45}], **LISTS)
-    gaps = values(sign_off.unbalanced_pledges(db), "commitment_id", "payment_gap", "installment_gap", "has_installments")
+    findings = sign_off.unbalanced_pledges(db)
+    gaps = values(findings, "commitment_id", "payment_gap", "installment_gap", "has_installments")
     assert gaps == [("7002", 10, None, False), ("7003", 0, -15, True)]
 
 
 def test_tiny_shares_unknown_funds_and_wrong_totals_are_reported(spark, source, options, written):
     split = {"giftallkey": 6001, "gifttotal": 990}
     ledger = [line(6001, "g", 990, **split), line(6002, "g", 3, giftrest="", **split)]
-    folder = source(gifts=[*ledger, line(6003, "g", 7, giftrest="GONE", **split), line(6004, "g", 5, gifttotal=5)], **LISTS)
+    ledger += [line(6003, "g", 7, giftrest="GONE", **split), line(6004, "g", 5, gifttotal=5)]
+    folder = source(gifts=ledger, **LISTS)
 
     def report(job, name, *columns):
         job(spark, folder, options)

@@ -30,7 +30,7 @@ def exported(folder, *headers):
 def test_files_are_stacked_in_a_stable_order_whatever_their_headers(spark, tmp_path, options, written):
     files = {
         "relations/b [1].csv": 'inverseid,EXTERNAL_ID_c,Note,createddate,ID\r\ni3,"a,""b""\nc",x,,r3\r\ni4,short\r\n',
-        "relations/a.csv": f"﻿{COMMON},InverseId\nr2, 007 ,2026-01-02T03:04:05.000006,\nr1,,,\nr1,,,\nr9,,soon,\n",
+        "relations/a.csv": f"\ufeff{COMMON},InverseId\nr2, 007 ,2026-01-02T03:04:05.000006,\nr1,,,\nr1,,,\nr9,,soon,\n",
         "relations/notes.txt": "not a file of the target",
         "record_types/z.csv": f"{COMMON},ObjectType,Name\nt1,,,Account,Household\n",
     }
