@@ -162,3 +162,52 @@ def test_reciprocal_keys_swap_at_the_first_hyphen(snapshot):
     mirrors = [{"source_table": "relations", "target_id": f"m{id}", "inverse_id": id} for id in "abcA"]
     db = snapshot(target_extract=extract(*records, *mirrors))
     assert values(relations.reciprocal_keys(db), "external_id") == ["12-11", "2-3-123456789"]
+
+
+def test_people_in_several_households_are_listed_with_their_first_and_last(spark, source):
+    # B is second to A and to D, and heads C. Ties go to the lower id, and only D is an alumnus.
+    spouses = [("A", "B"), ("C", "B"), ("D", "B"), ("E", "F"), ("F", "E"), ("G", "I"), ("H", "I")]
+    people = "ABCDEFGHI"
+    folder = source(
+        corebio=[{"coreid": id, "coretbltyp": "INDIV", "coreconst": "AL" if id == "D" else "PA"} for id in people],
+        entity_name=[name(key, id, nameformn=id) for key, id in enumerate(people)],
+        relation=[
+            {"relkey": key, "relid": near, "relrelatid": far, "relisa": "sp", "relwhose": "sp"}
+            for key, (near, far) in enumerate(spouses)
+        ],
+        code_table=CONSTITUENCIES,
+    )
+    assert values(households.multi_household_review(spark, folder)) == [
+        ("B", 3, True, "AH", "DH"),
+        ("I", 2, False, "GH", "HH"),
+    ]
+
+
+def test_lost_relations_get_their_first_reason_and_mirrors_of_loaded_ones_are_not_lost(spark, source):
+    def edge(key, mirror, near, far, role, other):
+        ends = {"relid": near, "relrelatid": far, "relisa": role, "relwhose": other}
+        return {"relkey": key, "relrevkey": mirror, "relisagrp": "f", "relwhogrp": "f", **ends}
+
+    folder = source(
+        relation=[
+            edge(1, 2, "A", "B", "par", "kid"),
+            edge(2, 1, "B", "A", "kid", "par"),
+            edge(3, 0, "A", "O", "zz", "kid"),
+            edge(4, 0, "A", "O", "par", "kid"),
+            edge(5, 0, "A", "A", "bro", "bro"),
+            edge(6, 0, "A", "B", "par", "bro"),
+            edge(7, None, "A", "C", "par", "kid"),
+            edge(8, 9, "A", "C", "par", "kid"),
+            edge(9, 8, "C", "B", "kid", "par"),
+        ],
+        code_table=codes(relationships={"par": "Parent", "kid": "Child", "bro": "Brother"}),
+        target_extract=extract(persons="ABC", organizations="O"),
+    )
+    assert values(relations.unmigrated_relation_report(spark, folder), "relkey", "reason") == [
+        (3, "unknown_role"),
+        (4, "no_person_account"),
+        (5, "self_edge"),
+        (6, "pair_not_approved"),
+        (7, "no_mirror_key"),
+        (9, "pair_not_approved"),
+    ]
