@@ -35,10 +35,11 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, into: str, part_rows: int, min_parts: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The rows dealt by id into parts of about ``part_rows`` at most, and the number of ``parts`` per vector length."""
+    """The distinct rows in parts of about ``part_rows`` at most, and the number of ``parts`` per vector length."""
     needed = F.greatest(F.ceil(F.count("*") / part_rows), F.lit(min_parts))
     parts = stage(rows.groupBy("dims").agg(needed.alias("parts")))
-    return lookup(rows, parts, "dims").withColumn(into, F.pmod(F.xxhash64("id"), "parts")).drop("parts"), parts
+    part = F.pmod(F.xxhash64("id", "vector"), "parts")
+    return lookup(rows.distinct(), parts, "dims").withColumn(into, part).drop("parts"), parts
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -57,7 +58,8 @@ def build_index(
 ) -> DataFrame:
     """Index every usable vector and write the index, one row per shard, at ``path`` or in the scratch folder.
 
-    Rows are dealt by id, so copies of a vector cannot crowd one shard. Within a shard they share one node.
+    Distinct rows are dealt by id and vector together, so no id, vector or row that repeats can crowd one shard.
+    Within a shard, copies of a vector share one node.
     ``links`` is the number of neighbours that a new node gets, out of the ``beam`` best that a search finds.
     """
     if not 2 <= links <= beam:

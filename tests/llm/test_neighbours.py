@@ -58,6 +58,17 @@ def test_a_third_of_the_rows_being_one_vector(spark, tmp_path):
     assert recall(found, search_index(index, queries, k=5, beam=None)) >= 0.9
 
 
+@pytest.mark.parametrize("same_vector, n_distinct", [(False, 900), (True, 601)])
+def test_a_third_of_the_rows_having_one_id_do_not_crowd_a_shard(spark, same_vector, n_distinct):
+    points = cloud("uniform", n=900)
+    if same_vector:
+        points[::3] = points[0]
+    table = vectors(spark, [(number if number % 3 else 0, point) for number, point in enumerate(points.tolist())])
+    sizes = values(build_index(table, shard_rows=100).selectExpr("length(ids) div 8 AS n_rows"), "n_rows")
+    assert sum(sizes) == n_distinct
+    assert max(sizes) < 150
+
+
 def test_empty_table(spark):
     empty, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
     assert search_index(build_index(empty), one, k=3).collect() == []
