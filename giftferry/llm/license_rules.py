@@ -23,17 +23,28 @@ class Rule(NamedTuple):
 
 def _granted(name: str) -> str:
     """A licence's name where the text is put under it, as opposed to where it is only mentioned or is denied."""
-    verbs = "licensed|released|distributed|published|available|provided|offered|shared|modify it|redistribute it"
+    verbs = (
+        "licensed|released|distributed|published|available|provided|offered|shared|"
+        "modify it|redistribute it|modify this document|licenses this file to you"
+    )
     grant = f"(?:(?:{verbs}) under|subject to|governed by|covered by|spdx license identifier|(?<=^ )license)"
     return rf"(?<! not| never| no longer) {grant} (?:(?!not |but )\w+ ){{0,12}}?(?:{name}) "
 
 
+def _titled(name: str) -> str:
+    """A licence's name at the head of its own full text, where a version and a date follow it."""
+    return rf" (?:{name}) (?=version (?:\d+ ){{1,3}}(?:january|february|june|november) (?:199|200)\d )"
+
+
 # A sentence with none of these is not legal language and is not looked at further.
 KEYWORDS = (
     "licen",
     "copyright",
     "©",
     "rights",
+    "vorbehalten",
+    "reservados",
+    "réservés",
     "permission",
     "redistribut",
     "warrant",
@@ -59,6 +70,17 @@ _GNU = {
     "LGPL": (r"(?:lesser|library) general public license|lgpl(?:v\d)?", ("2.0", "2.1", "3.0")),
     "GPL": (r"(?<!affero |lesser |library )general public license|gpl(?:v\d)?", ("2.0", "3.0")),
 }
+# Licences that are known by a grant alone: identifier -> names, terms and versions.
+_NAMED = {
+    "Artistic": (r"artistic(?= license | \d )", "permissive", ("1.0", "2.0")),
+    "BSD": ("(?<!clause |simplified |new |modified |revised )bsd(?! [23] clause)", "permissive", ()),
+    "CDDL": ("common development and distribution license|cddl", "copyleft", ("1.0", "1.1")),
+    "EUPL": ("european union public license|eupl", "copyleft", ("1.1", "1.2")),
+    "GFDL": ("free documentation license|gfdl", "copyleft", ("1.1", "1.2", "1.3")),
+    "ODbL": ("open database license|odbl", "copyleft", ("1.0",)),
+    "OFL": ("open font license|ofl", "copyleft", ("1.0", "1.1")),
+    "Zlib": ("zlib", "permissive", ()),
+}
 
 
 def _cc_name(elements: str) -> str:
@@ -74,15 +96,22 @@ def _cc_pattern(elements: str) -> str:
 def _version(number: str) -> str:
     """A version number right after a licence's name or the word "version". A final ".0" may be left out."""
     major, minor = number.split(".")
-    names = "|".join(["version|license|[al]?gpl|apache|mpl|epl|by|attribution", *_CC_ELEMENTS.values()])
+    common = "version|license|[al]?gpl|apache|mpl|epl|by|attribution"
+    names = "|".join([common, *_CC_ELEMENTS.values(), *map(str.lower, _NAMED)])
     return f"(?: (?:{names}) | v ?|gplv){major} " + (r"(?![1-9] )" if minor == "0" else f"{minor} ")
 
 
+# These say more about a licence in the same sentence, and nothing on their own: "sooner or later" is no legal language.
+QUALIFIERS = {
+    **{f"V{number}": _version(number) for number in ("1.0", "1.1", "1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")},
+    "OR_LATER": " (?:any|or) later ",
+}
+
 # Identifier -> pattern. A long sentence may hold several, such as a grant, its version and "or any later version".
 SENTENCES = {
     "COPYRIGHT": r" copyright (?:c |copyright )?(?:19|20)\d\d ",
-    "RIGHTS_RESERVED": " all rights reserved ",
-    "APACHE": _granted("apache"),
+    "RIGHTS_RESERVED": " (?:all rights reserved|alle rechte vorbehalten|derechos reservados|tous droits réservés) ",
+    "APACHE": f"{_granted('apache')}|{_titled('apache license')}",
     "MIT": _granted("mit"),
     "ISC": _granted("isc"),
     "BSD-2": _granted("bsd 2 clause|2 clause bsd|simplified bsd"),
@@ -92,10 +121,10 @@ SENTENCES = {
     "BOOST": _granted("boost software license"),
     "CC0": _granted("cc0|creative commons zero") + "| creativecommons org publicdomain zero ",
     "UNLICENSE": _granted("unlicense") + "| this is free and unencumbered software ",
-    **{family: _granted(name) for family, (name, _) in _GNU.items()},
+    **{family: f"{_granted(name)}|{_titled(name)}" for family, (name, _) in _GNU.items()},
+    **{identifier: _granted(names) for identifier, (names, _, _) in _NAMED.items()},
     **{_cc_name(elements): _cc_pattern(elements) for elements in _CC_TERMS},
-    **{f"V{number}": _version(number) for number in ("1.0", "1.1", "2.0", "2.1", "2.5", "3.0", "4.0")},
-    "OR_LATER": " (?:any|or) later ",
+    **QUALIFIERS,
     "PUBLIC_DOMAIN": "(?<! not) (?:released into|dedicated to|placed in|placed into|work is in) the public domain ",
     "MIT_PERMISSION": " permission is hereby granted free of charge to any person obtaining a copy of this software ",
     "MIT_NOTICE": " the above copyright notice and this permission notice shall be included in all copies ",
@@ -114,17 +143,22 @@ def _versions(sentence: str, name: str, terms: str, *numbers: str) -> list[Rule]
     return [*(Rule(f"{name}-{n}", terms, (sentence, f"V{n}")) for n in numbers), Rule(name, terms, (sentence,))]
 
 
+def _gnu_versions(version_first: bool) -> list[Rule]:
+    """For each version of each GNU licence, a rule that admits later versions and then one that does not."""
+    rules = []
+    for family, (_, numbers) in _GNU.items():
+        for number in numbers:
+            grant = (f"V{number}", family) if version_first else (family, f"V{number}")
+            rules.append(Rule(f"{family}-{number}-or-later", "copyleft", (*grant, "OR_LATER")))
+            rules.append(Rule(f"{family}-{number}-only", "copyleft", grant))
+    return rules
+
+
 _BSD = ("BSD_PERMISSION", "BSD_SOURCE", "BSD_BINARY")
 
 # Rules are tried in this order and use up the sentences that they match, so longer ones come before their beginnings.
 RULES = (
-    *(
-        Rule(f"{family}-{number}-{scope}", "copyleft", (family, f"V{number}", *ending))
-        for family, (_, numbers) in _GNU.items()
-        for number in numbers
-        for scope, ending in (("or-later", ("OR_LATER",)), ("only", ()))
-    ),
-    *(Rule(family, "copyleft", (family,)) for family in _GNU),
+    *_gnu_versions(version_first=False),
     *_versions("MPL", "MPL", "copyleft", "1.1", "2.0"),
     *_versions("EPL", "EPL", "copyleft", "1.0", "2.0"),
     *(
@@ -143,6 +177,10 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", ("BSD-2",)),
     Rule("ISC", "permissive", ("ISC_PERMISSION",)),
     Rule("ISC", "permissive", ("ISC",)),
+    *(rule for name, (_, terms, numbers) in _NAMED.items() for rule in _versions(name, name, terms, *numbers)),
+    # "Version 2 of the GPL" has its version first, so it must wait until the other licences have taken theirs.
+    *_gnu_versions(version_first=True),
+    *(Rule(family, "copyleft", (family,)) for family in _GNU),
     Rule("BSL-1.0", "permissive", ("BOOST",)),
     Rule("CC0-1.0", "public_domain", ("CC0",)),
     Rule("Unlicense", "public_domain", ("UNLICENSE",)),

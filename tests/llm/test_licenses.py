@@ -44,6 +44,25 @@ CASES = {
     GPL.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1"): (["LGPL-2.1-or-later"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0-only"], "copyleft"),
     "Released under GPLv3": (["GPL-3.0-only"], "copyleft"),
+    "// SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "// SPDX-License-Identifier: Zlib OR Apache-2.0 OR MIT": (["Apache-2.0", "MIT", "Zlib"], "permissive"),
+    "// SPDX-License-Identifier: GPL-2.0 OR MPL-1.1": (["GPL-2.0-only", "MPL-1.1"], "copyleft"),
+    "Available under Apache 2.0 or the GPL.": (["Apache-2.0", "GPL"], "copyleft"),
+    "Released under version 2 of the GPL or any later one.": (["GPL-2.0-or-later"], "copyleft"),
+    "Example licenses this file\n# to You under the Apache License, Version 2.0": (["Apache-2.0"], "permissive"),
+    "Apache License\n   Version 2.0, January 2004": (["Apache-2.0"], "permissive"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": (["LGPL-3.0-only"], "copyleft"),
+    "Use of this source code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "Distributed under the 3-clause BSD license.": (["BSD-3-Clause"], "permissive"),
+    "You may copy, distribute and/or modify this document under the GNU Free Documentation License, Version 1.3.": (
+        ["GFDL-1.3"],
+        "copyleft",
+    ),
+    "Licensed under the EUPL-1.2. The data is available under the Open Database License.": (
+        ["EUPL-1.2", "ODbL"],
+        "copyleft",
+    ),
+    "Staging is subject to artistic choices under review.": ([], "none"),
     "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Licensed under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA-4.0"], "non_commercial"),
     "Shared under a Creative Commons Attribution-NoDerivs 3.0 licence.": (["CC-BY-ND-3.0"], "no_derivatives"),
@@ -54,6 +73,12 @@ CASES = {
     ),
     "This work is dedicated to the public domain.": (["Public-Domain"], "public_domain"),
     "© 2021 Someone. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
+    "Alle Rechte vorbehalten.": (["All-Rights-Reserved"], "proprietary"),
+    "Todos los derechos reservados.": (["All-Rights-Reserved"], "proprietary"),
+    "TOUS DROITS RÉSERVÉS": (["All-Rights-Reserved"], "proprietary"),
+    "Sooner or later they will understand.": ([], "none"),
+    "Released under the GPL. Version 3 runs under any system.": (["GPL"], "copyleft"),
+    "Licensed under the Example License 2.0.": ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "The Apache License is popular.": ([], "unknown"),
     "Some words. " * 30_000 + "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
