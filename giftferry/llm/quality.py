@@ -21,6 +21,7 @@ from giftferry.functions.columns import as_column
 from giftferry.llm.ragged import pack, row_numbers, row_sums, run_offsets, slices_up_to, unpack
 from giftferry.llm.tasks import Batches, id_and_text, share, stage, text_of
 from giftferry.llm.words import byte_lengths, hash_sequence, small_batches, split_words
+from giftferry.operators.lookups import lookup
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,24 @@ def _fit_fold(rows: pa.Table, cost: float) -> pa.Table:
     return pa.table({"left_out": rows["left_out"][:1], "bias": [model.bias], "converged": [model.converged], **packed})
 
 
+def sample_examples(texts: DataFrame, marks: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The rows of ``texts`` to learn from, each with its ``text_hash`` and whether ``marks`` calls it ``good``.
+
+    Distinct labelled rows are drawn in the order of a hash, and one whose text no longer fits ``max_bytes`` is passed
+    over. Both bounds count rows and not ids, so they hold however many texts share an id.
+    """
+    keyed, key = texts.withColumn("text_hash", F.xxhash64("text")), ["id", "text_hash"]
+    labelled = lookup(keyed.select(*key, F.octet_length("text").alias("bytes")), marks, "id", "inner").distinct()
+    drawn = labelled.orderBy(F.xxhash64(*key), "good").limit(max_examples).toArrow()
+    room, fits = max_bytes, np.zeros(len(drawn), bool)
+    for number, size in enumerate(drawn["bytes"].to_pylist()):
+        if size <= room:
+            room, fits[number] = room - size, True
+    if not fits.any():
+        return keyed.withColumn("good", F.lit(False)).limit(0)
+    return keyed.join(F.broadcast(texts.sparkSession.createDataFrame(drawn.filter(fits).drop_columns("bytes"))), key)
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -176,9 +195,10 @@ def train_quality_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = 20_000,
+    max_bytes: int = 128 << 20,
     cost: float = 1.0,
 ) -> QualityModel:
-    """Learn from the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their ids.
+    """Learn from the whole texts of at most ``max_examples`` labelled rows, of at most ``max_bytes`` together.
 
     Labels are 1 (good) or 0. Rows with any other label or without an id are ignored, repeated rows count once, and a
     document with both labels counts for both. One task fits the model while others each leave out a fold, whose
@@ -187,7 +207,6 @@ def train_quality_model(
     texts = id_and_text(docs, id_column, text_column)
     marks = labels.select(as_column(id_column).cast("long"), as_column(label_column).try_cast("double"))
     marks = marks.toDF("id", "label").where("label IN (0, 1)").selectExpr("id", "label = 1 AS good").distinct()
-    sample = marks.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "good").limit(max_examples)
 
     def featurize(batches: Batches) -> Batches:
         for batch in small_batches(batches, limit=BATCH_BYTES):
@@ -197,8 +216,8 @@ def train_quality_model(
         return _fit_fold(rows, cost)
 
     # Copies of a text fall in one fold, so that none is judged by a model that has seen it.
-    chosen = texts.join(F.broadcast(sample), "id").selectExpr(
-        "xxhash64(id, good, text) AS order", f"pmod(xxhash64(text), {FOLDS}) AS fold", "good", "text"
+    chosen = sample_examples(texts, marks, max_examples, max_bytes).selectExpr(
+        "xxhash64(id, good, text) AS order", f"pmod(text_hash, {FOLDS}) AS fold", "good", "text"
     )
     examples = chosen.mapInArrow(featurize, "order long, fold long, good boolean, features binary")
     each_fold_and_none = F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))

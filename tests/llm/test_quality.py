@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from giftferry.llm import quality
-from giftferry.llm.quality import calibrate, fit_support_vectors, score_quality, train_quality_model
+from giftferry.llm.quality import calibrate, fit_support_vectors, sample_examples, score_quality, train_quality_model
 from giftferry.llm.queries import quality_scores
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, read_rows, sample_dir, values
@@ -56,6 +56,21 @@ def test_odd_rows_and_junk_in_unseen_words(spark):
     assert null == empty and all(0 <= score <= 1 for score in (empty, *others))
 
 
+def test_sample_stays_bounded_when_one_id_holds_many_texts(spark):
+    rows = [(n, f"text {n}") for n in range(200)] + [(0, f"other {n}") for n in range(100)]
+    marks = frame(spark, "id long, good boolean", [(n, n % 2 == 0) for n in range(200)])
+    ids = values(sample_examples(frame(spark, "id long, text string", rows), marks, 200, 10**6), "id")
+    assert len(ids) == 200 and 40 < ids.count(0) < 90
+
+
+def test_sample_passes_over_texts_that_do_not_fit_and_cuts_none(spark):
+    rows = [(n, "x" * (1000 if n < 20 else 2)) for n in range(40)]
+    texts = frame(spark, "id long, text string", rows)
+    marks = texts.selectExpr("id", "true AS good")
+    assert sorted(map(len, values(sample_examples(texts, marks, 40, 3500), "text"))) == [2] * 20 + [1000] * 3
+    assert sample_examples(texts, marks, 40, 1).collect() == []
+
+
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_two_classes_every_text_gets_the_prior(spark, marks, expected):
     docs = documents(spark, [(1, "a"), (2, "b c")])
