@@ -22,6 +22,7 @@ from giftferry.operators.lookups import lookup
 ALLOW, BLOCK = "allow", "block"
 # Query parameters that track the visitor and do not change the page.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|mc_cid|mc_eid)(=|\z)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _RULE, _LISTED = "rule ", "url "
 
 
@@ -43,15 +44,39 @@ def url_path(url: Column) -> Column:
     return _part(url, "://[^/?#]*([^?#]*)")
 
 
+def _with_plain_escapes(text: Column) -> Column:
+    """Letters, digits and ``-._~`` as themselves, and all other escapes in upper case (RFC 3986, section 6.2.2)."""
+
+    def respelled(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, f"^{_ESCAPE}", 0))
+        character = F.unhex(F.substring(escape, 2, 2)).cast("string")
+        plain = F.when(character.rlike(r"[\w.~-]"), character).otherwise(escape)
+        return F.concat(plain, F.substr(piece, F.length(escape) + 1))
+
+    pieces = F.transform(F.split(text, f"(?={_ESCAPE})"), respelled)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty and ``.`` segments, where each ``..`` takes the segment before it away."""
+
+    def step(before: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(before, r"/[^/]*\z", "")
+        return F.when(segment == "..", parent).otherwise(F.concat(before, F.lit("/"), segment))
+
+    walked = F.aggregate(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")), F.lit(""), step)
+    return F.when(path.contains("/.."), walked).otherwise(F.regexp_replace(path, r"/\.?(?=/|\z)", ""))
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one page; null without a host.
 
-    It has no scheme, user, ``www.``, default port, doubled or final slash, tracking parameter or fragment, and its
-    other parameters are sorted.
+    It has no scheme, user, ``www.``, default port, doubled or final slash, dot segment, needless escape, tracking
+    parameter or fragment, and its other parameters are sorted. A ``%`` that begins no escape stays as it is.
     """
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|\.?(:(80|443)?)?\z", "")
-    path = F.regexp_replace(url_path(url), r"/\.?(?=/|\z)", "")
-    parameters = F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&")
+    path = _resolved(_with_plain_escapes(url_path(url)))
+    parameters = F.split(_with_plain_escapes(_part(url, r"://[^?#]*\??([^#]*)")), "&")
     query = F.array_join(F.array_sort(F.filter(parameters, lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))), "&")
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), F.nullif(query, F.lit(""))))
 

@@ -48,6 +48,9 @@ def test_spellings_of_one_page_share_a_canonical_form(spark):
         "a.test/x?a=1&b=2": ["http://a.test/x?b=2&a=1", "HTTPS://u:p@WWW.A.test.:443//x/./?utm_source=f&a=1&b=2#top"],
         "a.test": ["http://a.test", "http://a.test/?", "http://a.test#x?y"],
         "a.test:8080/X": ["http://a.test:8080/X"],
+        "a.test/~b/c": ["http://a.test/%7eb/%63", "http://a.test/x/y/../../~b/c", "http://a.test/../~b/d/%2E%2e/c/"],
+        "a.test/a%2Fb%E9?q=%26a": ["http://a.test/a%2fb%e9?%71=%26%61"],
+        "a.test/100%/%2541/..x": ["http://a.test/100%/%2541/..x"],
         None: [None, "", "a.test/x", "file:///x"],
     }
     spelled = urls(spark, [url for spellings in forms.values() for url in spellings])
@@ -74,6 +77,12 @@ def test_verdicts_are_exact_even_with_a_full_filter(spark, max_filter_bytes):
     assert_same_rows(found, [(*judged(url, listed), "kept", "kept", "kept") for url in texts])
 
 
+def test_a_listed_page_is_blocked_in_another_spelling(spark):
+    pages = urls(spark, ["https://www.a.test/ok/../%62ad", "https://a.test/bad/../ok"])
+    judged = filter_urls(pages, blocklist=urls(spark, ["http://a.test/bad"]))
+    assert values(judged, "path", "verdict") == [("/bad/../ok", "allow"), ("/ok/../%62ad", "block")]
+
+
 def test_empty_tables(spark):
     assert filter_urls(urls(spark, []), rules(spark, RULES)).collect() == []
     assert values(filter_urls(urls(spark, ["http://a.test/"])), "rule", "verdict") == [(None, "allow")]
