@@ -41,6 +41,7 @@ MAX_FILTER_BYTES = 64 << 20
 
 _DOC = "struct<id: long, text_hash: long>"
 _LINKS = f"head long, a {_DOC}, b {_DOC}, root {_DOC}, intersection long, union long"
+_TAKES_PART = "size > 0 AND doc.id IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def _equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({"doc": batch["doc"], "size": np.diff(offsets), "digest": digests})
 
     profiles = stage(texts.mapInArrow(profile, f"doc {_DOC}, size long, digest binary"))
-    takes_part = F.expr("size > 0 AND doc.id IS NOT NULL")
+    takes_part = F.expr(_TAKES_PART)
     firsts = profiles.where(takes_part).groupBy("digest").agg(F.min("doc").alias("first"))
     representative = F.when(takes_part, F.col("first")).otherwise(F.col("doc")).alias("representative")
     return stage(lookup(profiles, firsts, "digest").select("doc", "size", representative))
@@ -272,21 +273,42 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, every_link
     return links.unionByName(_search(guests.unionByName(hosts), texts, similarity, every_link))
 
 
+def _link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``representative``, the ``n_links`` of each row that it stands for. Copies are counted, never paired."""
+    copies = sets.where(_TAKES_PART).groupBy("representative").agg(F.count("*").alias("n_links"))
+    both_ways = "inline(array(struct(a AS representative, b AS partner), struct(b AS representative, a AS partner)))"
+    partners = links.where("a <> b").selectExpr(both_ways).distinct()
+    to_partners = lookup(partners, copies, {"partner": "representative"}, "inner").drop("partner")
+    to_copies = copies.withColumn("n_links", F.col("n_links") - 1)
+    return to_copies.unionByName(to_partners).groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the lowest id that a chain of links leads to.
 
     Words are separated by ASCII white space, and A-Z is lower-cased. A text with fewer words than a shingle is one
     shingle. A text that is null or has no words, and a row without an id, link with nothing and are their own
     component. A similarity exactly at the threshold links. Rows that share an id are each judged by their own text.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Every pair of different texts in
+    a group must then be compared, whereas the groups alone need about one comparison per member.
     """
     texts = _keyed_texts(docs, id_column, text_column)
     sets = _equal_sets(texts, similarity)
-    stars = _links(texts, sets, similarity, every_link=False).select("root", F.explode(F.array("a", "b")).alias("doc"))
+    links = _links(texts, sets, similarity, every_link=count_links)
+    stars = links.select("root", F.explode(F.array("a", "b")).alias("doc"))
     labelled = lookup(sets, connected_components(stars, "root", "doc"), {"representative": "node"})
-    component = F.coalesce("component", "representative")["id"]
-    return labelled.select("doc.id", sets["size"], component).toDF(id_column, "n_shingles", "component_id")
+    results = {"n_shingles": sets["size"], "component_id": F.coalesce("component", "representative")["id"]}
+    if count_links:
+        labelled = lookup(labelled, stage(_link_counts(sets, links)), "representative")
+        results["n_links"] = F.coalesce("n_links", F.lit(0))
+    return labelled.select("doc.id", *results.values()).toDF(id_column, *results)
 
 
 def similar_pairs(

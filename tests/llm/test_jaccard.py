@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +26,14 @@ def all_links(sets, percent):
     return [(a, b, both, either) for a, b, both, either in pairs if both and 100 * both >= percent * either]
 
 
+def components(ids, links):
+    component = {doc_id: doc_id for doc_id in ids}
+    for a, b, _, _ in links:
+        low, high = sorted((component[a], component[b]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+    return component
+
+
 def tangled_corpus():
     """Stars, a chain and a tree of near copies, cut and padded copies, a shared passage and exact copies."""
     rng = random.Random(3)
@@ -58,10 +67,7 @@ def test_groups_match_brute_force(spark, monkeypatch, similarity, sample_one_in)
     monkeypatch.setattr(jaccard, "BUCKET_POSTINGS", 20_000)
     rows = tangled_corpus()
     sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in rows}
-    component = {doc_id: doc_id for doc_id in sets}
-    for a, b, _, _ in all_links(sets, similarity.percent):
-        low, high = sorted((component[a], component[b]))
-        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+    component = components(sets, all_links(sets, similarity.percent))
 
     found = near_duplicate_groups(documents(spark, rows), similarity)
     assert_same_rows(found.collect(), [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets])
@@ -75,6 +81,18 @@ def test_pairs_match_brute_force(spark):
     assert_same_rows(pairs.collect(), all_links({doc_id: s for s, doc_id in first_with.items()}, 70))
 
 
+def test_link_counts_match_brute_force(spark):
+    rows = tangled_corpus()
+    sets = {doc_id: shingles(text, 3) for doc_id, text in rows}
+    links = all_links(sets, 70)
+    component, n_links = components(sets, links), Counter(doc_id for link in links for doc_id in link[:2])
+    expected = [(doc_id, len(sets[doc_id]), component[doc_id], n_links[doc_id]) for doc_id in sets]
+
+    docs = documents(spark, [*rows, (None, "one"), (None, "one"), (900, "twice"), (900, "twice")])
+    found = near_duplicate_groups(docs, Similarity(3, 70, block_shingles=4000), count_links=True)
+    assert_same_rows(found.collect(), expected + [(None, 1, None, 0), (900, 1, 900, 1)] * 2)
+
+
 def test_threshold_is_inclusive_and_odd_ids_are_kept(spark):
     rows = [(1, "a b c d e"), (2, "A b c d"), (3, "p q r s"), (4, "p q r"), (2, "A b c d"), (2, "z"), (None, "p q r s")]
     found = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=1, percent=80))
