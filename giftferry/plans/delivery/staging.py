@@ -57,7 +57,7 @@ def legacy_snapshot_staging(spark: SparkSession, source_dir: str, options: RunOp
     """Check every input against its declared schema, and write it trimmed and without repeated rows.
 
     The copies lie in ``snapshot``, which any job can take as its source. It then trims nothing, and reads only the
-    partitions of the ledger types, name types and stacked sources that it needs.
+    partitions of the ledger types, name types, relation roles and stacked sources that it needs.
     """
     with Job("legacy_snapshot_staging", spark, source_dir, options) as job:
         copy = Snapshot(spark, write_staged_copy(job))

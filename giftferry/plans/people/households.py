@@ -35,7 +35,7 @@ SURVIVING, DECEASED = "ssp", "dsp"
 @shared
 def latest_spouse_edges(db: Snapshot) -> DataFrame:
     """Each entity's most recently changed spouse edge. Everyone chooses alone: A may name B while B names C."""
-    edges = db.table("relation").where(F.col("relisa").isin(*SPOUSE_ROLES) & F.col("relid").isNotNull())
+    edges = db.table("relation", *SPOUSE_ROLES).where("relid IS NOT NULL")
     latest = "max(struct(reldate, relkey, relisa AS own_role, relwhose AS partner_role, relrelatid AS partner_id))"
     chosen = edges.groupBy("relid").agg(F.expr(f"{latest} AS edge"), F.expr("count(*) AS edge_count"))
     return chosen.selectExpr("relid AS person_id", "edge.*", "edge_count").drop("reldate")
@@ -216,7 +216,7 @@ def nonperson_households(db: Snapshot) -> DataFrame:
     )
     types = project(record_types(db), record_type_id="target_id", head_record_type="record_name")
     headed = lookup(lookup(homes, organizations, "head_account_id", "inner"), types, "record_type_id")
-    edges = db.table("relation").where(F.col("relisa").isin(*SPOUSE_ROLES))
+    edges = db.table("relation", *SPOUSE_ROLES)
     found = lookup(project(edges, "relkey", spouse_role="relisa", head_id="relid"), headed, "head_id", "inner")
     head = ("head_account_id", "head_id", "head_name", "head_record_type")
     return project(found, "household_account_id", "relkey", "spouse_role", "household_name", *head)

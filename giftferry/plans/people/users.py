@@ -33,7 +33,7 @@ def _of_staff(db: Snapshot, df: DataFrame, owner: str) -> DataFrame:
 
 
 def _working_staff(db: Snapshot) -> DataFrame:
-    managing = db.decode(db.table("relation").where(F.col("relisa").isin(*MANAGER_ROLES)), ["role"], role="relisa")
+    managing = db.decode(db.table("relation", *MANAGER_ROLES), ["role"], role="relisa")
     work = project(managing, ownerid="relid").union(db.table("research", "solicitor", "tasks").select("ownerid"))
     return keep_matching(_logins(db), _of_staff(db, work, "ownerid"), "external_id")
 

@@ -105,6 +105,7 @@ _LEGACY = (
             (_TEXT, "relcomm"),
             (_TIME, "relstrtdat relstopdat relcrdate reldate"),
         ),
+        split_by="relisa",
     ),
     Table(
         "address",

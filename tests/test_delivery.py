@@ -16,6 +16,7 @@ from giftferry.plans.audit.profiling import approx_column_cardinality
 from giftferry.plans.career.education import degree_catalog_load
 from giftferry.plans.delivery.staging import legacy_snapshot_staging
 from giftferry.plans.giving.funds import designation_load, gift_batch_load
+from giftferry.plans.people.households import current_spouses, latest_spouse_edges
 from giftferry.sources.load_files import export_load, read_extract
 from giftferry.sources.schemas import TABLES, SchemaError
 from giftferry.sources.snapshot import Snapshot
@@ -85,12 +86,14 @@ def test_staging_trims_drops_copies_and_serves_as_a_source(spark, corrupted, opt
     staged_copy = str(written("legacy_snapshot_staging/snapshot"))
     unchanged = [(name, rows, 0, rows, blanks, nulls) for name, _, _, rows, blanks, nulls in expected]
     assert_same_rows(legacy_snapshot_staging(spark, staged_copy, options).collect(), unchanged)
-    for job in (gift_batch_load, stream_load_status):
+    for job in (gift_batch_load, stream_load_status, current_spouses):
         assert assert_meets_spec(job.__name__, corrupted, job(spark, staged_copy)) > 0
 
     pledges = Snapshot(spark, staged_copy).table("gifts", "p", "mp")
     plan = pledges._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[part#\d+ IN \(p,mp\)\]", plan) and "trim(" not in plan
+    plan = latest_spouse_edges(Snapshot(spark, staged_copy))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(sp,lp,ssp,dsp\)\]", plan)
 
 
 def test_every_read_refuses_a_missing_column_and_a_wrong_type(spark, source):

@@ -18,6 +18,7 @@ from giftferry.plans.common.target import accounts
 from giftferry.plans.giving.gifts import gift_transactions, loaded_gifts
 from giftferry.plans.giving.payments import scheduled_payments
 from giftferry.plans.giving.pledges import commitments
+from giftferry.plans.people.households import latest_spouse_edges
 from giftferry.sources import snapshot as snapshots
 from giftferry.sources import storage
 from giftferry.sources.snapshot import Snapshot
@@ -83,6 +84,7 @@ def test_best_record_thins_groups_before_the_shuffle(spark):
 def test_scans_are_filtered_and_narrow(spark, db):
     with configured(spark, {"spark.sql.maxMetadataStringLength": 5000}):
         assert "StringContains(source_table,accounts)" in physical_plan(accounts(db))
+        assert "StringContains(relisa,sp)" in physical_plan(latest_spouse_edges(db))
         assert not re.search("giftcomm|error_text", physical_plan(loaded_gifts(db)))
 
 
