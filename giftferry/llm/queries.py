@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.llm import bpe, decontamination, neighbours
+from giftferry.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from giftferry.llm.jaccard import Similarity, near_duplicate_groups
 from giftferry.llm.language_id import identify_languages, learn_languages
 from giftferry.llm.licenses import scan_licenses
 from giftferry.llm.lm_scoring import score_texts, train_language_model
+from giftferry.llm.periodic_runs import find_runs
+from giftferry.llm.prefix_trie import build_trie, end_digests
 from giftferry.llm.quality import score_quality, train_quality_model
 from giftferry.llm.sharding import Sharding, assign_shards
 from giftferry.sources.storage import join_path
@@ -107,3 +110,37 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, the licences that it declares, their most restrictive terms and the sentences behind them."""
     return scan_licenses(read_table(spark, corpus_dir, "documents")).select("doc_id", "license.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per vector, its links by a cosine of 0.95, the lowest id that they lead to, and whether that is its own."""
+    return near_duplicate_vectors(read_table(spark, corpus_dir, "embeddings"), CosineSearch(min_cosine=0.95))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, by start and then period. Without a run, its four columns are null.
+    """
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run))).run AS longest"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        find_runs(docs, min_words=12)
+        .selectExpr("*", longest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def trie_report(turns: DataFrame) -> DataFrame:
+    """Per node of the trie of some encoded turns, its counts and a digest of the conversations that end there."""
+    trie = build_trie(turns)
+    return trie.nodes.join(end_digests(trie), "node", "left").selectExpr(
+        "* EXCEPT (node, n_tokens, ends_sha256)", "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256"
+    )

@@ -47,3 +47,19 @@ WITH doc_words AS MATERIALIZED (
 SELECT doc_id, len(w) AS n_words, n_hit, n_items, items_sha256, n_hit > 0 AS contaminated
 FROM doc_words JOIN totals USING (doc_id)
 """
+
+# All links, of which the operator may miss a few that barely reach the threshold.
+NEAR_DUPLICATE_EMBEDDINGS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS MATERIALIZED (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id <> y.vec_id
+    WHERE list_cosine_similarity(x.v, y.v) >= 0.95
+), reached (vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       min(other) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
