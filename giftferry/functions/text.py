@@ -13,6 +13,10 @@ from giftferry.functions.columns import ColumnLike, as_column, flag, quoted, sql
 CONTROL_CHARACTERS = r"[\x01-\x08\x0B\x0C\x0E-\x1F]"
 LOCAL_NUMBER_LENGTH = 7
 
+_DIALLED = r"[0-9][0-9a-z]*+(?:[.-][0-9a-z]++|[ ()./-]++[0-9][0-9a-z]*+)*+"
+_WHOLE_DOMESTIC_NUMBER = r"(\d{3}[).-] ?\d{3}[.-]\d{4})[ /]+"
+_DATE = r"\b(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d)\b"
+
 
 def is_present(text: ColumnLike) -> Column:
     """Whether the text is neither null nor blank."""
@@ -63,13 +67,18 @@ def name_normal_form(text: ColumnLike) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.lower(as_column(text)), ",.", ""), " +", " "))
 
 
-def phone_normal_form(number: ColumnLike) -> Column:
-    """A phone number's digits and letters, and its extension after an ``x``, without punctuation or remark.
+def phone_numbers(entry: ColumnLike) -> Column:
+    """Every distinct number in a phone entry: its digits and letters, and its extension after an ``x``.
 
-    The domestic country code, which most entries leave off, goes too. A text that holds no whole number is kept whole.
+    Punctuation, remarks and their dates go, and so does the domestic country code, which most entries leave off. An
+    entry that holds no whole number counts as one.
     """
-    text = F.regexp_replace(F.lower(as_column(number)), r"([0-9])[ ,(]*(?:x|ext|extension)[.: ]*([0-9])", "$1x$2")
-    dialled = F.regexp_extract(text, r"[0-9][0-9a-z]*+(?:[.-][0-9a-z]++|[ ()./-]++[0-9][0-9a-z]*+)*+", 0)
-    bare, whole = (F.regexp_replace(part, r"[^\p{L}\p{N}]", "") for part in (dialled, text))
-    chosen = F.when(F.length(bare) >= LOCAL_NUMBER_LENGTH, bare).otherwise(whole)
-    return F.regexp_replace(chosen, "^1(?=[0-9a-z]{10}(x[0-9]+)?$)", "")
+
+    def bare(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), "^1(?=[0-9a-z]{10}(x[0-9]+)?$)", "")
+
+    text = F.regexp_replace(F.lower(as_column(entry)), r"([0-9])[ ,(]*(?:x|ext|extension)[.: ]*([0-9])", "$1x$2")
+    parted = F.regexp_replace(F.regexp_replace(text, _DATE, ";"), _WHOLE_DOMESTIC_NUMBER, "$1;")
+    runs = F.transform(F.regexp_extract_all(parted, F.lit(_DIALLED), 0), bare)
+    numbers = F.array_distinct(F.filter(runs, lambda run: F.length(run) >= LOCAL_NUMBER_LENGTH))
+    return F.when(F.size(numbers) > 0, numbers).otherwise(F.array(bare(text)))

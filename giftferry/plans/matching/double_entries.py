@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import project, same
 from giftferry.functions.dates import day
-from giftferry.functions.text import phone_normal_form
+from giftferry.functions.text import phone_numbers
 from giftferry.operators.quality import later_copies
 from giftferry.plans.giving.gifts import loaded_gifts
 from giftferry.plans.job import Job
@@ -22,7 +22,7 @@ def repeated_contacts(db: Snapshot) -> DataFrame:
         db.table("contact_point", "phone", "internetaddress"),
         **same("source_table", "rowkey"),
         owner_id="ownerid",
-        value=F.when(is_phone, phone_normal_form("phnnumber")).otherwise(F.lower("intaddress")),
+        value=F.explode(F.when(is_phone, phone_numbers("phnnumber")).otherwise(F.array(F.lower("intaddress")))),
     )
     return later_copies(points.where("value <> ''"), ["source_table", "owner_id", "value"], "rowkey")
 

@@ -48,6 +48,15 @@ def test_numbers_are_compared_without_remarks_but_with_letters_and_extensions(sn
     assert found == [(1, 0, "2025550100"), (3, 2, "2025550100x7"), (7, 5, "800flowers")]
 
 
+def test_dates_are_no_numbers_and_every_number_of_an_entry_counts(snapshot):
+    entries = ["since 2019-05-01: 202-555-0100", "since 2019-05-01: 202-555-0177", "202-555-0100 or 202-555-0199"]
+    entries += ["(202) 555-0142 / 202-555-0199 5/1/2019", "202-555-0111, 202.555.0111"]
+    phone = {"source_table": "phone", "ownerid": "A"}
+    db = snapshot(contact_point=[{**phone, "rowkey": key, "phnnumber": text} for key, text in enumerate(entries)])
+    found = values(double_entries.repeated_contacts(db), "rowkey", "first_rowkey", "value")
+    assert found == [(2, 0, "2025550100"), (3, 2, "2025550199")]
+
+
 def test_a_reversal_booked_twice_is_listed(snapshot):
     db = snapshot(gifts=[line(6001, "g", -50), line(6002, "g", -50), line(6003, "g", -50, "B")], **LISTS)
     assert values(double_entries.repeated_gifts(db)) == [(6002, "acct-A", date(2019, 12, 1), -50, 6001, 2)]
