@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnLike = Column | str
 Names = str | Sequence[str]
@@ -50,6 +52,13 @@ def listed(spark: SparkSession, name: str, texts: Iterable[str]) -> DataFrame:
     return spark.sql(f"SELECT explode(array({', '.join(map(sql_text, texts))})) AS {quoted(name)}")
 
 
+def literal_table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of a few ``rows``, with ``columns`` in DDL. Unlike ``createDataFrame``, it needs no Python worker."""
+    names = StructType.fromDDL(columns).names
+    listing = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listing), f"array<struct<{columns}>>")))
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all ``frames``, matched by column name. With ``fill_missing``, columns that some lack are null."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)

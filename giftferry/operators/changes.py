@@ -7,11 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import Names, as_names, or_else, project
+from giftferry.functions.columns import Names, as_names, classify, or_else, project
 from giftferry.operators.lookups import JoinKeys, lookup
 
 Merge = Callable[[Column, Column], Column]
 
+CHANGES, UNCHANGED = ("insert", "update", "delete"), "unchanged"
+
 
 def conform(df: DataFrame, types: Mapping[str, str], defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Give ``df`` the columns in ``types``: cast where it has them, added where not, nulls filled from ``defaults``."""
@@ -65,3 +67,18 @@ def upsert(target: DataFrame, source: DataFrame, key: Names, on_match: Mapping[s
     unchanged = old.eqNullSafe(F.struct(*(value.alias(name) for name, value in merged.items())))
     action = F.when(old.isNull(), "insert").when(new.isNull(), "keep").when(unchanged, "unchanged").otherwise("update")
     return project(joined, *keys, **merged, action=action, before="before")
+
+
+def diff_rows(before: DataFrame, after: DataFrame, key: Names) -> DataFrame:
+    """What it takes to turn ``before`` into ``after``, which have the same columns and are unique on ``key``.
+
+    Per key: the ``action``, the ``changed_columns`` of an update, sorted and joined by commas, and the whole new row as
+    the struct ``after``. A null equals a null and differs from a blank.
+    """
+    keys, old, new = as_names(key), F.col("before"), F.col("after")
+    both = project(before, *keys, before=F.struct("*")).join(project(after, *keys, after=F.struct("*")), keys, "full")
+    names = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(after.columns)))
+    changed = F.col("changed_columns")
+    action = classify([(old.isNull(), "insert"), (new.isNull(), "delete"), (changed != "", "update")], UNCHANGED)
+    judged = both.withColumn("changed_columns", names).withColumn("action", action)
+    return project(judged, *keys, "action", changed_columns=F.when(F.col("action") == "update", changed), after="after")

@@ -44,6 +44,26 @@ def lookup(df: DataFrame, other: DataFrame, on: JoinKeys, how: str = "left") ->
     return joined if how in ("left_semi", "left_anti") else joined.drop(*hidden.values())
 
 
+def into_buckets(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
+    """``df``, which has no hot ``key``, dealt like a table with so many ``buckets``, so that a join moves only ``df``."""
+    return df.repartition(buckets, as_column(key)) if buckets else df
+
+
+def lookup_in_buckets(
+    df: DataFrame, other: DataFrame, on: JoinKeys, buckets: int | None, how: str = "left"
+) -> DataFrame:
+    """``lookup`` on one key, by which ``other`` may be stored in ``buckets``.
+
+    A join that keeps the buckets cannot split a hot key. So only the distinct keys go to the buckets, and the rows that
+    they find there, instead of all of ``other``, are shuffled to ``df``.
+    """
+    if buckets:
+        ((own_key, other_key),) = _key_pairs(on).items()
+        wanted = into_buckets(project(df, _wanted=own_key).distinct(), "_wanted", buckets)
+        other = other.join(wanted, F.expr(f"{quoted(other_key)} = _wanted"), "left_semi")
+    return lookup(df, other, on, how)
+
+
 def keep_matching(df: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``. Either side may have hot keys."""
     return lookup(df, project(other, *_key_pairs(on).values()).distinct(), on, "left_semi")

@@ -70,6 +70,14 @@ def require_primary_key(df: DataFrame, key: Names) -> None:
     require_empty(key_violations(df, key), f"{', '.join(as_names(key))} is null or repeated")
 
 
+def count_keys(df: DataFrame, key: Names) -> int:
+    """The number of rows of a table that must pass ``require_primary_key``, in one pass if it does."""
+    rows, keys = df.agg(F.count("*"), F.count_distinct(*as_names(key))).first()
+    if rows != keys:
+        require_primary_key(df, key)
+    return rows
+
+
 def multiple_primaries(df: DataFrame, parent: Names, marked: str = "is_primary") -> DataFrame:
     """Parents with more than one row for which the ``marked`` condition holds."""
     return duplicate_keys(df.where(marked), parent)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import project, recode, same, sql_text
+from giftferry.functions.columns import literal_table, project, recode, same, sql_text
 from giftferry.operators.lookups import lookup
 from giftferry.operators.profile import (
     Tables,
@@ -21,6 +22,7 @@ from giftferry.operators.profile import (
 )
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
+from giftferry.sources.footers import merge_layouts
 from giftferry.sources.schemas import LEGACY_TABLES
 from giftferry.sources.snapshot import Snapshot, trim_text
 
@@ -52,6 +54,17 @@ def field_dictionary(db: Snapshot) -> DataFrame:
     )
 
 
+def declared_columns(db: Snapshot, names: Sequence[str]) -> DataFrame:
+    """The ``declared_size`` and ``nullability`` of each column of some tables, as their files or the catalog say."""
+    rows = [
+        (name, column.column_name, column.declared_size, None if column.nullable else "NOT NULL")
+        for name in names
+        for column in merge_layouts(db.source.layouts(name))
+    ]
+    columns = "table_name string, column_name string, declared_size string, nullability string"
+    return literal_table(db.spark, columns, rows)
+
+
 def _coded_columns(db: Snapshot, tables: Tables, condition: str) -> tuple[DataFrame, DataFrame]:
     """The dictionary entries that meet ``condition`` and name a real column, and those columns' value counts."""
     real = [f"{name}.{column}" for name, table in tables.items() for column in table.columns]
@@ -117,11 +130,16 @@ def database_profile_report(spark: SparkSession, source_dir: str, options: RunOp
 
 
 def field_usage_report(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Show which columns each source of research and each extract really fills, to decide what is worth mapping."""
+    """Show which columns each source of research and each extract really fills, to decide what is worth mapping.
+
+    The written table also has each column's ``declared_size`` and ``nullability``.
+    """
     with Job("field_usage_report", spark, source_dir, options) as job:
         stacked = {name: job.db.raw(name) for name in ("research", "target_extract")}
         by_source = {name: rows.withColumn("source_table", F.trim("source_table")) for name, rows in stacked.items()}
-        return job.result(field_usage(by_source, by=["source_table"]))
+        usage = field_usage(by_source, by=["source_table"])
+        sized = usage.join(F.broadcast(declared_columns(job.db, list(stacked))), COLUMN, "left")
+        return job.result(sized).select(*usage.columns)
 
 
 def field_width_audit(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

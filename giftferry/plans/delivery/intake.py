@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from giftferry.functions.columns import union_all
+from giftferry.functions.columns import literal_table, project, recode
 from giftferry.functions.text import blank_to_null
+from giftferry.operators.lookups import lookup
 from giftferry.operators.ranking import assign_ordinals
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.sources.load_files import csv_read_options
-from giftferry.sources.schemas import TABLES, SchemaError, text_columns
+from giftferry.sources.csv_records import header_names, split_records
+from giftferry.sources.load_files import parse_record
+from giftferry.sources.schemas import LEDGER_EXTRACTS, TABLES, SchemaError, source_table, text_columns
 
 EXTRACT = TABLES["target_extract"].schema
 
@@ -51,81 +52,109 @@ TARGET_HEADERS = {
 
 @dataclass(frozen=True)
 class FileKind:
-    """Files whose records become rows of ``source_table``, and the columns that only such files have."""
+    """Files whose records become rows of ``source_table``."""
 
     source_table: str
-    own_columns: str = ""
 
     @property
     def columns(self) -> list[str]:
-        return ["target_id", "external_id", "loaded_at", *self.own_columns.split()]
+        return [name for name in source_table("target_extract", self.source_table).schema.names if name != "rowno"]
 
 
-_RESULTS = FileKind("load_results", "object_type error_text address_type state_name country_name")
-
-# Each kind has a folder of its name. Rows are numbered in this order, so a success outranks an error of the same time.
+# Each kind is a folder or a file of its name. Rows are numbered in this order, so a success outranks an error of the
+# same time.
 FILE_KINDS = {
-    "record_types": FileKind("record_types", "object_type record_name"),
-    "users": FileKind("users", "username first_name last_name email is_active profile_id external_username"),
-    "accounts": FileKind(
-        "accounts", "record_name account_type contact_id record_type_id primary_member_id secondary_member_id"
-    ),
-    "relations": FileKind("relations", "inverse_id"),
-    "errors": _RESULTS,
-    "successes": _RESULTS,
-    **{parents: FileKind(parents) for parents in ("funds", "commitments", "schedules", "transactions")},
+    **{name: FileKind(name) for name in ("record_types", "users", "accounts", "relations")},
+    **dict.fromkeys(("errors", "successes"), FileKind("load_results")),
+    **{name: FileKind(name) for name in LEDGER_EXTRACTS},
 }
 
+_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|deflate))?$", re.IGNORECASE)
+_KIND_IN_PATH = "^[^/.]*"
+
 
 def _comparable(header: str) -> str:
     """Tools change the case of headers and shorten the ``__c`` of custom fields."""
     return header.strip().lower().replace("__c", "_c")
 
 
-def _layout(spark: SparkSession, path: str, kind: FileKind) -> tuple[str | None, ...]:
-    """Our name for each column of a file, or None for one that is not needed."""
+def _sort_files(job: Job, folder: str) -> list[str]:
+    """The URIs of the CSV files in ``folder``. All must be of a known kind; files of other formats are reported."""
+    if not storage.exists(job.spark, folder):
+        raise SchemaError(f"{folder} does not exist")
+    prefix = storage.folder_pattern(job.spark, folder)
+    names = {uri: unquote(re.sub(prefix, "", uri)) for uri in storage.list_files(job.spark, folder)}
+    readable = {uri: name for uri, name in names.items() if _CSV_NAME.search(name)}
+    if not readable:
+        raise SchemaError(f"{folder} holds no CSV file")
+    for name in readable.values():
+        if re.match(_KIND_IN_PATH, name)[0].lower() not in FILE_KINDS:
+            raise SchemaError(f"{name} is none of {', '.join(FILE_KINDS)}")
+    if others := [[name] for uri, name in names.items() if uri not in readable]:
+        job.warn("other_files", literal_table(job.spark, "file_name string", others))
+    return list(readable)
+
+
+def _layout(file_name: str, kind: FileKind, header: str) -> StructType:
+    """A file's columns under our names. Unneeded ones stay, since a record's fields must all be counted."""
     ours = {_comparable(TARGET_HEADERS[column]): column for column in kind.columns}
-    headers = next(csv.reader([storage.read_first_line(spark, path).removeprefix("\ufeff")]))
-    layout = tuple(ours.pop(_comparable(header), None) for header in headers)
+    names = [ours.pop(_comparable(name), None) for name in header_names(header)]
     if ours:
-        raise SchemaError(f"{path} lacks {', '.join(TARGET_HEADERS[column] for column in ours.values())}")
-    return layout
+        raise SchemaError(f"{file_name} lacks {', '.join(TARGET_HEADERS[column] for column in ours.values())}")
+    fields = [EXTRACT[name] if name else StructField(f"other_{n}", StringType()) for n, name in enumerate(names)]
+    return StructType([*fields, StructField("malformed", StringType())])
 
 
-def _read_kind(spark: SparkSession, folder: str, kind: FileKind) -> Iterator[DataFrame]:
-    """The records of a folder's CSV files, with one scan for all files that have the same columns in the same order."""
-    paths_by_layout = defaultdict(list)
-    for name in storage.list_names(spark, folder):
-        if name.lower().endswith(".csv") and not name.startswith((".", "_")):
-            path = storage.join_path(folder, name)
-            paths_by_layout[_layout(spark, path, kind)].append(storage.literal_path(path))
+def _read_files(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+    """All records with their ``kind``, ``file_name`` and ``place``, parsed, in one pass however many layouts there are.
 
-    options = {**csv_read_options(), "enforceSchema": True, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
-    for layout, paths in paths_by_layout.items():
-        # Unneeded columns are read too: Spark counts a record's fields only if it parses them all.
-        fields = [EXTRACT[name] if name else StructField(f"other_{n}", StringType()) for n, name in enumerate(layout)]
-        records = spark.read.schema(StructType(fields).add("record", StringType())).options(**options).csv(paths)
-        placed = records.selectExpr("*", "_metadata.file_name", "monotonically_increasing_id() AS place")
-        yield placed.withColumn("source_table", F.lit(kind.source_table))
+    The unparsed ``record`` stays only where it is malformed. Only the distinct headers go to the driver.
+    """
+    headers, records = split_records(spark, [storage.path_of(file) for file in files])
+    named = headers.withColumn("file_name", storage.path_within(spark, folder, "file"))
+    named = named.withColumn("kind", F.lower(F.regexp_extract("file_name", _KIND_IN_PATH, 0)))
+    found = named.groupBy("kind", "header").agg(F.min("file_name"), F.count("*")).collect()
+    if sum(n_files for *_, n_files in found) < len(files):
+        listing = literal_table(spark, "file string", ([file] for file in files))
+        empty = listing.select(storage.path_within(spark, folder, "file")).subtract(named.select("file_name"))
+        raise SchemaError(f"{empty.first()[0]} has no header")
+
+    layouts, parsed = {}, {}
+    for number, (kind, header, file_name, _) in enumerate(found):
+        layout = layouts[f"layout_{number}"] = _layout(file_name, FILE_KINDS[kind], header)
+        fields = parse_record("record", layout, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
+        parsed[f"layout_{number}"] = F.when((F.col("kind") == kind) & (F.col("header") == header), fields)
+
+    def value(column: StructField) -> Column:
+        holders = (F.col(name)[column.name] for name, layout in layouts.items() if column.name in layout.names)
+        return F.coalesce(*holders, F.lit(None).cast(column.dataType))
+
+    is_malformed = F.col("unclosed") | value(StructField("malformed", StringType())).isNotNull()
+    return project(
+        lookup(records, named, "file", "inner").withColumns(parsed),
+        "file_name",
+        "place",
+        kind=F.array_position(F.lit(list(FILE_KINDS)), F.col("kind")),
+        source_table=recode("kind", {name: kind.source_table for name, kind in FILE_KINDS.items()}),
+        **{column.name: value(column) for column in EXTRACT[2:]},
+        record=F.when(is_malformed, F.col("record")),
+    )
 
 
 def target_file_intake(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
-    """Stack the target's CSV files, in one folder per kind under ``source_dir``, into ``target_extract.parquet``.
+    """Stack the target's CSV files, a folder or a file per kind in ``source_dir``, into ``target_extract.parquet``.
 
-    Records are numbered by kind, file name and position, so taking in the same files again gives the same table.
-    Header case and column order do not matter. A file that lacks a column fails the job; a record with the wrong number
-    of fields, or a value that is not of its column's type, is rejected with its file's name.
+    Records are numbered by kind, file name and position, so taking in the same files again gives the same table. A
+    file of any size is read by many tasks, unless it is compressed. Header case and column order do not matter.
+
+    The job fails, and the last extract stays current, if there is no CSV file, or if one lacks a column or is of no
+    known kind. Files of other formats are a finding. A record with the wrong number of fields, an unclosed quote or a
+    value that is not of its column's type is rejected with its file's name.
     """
     with Job("target_file_intake", spark, source_dir, options) as job:
-        parts = [spark.createDataFrame([], f"{EXTRACT.toDDL()}, kind int, file_name string, place long, record string")]
-        for number, (name, kind) in enumerate(FILE_KINDS.items()):
-            files = _read_kind(spark, storage.join_path(source_dir, name), kind)
-            parts += [records.withColumn("kind", F.lit(number)) for records in files]
-        stacked = union_all([parts[0].limit(0), *parts[1:]], fill_missing=True)
-        records = job.write("staging/records", stacked).result()
-
+        records = job.write("staging/records", _read_files(spark, source_dir, _sort_files(job, source_dir))).result()
         job.reject(records.where("record IS NOT NULL").select("source_table", "file_name", "record"))
-        sound = records.where("record IS NULL").select("kind", "file_name", "place", *EXTRACT.names[1:])
+        sound = records.where("record IS NULL").drop("record")
         trimmed = sound.withColumns({name: blank_to_null(F.trim(name)) for name in text_columns(EXTRACT)})
         numbered = assign_ordinals(trimmed, ["kind", "file_name", "place"], "rowno")
         return job.write("target_extract.parquet", numbered.select(*EXTRACT.names)).result()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from giftferry.functions.columns import literal_table
 from giftferry.functions.money import GRAND_TOTAL
 from giftferry.operators.quality import DataQualityError
 from giftferry.plans.career import education, employment
@@ -25,7 +25,6 @@ from giftferry.plans.people import accounts, households, relations, roles, users
 from giftferry.plans.research import dossier, profiles
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.sources.schemas import TABLES
 from giftferry.sources.snapshot import Plan, Snapshot
 
 log = logging.getLogger(__name__)
@@ -166,7 +165,7 @@ PHASES: tuple[tuple[Load | Prepare, ...], ...] = (
 
 def input_fingerprint(db: Snapshot, strict: bool = False) -> str:
     """Changes with the settings, the strictness and any input file, so that stale or unchecked work is not resumed."""
-    facts = [db.settings.to_json(), strict, storage.files_digest(db.spark, list(map(db.path, TABLES)))]
+    facts = [db.settings.to_json(), strict, db.source.digest()]
     return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
@@ -183,8 +182,7 @@ def _run_unless_finished(step: Stage | Load | Prepare, db: Snapshot, options: Ru
 
 
 def _run_summary(spark: SparkSession, summaries: dict[str, dict]) -> DataFrame:
-    rows = json.dumps([{"job": name, **summary["totals"]} for name, summary in summaries.items()])
-    return spark.sql("SELECT inline(from_json(:rows, :schema))", {"rows": rows, "schema": f"array<struct<{SUMMARY}>>"})
+    return literal_table(spark, SUMMARY, ((name, *summary["totals"].values()) for name, summary in summaries.items()))
 
 
 def full_migration_run(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

@@ -58,7 +58,7 @@ def apply_outcomes(load: DataFrame, outcomes: DataFrame) -> DataFrame:
     return answered.withColumns(filled).drop("_id", "_error", "_attempts")
 
 
-def _answered_load(db: Snapshot, kind: str, plan: Plan) -> DataFrame:
+def answered_load(db: Snapshot, kind: str, plan: Plan) -> DataFrame:
     results = db.table("target_extract", "load_results").where(F.col("object_type") == kind)
     return apply_outcomes(plan(db), load_outcomes(results))
 
@@ -82,7 +82,7 @@ def load_result_writeback(spark: SparkSession, source_dir: str, options: RunOpti
     with Job("load_result_writeback", spark, source_dir, options) as job:
         job.stage(profile_owners)
         answered = {
-            kind: job.write(f"{kind}/table", _answered_load(job.db, kind, plan))
+            kind: job.write(f"{kind}/table", answered_load(job.db, kind, plan))
             for kind, (_, plan) in TRACKED_LOADS.items()
         }
         tables = {kind: written.result() for kind, written in answered.items()}
@@ -105,7 +105,7 @@ def address_error_triage(spark: SparkSession, source_dir: str, options: RunOptio
 def address_retry_file(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Export again, with today's fixes, the addresses that the target refused or never got, and list them."""
     with Job("address_retry_file", spark, source_dir, options) as job:
-        table = job.write_table(_answered_load(job.db, "Address", postal_addresses).where("id IS NULL"))
+        table = job.write_table(answered_load(job.db, "Address", postal_addresses).where("id IS NULL"))
         job.export(table.drop("attempts"), load="address_load")
         return project(table, "external_id", "parent_id", "state", "country", "attempts", error_text="error")
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from giftferry.functions.columns import quoted, union_all
 from giftferry.operators.ranking import drop_copies
+from giftferry.plans.giving.lines import pointer_targets
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
+from giftferry.sources.buckets import Buckets, bucket_count
+from giftferry.sources.folders import PART, StagedFolder
 from giftferry.sources.schemas import TABLES, Table, text_columns
-from giftferry.sources.snapshot import PART, STAGED_MARKER, Snapshot, part_of
+from giftferry.sources.snapshot import Snapshot, part_of
 
 COUNTS = ("rows_read", "rows_trimmed", "rows_staged", "blank_values", "null_values")
 
@@ -35,21 +40,24 @@ def staging_counts(table: Table, raw: DataFrame, copy: DataFrame) -> DataFrame:
     return read.union(_count(table, copy, rows_staged="count(*)", **cells))
 
 
-def _write_copy(db: Snapshot, table: Table, folder: str) -> None:
+def _write_copy(db: Snapshot, table: Table, folder: str) -> Buckets | None:
     rows, path = staged(db, table), storage.join_path(folder, f"{table.name}.parquet")
     if table.split_by:
-        storage.write_table(rows.selectExpr("*", f"{part_of(table.split_by)} AS {PART}"), path, [PART])
-    else:
-        storage.write_table(rows, path)
-
-
-def write_staged_copy(job: Job) -> str:
-    """Check all inputs, write the staged copy into the job's folder, and return where it is."""
-    job.validate_inputs()
+        rows = rows.selectExpr("*", f"{part_of(table.split_by)} AS {PART}")
+    if not table.bucket_by:
+        storage.write_table(rows, path, [PART] if table.split_by else None)
+        return None
+    buckets = Buckets(table.bucket_by, bucket_count(db.spark, db.source.size(table.name)), PART)
+    buckets.write(rows, path)
+    return buckets
+
+
+def write_staged_copy(job: Job, names: Iterable[str] = TABLES) -> str:
+    """Check the named inputs, write their staged copy into the job's folder, and return where it is."""
+    job.validate_inputs(names)
     folder = job.path("snapshot")
-    for written in [job.in_background(_write_copy, job.db, table, folder) for table in TABLES.values()]:
-        written.result()
-    storage.write_text(job.spark, storage.join_path(folder, STAGED_MARKER), "")
+    copies = {name: job.in_background(_write_copy, job.db, TABLES[name], folder) for name in names}
+    StagedFolder.mark(job.spark, folder, {name: copy.result() for name, copy in copies.items() if copy.result()})
     return folder
 
 
@@ -57,9 +65,21 @@ def legacy_snapshot_staging(spark: SparkSession, source_dir: str, options: RunOp
     """Check every input against its declared schema, and write it trimmed and without repeated rows.
 
     The copies lie in ``snapshot``, which any job can take as its source. It then trims nothing, and reads only the
-    partitions of the ledger types, name types, relation roles and stacked sources that it needs.
+    partitions of the ledger types, name types, relation roles and stacked sources that it needs. The ledger is
+    bucketed and sorted by ``giftkey``, so no join with a line's parent or header shuffles it again.
     """
     with Job("legacy_snapshot_staging", spark, source_dir, options) as job:
         copy = Snapshot(spark, write_staged_copy(job))
         counts = union_all(staging_counts(table, job.db.raw(name), copy.raw(name)) for name, table in TABLES.items())
         return job.result(counts.groupBy("table_name").sum(*COUNTS).toDF("table_name", *COUNTS))
+
+
+def ledger_pointer_audit(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Count which types of line each pointer into the ledger leads to, and where it dangles.
+
+    It shows payments on lines that are no pledges, and splits that mix types, before a load misplaces them. Unless the
+    source is staged, the ledger is bucketed first, and that copy stays in ``snapshot`` for a closer look.
+    """
+    with Job("ledger_pointer_audit", spark, source_dir, options) as job:
+        db = job.db if job.db.is_staged else Snapshot(spark, write_staged_copy(job, ("gifts", "payments")))
+        return job.result(pointer_targets(db))

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import is_code, or_else, project, same, union_all
+from giftferry.functions.columns import is_code, literal_table, or_else, project, same
 from giftferry.functions.dates import day, format_day
-from giftferry.functions.money import grand_total, money_sum
+from giftferry.functions.money import GRAND_TOTAL, grand_total, money_sum
 from giftferry.functions.text import blank_to_null, fill_in
 from giftferry.operators.ledger import share_of_parent, soft_credits
 from giftferry.operators.lookups import drop_matching, lookup
-from giftferry.operators.quality import accepted, reconcile_totals, rejected, require_empty, screen
+from giftferry.operators.quality import DataQualityError, accepted, reconcile_totals, rejected, screen
+from giftferry.operators.totals import ControlTotals
 from giftferry.plans.common.target import accounts, resolve_ids
 from giftferry.plans.giving.funds import migrated_campaign, with_appeal, with_designation
 from giftferry.plans.giving.lines import (
     IS_HEADER,
     OUTRIGHT,
     PAYS_A_PLEDGE,
+    join_lines,
     lines_of,
     possible_first_lines,
-    resolve_transactions,
+    with_transactions,
 )
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -45,7 +47,7 @@ def gift_type() -> Column:
 def screened_outright_lines(db: Snapshot) -> DataFrame:
     """Outright gift lines with their transaction. A line that a pledge payment stands in for would count twice."""
     ledger = db.table("gifts")
-    resolved = resolve_transactions(lines_of(db, OUTRIGHT), ledger)
+    resolved = with_transactions(db, lines_of(db, OUTRIGHT))
     return project(
         drop_matching(resolved, ledger.where(PAYS_A_PLEDGE), {"giftkey": "gifthnrkey"}),
         "giftkey",
@@ -82,7 +84,7 @@ def screened_gifts(db: Snapshot) -> DataFrame:
         )
     )
     narrow = ("giftallkey", "giftid", "gifttype", "gifteffdat", "giftcrdate", "giftdate")
-    headed = sums.join(project(db.table("gifts").where(IS_HEADER), *narrow, xid="giftkey"), "xid", "left")
+    headed = join_lines(db, sums, project(db.table("gifts").where(IS_HEADER), *narrow, xid="giftkey"), "xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     return screen(
         resolve_ids(db, headed, "giftid", "left", **donor),
@@ -98,7 +100,7 @@ def gift_transactions(db: Snapshot) -> DataFrame:
     sound = accepted(screened_gifts(db))
     strays = project(sound.where(~is_code("gifttype", OUTRIGHT)), giftkey="xid")
     texts = possible_first_lines(db, [OUTRIGHT], strays).where(IS_HEADER).drop(*sound.columns)
-    gifts = with_appeal(db, sound.join(texts.withColumnRenamed("giftkey", "xid"), "xid"), "giftsolic")
+    gifts = with_appeal(db, join_lines(db, sound, texts.withColumnRenamed("giftkey", "xid"), "xid"), "giftsolic")
     decoded = db.decode(gifts, tender="gifttender", **HEADER_LABELS)
     return project(
         decoded.withColumn("given_on", format_day("gifteffdat", "MM/dd/yy")),
@@ -147,20 +149,6 @@ def rejected_gift_lines(db: Snapshot) -> DataFrame:
     return rejected(screened_outright_lines(db), *columns).unionByName(of_faulty_gifts)
 
 
-def gift_control_totals(lines: DataFrame, load: DataFrame, rejects: DataFrame) -> DataFrame:
-    """One row with the lines and money that were staged, loaded and rejected, and whether they are ``balanced``."""
-    sides = {"staged": (lines, "1L"), "loaded": (load, "line_count"), "rejected": (rejects, "1L")}
-    entries = union_all(
-        rows.selectExpr(f"'{side}' AS side", f"{count} AS lines", "amount") for side, (rows, count) in sides.items()
-    )
-    totals = entries.agg(
-        *(F.expr(f"coalesce(sum(if(side = '{side}', lines, NULL)), 0) AS {side}_lines") for side in sides),
-        *(grand_total(F.expr(f"if(side = '{side}', amount, NULL)")).alias(f"{side}_amount") for side in sides),
-    )
-    balanced = "staged_lines = loaded_lines + rejected_lines AND staged_amount = loaded_amount + rejected_amount"
-    return totals.withColumn("balanced", F.expr(balanced))
-
-
 def gift_allocations(db: Snapshot) -> DataFrame:
     """Each migrated fund's part of each gift. A gift that sums to nothing has no parts."""
     lines = with_designation(db, outright_lines(db))
@@ -188,24 +176,50 @@ def outright_gift_lines(spark: SparkSession, source_dir: str, options: RunOption
         return job.result(project(outright_lines(job.db), *LINE_COLUMNS))
 
 
+def _write_balanced_gifts(job: Job, part: str) -> tuple[DataFrame, DataFrame]:
+    """Write the gifts and their rejects. Returns the gifts and a row of control totals, and fails unless those add up.
+
+    The lines and money that are staged, loaded and rejected are counted by the writes themselves.
+    """
+    line_counts = {"staged": F.count("*"), "loaded": or_else(F.sum("line_count"), 0), "rejected": F.count("*")}
+    sides = {side: ControlTotals(lines=count, amount=grand_total("amount")) for side, count in line_counts.items()}
+    job.stage(screened_outright_lines, accounts, totals={screened_outright_lines: sides["staged"]})
+    job.stage(screened_gifts)
+    rejects = job.reject(sides["rejected"].watch(rejected_gift_lines(job.db)))
+    table = job.write(part, sides["loaded"].watch(gift_transactions(job.db))).result()
+    written = screened_outright_lines(job.db), table, rejects.result()
+    found = [totals.of(rows) for totals, rows in zip(sides.values(), written)]
+
+    figures = {}
+    for measure, data_type in {"lines": "bigint", "amount": GRAND_TOTAL}.items():
+        staged, loaded, held_back = values = [totals[measure] for totals in found]
+        if staged != loaded + held_back:
+            raise DataQualityError(f"Gifts do not add up in {measure}: {dict(zip(sides, map(str, values)))}")
+        figures |= {f"{side}_{measure} {data_type}": value for side, value in zip(sides, values)}
+    figures["balanced boolean"] = True
+    return table, literal_table(job.spark, ", ".join(figures), [list(figures.values())])
+
+
 def gift_transaction_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Migrate outright gifts, one transaction for all split and joint lines of each.
 
     Nothing is exported unless every staged line and every cent is either in the load or among the rejects.
     """
     with Job("gift_transaction_load", spark, source_dir, options) as job:
-        job.stage(screened_outright_lines, accounts)
-        job.stage(screened_gifts)
-        rejects = job.reject(rejected_gift_lines(job.db))
-        table = job.write_table(gift_transactions(job.db))
-        job.warn_of_repeated_ids(table)
-        totals = gift_control_totals(screened_outright_lines(job.db), table, rejects.result())
-        require_empty(job.report("control_totals", totals).result().where("NOT balanced"), "Gifts do not add up")
+        table, totals = _write_balanced_gifts(job, "table")
         load = table.drop("line_count")
         job.export(load)
+        job.warn_of_repeated_ids(table)
+        job.report("control_totals", totals)
         return load
 
 
+def gift_control_totals(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Rehearse the load of outright gifts, without a load file: the lines and money staged, loaded and rejected."""
+    with Job("gift_control_totals", spark, source_dir, options) as job:
+        return job.result(_write_balanced_gifts(job, "staging/gifts")[1])
+
+
 def gift_allocation_load(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Split each migrated outright gift over its funds, by amount and percentage."""
     with Job("gift_allocation_load", spark, source_dir, options) as job:

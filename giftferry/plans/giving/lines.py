@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftferry.functions.columns import classify, is_code, project
+from giftferry.functions.columns import classify, is_code, project, same, union_all
 from giftferry.operators.graph import follow_pointers
-from giftferry.operators.lookups import lookup, possibly_matching
+from giftferry.operators.lookups import into_buckets, lookup, lookup_in_buckets, possibly_matching
 from giftferry.operators.quality import screen
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -29,6 +29,7 @@ GIVING_TYPES = (OUTRIGHT, "y")
 
 # Pointer columns use the values up to this one as markers; only greater ones are keys.
 LAST_MARKER = 5000
+MARKED_POINTERS = ("giftjntkey", "giftplgkey", "gifthnrkey")
 IS_PRIMARY = "giftjntkey IN (0, 1)"
 IS_JOINT = f"giftjntkey > {LAST_MARKER}"
 PAYS_A_PLEDGE = f"giftplgkey > {LAST_MARKER}"
@@ -43,6 +44,16 @@ def lines_of(db: Snapshot, *types: str) -> DataFrame:
     return db.table("gifts", *types)
 
 
+def ledger_buckets(db: Snapshot) -> int | None:
+    """The number of buckets by ``giftkey`` in which the ledger is stored, if it is a staged one."""
+    return db.source.buckets("gifts")
+
+
+def join_lines(db: Snapshot, df: DataFrame, lines: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``df``, which is unique on ``key``, with ledger ``lines`` whose ``giftkey`` has that name."""
+    return into_buckets(df, key, ledger_buckets(db)).join(lines, key, how)
+
+
 def lifetime_giving(db: Snapshot) -> DataFrame:
     """What each ``entity_id`` has ``given``, on its own lines and on joint ones."""
     donors = lines_of(db, *GIVING_TYPES).groupBy(F.col("giftid").alias("entity_id"))
@@ -60,7 +71,8 @@ def cross_linked_lines(db: Snapshot) -> DataFrame:
         .where("pointer <> giftkey")
     )
     targets = project(lines, "giftallkey", pointer="giftkey", target_kind="kind")
-    crossing = lookup(pointers, targets, "pointer", "inner").where("kind IS DISTINCT FROM target_kind")
+    followed = lookup_in_buckets(pointers, targets, "pointer", ledger_buckets(db), "inner")
+    crossing = followed.where("kind IS DISTINCT FROM target_kind")
     return crossing.selectExpr("explode(array(pointer, giftallkey)) AS giftkey").distinct()
 
 
@@ -68,12 +80,15 @@ def possible_first_lines(db: Snapshot, types: Sequence[str], strays: DataFrame)
     """A part of the ledger that holds all lines of ``types``, and the few others whose ``giftkey`` is in ``strays``.
 
     Joining with this instead of the whole ledger keeps the long texts of the remaining lines out of every shuffle.
+    A bucketed ledger is not shuffled anyway, and is returned whole.
     """
+    if ledger_buckets(db):
+        return db.table("gifts")
     others = db.table("gifts").where(~is_code("gifttype", *types))
     return lines_of(db, *types).unionByName(possibly_matching(others, "giftkey", strays, "giftkey"))
 
 
-def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def resolve_transactions(lines: DataFrame, ledger: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``is_primary`` and the transaction id ``xid`` to ``lines``, or the ``reason`` why there is none.
 
     A primary line belongs to its own split. A joint line belongs to the split of the ``ledger`` line that it
@@ -81,7 +96,7 @@ def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     own = lines.where(f"({IS_JOINT}) IS NOT TRUE").selectExpr("*", f"if({IS_PRIMARY}, giftallkey, NULL) AS xid")
     parents = project(ledger, "giftkey", xid="giftallkey", _has_parent=F.lit(True))
-    joint = lookup(lines.where(IS_JOINT), parents, {"giftjntkey": "giftkey"})
+    joint = lookup_in_buckets(lines.where(IS_JOINT), parents, {"giftjntkey": "giftkey"}, buckets)
     placed = own.unionByName(joint, allowMissingColumns=True).selectExpr("*", f"({IS_PRIMARY}) IS TRUE AS is_primary")
     faults = {
         "invalid_joint_key": F.expr(f"NOT is_primary AND ({IS_JOINT}) IS NOT TRUE"),
@@ -91,6 +106,25 @@ def resolve_transactions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return screen(placed, **faults).drop("_has_parent")
 
 
+def with_transactions(db: Snapshot, lines: DataFrame) -> DataFrame:
+    """``resolve_transactions`` against the snapshot's whole ledger."""
+    return resolve_transactions(lines, db.table("gifts"), ledger_buckets(db))
+
+
+def pointer_targets(db: Snapshot) -> DataFrame:
+    """How many rows of each type point, through each column, at how many ledger lines of each type, or at none."""
+    keys = {name: f"if({name} > {LAST_MARKER}, {name}, NULL)" for name in MARKED_POINTERS} | same("giftallkey")
+    entries = ", ".join(f"struct('{name}' AS pointer_column, {key} AS pointer)" for name, key in keys.items())
+    of_lines = db.table("gifts").selectExpr("gifttype AS line_type", f"inline(array({entries}))")
+    of_installments = db.table("payments").selectExpr("'paylinkkey' AS pointer_column", "paylinkkey AS pointer")
+    pointers = union_all([of_lines, of_installments], fill_missing=True).where("pointer IS NOT NULL")
+    counted = into_buckets(pointers.groupBy(*pointers.columns).count(), "pointer", ledger_buckets(db))
+    targets = project(db.table("gifts"), pointer="giftkey", target_type="gifttype", found=F.lit(True))
+    followed = counted.join(targets, "pointer", "left").withColumn("is_dangling", F.col("found").isNull())
+    kinds = followed.groupBy("pointer_column", "line_type", "target_type", "is_dangling")
+    return kinds.agg(F.sum("count").alias("row_count"), F.count("*").alias("target_count"))
+
+
 def joint_roots(db: Snapshot) -> DataFrame:
     """Where each joint line's pointers end, however many hops that takes."""
     walks = follow_pointers(db.table("gifts").where(IS_JOINT), "giftkey", "giftjntkey")

@@ -22,9 +22,10 @@ from giftferry.plans.giving.lines import (
     PLEDGE_TYPES,
     WRITE_OFF,
     cross_linked_lines,
+    join_lines,
     lines_of,
     possible_first_lines,
-    resolve_transactions,
+    with_transactions,
 )
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
@@ -51,7 +52,7 @@ def screened_pledge_lines(db: Snapshot) -> DataFrame:
     ledger = db.table("gifts")
     settled = F.expr(f"sum(if({IS_WRITE_OFF}, abs(giftjntamt), giftamount)) FILTER (WHERE {STILL_COUNTS})")
     children = ledger.groupBy(F.col("giftplgkey").alias("giftkey")).agg(or_else(settled, 0).cast(MONEY).alias("paid"))
-    lines = resolve_transactions(lines_of(db, *PLEDGE_TYPES), ledger).join(children, "giftkey", "left")
+    lines = with_transactions(db, lines_of(db, *PLEDGE_TYPES)).join(children, "giftkey", "left")
     return project(
         screen(lines, childless=F.col("paid").isNull()),
         "giftkey",
@@ -72,7 +73,7 @@ def active_pledge_lines(db: Snapshot) -> DataFrame:
 @shared
 def payment_lines(db: Snapshot) -> DataFrame:
     """Payment and write-off lines, each with its own transaction and that of the pledge that it settles."""
-    lines = accepted(resolve_transactions(lines_of(db, *PAYMENT_TYPES).where(PAYS_A_PLEDGE), db.table("gifts")))
+    lines = accepted(with_transactions(db, lines_of(db, *PAYMENT_TYPES).where(PAYS_A_PLEDGE)))
     pledges = active_pledge_lines(db).select("giftkey", "pledge_xid")
     return project(
         lookup(lines, pledges, {"giftplgkey": "giftkey"}, "inner"),
@@ -125,7 +126,7 @@ def screened_pledges(db: Snapshot) -> DataFrame:
     """One row per pledge: the sums of its lines, its header but for the comment, its donor's account and its name."""
     totals = money_sum("pledged").alias("amount"), *(money_sum(name).alias(name) for name in ("balance", "paid"))
     sums = active_pledge_lines(db).groupBy("pledge_xid").agg(*totals)
-    headed = sums.join(_headers(db).drop("giftcomm"), "pledge_xid", "left")
+    headed = join_lines(db, sums, _headers(db).drop("giftcomm"), "pledge_xid", "left")
     donor = {"donor_account_id": "account_id", **same("contact_id", "account_name")}
     owned = resolve_ids(db, headed, "giftid", "left", **donor)
     name = F.concat_ws(
@@ -157,7 +158,7 @@ def _dated_pledges(db: Snapshot) -> DataFrame:
 
 def commitments(db: Snapshot) -> DataFrame:
     """The pledges as the target wants them. One is closed when exactly nothing is owed."""
-    commented = _dated_pledges(db).join(_headers(db).select("pledge_xid", "giftcomm"), "pledge_xid")
+    commented = join_lines(db, _dated_pledges(db), _headers(db).select("pledge_xid", "giftcomm"), "pledge_xid")
     return project(
         db.decode(commented, vehicle="gifttender"),
         external_id=fill_in("{pledge_xid}"),

@@ -12,7 +12,7 @@ from giftferry.operators.quality import DataQualityError, accepted
 from giftferry.plans.common.target import accounts
 from giftferry.plans.giving.funds import without_designation
 from giftferry.plans.giving.gifts import gift_soft_credits, loaded_gifts, outright_lines, screened_outright_lines
-from giftferry.plans.giving.lines import OUTRIGHT, PAYMENT_TYPES, PLEDGE_TYPES, resolve_transactions
+from giftferry.plans.giving.lines import OUTRIGHT, PAYMENT_TYPES, PLEDGE_TYPES, with_transactions
 from giftferry.plans.giving.payments import GROUP_KEY, routed_payments, tendered_payment_lines
 from giftferry.plans.giving.pledges import (
     IS_WRITE_OFF,
@@ -58,7 +58,7 @@ def ledger_lineage(db: Snapshot) -> DataFrame:
         (F.col("xid").isNull(), "no_transaction_id"),
     ]
     return project(
-        resolve_transactions(db.table("gifts"), db.table("gifts")).join(carried, "giftkey", "left"),
+        with_transactions(db, db.table("gifts")).join(carried, "giftkey", "left"),
         "giftkey",
         "xid",
         "giftamount",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from functools import cached_property
 from typing import TypeVar
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from giftferry.functions.columns import quoted
 from giftferry.operators.changes import conform
 from giftferry.operators.quality import duplicate_keys, require_empty, require_primary_key
+from giftferry.operators.totals import ControlTotals
 from giftferry.plans.manifest import Manifest
 from giftferry.session import Background
 from giftferry.settings import RunOptions
 from giftferry.sources import storage
 from giftferry.sources.load_files import RESULT_COLUMNS, export_load
-from giftferry.sources.schemas import TABLES
+from giftferry.sources.schemas import TABLES, SchemaError
 from giftferry.sources.snapshot import Plan, Snapshot
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,14 @@ def with_result_columns(load: DataFrame) -> DataFrame:
     return conform(load, dict.fromkeys(RESULT_COLUMNS, "string"))
 
 
+def current_table(spark: SparkSession, output_dir: str, job: str) -> DataFrame:
+    """The main table of the last complete run of ``job`` in ``output_dir``."""
+    folder = Manifest(spark, output_dir).current(job)
+    if folder is None or not storage.exists(spark, storage.join_path(folder, "table")):
+        raise SchemaError(f"{output_dir} holds no table of {job}")
+    return spark.read.parquet(storage.join_path(folder, "table"))
+
+
 class Job:
     """One run of one job, used as a ``with`` block. It writes a new folder in ``<output_dir>/<name>``::
 
@@ -44,7 +53,7 @@ class Job:
     then does the run replace the job's earlier one (see ``Manifest``).
     """
 
-    def __init__(self, name: str, spark: SparkSession, source_dir: str, options: RunOptions):
+    def __init__(self, name: str, spark: SparkSession, source_dir: str | Mapping[str, str], options: RunOptions):
         self.name = name
         self.spark = spark
         self.options = options
@@ -78,15 +87,21 @@ class Job:
         folder = self._manifest and self._manifest.current(self.name)
         return self.spark.read.parquet(storage.join_path(folder, "table")) if folder else None
 
-    def validate_inputs(self) -> None:
-        """Fail unless every input table has its declared columns and types."""
-        for check in [self.in_background(self.db.validate, name) for name in TABLES]:
+    def validate_inputs(self, names: Iterable[str] = TABLES) -> None:
+        """Fail unless each of the named input tables has its declared columns and types."""
+        for check in [self.in_background(self.db.validate, name) for name in names]:
             check.result()
 
-    def stage(self, *plans: Plan) -> None:
-        """Write shared plans that do not build on each other, so that whatever is built next reads the copies."""
-        missing = {plan.__name__: plan for plan in plans if plan.__name__ not in self.options.prepared}
-        copies = {name: self.write(f"staging/{name}", plan(self.db)) for name, plan in missing.items()}
+    def stage(self, *plans: Plan, totals: Mapping[Plan, ControlTotals] | None = None) -> None:
+        """Write shared plans that do not build on each other, so that whatever is built next reads the copies.
+
+        The ``totals`` of a plan are taken while it is written.
+        """
+        copies = {}
+        for plan in plans:
+            if plan.__name__ not in self.options.prepared:
+                rows = totals[plan].watch(plan(self.db)) if plan in (totals or {}) else plan(self.db)
+                copies[plan.__name__] = self.write(f"staging/{plan.__name__}", rows)
         self.db.plans.update({name: copy.result() for name, copy in copies.items()})
 
     def in_background(self, action: Callable[..., T], *args) -> Future[T]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from giftferry.plans.common.entities import preferred_names
 from giftferry.plans.common.target import accounts
 from giftferry.plans.job import Job, with_result_columns
 from giftferry.settings import DEFAULTS, RunOptions
+from giftferry.sources.clustered import preview
 from giftferry.sources.snapshot import Snapshot, shared
 
 # The sources that hold prospect research. Of attributes, only the group for prospect work does.
@@ -192,3 +194,10 @@ def provisional_load_ids(spark: SparkSession, source_dir: str, options: RunOptio
         rehearsal = job.write("rehearsal", numbered)
         job.publish(clear_provisional_ids(numbered))
         return project(rehearsal.result(), "external_id", "ordinal", provisional_id="id")
+
+
+def research_profile_preview(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Build the research profiles and show the first hundred by external id, to look over before they are sent."""
+    with Job("research_profile_preview", spark, source_dir, options) as job:
+        rehearsal = replace(options, output_dir=job.path("staging"))
+        return job.result(preview(research_profile_load(spark, source_dir, rehearsal), "external_id"))

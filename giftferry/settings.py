@@ -68,6 +68,9 @@ class Settings:
     # The retention model learns from the outcomes of this many fiscal years before the one that it holds out.
     retention_training_years: int = 3
 
+    # So many of the largest gifts are traced for the auditors.
+    spot_check_gifts: int = 10
+
     # Parts of the target's error messages that say that it does not know a place.
     place_error_patterns: Sequence[str] = ("state is not in the list", "country is not in the list")
 
@@ -120,6 +123,8 @@ class RunOptions:
         files_per_batch: The most input files that one micro-batch of a stream reads.
         poll_interval: Keeps a stream running and looking for new files, e.g. ``"1 minute"``. Without it, a
             stream catches up and stops.
+        foreign_keys: The path or catalog name of a table of declared links, in place of the field dictionary's.
+        earlier_output: The output folder of the loads that a cutover starts from.
         prepared: Tables written by earlier jobs, by the name of the plan that they stand in for.
     """
 
@@ -128,6 +133,8 @@ class RunOptions:
     strict: bool = False
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    foreign_keys: str | None = None
+    earlier_output: str | None = None
     prepared: Mapping[str, DataFrame] = field(default_factory=dict)
 
 

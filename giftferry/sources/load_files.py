@@ -9,14 +9,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from giftferry.sources.csv_records import header_names, split_records
+from giftferry.sources.schemas import SchemaError
+
 # Columns of a load table that receive the target's answer and are never sent to it.
 RESULT_COLUMNS = ("id", "error")
 
-# A file with line breaks inside values is read by one task, so files are kept to a readable size.
 ROWS_PER_FILE = 1_000_000
+# A file up to this size is read by one task. A larger one is worth the shuffle that it takes to read it with many.
+LARGE_FILE_BYTES = 256 << 20
 
 _DIALECT = {
     "header": True,
@@ -57,7 +62,28 @@ def csv_read_options() -> dict[str, object]:
     }
 
 
+def parse_record(record: str, schema: StructType, **options: str) -> Column:
+    """The fields of the CSV record in a column, read like those of a file."""
+    settings = {**csv_read_options(), "header": False, "multiLine": False, **options}
+    return F.from_csv(record, schema.toDDL(), settings)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files whose headers are ``schema``'s names. Each large file is read by many tasks."""
+    rows = spark.read.schema(schema).options(**csv_read_options()).csv(path)
+    is_large = f"_metadata.file_size > {LARGE_FILE_BYTES}"
+    if spark.read.load(path, "binaryFile").where(is_large).isEmpty():
+        return rows
+    headers, records = split_records(spark, path, larger_than=LARGE_FILE_BYTES)
+    for header, file in headers.groupBy("header").agg(F.min("file")).collect():
+        if header_names(header.lower()) != [name.lower() for name in schema.names]:
+            raise SchemaError(f"The header of {file} is not {','.join(schema.names)}")
+    cut_off = F.raise_error(F.concat("file", F.lit(" ends inside a quoted value")))
+    parsed = F.when(F.col("unclosed"), cut_off).otherwise(parse_record("record", schema))
+    return rows.where(f"NOT {is_large}").union(records.select(F.inline(F.array(parsed))))
+
+
 def read_extract(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
     """Read CSV files that carry the target's headers as a table with ``schema``'s names and types."""
     in_file = StructType([StructField(target_name(column.name, headers), column.dataType) for column in schema])
-    return spark.read.schema(in_file).options(**csv_read_options()).csv(path).toDF(*schema.names)
+    return read_csv(spark, path, in_file).toDF(*schema.names)

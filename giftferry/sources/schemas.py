@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -35,6 +36,7 @@ class Table:
         schema: Its columns.
         has_copies: Whole rows may have been delivered more than once.
         split_by: The column that tells apart kinds of rows which jobs read separately.
+        bucket_by: The column that the table is joined on again and again, and that a staged copy is bucketed by.
     """
 
     name: str
@@ -42,19 +44,17 @@ class Table:
     schema: StructType
     has_copies: bool = False
     split_by: str | None = None
+    bucket_by: str | None = None
 
-    def validate(self, found: StructType) -> None:
-        """Fail unless ``found`` holds every declared column in its declared type."""
-        types = {column.name: column.dataType for column in found}
+    def problems(self, found: Mapping[str, str | None]) -> list[str]:
+        """The declared columns that are not among the ``found`` ones, or not in their declared type."""
         problems = []
         for column in self.schema:
-            if column.name not in types:
+            if column.name not in found:
                 problems.append(f"{column.name} is missing")
-            elif types[column.name] != column.dataType:
-                actual, declared = types[column.name].simpleString(), column.dataType.simpleString()
-                problems.append(f"{column.name} is {actual}, not {declared}")
-        if problems:
-            raise SchemaError(f"{self.name}: {'; '.join(problems)}")
+            elif found[column.name] != column.dataType.simpleString():
+                problems.append(f"{column.name} is {found[column.name]}, not {column.dataType.simpleString()}")
+        return problems
 
 
 def text_columns(schema: StructType) -> list[str]:
@@ -165,6 +165,7 @@ _LEGACY = (
             (_TIME, "gifteffdat giftprocdt giftcrdate giftdate"),
         ),
         split_by="gifttype",
+        bucket_by="giftkey",
     ),
     Table(
         "payments",
@@ -236,6 +237,43 @@ _TARGET_EXTRACT = Table(
 LEGACY_TABLES = tuple(table.name for table in _LEGACY)
 TABLES = {table.name: table for table in (*_LEGACY, _CODE_TABLE, _TARGET_EXTRACT)}
 
+# The extracts that list what the target holds of the ledger, parents first. They exist only once that is loaded.
+LEDGER_EXTRACTS = ("funds", "commitments", "schedules", "transactions")
+
+# The sources of each stacked table, with the beginnings of the names of the columns that not all of them have.
+SOURCES = {
+    "contact_point": {"phone": "phn", "internetaddress": "int"},
+    "research": {
+        "attribute": "attr",
+        "donor": "donr",
+        "finance": "fin",
+        "customprospect": "cprs",
+        "demogrph": "demo",
+        "rating": "rate",
+        **dict.fromkeys(("media", "research_source", "screener", "solicitor", "tasks"), ""),
+    },
+    "target_extract": {
+        "record_types": "object_type record_name",
+        "users": "username first_name last_name email is_active profile_id external_username",
+        "accounts": "record_name account_type contact_id record_type_id primary_member_id secondary_member_id",
+        "relations": "inverse_id",
+        "load_results": "object_type error_text address_type state_name country_name",
+        **dict.fromkeys(LEDGER_EXTRACTS, ""),
+    },
+}
+
+
+def source_table(name: str, source: str) -> Table:
+    """One source of a stacked table on its own: the shared columns and its own, without ``source_table``."""
+    own, anybodys = tuple(SOURCES[name][source].split()), ("source_table", *" ".join(SOURCES[name].values()).split())
+    columns = [c for c in TABLES[name].schema if c.name.startswith(own) or not c.name.startswith(anybodys)]
+    return Table(source, TABLES[name].key[-1:], StructType(columns))
+
+
+# Links from a column to a table's first column, or to one list of ``code_table``. The list is otherwise blank.
+_LINK = "table_name column_name parent_table parent_list"
+FOREIGN_KEYS = Table("foreign_keys", tuple(_LINK.split()), _schema((_TEXT, _LINK)))
+
 # The code list behind each coded column that the jobs decode.
 CODE_LIST_OF = {
     "coreconst": "constituent_types",

@@ -1,33 +1,24 @@
-"""The inputs of a migration: one folder with the legacy tables, their code lists and the target's extracts."""
+"""The inputs of a migration: the legacy tables, their code lists and the target's extracts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import json
+from collections.abc import Callable, Collection, Mapping
 from functools import cached_property, wraps
-from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from giftferry.functions.columns import quoted, sql_text
 from giftferry.operators.lookups import CodeLists
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.sources.load_files import csv_read_options
+from giftferry.sources.folders import PART, STAGED_MARKER, Folder, StagedFolder
 from giftferry.sources.schemas import CODE_LIST_OF, TABLES, SchemaError, text_columns
-
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
-
-FORMATS = ("parquet", "orc", "csv")
+from giftferry.sources.site import Site
 
 # Code lists are broadcast while their files are no larger than this, and joined like any table beyond it.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-# A folder with this file is a staged copy: checked, trimmed, and partitioned by ``PART`` where a table is split.
-STAGED_MARKER = "_STAGED"
-PART = "part"
-
 
 def part_of(value: str) -> str:
     """SQL for the partition of a value. Null, blank and odd ones share one, and the rows keep the value itself."""
@@ -41,47 +32,41 @@ def trim_text(df: DataFrame) -> DataFrame:
 
 
 class Snapshot:
-    """Lazy access to the tables in one folder, and to the plans already built on them.
+    """Lazy access to the input tables, and to the plans already built on them.
 
-    Each table is a file or a folder named ``<table>.parquet``, ``<table>.orc`` or ``<table>.csv``.
+    ``folder`` holds the tables (see ``Folder``). In its place may stand a map of the places where the site keeps them,
+    or the path of a ``.json`` file with such a map (see ``Site``).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, options: RunOptions = DEFAULTS):
+    def __init__(self, spark: SparkSession, folder: str | Mapping[str, str], options: RunOptions = DEFAULTS):
         self.spark = spark
         self.folder = folder
         self.settings = options.settings
         self.plans: dict[str, DataFrame] = dict(options.prepared)
-        self._formats: dict[str, str | None] = {}
         self._files: dict[str, DataFrame] = {}
         self._trimmed: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
+    def source(self) -> Folder | Site:
+        if isinstance(self.folder, Mapping):
+            return Site(self.spark, self.folder)
+        if str(self.folder).endswith(".json"):
+            if not storage.exists(self.spark, self.folder):
+                raise SchemaError(f"There is no map of tables at {self.folder}")
+            return Site(self.spark, json.loads(storage.read_text(self.spark, self.folder)))
+        is_staged = storage.exists(self.spark, storage.join_path(self.folder, STAGED_MARKER))
+        return (StagedFolder if is_staged else Folder)(self.spark, self.folder)
+
+    @property
     def is_staged(self) -> bool:
-        return storage.exists(self.spark, storage.join_path(self.folder, STAGED_MARKER))
+        return self.source.is_staged
 
     def has(self, name: str) -> bool:
-        if name not in self._formats:
-            paths = {kind: storage.join_path(self.folder, f"{name}.{kind}") for kind in FORMATS}
-            self._formats[name] = next((kind for kind in FORMATS if storage.exists(self.spark, paths[kind])), None)
-        return self._formats[name] is not None
-
-    def _format(self, name: str) -> str:
-        if not self.has(name):
-            raise SchemaError(f"{name} is not in {self.folder} as any of {', '.join(FORMATS)}")
-        return self._formats[name]
-
-    def _declare(self, reader: Reader, name: str, *more: StructField) -> Reader:
-        options = csv_read_options() if self._format(name) == "csv" else {}
-        return reader.format(self._format(name)).schema(StructType([*TABLES[name].schema, *more])).options(**options)
-
-    def path(self, name: str) -> str:
-        return storage.join_path(self.folder, f"{name}.{self._format(name)}")
+        return self.source.has(name)
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._files:
-            self.validate(name)
-            partitions = [StructField(PART, StringType())] if self.is_staged and TABLES[name].split_by else []
-            self._files[name] = self._declare(self.spark.read, name, *partitions).load(self.path(name))
+            self._files[name] = self.source.read(name)
         return self._files[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -89,14 +74,12 @@ class Snapshot:
         return self._read(name).drop(PART)
 
     def discover(self, name: str) -> DataFrame:
-        """A table as delivered, with whatever columns its files describe. CSV files are checked as they are read."""
-        if self.is_staged or self._format(name) == "csv":
-            return self._declare(self.spark.read, name).load(self.path(name)).drop(PART)
-        return self.spark.read.load(self.path(name), self._format(name))
+        """A table as delivered, with whatever columns it describes."""
+        return self.source.discover(name)
 
     def validate(self, name: str) -> None:
-        """Fail if the table's files lack a declared column, which would be read as null, or hold it in another type."""
-        TABLES[name].validate(self.discover(name).schema)
+        """Fail if any file of the table lacks a declared column, which would be read as null, or has retyped one."""
+        self.source.validate(name)
 
     def table(self, name: str, *kinds: str) -> DataFrame:
         """A table with trimmed text; if ``kinds`` are named, only the rows whose ``split_by`` is among them."""
@@ -115,19 +98,14 @@ class Snapshot:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table with trimmed text, as a stream of the files that arrive in it. Those already there are checked."""
-        if storage.size_in_bytes(self.spark, self.path(name)):
-            self.validate(name)
-        reader = self._declare(self.spark.readStream, name).option("recursiveFileLookup", self.is_staged)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path must be a folder; written as a pattern it may also be a single file.
-        return trim_text(reader.load(storage.join_path(self.folder, f"{{{name}}}.{self._format(name)}")))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return trim_text(self.source.stream(name, **limit))
 
     @cached_property
     def codes(self) -> CodeLists:
         """The code lists, marked for broadcast if their files are small."""
-        small = storage.size_in_bytes(self.spark, self.path("code_table")) <= BROADCAST_LIMIT_BYTES
-        return CodeLists(self.table("code_table"), broadcast=small)
+        size = self.source.size("code_table")
+        return CodeLists(self.table("code_table"), broadcast=size is not None and size <= BROADCAST_LIMIT_BYTES)
 
     def decode(self, df: DataFrame, required: Collection[str] = (), **labels: str) -> DataFrame:
         """Add ``label=coded_column`` pairs, each from the code list declared for its column.

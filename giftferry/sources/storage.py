@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-LOCAL_SCRATCH_VARIABLE = "GIFTFERRY_LOCAL_SCRATCH"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -30,15 +29,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
-
-    A session on a single machine may name the folder in the environment instead. A cluster never can.
-    """
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names, or else in the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
-    if not root:
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return join_path(root, "giftferry", uuid.uuid4().hex)
 
 
@@ -96,11 +89,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file an unused path on the same file system. Readers see all of it there, or nothing."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{path} cannot be moved to {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` from the root, with its file system."""
     file_system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+    return file_system.makeQualified(location).toString()
+
+
+def list_files(spark: SparkSession, *paths: str) -> list[str]:
+    """The URIs of the files at or below ``paths``, but for hidden ones. Spark lists many folders side by side."""
+    files = spark.read.load([literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return sorted(files.inputFiles())
+
+
+def path_of(uri: str) -> str:
+    """A file's URI as Spark's readers need it."""
+    return literal_path(unquote(uri))
+
+
+def folder_pattern(spark: SparkSession, folder: str) -> str:
+    """A regular expression for the part that ``folder`` takes of the URI of any file in it, however it is escaped."""
+    file_system = "^[^:/]+:(?://[^/]*)?"
+    depth = re.sub(file_system, "", qualified(spark, folder)).rstrip("/").count("/")
+    return f"{file_system}(?:/[^/]+){{{depth}}}/"
+
+
+def path_within(spark: SparkSession, folder: str, uri: str) -> Column:
+    """The plain path from ``folder`` to the file whose URI is in the column ``uri``."""
+    escaped = F.regexp_replace(uri, folder_pattern(spark, folder), "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

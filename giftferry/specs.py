@@ -30,6 +30,13 @@ def _cells(name: str) -> str:
     )
 
 
+def _rows(name: str) -> str:
+    """Each distinct row of a table as two lists: the ``names`` of its columns and its trimmed ``cells`` as text."""
+    names = TABLES[name].schema.names
+    cells = ", ".join(f"{column}::VARCHAR" for column in names)
+    return f"SELECT DISTINCT '{name}' AS table_name, {names} AS names, [{cells}] AS cells FROM trimmed_{name}"
+
+
 @cache
 def _statements() -> dict[str, str]:
     declared = ", ".join(
@@ -40,6 +47,7 @@ def _statements() -> dict[str, str]:
     return {
         **{f"trimmed_{name}": _trimmed(name) for name in TABLES},
         "all_cells": " UNION ALL ".join(map(_cells, TABLES)),
+        "all_rows": " UNION ALL ".join(map(_rows, TABLES)),
         "all_columns": f"SELECT * FROM (VALUES {declared}) AS c (table_name, column_name, data_type, is_legacy)",
         **{path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("**/sql/*.sql")},
     }

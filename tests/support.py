@@ -119,6 +119,32 @@ def values(df: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_nodes(df: DataFrame) -> Iterator:
+    """The operators of the physical plan, after it has run."""
+    df.collect()
+    return nodes_below(df._jdf.queryExecution().executedPlan())
+
+
+def children_of(node) -> list:
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    if node.nodeName().endswith("QueryStage"):
+        return [node.plan()]
+    return [node.children().apply(n) for n in range(node.children().size())]
+
+
+def nodes_below(node) -> Iterator:
+    yield node
+    for child in children_of(node):
+        yield from nodes_below(child)
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """The rows in the row groups that it takes to collect ``df``."""
+    scans = (node for node in plan_nodes(df) if node.nodeName().startswith("Scan"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):

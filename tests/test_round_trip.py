@@ -1,6 +1,7 @@
 """The target's files coming back, and what the migration makes of them. All records are made up for the tests."""
 
 import csv
+import gzip
 from datetime import datetime
 
 import pytest
@@ -46,6 +47,74 @@ def test_files_are_stacked_in_a_stable_order_whatever_their_headers(spark, tmp_p
     assert Snapshot(spark, str(written("target_file_intake"))).table("target_extract", "relations").count() == 4
 
 
+def test_no_file_is_skipped_in_silence_and_a_failure_leaves_the_last_extract(spark, tmp_path, options, written):
+    relation = f"{COMMON},InverseId\n%s,,,\n"
+    files = {
+        "relations/a.csv": relation % "r1" + 'r4,,,"cut off\nin the middle',
+        "relations/notes.txt": "not a file of the target",
+        "Record_Types/march/a+b.CSV": f"{COMMON},ObjectType,Name\nt1,,,Account,Household\n",
+        "funds.csv": f"{COMMON}\nf1,LIB,\n",
+    }
+    folder = target_files(tmp_path / "the files", files)
+    (tmp_path / "the files/relations/b.csv.gz").write_bytes(gzip.compress((relation % "r2").encode()))
+    table = target_file_intake(spark, folder, options)
+    assert values(table, "rowno", "target_id") == [(1, "t1"), (2, "r1"), (3, "r2"), (4, "f1")]
+    assert read_rows(written("target_file_intake/reports/other_files")) == [{"file_name": "relations/notes.txt"}]
+    (reject,) = read_rows(written("target_file_intake/rejects"))
+    assert (reject["file_name"], reject["record"]) == ("relations/a.csv", 'r4,,,"cut off\nin the middle')
+
+    last_good = written("target_file_intake")
+    mistakes = {
+        "does not exist": {},
+        "holds no CSV file": {"users/a.xlsx": "x"},
+        "acounts/a.csv is none of": {"acounts/a.csv": COMMON},
+        "funds/b.csv has no header": {"funds/a.csv": COMMON, "funds/b.csv": ""},
+    }
+    for number, (complaint, wrong_files) in enumerate(mistakes.items()):
+        with pytest.raises(SchemaError, match=complaint):
+            target_file_intake(spark, target_files(tmp_path / f"wrong{number}", wrong_files), options)
+    assert written("target_file_intake") == last_good
+
+
+def test_preflight_finds_a_key_in_two_loads_and_a_blank_picklist_value(spark, source):
+    # A payment and a write-off in one split on an open pledge go to two loads under one key. No line has a comment.
+    ledger = [
+        line(6001, "g", 10, giftsource=""),
+        line(6002, "g", 10, giftsource="web", giftclass2="unknown"),
+        line(7001, "p", 50, giftamtplg=100),
+        line(8001, "y", 40, giftplgkey=7001),
+        line(8002, "w", 0, giftallkey=8001, giftplgkey=7001, giftjntamt=-10),
+    ]
+    lists = codes(source_types={"": "", "web": "Web"})
+    folder = source(gifts=ledger, code_table=lists, target_extract=extract(persons="A"))
+    assert values(release.gift_upload_preflight(spark, folder)) == [
+        ("longest", "comments", "", 0),
+        ("picklist", "data_source", "", 1),
+        ("picklist", "data_source", "Web", 1),
+        ("repeated_key", "external_id", "8001-7001", 2),
+    ]
+
+
+def test_a_payment_waits_for_its_schedule_and_that_for_its_commitment(spark, source):
+    held = [
+        {"source_table": "commitments", "target_id": "c1", "external_id": "7001"},
+        {"source_table": "schedules", "target_id": "s1", "external_id": "8001p-7001"},
+    ]
+    ledger = [line(key, "p", 50, giftamtplg=100) for key in (7001, 7002)]
+    ledger += [line(key, "y", 25, giftplgkey=pledge) for key, pledge in ((8001, 7001), (8002, 7001), (8003, 7002))]
+    outcome = release.ledger_child_release(spark, source(gifts=ledger, target_extract=extract(*held, persons="A")))
+    assert values(outcome, "external_id", "status", "parent_target_id") == [
+        ("7001", "released", None),
+        ("7002", "released", None),
+        ("8001-7001", "released", "s1"),
+        ("8001p-7001", "released", "c1"),
+        ("8002-7001", "parent_missing", None),
+        ("8002p-7001", "released", "c1"),
+        ("8003-7002", "parent_missing", None),
+        ("8003p-7002", "parent_missing", None),
+    ]
+
+
 def test_a_file_that_lacks_a_column_is_refused(spark, tmp_path):
     with pytest.raises(SchemaError, match="a.csv lacks InverseId"):
         target_file_intake(spark, target_files(tmp_path, {"relations/a.csv": f"{COMMON}\nr1,,\n"}))

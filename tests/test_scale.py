@@ -116,13 +116,10 @@ def test_code_lists_are_broadcast_only_while_small(spark, sample, monkeypatch, l
         assert ("Broadcast" in physical_plan(db.decode(db.table("gifts"), tender="gifttender"))) == is_broadcast
 
 
-def test_a_cluster_never_falls_back_to_a_local_scratch_folder(monkeypatch, tmp_path):
-    monkeypatch.setenv(storage.LOCAL_SCRATCH_VARIABLE, str(tmp_path))
-
+def test_scratch_tables_go_to_a_shared_folder():
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse", **settings}, sparkContext=context)
 
     assert storage.new_scratch_path(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).startswith("hdfs:///shared/")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.new_scratch_path(cluster({}))
+    assert storage.new_scratch_path(cluster({})).startswith("hdfs:///warehouse/")
