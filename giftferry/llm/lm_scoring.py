@@ -1,9 +1,8 @@
 """Scoring texts with a maximum-entropy language model that is trained on the cluster.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text; a null text is empty.
-The most common words are units of their own in the model. Every other word shares a unit with the words that end like
-it, and takes a part of that unit's probability in proportion to its count plus one. So every word of the training
-texts keeps its exact count, in a table that is never collected, and every unknown word has a probability.
+Every word of the training texts is an outcome and a context of its own, and all other words are one more. The table of
+words is never collected: the ranks of the commonest are broadcast, and those of all others are joined.
 """
 
 from __future__ import annotations
@@ -18,19 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftferry.llm.maxent import END, MaxEnt
-from giftferry.llm.ragged import as_lists, pack, row_sums, unpack
-from giftferry.llm.tasks import Batches, id_and_text, share, stage, sum_over_tasks
-from giftferry.llm.words import Words, count_words, hash_sequence, most_common, places_in, small_batches, split_words
+from giftferry.llm.ragged import as_lists, offsets_of, pack, row_sums, unpack
+from giftferry.llm.tasks import Batches, id_and_text, share, stage, sum_over_tasks, text_of
+from giftferry.llm.word_classes import ClassTree, Frequencies
+from giftferry.llm.words import count_words, most_common, places_in, small_batches, split_words
 from giftferry.operators.lookups import lookup
+from giftferry.operators.ranking import assign_ordinals
+
+# The most words whose ranks are broadcast. It does not change any result.
+COMMON_WORDS = 1 << 19
+# The model works on this much of the encoded texts at a time, or on one text if it is longer.
+SEQUENCE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, and how its one pass over all training texts is spread."""
 
-    # There are so many classes of so many units. A quarter of the units are shared by the rarer words.
-    width: int = 32
-    hash_bits: int = 17
+    hash_bits: int = 18
     # In each step, learners start from the same weights, read their own texts, and have their changes averaged.
     steps: int = 3
     learner_tokens: int = 4_000_000
@@ -38,71 +42,95 @@ class Training:
     max_learners: int = 4096
 
     def __post_init__(self):
-        if not 2 <= self.width <= 256 or min(self.hash_bits, self.steps, self.min_learners) < 1:
-            raise ValueError(f"{self} needs positive sizes and a width from 2 to 256")
+        if min(self.hash_bits, self.steps, self.min_learners) < 1:
+            raise ValueError(f"{self} needs positive sizes")
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Unit 0 is the end token, ``own_words`` follow, and the last quarter of the ``n_units`` are shared."""
+class Vocabulary:
+    """``words`` is the written table of each ``word``'s ``count`` and ``rank``, which lies between end and unknown."""
 
-    own_words: pa.Array
-    n_units: int
+    words: DataFrame
+    frequencies: Frequencies
 
     @property
-    def first_shared(self) -> int:
-        return self.n_units * 3 // 4
+    def n_tokens(self) -> int:
+        return int(self.frequencies.counts @ np.diff(self.frequencies.offsets))
 
-    def word_units(self, distinct: pa.Array) -> np.ndarray:
-        data, offsets = unpack(distinct)
-        ending = hash_sequence(data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])], bits=32)
-        shared = self.first_shared + ending.view(np.int64) % (self.n_units - self.first_shared)
-        own = places_in(self.own_words, distinct)
-        return np.where(own >= 0, own + 1, shared).astype(np.uint16)
+    @property
+    def n_types(self) -> int:
+        return int((self.frequencies.counts > 0) @ np.diff(self.frequencies.offsets))
 
-    def text_units(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The units of each text's tokens, its end included, as a ragged array."""
-        units = np.insert(self.word_units(words.distinct)[words.codes], words.offsets[1:], END)
-        return units, words.offsets + np.arange(len(words.offsets))
+    @property
+    def dtype(self) -> type:
+        return np.int32 if self.frequencies.n_ranks < 2**31 else np.int64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the written table of all training words; ``n_types`` and ``n_tokens`` include the end token."""
-
-    counts: DataFrame
-    n_texts: int
-    n_types: int
-    n_tokens: int
-    lexicon: Lexicon
-    unit_mass: np.ndarray
+    vocabulary: Vocabulary
     maxent: MaxEnt
 
 
-def _unit_mass(counts: DataFrame, lexicon: Lexicon, n_texts: int) -> np.ndarray:
-    """Per unit, the sum of count plus one over its tokens. A shared unit also holds one unknown word."""
+def build_vocabulary(docs: DataFrame, text_column: str = "text") -> Vocabulary:
+    """Count and rank all words. Those of equal count go by spelling, which puts words that begin alike in one class."""
+    texts = docs.select(text_of(text_column))
+    words = assign_ordinals(stage(count_words(texts)), [F.desc("count"), "word"], "rank")
+    histogram = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    counts, sizes = np.array([(texts.count(), 1), *histogram, (0, 1)]).T
+    return Vocabulary(words, Frequencies(counts, offsets_of(sizes)))
 
-    def partial_mass(batches: Batches) -> np.ndarray:
-        mass = np.zeros(lexicon.n_units)
-        for batch in batches:
-            mass += np.bincount(lexicon.word_units(batch["word"]), batch["count"].to_numpy() + 1, lexicon.n_units)
-        return mass
 
-    mass = sum_over_tasks(counts, partial_mass, (lexicon.n_units,))
-    mass[END] = n_texts + 1
-    mass[lexicon.first_shared :] += 1
-    return mass
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    common_words: int = COMMON_WORDS,
+) -> DataFrame:
+    """A written table with each row's ``doc_id`` and the packed ``ranks`` of its tokens."""
+    unknown, dtype = vocabulary.frequencies.n_ranks - 1, vocabulary.dtype
+    common = most_common(vocabulary.words, common_words)
+    # The last rank stands for every word that is not common.
+    common_ranks = np.append(common["rank"].to_numpy(), unknown).astype(dtype)
+    shared = share(docs.sparkSession, (common["word"].combine_chunks(), common_ranks))
+
+    def rank_common(batches: Batches) -> Batches:
+        spellings, ranks_of = shared.value
+        for batch in small_batches(batches):
+            words = split_words(batch["text"])
+            ranks = ranks_of[places_in(spellings, words.distinct)][words.codes]
+            gaps = np.flatnonzero(ranks == unknown)
+            ended = pack(np.insert(ranks, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets)))
+            rare = as_lists(words.distinct.take(words.codes[gaps]), np.searchsorted(gaps, words.offsets))
+            yield pa.record_batch({"doc_id": batch["id"], "ranks": ended, "rare": rare})
+
+    def fill_gaps(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "ranks"):
+            (ranks, offsets), found = unpack(batch["ranks"], dtype), batch["found"].flatten()
+            ranks, gaps = ranks.copy(), np.flatnonzero(ranks == unknown)
+            first_gaps = np.repeat(gaps.searchsorted(offsets[:-1]), batch["found"].value_lengths().fill_null(0))
+            ranks[gaps[first_gaps + found.field("gap").to_numpy()]] = found.field("rank").to_numpy()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ranks": pack(ranks, offsets)})
+
+    texts = id_and_text(docs, id_column, text_column)
+    gapped = texts.mapInArrow(rank_common, "doc_id long, ranks binary, rare array<binary>")
+    gapped = stage(gapped.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
+    known = lookup(gapped.selectExpr("row", "posexplode(rare) AS (gap, word)"), vocabulary.words, "word", "inner")
+    per_text = known.groupBy("row").agg(F.collect_list(F.struct("gap", "rank")).alias("found"))
+    return stage(gapped.drop("rare").join(per_text, "row", "left").mapInArrow(fill_gaps, "doc_id long, ranks binary"))
 
 
-def _train_step(sequences: DataFrame, maxent: MaxEnt, learners: int, seed: int) -> MaxEnt:
+def _train_step(sequences: DataFrame, maxent: MaxEnt, dtype: type, learners: int, seed: int) -> MaxEnt:
     """The model after ``learners`` have each learned from their share of ``sequences``, in the order of a hash."""
     start = share(sequences.sparkSession, maxent)
 
     def changes(batches: Batches) -> np.ndarray:
         local = start.value.copy()
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in small_batches(batches, "units", 1 << 18):
-            local.learn(*unpack(batch["units"], np.uint16), rng)
+        for batch in small_batches(batches, "ranks", SEQUENCE_BYTES):
+            local.learn(unpack(batch["ranks"], dtype)[0], rng)
         updates = (local.updates - start.value.updates).astype(np.float32)
         return np.column_stack([local.weights - start.value.weights, updates])
 
@@ -114,34 +142,50 @@ def _train_step(sequences: DataFrame, maxent: MaxEnt, learners: int, seed: int)
     return replace(maxent, weights=weights, updates=maxent.updates + mean[:, -1])
 
 
+def train_on_encoded(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> LanguageModel:
+    """Learn from every token of the ``encoded`` texts that the ``vocabulary`` was built from."""
+    sequences = encoded.select(F.xxhash64("doc_id", "ranks").alias("order"), "ranks")
+    learners = math.ceil(vocabulary.n_tokens / (training.steps * training.learner_tokens))
+    learners = min(max(learners, training.min_learners), training.max_learners)
+    maxent = MaxEnt.untrained(ClassTree.of(vocabulary.frequencies), training.hash_bits)
+    for step in range(training.steps):
+        share_of_step = sequences.where(F.pmod("order", F.lit(training.steps)) == step)
+        maxent = _train_step(share_of_step, maxent, vocabulary.dtype, learners, step)
+    return LanguageModel(vocabulary, maxent)
+
+
+def score_encoded(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """``score_texts`` for texts that are already encoded with the model's vocabulary. Nothing is shuffled."""
+    frequencies, dtype = model.vocabulary.frequencies, model.vocabulary.dtype
+    maxent, base_mass = share(encoded.sparkSession, model.maxent), model.vocabulary.n_tokens + model.vocabulary.n_types
+
+    def score(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "ranks", SEQUENCE_BYTES):
+            ranks, offsets = unpack(batch["ranks"], dtype)
+            counts = frequencies.count_of(ranks)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(offsets),
+                    "n_known": row_sums(counts > 0, offsets, np.int64),
+                    "base_score": row_sums(np.log10((counts + 1) / (base_mass + 1)), offsets),
+                    "score": row_sums(maxent.value.log10_probabilities(ranks), offsets),
+                }
+            )
+
+    scored = encoded.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+
 def train_language_model(
     docs: DataFrame, training: Training = Training(), id_column: str = "doc_id", text_column: str = "text"
 ) -> LanguageModel:
     """Count and learn from every token of every row. Ids only shuffle the rows, and may be null or repeat.
 
-    Without any rows, the model knows no word and gives the end token and each shared unit the same probability.
+    Without any rows, the model knows no word, and gives the end token and the unknown word the same probability.
     """
-    texts = id_and_text(docs, id_column, text_column)
-    counts = stage(count_words(texts))
-    n_texts = texts.count()
-    n_types, n_words = counts.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    n_units = training.width**2
-    lexicon = Lexicon(most_common(counts, n_units * 3 // 4 - 1)["word"].combine_chunks(), n_units)
-    unit_mass = _unit_mass(counts, lexicon, n_texts)
-
-    def encode(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            units = pack(*lexicon.text_units(split_words(batch["text"])))
-            yield pa.record_batch({"order": batch["order"], "units": units})
-
-    shuffled = texts.select(F.xxhash64("id", "text").alias("order"), "text")
-    sequences = stage(shuffled.mapInArrow(encode, "order long, units binary"))
-    learners = math.ceil((n_words + n_texts) / (training.steps * training.learner_tokens))
-    learners = min(max(learners, training.min_learners), training.max_learners)
-    maxent = MaxEnt.untrained(unit_mass, training.width, training.hash_bits)
-    for step in range(training.steps):
-        maxent = _train_step(sequences.where(F.pmod("order", F.lit(training.steps)) == step), maxent, learners, step)
-    return LanguageModel(counts, n_texts, n_types + (n_texts > 0), n_words + n_texts, lexicon, unit_mass, maxent)
+    vocabulary = build_vocabulary(docs, text_column)
+    return train_on_encoded(encode_texts(docs, vocabulary, id_column, text_column), vocabulary, training)
 
 
 def score_texts(
@@ -149,55 +193,14 @@ def score_texts(
     model: LanguageModel,
     id_column: str = "doc_id",
     text_column: str = "text",
-    common_words: int = 1 << 19,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Per row: its id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an add-one unigram model,
     for comparison. Known tokens are those seen in training. A null or empty text is just the end token. Rows with null
-    or repeated ids each get their own result.
-
-    The counts of at most ``common_words`` words are broadcast, and those of all others are fetched by a join.
+    or repeated ids each get their own result, and an empty table gives none. A very long text is scored whole by one
+    task, at about a hundred bytes of memory per word.
     """
-    common = most_common(model.counts, common_words)
-    # The last count stands for every word that is not common.
-    tables = (common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0), model.maxent)
-    shared, lexicon, unit_mass = share(docs.sparkSession, tables), model.lexicon, model.unit_mass
-
-    def score(batches: Batches) -> Batches:
-        vocabulary, vocabulary_counts, maxent = shared.value
-        for batch in small_batches(batches):
-            words = split_words(batch["text"])
-            counts = vocabulary_counts[places_in(vocabulary, words.distinct)]
-            gaps = np.flatnonzero((counts == 0)[words.codes])
-            units, offsets = lexicon.text_units(words)
-            per_count = maxent.log10_probabilities(units, offsets) - np.log10(np.maximum(unit_mass, 1))[units]
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "n_tokens": np.diff(offsets),
-                    "log_units": row_sums(per_count, offsets),
-                    "log_common": row_sums(np.log10(counts + 1)[words.codes], words.offsets),
-                    "rare": as_lists(words.distinct.take(words.codes[gaps]), np.searchsorted(gaps, words.offsets)),
-                }
-            )
-
-    schema = "id long, n_tokens long, log_units double, log_common double, rare array<binary>"
-    scored = id_and_text(docs, id_column, text_column).mapInArrow(score, schema)
-    scored = stage(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    rare_counts = lookup(scored.select("row", F.explode("rare").alias("word")), model.counts, "word", "inner")
-    rare_sums = rare_counts.groupBy("row").agg(
-        F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
-    )
-
-    n_tokens = F.col("n_tokens")
-    log_counts = F.expr("log_common + coalesce(log_rare, 0)") + math.log10(model.n_texts + 1)
-    log_probability = log_counts + F.col("log_units")
-    return scored.join(rare_sums, "row", "left").select(
-        F.col("id").alias(id_column),
-        n_tokens,
-        (F.expr("n_tokens - n_rare + coalesce(n_found, 0)") - int(model.n_texts == 0)).alias("n_known"),
-        (log_counts - n_tokens * math.log10(model.n_tokens + model.n_types + 1)).alias("base_score"),
-        log_probability.alias("score"),
-        F.pow(F.lit(10), -log_probability / n_tokens).alias("perplexity"),
-    )
+    encoded = encode_texts(docs, model.vocabulary, id_column, text_column, common_words)
+    return score_encoded(encoded, model).withColumnRenamed("doc_id", id_column)

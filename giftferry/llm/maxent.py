@@ -1,8 +1,9 @@
-"""A hashed maximum-entropy model of sequences of *units*, with a class-factored softmax.
+"""A hashed maximum-entropy model of texts, which are given as the ranks of their words, each followed by ``END``.
 
-Unit ``u`` is member ``u % width`` of class ``u // width``, and P(u | history) = P(class | history) * P(member | class,
-history). Each n-gram and skip feature of the history is hashed to one row of ``width`` weights per factor, so a
-token touches a few short rows instead of every unit (Goodman, 2001; Mikolov and others, 2011).
+The softmax is factored over a tree of classes: a word's probability is the product, along its path, of each member's
+probability within its class. Each n-gram and skip feature of the history is hashed, together with the class, to one
+short row of weights, so a token's cost follows its depth and not the size of the vocabulary (Goodman, 2001; Morin and
+Bengio, 2005; Mikolov and others, 2011).
 """
 
 from __future__ import annotations
@@ -12,82 +13,74 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from giftferry.llm.ragged import row_numbers
+from giftferry.llm.word_classes import WIDTH, ClassTree
 from giftferry.llm.words import hash_sequence
 
 END = 0
-# How far back each feature looks: three n-gram contexts, then two that skip the nearest units.
-FEATURES = ((1,), (1, 2), (1, 2, 3), (2,), (3,))
+# The skip feature passes over all words but so many commonest, the last of which tells much of language and syntax.
+COMMON_RANKS = 32
+# Odd, so that the rows of one context in different classes differ.
+CLASS_STRIDE = 0x9E3779B1
 MINIBATCH = 2048
-LEARNING_RATE = 0.25
+LEARNING_RATE = 0.6
 # A row starts as if it had been updated this often, so that a context seen once or twice changes little.
-PRIOR_UPDATES = 30
+PRIOR_UPDATES = 10
 MAX_LOGIT = 40
 
 
+def features(ranks: np.ndarray) -> np.ndarray:
+    """Hashes of each token's bigram context, its trigram context, and the last common word however far back that is."""
+    previous = np.roll(ranks, 1)
+    second = np.where(previous == END, END, np.roll(ranks, 2))
+    common = previous[np.maximum.accumulate(np.where(previous < COMMON_RANKS, np.arange(len(ranks)), 0))]
+    contexts = [(previous,), (previous, second), (common,)]
+    return np.stack([hash_sequence(*words, seed=n, bits=32) for n, words in enumerate(contexts)]).view(np.int64)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """``weights`` has a power of two of rows and ``updates`` counts their steps. The biases are log frequencies."""
+    """``weights`` has a power of two of rows and ``updates`` counts their steps."""
 
-    class_bias: np.ndarray
-    member_bias: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     updates: np.ndarray
 
     @classmethod
-    def untrained(cls, unit_mass: np.ndarray, width: int, hash_bits: int) -> MaxEnt:
-        """The model that ignores history and predicts each of ``width ** 2`` units in proportion to its mass."""
-        mass = unit_mass.reshape(width, width) + 1e-12
-        class_bias = np.log(mass.sum(axis=1) / mass.sum()).astype(np.float32)
-        member_bias = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((1 << hash_bits, width), np.float32)
-        return cls(class_bias, member_bias, weights, np.zeros(len(weights)))
+    def untrained(cls, tree: ClassTree, hash_bits: int) -> MaxEnt:
+        """The model that ignores history and predicts each word by its count."""
+        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits))
 
     def copy(self) -> MaxEnt:
         """A model that can learn on its own. Its arrays get fresh types, as unpickled ones make ``np.add.at`` slow."""
         return replace(self, weights=self.weights.astype(np.float32), updates=self.updates.astype(np.float64))
 
-    def _factors(
-        self, units: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per minibatch and factor: the tokens, their rows of weights, their targets and the odds of all outcomes."""
-        width, half = len(self.class_bias), len(self.weights) // 2
-        position = np.arange(len(units)) - offsets[row_numbers(offsets)]
-        back = {steps: np.where(position >= steps, np.roll(units, steps), END) for steps in set().union(*FEATURES)}
-        hashes = [hash_sequence(*map(back.get, steps), seed=n, bits=32) for n, steps in enumerate(FEATURES)]
-        contexts = np.stack(hashes).view(np.int64)
-        classes, members = np.divmod(units.astype(np.int64), width)
-        salts = hash_sequence(np.arange(width), bits=32).view(np.int64)
-
-        for start in range(0, len(units), MINIBATCH):
-            tokens = slice(start, start + MINIBATCH)
-            class_rows = contexts[:, tokens] & (half - 1)
-            member_rows = (contexts[:, tokens] + salts[classes[tokens]]) & (half - 1) | half
-            for rows, bias, targets in (
-                (class_rows, self.class_bias, classes[tokens]),
-                (member_rows, self.member_bias.take(classes[tokens], axis=0), members[tokens]),
-            ):
-                logits = self.weights.take(rows[0], axis=0) + bias
-                for feature_rows in rows[1:]:
+    def _factors(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level and minibatch: the tokens, their rows of weights, their targets and the odds of all members."""
+        contexts = features(ranks)
+        for tokens, classes, members in self.tree.paths(ranks):
+            for part in (slice(start, start + MINIBATCH) for start in range(0, len(tokens), MINIBATCH)):
+                rows = (contexts.take(tokens[part], axis=1) + classes[part] * CLASS_STRIDE) & (len(self.weights) - 1)
+                logits = self.tree.biases.take(classes[part], axis=0, mode="clip")
+                for feature_rows in rows:
                     logits += self.weights.take(feature_rows, axis=0)
-                yield tokens, rows, targets, np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-
-    def log10_probabilities(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log probability of each unit of a ragged array, given the units before it in its row."""
-        result, ones = np.zeros(len(units)), np.ones(len(self.class_bias))
-        for tokens, _, targets, odds in self._factors(units, offsets):
-            result[tokens] += np.log10(odds[np.arange(len(targets)), targets] / (odds @ ones))
+                odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+                yield tokens[part], rows, members[part], odds
+
+    def log10_probabilities(self, ranks: np.ndarray) -> np.ndarray:
+        """The log probability of each token of some whole texts, given the tokens before it in its text."""
+        result, ones = np.zeros(len(ranks)), np.ones(WIDTH, np.float32)
+        for tokens, _, targets, odds in self._factors(ranks):
+            result[tokens] += np.log10(odds.take(np.arange(len(targets)) * WIDTH + targets) / (odds @ ones))
         return result
 
-    def learn(self, units: np.ndarray, offsets: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass of stochastic gradient ascent, in place.
+    def learn(self, ranks: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass of stochastic gradient ascent over some whole texts, in place.
 
         The gradient is the target less the predicted distribution. An outcome drawn from that distribution stands in
         for it without bias, so a feature changes two weights instead of a row. Steps shrink as a row is updated more.
         """
-        width, flat = len(self.class_bias), self.weights.reshape(-1)
-        running_sum = np.tri(width, dtype=np.float32)
-        for _, rows, targets, odds in self._factors(units, offsets):
+        flat, running_sum = self.weights.reshape(-1), np.tri(WIDTH, dtype=np.float32)
+        for _, rows, targets, odds in self._factors(ranks):
             cumulative = running_sum @ odds.T
             passed = cumulative[:-1] < cumulative[-1] * rng.random(len(targets), np.float32)
             drawn = passed.sum(axis=0, dtype=np.int16)
@@ -96,5 +89,5 @@ class MaxEnt:
             # All uses of a row in one minibatch see the same weights, so together they must not overshoot.
             uses = self.updates.take(rows) - before
             steps = 1 / (np.sqrt(before + PRIOR_UPDATES) / LEARNING_RATE + uses).astype(np.float32).ravel()
-            np.add.at(flat, (rows * width + targets).ravel(), steps)
-            np.subtract.at(flat, (rows * width + drawn).ravel(), steps)
+            np.add.at(flat, (rows * WIDTH + targets).ravel(), steps)
+            np.subtract.at(flat, (rows * WIDTH + drawn).ravel(), steps)

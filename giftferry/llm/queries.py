@@ -13,7 +13,7 @@ from giftferry.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from giftferry.llm.jaccard import Similarity, near_duplicate_groups
 from giftferry.llm.language_id import identify_languages, learn_languages
 from giftferry.llm.licenses import scan_licenses
-from giftferry.llm.lm_scoring import score_texts, train_language_model
+from giftferry.llm.lm_scoring import build_vocabulary, encode_texts, score_encoded, train_on_encoded
 from giftferry.llm.periodic_runs import find_runs
 from giftferry.llm.prefix_trie import build_trie, end_digests
 from giftferry.llm.quality import score_quality, train_quality_model
@@ -72,9 +72,10 @@ def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, its log10 probability under a unigram model and under the maximum-entropy model."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), _in_fold(2, folds=7)
-    model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    vocabulary = build_vocabulary(docs.where(~held_out))
+    encoded = encode_texts(docs, vocabulary)
+    train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return score_encoded(encoded, train_on_encoded(encoded.where(~held_out), vocabulary)).select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

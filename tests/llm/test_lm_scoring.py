@@ -6,13 +6,16 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from giftferry.llm import word_classes
 from giftferry.llm.lm_scoring import Training, score_texts, train_language_model
-from giftferry.llm.maxent import MaxEnt
+from giftferry.llm.maxent import CLASS_STRIDE, COMMON_RANKS, END, MaxEnt
 from giftferry.llm.queries import language_model_scores
+from giftferry.llm.word_classes import WIDTH, ClassTree, Frequencies
+from giftferry.llm.words import hash_sequence
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import read_rows, sample_dir, values
 
-SMALL = Training(width=8, hash_bits=12, steps=2)
+SMALL = Training(hash_bits=12, steps=2)
 
 
 def tokens(text):
@@ -25,17 +28,49 @@ def unigram(text, counts):
     return len(found), sum(map(bool, found)), pytest.approx(sum(math.log10((count + 1) / total) for count in found))
 
 
-def test_probabilities_add_up_to_one_and_skip_features_are_learned():
-    rng = np.random.default_rng(6)
-    first = rng.integers(1, 16, 20_000)
-    units = np.column_stack([first, rng.integers(1, 16, len(first)), first]).ravel().astype(np.uint16)
-    model = MaxEnt.untrained(np.ones(16), width=4, hash_bits=14)
-    model.learn(units, np.arange(0, len(units) + 1, 3), rng)
-
-    endings = np.array([[9, 0, unit] for unit in range(16)], np.uint16).ravel()
-    probabilities = 10 ** model.log10_probabilities(endings, np.arange(0, 49, 3))[2::3]
-    assert probabilities.sum() == pytest.approx(1)
-    assert probabilities[9] > 0.5
+def plain_score(text, rank_of, model):
+    """The model's log10 probability, one token and one class at a time."""
+    tree, history, total = model.tree, [END, END], 0
+    for rank in [*(rank_of.get(word.encode(), len(rank_of) + 1) for word in words_of(text)), END]:
+        common = next(earlier for earlier in reversed(history) if earlier < COMMON_RANKS)
+        contexts = [[history[-1]], [history[-1], history[-2]], [common]]
+        hashes = [int(hash_sequence(*np.array(c)[:, None], seed=n, bits=32)[0]) for n, c in enumerate(contexts)]
+        depth = max(level for level, first in enumerate(tree.first_ranks) if first <= rank)
+        slot = rank - tree.first_ranks[depth]
+        for level in range(depth, -1, -1):
+            own_class = tree.first_classes[level] + slot // WIDTH
+            rows = [(context + own_class * CLASS_STRIDE) % len(model.weights) for context in hashes]
+            odds = np.exp(tree.biases[own_class] + model.weights[rows].sum(axis=0, dtype=float))
+            total += math.log10(odds[slot % WIDTH] / odds.sum())
+            slot = tree.first_ranks[level] - tree.first_ranks[level - 1] + slot // WIDTH
+        history.append(rank)
+    return total
+
+
+@pytest.mark.parametrize("n_words", [2, 16, 17, 300, 70_000])
+def test_every_word_is_an_outcome_that_starts_at_its_own_frequency(monkeypatch, n_words):
+    counts, ranks = 50_000 // np.arange(1, n_words + 1), np.arange(n_words)
+    frequencies = Frequencies(counts, np.arange(n_words + 1))
+    probabilities = 10 ** MaxEnt.untrained(ClassTree.of(frequencies), 8).log10_probabilities(ranks)
+    assert np.allclose(probabilities, (counts + 1) / (counts + 1).sum(), rtol=1e-4, atol=0)
+
+    monkeypatch.setattr(word_classes, "WEIGHED_CLASSES", 100)
+    roughly = MaxEnt.untrained(ClassTree.of(frequencies), 8)
+    assert (10 ** roughly.log10_probabilities(ranks)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_probabilities_add_up_to_one_and_rare_words_and_skips_are_learned():
+    rng, n_words = np.random.default_rng(6), 3000
+    model = MaxEnt.untrained(ClassTree.of(Frequencies(np.array([1]), np.array([0, n_words]))), hash_bits=16)
+    common, rare = rng.integers(1, 10, 30_000), rng.integers(2000, 2100, 30_000)
+    fillers = rng.integers(100, 1000, (3, 30_000))
+    model.learn(np.column_stack([common, *fillers, common + 2900, rare, rare + 500, 0 * rare]).ravel(), rng)
+
+    for history, expected in {(9, 101, 202, 303): 2909, (2050,): 2550}.items():
+        texts = np.array([[*history, rank, END] for rank in range(n_words)])
+        probabilities = 10 ** model.log10_probabilities(texts.ravel()).reshape(texts.shape)[:, -2]
+        assert probabilities.sum() == pytest.approx(1, abs=1e-5)
+        assert probabilities[1:].argmax() + 1 == expected
 
 
 def test_odd_rows_word_order_and_the_join_for_rare_words(spark):
@@ -43,7 +78,7 @@ def test_odd_rows_word_order_and_the_join_for_rare_words(spark):
     training = [*ODD_TEXTS, *[refrain] * 300, prose(rng, 30_000)]
     model = train_language_model(documents(spark, [(n or None, text) for n, text in enumerate(training)]), SMALL)
     counts = Counter(token for text in training for token in tokens(text))
-    assert (model.n_tokens, model.n_types) == (counts.total(), len(counts))
+    assert (model.vocabulary.n_tokens, model.vocabulary.n_types) == (counts.total(), len(counts))
 
     texts = [refrain, " ".join(reversed(refrain.split())), "never seen", *ODD_TEXTS, prose(rng, 30_000, 9000)]
     rows = [(None, "one"), (0, refrain), *enumerate(texts)]
@@ -53,13 +88,15 @@ def test_odd_rows_word_order_and_the_join_for_rare_words(spark):
     assert all(-math.inf < score < 0 for *_, score, _ in joined)
     assert joined[1] == joined[2]
     assert joined[2][4] > max(joined[3][4], joined[2][3]) + 5
+    rank_of = {bytes(row.word): row.rank for row in model.vocabulary.words.collect()}
+    assert [row[4] for row in joined] == pytest.approx([plain_score(t, rank_of, model.maxent) for _, t in rows], 1e-4)
 
 
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert score_texts(documents(spark, []), model).collect() == []
     scored = score_texts(documents(spark, [(1, "a b")]), model)
-    assert values(scored, "n_tokens", "n_known", "base_score", "perplexity") == [(3, 0, 0, pytest.approx(17))]
+    assert values(scored, "n_tokens", "n_known", "base_score", "perplexity") == [(3, 0, 0, pytest.approx(2))]
 
 
 def test_model_beats_unigrams_on_held_out_texts(spark):
