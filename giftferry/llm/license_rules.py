@@ -6,6 +6,8 @@ and digits, and a space at both ends. So "Version 2.0" reads " version 2 0 ".
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # What a licence lets one do, from the freest to the most restrictive.
@@ -21,39 +23,56 @@ class Rule(NamedTuple):
     fallback: bool = False
 
 
-def _granted(name: str) -> str:
-    """A licence's name where the text is put under it, as opposed to where it is only mentioned or is denied."""
-    verbs = (
-        "licensed|released|distributed|published|available|provided|offered|shared|"
-        "modify it|redistribute it|modify this document|licenses this file to you"
-    )
-    grant = f"(?:(?:{verbs}) under|subject to|governed by|covered by|spdx license identifier|(?<=^ )license)"
-    return rf"(?<! not| never| no longer) {grant} (?:(?!not |but )\w+ ){{0,12}}?(?:{name}) "
-
-
-def _titled(name: str) -> str:
-    """A licence's name at the head of its own full text, where a version and a date follow it."""
-    return rf" (?:{name}) (?=version (?:\d+ ){{1,3}}(?:january|february|june|november) (?:199|200)\d )"
-
-
-# A sentence with none of these is not legal language and is not looked at further.
-KEYWORDS = (
-    "licen",
-    "copyright",
-    "©",
-    "rights",
-    "vorbehalten",
-    "reservados",
-    "réservés",
-    "permission",
-    "redistribut",
-    "warrant",
-    "endorse",
-    "advertising",
-    "public domain",
-    "unencumbered",
-    "creative",
-    "under",
+def any_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+# Identifier -> wordings of a sentence that says the same wherever it stands.
+_FIXED = {
+    "COPYRIGHT": [r"copyright (?:c |copyright )?(?:19|20)\d\d"],
+    "RIGHTS_RESERVED": [
+        "all rights reserved",
+        "alle rechte vorbehalten",
+        "derechos reservados",
+        "tous droits réservés",
+    ],
+    "PUBLIC_DOMAIN": ["(?:released into|dedicated to|placed in|placed into|work is in) the public domain"],
+    "UNENCUMBERED": ["this is free and unencumbered software"],
+    "MIT_PERMISSION": ["permission is hereby granted free of charge to any person obtaining a copy of this software"],
+    "MIT_NOTICE": ["the above copyright notice and this permission notice shall be included in all copies"],
+    "ISC_PERMISSION": ["use copy modify and(?: or)? distribute this software for any purpose with or without fee"],
+    "ISC_NOTICE": ["the above copyright notice and this permission notice appear in all copies"],
+    "BSD_PERMISSION": ["redistribution and use in source and binary forms with or without modification are permitted"],
+    "BSD_SOURCE": ["redistributions of source code must retain the above copyright notice"],
+    "BSD_BINARY": ["redistributions in binary form must reproduce the above copyright notice"],
+    "BSD_ADVERTISING": ["all advertising materials mentioning features or use of this software must display"],
+    "BSD_ENDORSEMENT": ["be used to endorse or promote products derived from this software"],
+    "PSF_AGREEMENT": ["this license agreement is between the python software foundation"],
+    # The full texts of some licences speak of works under others. These wordings use up that grant.
+    "OTHER_WORKS": [
+        "link or combine any covered work with a work licensed under",
+        "some other free software foundation software is covered by",
+        "with other software that is released under",
+    ],
+    "NO_WARRANTY": ["without (?:any )?warrant(?:y|ies)", "warranties (?:.{0,200})are disclaimed"],
+}
+
+# The words by which a text is put under a licence, and those before them that take it back.
+_GRANTS = [
+    "(?:licensed|relicensed|released|distributed|published|available|provided|offered|shared) under",
+    "(?:modify it|redistribute it|modify this document|licenses this file to you) under",
+    "subject to",
+    "governed by",
+    "covered by",
+]
+_DENIAL = r"(?:not|never|neither|nor|cannot|\w+n t|no longer|previously|formerly) (?:(?:be|been|being|yet|\w+ly) )*+"
+# Fields whose value can only be a licence.
+_LABELS = ["spdx license identifier", "(?<=^ )license"]
+# All that may stand between a grant and the first name, and all that may also stand between names and versions.
+_LEAD_IN = "the|a|an|both|either|of|terms|and|conditions|provisions|gnu|sil"
+_FILLERS = (
+    r"or|under|licenses?|software|style|only|version|one|at your option|international|unported|generic|universal"
+    r"|as published by the free software foundation(?: inc)?|with(?: \w+){1,2} (?:exception|note)(?: \d \d)?"
 )
 
 _CC_ELEMENTS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv(?:ative)?s)"}
@@ -66,21 +85,25 @@ _CC_TERMS = {
     "NC ND": "non_commercial",
 }
 _GNU = {
-    "AGPL": (r"affero general public license|agpl(?:v\d)?", ("3.0",)),
-    "LGPL": (r"(?:lesser|library) general public license|lgpl(?:v\d)?", ("2.0", "2.1", "3.0")),
-    "GPL": (r"(?<!affero |lesser |library )general public license|gpl(?:v\d)?", ("2.0", "3.0")),
+    "AGPL": ("affero general public license|affero gpl|agpl", ("3.0",)),
+    "LGPL": ("(?:lesser|library) general public license|lgpl", ("2.0", "2.1", "3.0")),
+    "GPL": ("general public license|gpl", ("1.0", "2.0", "3.0")),
 }
 # Licences that are known by a grant alone: identifier -> names, terms and versions.
 _NAMED = {
-    "Artistic": (r"artistic(?= license | \d )", "permissive", ("1.0", "2.0")),
-    "BSD": ("(?<!clause |simplified |new |modified |revised )bsd(?! [23] clause)", "permissive", ()),
+    "Artistic": ("artistic", "permissive", ("1.0", "2.0")),
+    "0BSD": ("0bsd|zero clause bsd", "permissive", ()),
+    "BSD": ("bsd", "permissive", ()),
     "CDDL": ("common development and distribution license|cddl", "copyleft", ("1.0", "1.1")),
     "EUPL": ("european union public license|eupl", "copyleft", ("1.1", "1.2")),
     "GFDL": ("free documentation license|gfdl", "copyleft", ("1.1", "1.2", "1.3")),
     "ODbL": ("open database license|odbl", "copyleft", ("1.0",)),
     "OFL": ("open font license|ofl", "copyleft", ("1.0", "1.1")),
+    "PSF": ("python software foundation license|psf", "permissive", ("2.0",)),
     "Zlib": ("zlib", "permissive", ()),
 }
+# Names that are also those of institutions or other things. What follows them must show that a licence is meant.
+_AMBIGUOUS = "mit|isc|apache|artistic|epl|mpl|psf|zlib"
 
 
 def _cc_name(elements: str) -> str:
@@ -88,69 +111,96 @@ def _cc_name(elements: str) -> str:
 
 
 def _cc_pattern(elements: str) -> str:
-    named = "".join(f" {_CC_ELEMENTS[element]}" for element in elements.split())
-    ending = f"{named}(?! (?:{'|'.join(_CC_ELEMENTS.values())}) )"
-    return _granted(f"(?:cc by|creative commons attribution){ending}") + f"| creativecommons org licenses by{ending} "
+    attribution = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
+    return " ".join([attribution, *map(_CC_ELEMENTS.get, elements.split())])
+
+
+# Identifier -> the names of a licence. A name comes before any that is its beginning.
+_NAMES = {
+    "APACHE": "apache",
+    "MIT": "mit",
+    "ISC": "isc",
+    "BSD-2": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
+    "MPL": "mozilla public license|mpl",
+    "EPL": "eclipse public license|epl",
+    "BOOST": "boost software license|bsl 1 0",
+    "CC0": "cc0|creative commons zero|creativecommons org publicdomain zero",
+    "UNLICENSE": "unlicense",
+    **{family: names for family, (names, _) in _GNU.items()},
+    **{identifier: names for identifier, (names, _, _) in _NAMED.items()},
+    **{_cc_name(elements): _cc_pattern(elements) for elements in reversed(_CC_TERMS)},
+}
 
 
 def _version(number: str) -> str:
-    """A version number right after a licence's name or the word "version". A final ".0" may be left out."""
+    """A final ".0" may be left out."""
     major, minor = number.split(".")
-    common = "version|license|[al]?gpl|apache|mpl|epl|by|attribution"
-    names = "|".join([common, *_CC_ELEMENTS.values(), *map(str.lower, _NAMED)])
-    return f"(?: (?:{names}) | v ?|gplv){major} " + (r"(?![1-9] )" if minor == "0" else f"{minor} ")
+    return f"(?:version |v ?)?{major}" + ("(?: 0|(?! [1-9] ))" if minor == "0" else f" {minor}")
 
 
-# These say more about a licence in the same sentence, and nothing on their own: "sooner or later" is no legal language.
-QUALIFIERS = {
+_QUALIFIERS = {
     **{f"V{number}": _version(number) for number in ("1.0", "1.1", "1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")},
-    "OR_LATER": " (?:any|or) later ",
+    "OR_LATER": "(?:any|or) later",
 }
 
-# Identifier -> pattern. A long sentence may hold several, such as a grant, its version and "or any later version".
-SENTENCES = {
-    "COPYRIGHT": r" copyright (?:c |copyright )?(?:19|20)\d\d ",
-    "RIGHTS_RESERVED": " (?:all rights reserved|alle rechte vorbehalten|derechos reservados|tous droits réservés) ",
-    "APACHE": f"{_granted('apache')}|{_titled('apache license')}",
-    "MIT": _granted("mit"),
-    "ISC": _granted("isc"),
-    "BSD-2": _granted("bsd 2 clause|2 clause bsd|simplified bsd"),
-    "BSD-3": _granted("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
-    "MPL": _granted("mozilla public license|mpl"),
-    "EPL": _granted("eclipse public license|epl"),
-    "BOOST": _granted("boost software license"),
-    "CC0": _granted("cc0|creative commons zero") + "| creativecommons org publicdomain zero ",
-    "UNLICENSE": _granted("unlicense") + "| this is free and unencumbered software ",
-    **{family: f"{_granted(name)}|{_titled(name)}" for family, (name, _) in _GNU.items()},
-    **{identifier: _granted(names) for identifier, (names, _, _) in _NAMED.items()},
-    **{_cc_name(elements): _cc_pattern(elements) for elements in _CC_TERMS},
-    **QUALIFIERS,
-    "PUBLIC_DOMAIN": "(?<! not) (?:released into|dedicated to|placed in|placed into|work is in) the public domain ",
-    "MIT_PERMISSION": " permission is hereby granted free of charge to any person obtaining a copy of this software ",
-    "MIT_NOTICE": " the above copyright notice and this permission notice shall be included in all copies ",
-    "ISC_PERMISSION": " use copy modify and(?: or)? distribute this software for any purpose with or without fee ",
-    "BSD_PERMISSION": " redistribution and use in source and binary forms with or without modification are permitted ",
-    "BSD_SOURCE": " redistributions of source code must retain the above copyright notice ",
-    "BSD_BINARY": " redistributions in binary form must reproduce the above copyright notice ",
-    "BSD_ADVERTISING": " all advertising materials mentioning features or use of this software must display ",
-    "BSD_ENDORSEMENT": " be used to endorse or promote products derived from this software ",
-    "NO_WARRANTY": " without (?:any )?warrant(?:y|ies) | warranties .{0,200}are disclaimed ",
+# Identifier -> pattern, for the parts of a statement, such as a name, its version and "or any later version".
+SENTENCES = {**{identifier: any_of(wordings) for identifier, wordings in _FIXED.items()}, **_NAMES, **_QUALIFIERS}
+
+_WORDINGS = [wording for wordings in _FIXED.values() for wording in wordings]
+_NAME, _LEAD = any_of(_NAMES.values()), f"(?:(?:{_LEAD_IN}) )*+"
+_MEANT = rf"$|(?:(?:software )?licenses?|style|terms|version|v|v?\d|(?:or |and )?{_LEAD}{_NAME}) "
+_CLEAR_NAME = f"(?!(?:{_AMBIGUOUS}) (?!{_MEANT})){_NAME}"
+
+
+def _listing(name: str) -> str:
+    return f"{_LEAD}{name} (?:{any_of([name, *_QUALIFIERS.values(), _FILLERS, _LEAD_IN])} )*+"
+
+
+# The forms in which a text states its own terms. A name anywhere else is only a mention. The earliest match counts,
+# so a denial uses up its grant and leaves the names after it unclaimed.
+STATEMENTS = (
+    rf"{_DENIAL}(?:{any_of(_GRANTS)}|released|dedicated|placed) ",
+    f"{any_of(_WORDINGS)} ",
+    f"{any_of(_GRANTS)} {_listing(_CLEAR_NAME)}",
+    f"(?:{any_of(_LABELS)} |(?=creativecommons org )){_listing(_NAME)}",
+    # The title of a licence's own text, with its version and date.
+    rf"{_NAME}(?: license)?(?<=license) version \d (?:\d )?(?=(?:\d+ )?(?:january|february|june|november) \d{{4}} )",
+)
+
+# Respellings of a normalised sentence: "gplv3" becomes "gpl 3", and "version 2 of the gpl" becomes "gpl version 2".
+RESPELLINGS = {
+    r"(gpl|apache|mpl|epl)v?(\d) ": "$1 $2 ",
+    rf" (version \d(?: \d)?(?: or later)?) of {_LEAD}({_NAME}) ": " $2 $1 ",
 }
 
 
+def _keywords(patterns: Iterable[str]) -> tuple[str, ...]:
+    """Enough words for every pattern to hold one outside its groups, and those that normalisation respells."""
+    keywords = ["licen", "©"]
+    for pattern in patterns:
+        required = re.sub(r"\([^()]*\)\??|\\\w", " ", pattern)
+        if not any(keyword in required for keyword in keywords):
+            keywords.append(max(required.split(), key=len))
+    return tuple(keywords)
+
+
+# A sentence with none of these holds no statement, and is not looked at further.
+KEYWORDS = _keywords([*_WORDINGS, *_GRANTS, *_LABELS, "creativecommons org"])
+
+
 def _versions(sentence: str, name: str, terms: str, *numbers: str) -> list[Rule]:
     """A rule for each version of a licence, then one for a grant that names no version."""
     return [*(Rule(f"{name}-{n}", terms, (sentence, f"V{n}")) for n in numbers), Rule(name, terms, (sentence,))]
 
 
-def _gnu_versions(version_first: bool) -> list[Rule]:
+def _gnu_versions() -> list[Rule]:
     """For each version of each GNU licence, a rule that admits later versions and then one that does not."""
     rules = []
     for family, (_, numbers) in _GNU.items():
         for number in numbers:
-            grant = (f"V{number}", family) if version_first else (family, f"V{number}")
-            rules.append(Rule(f"{family}-{number}-or-later", "copyleft", (*grant, "OR_LATER")))
-            rules.append(Rule(f"{family}-{number}-only", "copyleft", grant))
+            rules.append(Rule(f"{family}-{number}-or-later", "copyleft", (family, f"V{number}", "OR_LATER")))
+            rules.append(Rule(f"{family}-{number}-only", "copyleft", (family, f"V{number}")))
     return rules
 
 
@@ -158,7 +208,7 @@ _BSD = ("BSD_PERMISSION", "BSD_SOURCE", "BSD_BINARY")
 
 # Rules are tried in this order and use up the sentences that they match, so longer ones come before their beginnings.
 RULES = (
-    *_gnu_versions(version_first=False),
+    *_gnu_versions(),
     *_versions("MPL", "MPL", "copyleft", "1.1", "2.0"),
     *_versions("EPL", "EPL", "copyleft", "1.0", "2.0"),
     *(
@@ -175,15 +225,16 @@ RULES = (
     Rule("BSD-3-Clause", "permissive", ("BSD-3",)),
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("BSD-2-Clause", "permissive", ("BSD-2",)),
-    Rule("ISC", "permissive", ("ISC_PERMISSION",)),
+    Rule("ISC", "permissive", ("ISC_PERMISSION", "ISC_NOTICE")),
+    Rule("0BSD", "permissive", ("ISC_PERMISSION",)),
+    Rule("PSF-2.0", "permissive", ("PSF_AGREEMENT",)),
     Rule("ISC", "permissive", ("ISC",)),
     *(rule for name, (_, terms, numbers) in _NAMED.items() for rule in _versions(name, name, terms, *numbers)),
-    # "Version 2 of the GPL" has its version first, so it must wait until the other licences have taken theirs.
-    *_gnu_versions(version_first=True),
     *(Rule(family, "copyleft", (family,)) for family in _GNU),
     Rule("BSL-1.0", "permissive", ("BOOST",)),
     Rule("CC0-1.0", "public_domain", ("CC0",)),
     Rule("Unlicense", "public_domain", ("UNLICENSE",)),
+    Rule("Unlicense", "public_domain", ("UNENCUMBERED",)),
     Rule("Public-Domain", "public_domain", ("PUBLIC_DOMAIN",), fallback=True),
     Rule("All-Rights-Reserved", "proprietary", ("RIGHTS_RESERVED",), fallback=True),
 )

@@ -7,14 +7,15 @@ then matched against the text's sequence of identifiers. The scan reads each tex
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftferry.llm.license_rules import KEYWORDS, QUALIFIERS, RULES, SENTENCES, TERMS, Rule
+from giftferry.functions.columns import classify
+from giftferry.llm.license_rules import KEYWORDS, RESPELLINGS, RULES, SENTENCES, STATEMENTS, TERMS, Rule, any_of
 from giftferry.llm.tasks import text_of
 
 # A sentence ends at a stop before white space, or at a line with nothing but comment marks. "v. 2.0", initials and
@@ -39,23 +40,19 @@ def _normalised(sentence: Column) -> Column:
     spelled = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
     spelled = F.replace(spelled, F.lit("©"), F.lit(" copyright "))
     spelled = F.regexp_replace(spelled, r"\+(?<=\d\+)", " or later ")
-    return F.regexp_replace(F.concat(F.lit(" "), spelled, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    spelled = F.regexp_replace(F.concat(F.lit(" "), spelled, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    for pattern, replacement in RESPELLINGS.items():
+        spelled = F.regexp_replace(spelled, pattern, replacement)
+    return spelled
 
 
-def _identifiers(sentence: Column, known: Mapping[str, str], qualifiers: Collection[str]) -> Column:
-    """The identifiers of a normalised sentence, unless all of them are ``qualifiers``.
-
-    They are ordered by where they end, since the grants of "under Apache 2.0 or MIT" begin at the same word.
-    """
-    places = F.array(*(F.length(F.regexp_extract(sentence, f"^.*?(?:{pattern})", 0)) for pattern in known.values()))
-    placed = F.zip_with(places, F.lit(list(known)), lambda at, name: F.when(at > 0, F.struct(at, name.alias("name"))))
+def _identifiers(sentence: Column, statements: Sequence[str], known: Mapping[str, str]) -> Column:
+    """The identifiers of all parts of all statements in a normalised sentence, in their order."""
+    stated = F.regexp_extract_all(sentence, F.lit(f"(?<= ){any_of(statements)}"), 0)
+    parts = F.regexp_extract_all(F.array_join(stated, "; "), F.lit(f"(?<![^ ]){any_of(known.values())}(?= )"), 0)
+    names = F.transform(parts, lambda part: classify((part.rlike(f"^(?:{form})$"), n) for n, form in known.items()))
     otherwise = F.array(F.when(sentence.rlike(" licensed? "), UNKNOWN).otherwise(_OTHER))
-    in_order = F.sort_array(F.filter(placed, F.isnotnull))["name"]
-
-    def unless_only_qualifiers(names: Column) -> Column:
-        return F.when(F.exists(names, lambda name: ~name.isin(list(qualifiers))), names).otherwise(otherwise)
-
-    return _with(in_order, unless_only_qualifiers)
+    return _with(names, lambda found: F.when(F.size(found) > 0, found).otherwise(otherwise))
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -85,19 +82,20 @@ def scan_licenses(
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
     keywords: Sequence[str] = KEYWORDS,
-    qualifiers: Collection[str] = tuple(QUALIFIERS),
+    statements: Sequence[str] = STATEMENTS,
 ) -> DataFrame:
     """Add the struct ``into``: the sorted ``licenses`` of the whole text, their ``terms`` and the ``sentences`` found.
 
     ``terms`` is the most restrictive of ``TERMS`` among the licences. Without any, it is ``unknown`` if there are legal
     sentences that no rule explains, and ``none`` otherwise, as for a null or empty text. A licence that is stated
-    twice is listed once. Every one of ``sentences`` must contain one of the lower-case ``keywords``, and those
-    among ``qualifiers``, such as versions, count only beside another.
+    twice is listed once. ``sentences`` count only within ``statements``, each of which must contain one of the
+    lower-case ``keywords``. Rows are independent, so repeated ones and an empty table pass through. A very long text is
+    scanned whole, in time and memory in proportion to its length.
     """
     text, nothing = text_of(text_column), F.array().cast("array<string>")
 
     def identify(sentence: Column) -> Column:
-        known = _with(_normalised(sentence), lambda normalised: _identifiers(normalised, sentences, qualifiers))
+        known = _with(_normalised(sentence), lambda normalised: _identifiers(normalised, statements, sentences))
         return F.when(_has_keyword(sentence, keywords), known).otherwise(F.array(F.lit(_OTHER)))
 
     def finding(licenses: Column, terms: Column, found: Column) -> Column:

@@ -1,9 +1,12 @@
 """The notices here use the public wording of their licences; the names and years in them are made up."""
 
+import random
+
 import pytest
+import regex
 
-from giftferry.llm.license_rules import RULES, SENTENCES
-from giftferry.llm.licenses import scan_licenses
+from giftferry.llm.license_rules import RESPELLINGS, RULES, SENTENCES, STATEMENTS, any_of
+from giftferry.llm.licenses import SENTENCE_END, scan_licenses
 from giftferry.llm.queries import license_findings
 from tests.llm.support import documents
 from tests.support import assert_same_rows, read_rows, sample_dir
@@ -81,6 +84,27 @@ CASES = {
     "Licensed under the Example License 2.0.": ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "The Apache License is popular.": ([], "unknown"),
+    "This text is governed by CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+    "This file is covered by the GPL.": (["GPL"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0-only OR GPL-3.0-only": (["GPL-2.0-only", "GPL-3.0-only"], "copyleft"),
+    "SPDX-License-Identifier: Apache-2.0 OR GPL-2.0": (["Apache-2.0", "GPL-2.0-only"], "copyleft"),
+    "SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception) OR MIT\nint x;": (["Apache-2.0", "MIT"], "permissive"),
+    "Licensed under the terms and conditions of either the Apache License, Version 2.0, or the Mozilla Public License,"
+    " Version 2.0, or, at your option, the GNU GPL v3.": (["Apache-2.0", "GPL-3.0-only", "MPL-2.0"], "copyleft"),
+    "This book was published under contract with MIT Press. All rights reserved.": (
+        ["All-Rights-Reserved"],
+        "proprietary",
+    ),
+    "Funding was provided under a grant from MIT.": ([], "none"),
+    "It was published under the MIT Press imprint.": ([], "none"),
+    "It isn't licensed under the MIT License.": ([], "unknown"),
+    "It may not be freely distributed under the GPL, and was never placed in the public domain.": ([], "none"),
+    "Licensed under the MIT License, which is distinct from the GPL.": (["MIT"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou have permission to link or combine any covered work"
+    " with a work licensed under version 3 of the GNU Affero General Public License.": (["GPL-3.0-only"], "copyleft"),
+    "1. This LICENSE AGREEMENT is between the Python Software Foundation and you. It does not govern material that was"
+    " previously distributed under the GNU General Public License.": (["PSF-2.0"], "permissive"),
+    "Licensed under " + "the " * 30_000 + "MIT License": (["MIT"], "permissive"),
     "Some words. " * 30_000 + "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "under " * 30_000: ([], "none"),
 }
@@ -96,6 +120,42 @@ def test_notice(findings, case):
     assert findings[case][:2] == list(CASES.values())[case]
 
 
+def plain_licenses(text):
+    """The scan in plain Python, without any keyword to pass."""
+    sequence = ""
+    for sentence in regex.split(SENTENCE_END, text):
+        spelled = sentence.lower().replace("licenc", "licens").replace("©", " copyright ")
+        spelled = regex.sub(r"[^\p{L}\p{N}]+", " ", regex.sub(r"(?<=\d)\+", " or later ", f" {spelled} "))
+        for pattern, replacement in RESPELLINGS.items():
+            spelled = regex.sub(pattern, replacement.replace("$", "\\"), spelled)
+        found = ""
+        for rest in regex.findall(f"(?<= ){any_of(STATEMENTS)}", spelled):
+            while rest:
+                matches = ((name, regex.match(f"(?:{form}) ", rest)) for name, form in SENTENCES.items())
+                name, match = next((pair for pair in matches if pair[1]), (None, regex.match(r"\S+ ", rest)))
+                found, rest = found + (f"<{name}>" if name else ""), rest[match.end() :]
+        sequence += found or "."
+    licenses = set()
+    for rule in RULES:
+        if (run := f"<{'><'.join(rule.sentences)}>") in sequence and not (rule.fallback and licenses):
+            sequence = sequence.replace(run, ".")
+            licenses.add(rule.license)
+    return sorted(licenses)
+
+
+def test_spliced_notices_match_plain_python_and_the_keywords_change_nothing(spark):
+    rng, notices = random.Random(10), [text.split(" ") for text in CASES if text and len(text) < 2000]
+
+    def fragment():
+        words = rng.choice(notices)
+        return " ".join(words[rng.choice([0, rng.randrange(len(words))]) :])
+
+    texts = [" ".join(fragment() for _ in range(rng.randint(1, 3))) for _ in range(400)]
+    both = scan_licenses(scan_licenses(documents(spark, enumerate(texts))), into="ungated", keywords=[""]).collect()
+    assert [row.license for row in both] == [row.ungated for row in both]
+    assert [row.license.licenses for row in both] == [plain_licenses(row.text) for row in both]
+
+
 def test_sentences_are_reported_in_order(findings):
     assert findings[list(CASES).index(MIT)].sentences == ["COPYRIGHT", "MIT_PERMISSION", "MIT_NOTICE"]
 
