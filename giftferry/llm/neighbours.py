@@ -1,5 +1,8 @@
 """Nearest neighbours by inner product: one small-world graph per shard, with the shards' results merged.
 
+Vectors are dealt to cells by direction, and a cell to as many shards as it fills. A query visits only its nearest
+cells. How many, and how wide a search of a graph must be, is measured against brute force.
+
 Vectors that are null, empty or zero, or that hold a null or non-finite component, and rows without an id, take no
 part. Vectors of different lengths are never compared. Repeated rows count once.
 """
@@ -7,6 +10,7 @@ part. Vectors of different lengths are never compared. Repeated rows count once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +19,38 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import as_column
 from giftferry.llm.hnsw import BATCH, build_graph, search_graph
-from giftferry.llm.ragged import offsets_of, ranges, row_numbers, run_offsets, unpack
-from giftferry.llm.tasks import stage
+from giftferry.llm.ragged import as_lists, offsets_of, ranges, row_numbers, run_offsets, unpack
+from giftferry.llm.spherical_kmeans import fit_centroids, nearest_cells, read_vectors
+from giftferry.llm.tasks import share, stage
 from giftferry.operators.lookups import lookup
 
 # Picks the nodes worth scoring, given a shard's scaled vectors, its layers and a batch of scaled queries.
 Finder = Callable[[np.ndarray, list[np.ndarray], np.ndarray], np.ndarray]
 
 _INDEX = (
-    "dims int, shard long, slots long, vectors binary, copies binary, ids binary, layer_sizes binary, layers binary"
+    "dims int, cell long, shard long, centre binary, slots long,"
+    " vectors binary, copies binary, ids binary, layer_sizes binary, layers binary"
 )
+_CELL = ["dims", "cell"]
+# Cells are made a little smaller than shards, so that few of them need two.
+CELL_FILL = 0.8
+# Beyond this beam, comparing with every vector of a shard is cheaper than walking its graph.
+WIDEST_BEAM = 2048
+
+
+@dataclass(frozen=True)
+class Effort:
+    """A query visits its ``cells`` nearest cells and walks their graphs with a ``beam``.
+
+    None stands for all cells, and for comparing with every vector. ``recall`` is what was measured with both.
+    """
+
+    cells: int | None = None
+    beam: int | None = 128
+    recall: float | None = None
+
+
+BRUTE_FORCE = Effort(beam=None)
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -34,12 +60,12 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.withColumn("dims", F.size("vector"))
 
 
-def _dealt(rows: DataFrame, into: str, part_rows: int, min_parts: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows in parts of about ``part_rows`` at most, and the number of ``parts`` per vector length."""
-    needed = F.greatest(F.ceil(F.count("*") / part_rows), F.lit(min_parts))
-    parts = stage(rows.groupBy("dims").agg(needed.alias("parts")))
+def _dealt(rows: DataFrame, into: str, part_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each cell's rows in parts of about ``part_rows`` at most, and the number of ``parts`` per cell."""
+    rows = stage(rows)
+    parts = rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     part = F.pmod(F.xxhash64("id", "vector"), "parts")
-    return lookup(rows.distinct(), parts, "dims").withColumn(into, part).drop("parts"), parts
+    return lookup(rows, parts, _CELL).withColumn(into, part).drop("parts"), parts
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -51,19 +77,31 @@ def build_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_rows: int = 10_000,
-    min_shards: int = 4,
+    min_cells: int = 4,
+    sample_per_cell: int = 256,
     links: int = 16,
     beam: int = 64,
     path: str | None = None,
 ) -> DataFrame:
     """Index every usable vector and write the index, one row per shard, at ``path`` or in the scratch folder.
 
-    Distinct rows are dealt by id and vector together, so no id, vector or row that repeats can crowd one shard.
+    The cells are fitted on about ``sample_per_cell`` vectors each. Their distinct rows are dealt to shards by id and
+    vector together, so no id, vector or row that repeats can crowd one.
     Within a shard, copies of a vector share one node.
     ``links`` is the number of neighbours that a new node gets, out of the ``beam`` best that a search finds.
     """
     if not 2 <= links <= beam:
         raise ValueError("links must be at least 2 and at most the beam")
+    draw = F.shiftrightunsigned(F.xxhash64("vector", "id"), 11) / 2.0**53
+    usable = stage(_usable(vectors, id_column, vector_column).distinct().withColumn("draw", draw))
+    n_rows, width = usable.selectExpr("count(*)", "coalesce(max(dims), 1)").first()
+    n_cells = max(min_cells, round(n_rows / (CELL_FILL * shard_rows)))
+    fitted = fit_centroids(usable, n_rows, width, n_cells, max_cosine=0.95, per_cell=sample_per_cell, rounds=2)
+    centroids = share(vectors.sparkSession, fitted)
+
+    @F.arrow_udf("long")
+    def cell_of(column: pa.Array) -> pa.Array:
+        return pa.array(nearest_cells(read_vectors(column, width)[0], centroids.value))
 
     def build(rows: pa.Table) -> pa.Table:
         distinct, inverse = np.unique(_matrix(rows), axis=0, return_inverse=True)
@@ -71,6 +109,7 @@ def build_index(
         nodes, ids = np.unique([np.argsort(shuffled)[inverse], rows["id"].to_numpy()], axis=1)
         layers = build_graph(distinct[shuffled] / np.abs(distinct).max(), links, beam)
         arrays = {
+            "centre": centroids.value[rows["cell"][0].as_py(), : distinct.shape[1]],
             "vectors": distinct[shuffled],
             "copies": np.bincount(nodes),
             "ids": ids,
@@ -78,18 +117,18 @@ def build_index(
             "layers": np.concatenate(layers),
         }
         packed = {name: [values.tobytes()] for name, values in arrays.items()}
-        return pa.table({"dims": rows["dims"][:1], "shard": rows["shard"][:1], "slots": [2 * links], **packed})
+        return pa.table({**{name: rows[name][:1] for name in (*_CELL, "shard")}, "slots": [2 * links], **packed})
 
-    sharded, _ = _dealt(_usable(vectors, id_column, vector_column), "shard", shard_rows, min_shards)
-    return stage(sharded.groupBy("dims", "shard").applyInArrow(build, _INDEX), path, large_rows=True)
+    sharded, _ = _dealt(usable.drop("draw").withColumn("cell", cell_of("vector")), "shard", shard_rows)
+    return stage(sharded.groupBy(*_CELL, "shard").applyInArrow(build, _INDEX), path, large_rows=True)
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, skip_own_id: bool, find: Finder) -> pa.Table:
     """Each query's best ``k`` ids among the nodes that ``find`` picks, scored on the original vectors."""
-    results = [pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()]
+    results = [pa.schema(dict.fromkeys(("query_id", "turn", "id"), pa.int64()) | {"score": pa.float64()}).empty_table()]
     if not len(shard) or not len(queries):
         return results[0]
-    asked, query_ids = _matrix(queries), queries["id"].to_numpy()
+    asked, query_ids, turns = _matrix(queries), queries["id"].to_numpy(), queries["turn"].to_numpy().astype(np.int64)
     vectors = unpack(shard["vectors"], np.float64)[0].reshape(-1, asked.shape[1])
     copies, ids, layer_sizes = (unpack(shard[name], np.int64)[0] for name in ("copies", "ids", "layer_sizes"))
     slots = unpack(shard["layers"], np.int32)[0].reshape(-1, shard["slots"][0].as_py())
@@ -109,26 +148,39 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, skip_own_id: bool,
             order = order[found[order] != query_ids[query[order]]]
         offsets = run_offsets(query[order])
         best = order[np.arange(len(order)) - offsets[row_numbers(offsets)] < k]
-        results.append(pa.table({"query_id": query_ids[query[best]], "id": found[best], "score": scores[best]}))
+        columns = [query_ids[query[best]], turns[query[best]], found[best], scores[best]]
+        results.append(pa.table(columns, schema=results[0].schema))
     return pa.concat_tables(results)
 
 
-def search_index(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-    skip_own_id: bool = True,
-    beam: int | None = 128,
-    block_rows: int = 20_000,
-) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, the neighbour's id and its exact ``score``.
+def _visits(index: DataFrame, queries: DataFrame, k: int, n_cells: int | None) -> DataFrame:
+    """A row per query and ``cell`` to visit, nearest first by ``turn``. It visits more if that many hold too few."""
+    cells = index.groupBy(*_CELL).agg(F.expr("sum(length(ids)) div 8 AS size"), F.first("centre").alias("centre"))
+    # Per vector length there is at most one row for each of a bounded number of centroids.
+    table, routes = cells.toArrow().sort_by("cell"), {}
+    for dims in table["dims"].unique().to_pylist():
+        own = table.filter(table["dims"].to_numpy() == dims)
+        routes[dims] = own["cell"].to_numpy(), own["size"].to_numpy(), unpack(own["centre"], float)[0].reshape(-1, dims)
+    shared = share(index.sparkSession, routes)
 
-    Ties go to the lower id. Queries that share an id count as one. They visit every shard in blocks of about
-    ``block_rows``, so neither side is broadcast. A wider ``beam`` raises recall, and ``None`` compares with every
-    vector instead of walking the graphs, which gives the truth to measure ``recall`` against.
-    """
+    @F.arrow_udf("array<long>")
+    def nearest(column: pa.Array) -> pa.Array:
+        chosen = []
+        for vector in column.to_numpy(zero_copy_only=False):
+            numbers, sizes, centres = shared.value[len(vector)]
+            order = np.argsort(centres @ (vector / -np.abs(vector).max()), kind="stable")
+            enough = sizes[order].cumsum().searchsorted(k + 1) + 1
+            chosen.append(numbers[order[: max(n_cells or len(order), enough)]])
+        return as_lists(np.concatenate([np.zeros(0, np.int64), *chosen]), offsets_of(list(map(len, chosen))))
+
+    comparable = queries.where(F.col("dims").isin(list(routes)))
+    return comparable.select("*", F.posexplode(nearest("vector")).alias("turn", "cell"))
+
+
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool, effort: Effort, block_rows: int
+) -> DataFrame:
+    beam = effort.beam
 
     def find(vectors: np.ndarray, layers: list[np.ndarray], batch: np.ndarray) -> np.ndarray:
         if beam is not None:
@@ -140,17 +192,69 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, skip_own_id, find)
 
-    blocks, n_blocks = _dealt(_usable(queries, id_column, vector_column), "block", block_rows)
-    n_shards = index.groupBy("dims").agg((F.max("shard") + 1).alias("parts"))
+    blocks, n_blocks = _dealt(_visits(index, queries, k, effort.cells), "block", block_rows)
+    n_shards = index.groupBy(*_CELL).agg((F.max("shard") + 1).alias("parts"))
     every_part = F.explode(F.expr("sequence(0, parts - 1)"))
-    hosts = lookup(index, n_blocks, "dims", "inner").withColumn("block", every_part)
-    guests = lookup(blocks, n_shards, "dims", "inner").withColumn("shard", every_part)
-    visits = hosts.groupBy("dims", "shard", "block").cogroup(guests.groupBy("dims", "shard", "block"))
-    found = visits.applyInArrow(search, "query_id long, id long, score double")
-
+    hosts = lookup(index, n_blocks, _CELL, "inner").withColumn("block", every_part)
+    guests = lookup(blocks, n_shards, _CELL, "inner").withColumn("shard", every_part)
+    visits = hosts.groupBy(*_CELL, "shard", "block").cogroup(guests.groupBy(*_CELL, "shard", "block"))
+    found = visits.applyInArrow(search, "query_id long, turn long, id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k).distinct()
-    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    return found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+
+
+def measure_effort(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    skip_own_id: bool = True,
+    min_recall: float = 0.93,
+    sample_size: int = 128,
+) -> Effort:
+    """An effort with which ``sample_size`` of the queries reach ``min_recall`` against brute force.
+
+    The true neighbours show how many cells it takes to lose no more than half of what may be lost. The beam is then
+    doubled until the rest is found too.
+    """
+    usable = _usable(queries, id_column, vector_column).distinct()
+    sample = stage(usable.orderBy(F.xxhash64("id", "vector")).limit(sample_size))
+
+    def turns_of_neighbours(effort: Effort) -> dict[tuple[int, int], int]:
+        found = _search(index, sample, k, skip_own_id, effort, sample_size).collect()
+        return {(row.query_id, row.id): row.turn for row in found}
+
+    truth = turns_of_neighbours(BRUTE_FORCE)
+    if not truth:
+        return Effort(recall=1.0)
+    effort = Effort(cells=int(np.quantile(list(truth.values()), (1 + min_recall) / 2, method="higher")) + 1)
+    while True:
+        effort = replace(effort, recall=len(truth.keys() & turns_of_neighbours(effort)) / len(truth))
+        if effort.recall >= min_recall or effort.beam is None:
+            return effort
+        effort = replace(effort, beam=2 * effort.beam if effort.beam < WIDEST_BEAM else None)
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    skip_own_id: bool = True,
+    effort: Effort | None = None,
+    block_rows: int = 20_000,
+) -> DataFrame:
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, the neighbour's id and its exact ``score``.
+
+    Ties go to the lower id. Queries that share an id count as one. They visit shards in blocks of about
+    ``block_rows``, so neither side is broadcast. Unless an ``effort`` is given, ``measure_effort`` finds it. Without
+    queries, or with an empty index, the result is empty.
+    """
+    effort = effort or measure_effort(index, queries, k, id_column, vector_column, skip_own_id)
+    ranked = _search(index, _usable(queries, id_column, vector_column).distinct(), k, skip_own_id, effort, block_rows)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score").distinct()
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:

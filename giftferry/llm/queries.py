@@ -50,9 +50,11 @@ def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame
 
 
 def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others with the largest inner product that the index finds."""
+    """For every twentieth vector, the 20 others with the largest inner product found, and the measured recall."""
     embeddings = read_table(spark, corpus_dir, "embeddings")
-    return neighbours.search_index(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+    index, queries = neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    effort = neighbours.measure_effort(index, queries, k=20)
+    return neighbours.search_index(index, queries, k=20, effort=effort).withColumn("recall", F.lit(effort.recall))
 
 
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftferry.llm.hnsw import build_graph, search_graph
-from giftferry.llm.neighbours import build_index, recall, search_index
+from giftferry.llm.neighbours import BRUTE_FORCE, Effort, build_index, measure_effort, recall, search_index
 from giftferry.llm.queries import nearest_embeddings
 from tests.support import frame, read_rows, sample_dir, values
 
@@ -53,9 +53,10 @@ def test_a_third_of_the_rows_being_one_vector(spark, tmp_path):
     build_index(table, shard_rows=200, path=str(tmp_path / "index"))
     index, queries = spark.read.parquet(str(tmp_path / "index")), table.where("vec_id < 40")
     found = search_index(index, queries, k=5, block_rows=15)
-    assert index.count() == 5
+    sizes = values(index.selectExpr("length(ids) div 8 AS n_rows"), "n_rows")
+    assert sum(sizes) == 900 and len(sizes) >= 5 and max(sizes) < 250
     assert values(found.where("query_id = 6"), "vec_id") == [0, 3, 9, 12, 15]
-    assert recall(found, search_index(index, queries, k=5, beam=None)) >= 0.9
+    assert recall(found, search_index(index, queries, k=5, effort=BRUTE_FORCE)) >= 0.9
 
 
 @pytest.mark.parametrize("same_vector, n_distinct", [(False, 900), (True, 601)])
@@ -69,6 +70,23 @@ def test_a_third_of_the_rows_having_one_id_do_not_crowd_a_shard(spark, same_vect
     assert max(sizes) < 150
 
 
+def test_the_beam_is_widened_until_a_poor_graph_reaches_the_recall(spark):
+    table = vectors(spark, enumerate(cloud("uniform", n=3000, dims=256).tolist()))
+    index, queries = build_index(table, min_cells=1, links=4, beam=8), table.where("vec_id < 200")
+    truth, effort = search_index(index, queries, k=10, effort=BRUTE_FORCE), measure_effort(index, queries, k=10)
+    narrow, measured = (recall(search_index(index, queries, k=10, effort=e), truth) for e in (Effort(), effort))
+    assert narrow < 0.9 <= measured == pytest.approx(effort.recall, abs=0.03)
+
+
+def test_a_query_visits_a_smaller_share_of_a_larger_index(spark):
+    def share_visited(n):
+        table = vectors(spark, enumerate(cloud("uniform", n, dims=6).tolist()))
+        index = build_index(table, shard_rows=150, links=4, beam=8)
+        return measure_effort(index, table, k=5).cells / index.select("cell").distinct().count()
+
+    assert share_visited(8000) < share_visited(1000) / 2
+
+
 def test_empty_table(spark):
     empty, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
     assert search_index(build_index(empty), one, k=3).collect() == []
@@ -78,7 +96,7 @@ def test_empty_table(spark):
 def test_sample_corpus(spark):
     folder = sample_dir("sf0.1")
     points = {row["vec_id"]: np.array(row["embedding"]) for row in read_rows(folder / "embeddings.parquet")}
-    found, truth = values(nearest_embeddings(spark, str(folder))), set()
+    found, truth = values(nearest_embeddings(spark, str(folder)).where("recall >= 0.9").drop("recall")), set()
     for query in (vec_id for vec_id in points if vec_id % 20 == 0):
         nearest = sorted((-points[query] @ point, other) for other, point in points.items() if other != query)
         truth |= {(query, other) for _, other in nearest[:20]}
