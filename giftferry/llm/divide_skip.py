@@ -1,7 +1,9 @@
 """T-occurrence search in the inverted lists of one block of sets.
 
 The algorithms are MergeSkip and DivideSkip from Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
-Approximate String Searches" (ICDE 2008).
+Approximate String Searches" (ICDE 2008). Before a merge, sets that certainly differ too much are ruled out all at once
+by their bitmaps (Sandes, Teodoro and Melo, 2020). Among filled-in copies of one form, whose lists are all long, that is
+nearly every set.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from giftferry.llm.ragged import offsets_of, row_numbers
 
 # The cost of probing a list relative to merging it. The lower it is, the more lists count as long.
 PROBE_COST = 0.0085
+# The length of the bitmaps, per element of a set of average size.
+BITS_PER_ELEMENT = 2
 
 
 def merge_skip(
@@ -58,6 +62,17 @@ class InvertedLists:
         self._entries = np.sort(self._lists * self._count + row_numbers(self._set_offsets))
         self._postings = memoryview(self._entries % self._count)
 
+        self._sizes = np.diff(self._set_offsets)
+        self._bitmaps = np.zeros((self._count, math.ceil(BITS_PER_ELEMENT * self._sizes.mean() / 64)), np.uint64)
+        words = row_numbers(self._set_offsets), (self._lists >> 6) % self._bitmaps.shape[1]
+        bits = np.uint64(1) << (self._lists & 63).astype(np.uint64)
+        np.bitwise_xor.at(self._bitmaps.reshape(-1), np.ravel_multi_index(words, self._bitmaps.shape), bits)
+
+    def _most_shared(self, query: int, others: np.ndarray) -> np.ndarray:
+        """Each element flips one bit, so two sets differ in at least as many elements as their bitmaps do in bits."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[query]).sum(axis=1, dtype=np.int64)
+        return (self._sizes[others] + self._sizes[query] - differing) // 2
+
     def divide_skip(self, query: int, needed: np.ndarray, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """Each wanted set ``s`` that shares ``needed[s]`` or more elements with set ``query``, and how many it shares.
 
@@ -65,7 +80,10 @@ class InvertedLists:
         """
         lists = self._lists[self._set_offsets[query] : self._set_offsets[query + 1]]
         lists = lists[self._lengths[lists] > 1]
-        threshold = int(needed[np.frombuffer(wanted, bool)].min(initial=len(lists) + 1))
+        is_wanted = np.frombuffer(wanted, bool)
+        others = np.flatnonzero(is_wanted)
+        is_wanted[others] = self._most_shared(query, others) >= needed[others]
+        threshold = int(needed[is_wanted].min(initial=len(lists) + 1))
         if len(lists) < threshold:
             return
         lists = lists[np.argsort(self._lengths[lists], kind="stable")]

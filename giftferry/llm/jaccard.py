@@ -295,6 +295,7 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, and A-Z is lower-cased. A text with fewer words than a shingle is one
     shingle. A text that is null or has no words, and a row without an id, link with nothing and are their own
     component. A similarity exactly at the threshold links. Rows that share an id are each judged by their own text.
+    An empty table gives an empty result. A very long text is compared whole, and weighs in its block by its shingles.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. Every pair of different texts in
     a group must then be compared, whereas the groups alone need about one comparison per member.

@@ -3,11 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from giftferry.llm import jaccard
+from giftferry.llm import divide_skip, jaccard
 from giftferry.llm.divide_skip import InvertedLists
 from giftferry.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from giftferry.llm.queries import near_duplicate_components
@@ -73,6 +74,24 @@ def test_groups_match_brute_force(spark, monkeypatch, similarity, sample_one_in)
     assert_same_rows(found.collect(), [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets])
 
 
+def test_filled_in_forms_are_not_all_merged_with_each_other(monkeypatch):
+    rng, pushes, push = random.Random(5), Counter(), divide_skip.heappush
+    form = prose(rng, 200, vocabulary=10**6).split()
+    texts = [" ".join(f"{w}-{rng.randrange(4)}" if n % 16 == 8 else w for n, w in enumerate(form)) for _ in range(1600)]
+
+    def search(n):
+        monkeypatch.setattr(divide_skip, "heappush", lambda *args: pushes.update([n]) or push(*args))
+        elements, offsets = jaccard.shingle_sets(pa.array(texts[:n]), 4)
+        roles = {"head": 0, "reach": 200, "asks": True, "answers": True}
+        rows = [{"doc": doc, "set": own, **roles} for doc, own in enumerate(np.split(elements, offsets[1:-1]))]
+        return [(link["a"], link["b"], 0, 0) for link in jaccard._search_block(rows, Similarity(4, 85), False)]
+
+    expected = all_links({n: shingles(text, 4) for n, text in enumerate(texts[:400])}, 85)
+    assert expected and components(range(400), search(400)) == components(range(400), expected)
+    links = search(1600)
+    assert pushes[1600] < 40 * len(links) < 40 * len(texts)
+
+
 def test_pairs_match_brute_force(spark):
     rows, first_with = tangled_corpus(), {}
     members = [(i, first_with.setdefault(s, i) if (s := shingles(text, 3)) else i) for i, text in rows]
