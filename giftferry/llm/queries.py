@@ -86,7 +86,7 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes. Its place among 25 (``grown_shard``) is left open."""
     docs = read_table(spark, corpus_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
     return assign_shards(docs, Sharding(shards=24)).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "cast(NULL AS int) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "group_is_cut"
     )
 
 

@@ -20,6 +20,8 @@ from giftferry.operators.ranking import shuffle_partitions
 
 ID_BITS = 24
 RANGES_PER_SHARD = 8
+# One task sorts a range, so there are enough of them to hold about this much each.
+RANGE_BYTES = 256 << 20
 # An overfull range is cut into at least so many pieces, from so many sampled keys per piece.
 MIN_PIECES = 32
 KEYS_PER_PIECE = 16
@@ -117,8 +119,8 @@ def _sample_splitters(records: DataFrame, ranges: _Ranges, pieces: np.ndarray, s
 def _plan_ranges(docs: DataFrame, sharding: Sharding) -> _Ranges:
     """Begin with one range and subdivide until none is overfull. Only keys and sizes are read more than once."""
     records = stage(docs.select(sharding.key.alias("key"), sharding.size.alias("size")))
-    n_tasks = max(sharding.shards * RANGES_PER_SHARD, shuffle_partitions(docs))
     ranges, passes = _Ranges.measure(records, np.zeros(0, np.int64)), 0
+    n_tasks = max(sharding.shards * RANGES_PER_SHARD, shuffle_partitions(docs), ranges.sizes.sum() // RANGE_BYTES)
     while (overfull := ranges.overfull(sharding, n_tasks)).any():
         pieces = np.maximum(ranges.sizes / ranges.sizes.sum() * n_tasks, MIN_PIECES).astype(np.int64) * overfull
         splitters = np.union1d(ranges.lowest[1:], _sample_splitters(records, ranges, pieces, seed=passes))
@@ -129,21 +131,27 @@ def _plan_ranges(docs: DataFrame, sharding: Sharding) -> _Ranges:
 def assign_shards(docs: DataFrame, sharding: Sharding) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, the record's position in its shard from 0, using one shuffle.
 
+    ``group_is_cut`` marks the records of a group that lies in several shards, as it was too large to keep whole.
     Null and empty texts form one group. Rows with the same text and id cannot be told apart, so they stay together,
-    each in a slot of its own. With very few or very large records, some shards stay empty.
+    each in a slot of its own. With very few or very large records, some shards stay empty: no record is
+    cut, however long. An empty table gives an empty result.
     """
     ranges = _plan_ranges(docs, sharding)
     middles = offsets_of(ranges.sizes)[:-1] + ranges.sizes / 2
     shards = (middles * sharding.shards / max(ranges.sizes.sum(), 1)).astype(np.int64)
     rows_before = offsets_of(ranges.rows)[:-1]
     first_slots = rows_before - rows_before[shards.searchsorted(shards)]
+    next_groups = ranges.lowest[1:] >> ID_BITS
+    cut_groups = np.unique(next_groups[(next_groups == ranges.highest[:-1] >> ID_BITS) & (np.diff(shards) > 0)])
 
     key, number = unused_name(docs, "key"), unused_name(docs, "range")
     tables = {number: np.arange(len(shards)), "shard": shards, "slot": first_slots}
     keyed = docs.withColumns({key: sharding.key, "size": sharding.size})
     placed = keyed.withColumns({name: _by_range(ranges.lowest[1:], tables[name], F.col(key)) for name in tables})
     in_range = F.row_number().over(Window.partitionBy(number).orderBy(key)) - 1
-    return placed.withColumns({"shard": F.col("shard").cast("int"), "slot": F.col("slot") + in_range}).drop(key, number)
+    is_cut = F.shiftright(key, ID_BITS).isin(cut_groups.tolist())
+    results = {"shard": F.col("shard").cast("int"), "slot": F.col("slot") + in_range, "group_is_cut": is_cut}
+    return placed.withColumns(results).drop(key, number)
 
 
 def write_shards(docs: DataFrame, sharding: Sharding, path: str) -> None:

@@ -28,6 +28,18 @@ def test_a_hot_group_is_cut_and_small_groups_stay_whole(spark):
     assert sizes == {shard: pytest.approx(sum(sizes.values()) / 7, rel=0.01) for shard in range(7)}
     assert len({(row.text, row.shard) for row in rows if row.text != texts[-1]}) == len(set(texts)) - 1
     assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
+    assert all(row.group_is_cut == (row.text == texts[-1]) for row in rows)
+
+
+def test_shards_are_those_of_a_plain_sort_but_for_the_tolerance(spark):
+    rng, sharding = random.Random(9), Sharding(shards=5)
+    docs = documents(spark, [(n, prose(rng, rng.randint(3, 40))) for n in range(6000)])
+    rows = assign_shards(docs, sharding).select(sharding.key, "size", "shard", "slot").collect()
+    assert sorted(rows) == sorted(rows, key=lambda row: row[2:])
+    reached, mean = 0, sum(row.size for row in rows) / 5
+    for row in sorted(rows):
+        assert row.shard - sharding.tolerance <= reached / mean <= row.shard + 1 + sharding.tolerance
+        reached += row.size
 
 
 def test_odd_rows_are_all_written_with_their_columns(spark, tmp_path):
