@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftferry.functions.columns import literal_table
 from giftferry.llm import bpe, decontamination, neighbours
 from giftferry.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from giftferry.llm.jaccard import Similarity, near_duplicate_groups
@@ -18,11 +19,21 @@ from giftferry.llm.periodic_runs import find_runs
 from giftferry.llm.prefix_trie import build_trie, end_digests
 from giftferry.llm.quality import score_quality, train_quality_model
 from giftferry.llm.sharding import Sharding, assign_shards
+from giftferry.llm.url_filter import ALLOW, BLOCK, filter_urls
 from giftferry.sources.storage import join_path
 
 # A text counts as good from this score on.
 MIN_QUALITY = 0.3
 
+# The host, path and verdict of each rule for the pages.
+SITE_RULES = [
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+]
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(corpus_dir, f"{name}.parquet"))
@@ -102,6 +113,13 @@ def predicted_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per page, the one of ``SITE_RULES`` that decides on its URL, or else whether ``blocklist`` has that ``url``."""
+    rules = literal_table(pages.sparkSession, "host string, path string, verdict string", SITE_RULES)
+    judged = filter_urls(pages.select("page_id", "url"), rules, blocklist)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, the probability that it would be labelled good, and whether that reaches ``MIN_QUALITY``."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), _in_fold(0, folds=5)

@@ -1,5 +1,7 @@
 """Plain DuckDB statements of the queries whose results are exact, by methods other than the operators' own."""
 
+from giftferry.llm.queries import SITE_RULES
+
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
@@ -63,3 +65,16 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(oth
        min(other) = vec_id AS kept
 FROM reached GROUP BY vec_id
 """
+
+# Over ``marked_pages``, which says of each ``page_id`` and ``url`` whether some spelling of it is ``listed``.
+PAGE_VERDICTS = f"""
+SELECT page_id, host, path, domain || prefix AS rule,
+       coalesce(ruling, CASE WHEN listed THEN 'block' ELSE 'allow' END) AS verdict, listed
+FROM (SELECT page_id, listed, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+             translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                       'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+      FROM marked_pages)
+LEFT JOIN (VALUES {", ".join(map(str, SITE_RULES))}) AS rules (domain, prefix, ruling)
+  ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -129,6 +129,8 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Such list entries, and malformed
     rules, are ignored; a rule's null path is empty. The filter's size bounds the broadcast and never changes a verdict.
+    Each URL is parsed and probed once, whole, and the probed rows are written, so pass only the columns that are
+    needed. Repeated rows each get their verdict, and an empty table gives an empty result.
     """
     spark, url = pages.sparkSession, as_column(url_column)
     rules = spark.createDataFrame([], "host string, path string, verdict string") if rules is None else rules
@@ -144,7 +146,7 @@ def filter_urls(
     named = parsed.withColumn(hits, _applicable_entries(F.col(hits), entries))
     answers = might_exist(F.transform(hits, lambda entry: F.xxhash64(entry)))
     passed = F.zip_with(hits, answers, lambda entry, might: F.when(might, entry))
-    probed = named.withColumn(hits, F.array_compact(passed))
+    probed = stage(named.withColumn(hits, F.array_compact(passed)))
     cleared, suspects = probed.where(F.size(hits) == 0), probed.where(F.size(hits) > 0)
 
     # All URLs with the same possible hits are settled at once, so a hot site makes one row in the exact join.

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftferry.llm.bloom import BloomFilter
+from giftferry.llm.queries import page_verdicts
+from giftferry.llm.query_sql import PAGE_VERDICTS
 from giftferry.llm.url_filter import canonical_url, filter_urls
-from tests.support import assert_same_rows, configured, frame, values
+from tests.support import assert_same_rows, configured, frame, run_sql, sample_dir, values
 
 RULES = [
     ("org", "/", "allow"),
@@ -86,3 +88,15 @@ def test_a_listed_page_is_blocked_in_another_spelling(spark):
 def test_empty_tables(spark):
     assert filter_urls(urls(spark, []), rules(spark, RULES)).collect() == []
     assert values(filter_urls(urls(spark, ["http://a.test/"])), "rule", "verdict") == [(None, "allow")]
+
+
+def test_sample_pages_against_a_list_in_other_spellings(spark):
+    folder = sample_dir("sf0.01")
+    pages = spark.read.parquet(str(folder / "pages.parquet"))
+    blocklist = pages.where("page_id % 3 = 0").selectExpr("replace(url, '://', '://guest@') || '#top' AS url")
+    marked = "SELECT *, url IN (SELECT url FROM pages WHERE page_id % 3 = 0) AS listed FROM pages"
+    columns, expected = run_sql(folder, f"WITH marked_pages AS ({marked}) {PAGE_VERDICTS}")
+    result = page_verdicts(pages, blocklist)
+    assert result.columns == columns and "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(result.collect(), expected)
+    assert {row[3:5] for row in expected} > {(None, "allow"), (None, "block"), ("org/", "allow")}
