@@ -16,21 +16,42 @@ from giftferry.llm.quality import score_quality, train_quality_model
 from giftferry.llm.queries import MIN_QUALITY, read_table
 from giftferry.llm.tasks import stage, unused_name
 from giftferry.operators.lookups import drop_matching, keep_matching
-from giftferry.operators.ranking import best_record
+from giftferry.operators.ranking import assign_ordinals
 
 # The share of a text that its main language must make up.
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a further column that tells them apart in the order of their ids, and that column's name.
+
+    Where ids are sound they serve. Otherwise the rows are numbered: by id, those without one last, and then by content.
+    """
+    key, doc_id = unused_name(docs, "row_key"), F.col("doc_id")
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(doc_id)).first()
+    if n_rows == n_ids:
+        return docs.withColumn(key, doc_id), key
+    rows = docs.select(doc_id, F.xxhash64(F.to_json(F.struct("*"))).alias("content"), F.struct("*").alias("row"))
+    return assign_ordinals(rows, [doc_id.asc_nulls_last(), "content"], key).select("row.*", key), key
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters or are not mostly in one of the languages that ``lang`` names."""
-    language = unused_name(docs, "language")
-    identified = identify_languages(docs, learn_languages(docs), into=language)
+    """Drop texts that are null, have no letters or are not mostly in one of the languages that ``lang`` names.
+
+    If it names none, there is nothing to judge by and all rows stay.
+    """
+    language, profiles = unused_name(docs, "language"), learn_languages(docs)
+    if not profiles.languages:
+        return docs
+    identified = identify_languages(docs, profiles, into=language)
     return identified.where(F.col(language)["score"] >= MIN_LANGUAGE_SCORE).drop(language)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that a classifier trained on ``labels`` rejects. Without any labels, all stay."""
+    """Drop texts that a classifier trained on ``labels`` rejects, a null one being judged as empty.
+
+    Without any labels, all stay.
+    """
     quality = unused_name(docs, "quality")
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model, into=quality).where(F.col(quality) >= MIN_QUALITY).drop(quality)
@@ -39,23 +60,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of exact and near copies.
 
-    Of rows that share an id, only the one with the lowest text takes part. Rows without an id are dropped.
+    Each row is judged by its own text, also if it shares its id or has none; a missing id counts as the highest. Texts
+    without words are copies of nothing, and stay.
     """
-    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
-    if not repeated.isEmpty():
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        docs = stage(best_record(rows, "doc_id", [F.col("row.text")]).select("row.*"))
-    groups = near_duplicate_groups(docs, Similarity(shingle_words=5, percent=80))
-    return keep_matching(docs, groups.where("doc_id = component_id"), "doc_id")
+    rows, key = _with_row_keys(docs)
+    groups = near_duplicate_groups(rows, Similarity(shingle_words=5, percent=80), id_column=key)
+    return keep_matching(rows, groups.where(F.col(key) == F.col("component_id")), key).drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all the words of a shorter one.
 
-    Rows that share an id go together, and rows without an id are dropped.
+    Each row is judged by its own text, also if it shares its id or has none. Null and empty texts stay.
     """
-    matches = decontamination.find_matches(decontamination.build_index(docs), read_table(spark, sf_dir, "benchmark"))
-    return drop_matching(docs.where("doc_id IS NOT NULL"), matches, "doc_id")
+    rows, key = _with_row_keys(docs)
+    index = decontamination.build_index(rows.select(F.col(key).alias("doc_id"), "text"))
+    matches = decontamination.find_matches(index, read_table(spark, sf_dir, "benchmark"))
+    return drop_matching(rows, matches, {key: "doc_id"}).drop(key)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from giftferry.llm import bpe
 from giftferry.llm.tasks import stage
-from tests.llm.support import documents, edited
+from tests.llm.support import documents, edited, prose
 from tests.support import frame, read_rows, sample_dir, values
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -27,7 +28,7 @@ def test_each_stage_drops_its_cases_and_keeps_clean_documents(spark):
     planted = {
         "language_id": {5001: None, 5002: "", 5003: "12 34 !!", 5004: "日本語のテキスト"},
         "quality_classifier": {5011: " | ".join(fresh().split()), 5012: "Thing " * 200},
-        "near_duplicates": {5021: original, 5022: edited(rng, original, 3), None: fresh()},
+        "near_duplicates": {5021: original, 5022: edited(rng, original, 3), None: original},
         "decontamination": {5031: f"{fresh()} {passage} {fresh()}"},
     }
     clean = [(5000, original), (5000, original), (5040, " ".join(fresh() for _ in range(60)))]
@@ -46,6 +47,20 @@ def test_each_stage_drops_its_cases_and_keeps_clean_documents(spark):
     assert values(docs.where("doc_id >= 5000"), "doc_id") == [5000, 5040]
 
 
+def test_rows_are_judged_by_their_own_text_whatever_their_ids_and_labels(spark):
+    folder, rng = sample_dir("sf0.001"), random.Random(15)
+    one, other, third = (prose(rng, 60) for _ in range(3))
+    leaked = read_rows(folder / "benchmark.parquet")[0]["text"]
+    innocent = [(None, third), (-7, None), (-6, ""), *sorted([(-5, one), (-5, other)])]
+    docs = documents(spark, [*innocent, (-5, one), (None, other), (-5, leaked)])
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        docs = stage(step(spark, docs, str(folder)))
+    assert values(docs, "doc_id", "text") == innocent
+    tokenizer, encoded = bpe.load_tokenizer(), corpus_pipeline.tokenize(spark, docs, str(folder))
+    assert values(encoded, "token_ids") == sorted(tokenizer.encode(text or "").ids for _, text in innocent)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_passes_through(spark, name):
     docs = frame(spark, "doc_id long, text string, lang string", [])
