@@ -149,7 +149,8 @@ def encode(
     """Per row, its id and ``token_ids``: what the tokenizer gives for the whole text, adding no special tokens.
 
     A null or empty text has no tokens. Rows with null or repeated ids each get their own result. ``common_words``
-    bounds the broadcast part of the word table and does not change the result.
+    bounds the broadcast part of the word table and does not change the result. An empty table gives an empty result.
+    A very long text is encoded whole, in memory in proportion to its length.
     """
     if not 0 <= common_words <= MAX_COMMON_WORDS:
         raise ValueError(f"common_words must be between 0 and {MAX_COMMON_WORDS}")

@@ -183,7 +183,8 @@ def find_matches(
     else a proximity match: the same words in order with at most ``slop`` others among them. Overlapping matches of
     one item and kind form one row. ``segment`` and ``ordinal`` tell apart documents with null or repeated ids.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which reads the index once.
+    The benchmark is broadcast in blocks of about ``block_bytes``, each of which reads the index once. Null and empty
+    items match nothing, and neither does an empty index or benchmark. A very long item costs one search per window.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")

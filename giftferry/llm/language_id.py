@@ -236,7 +236,8 @@ def identify_languages(
     A span covers the characters ``[start, end)``; its language is ``und`` if none uses its script. The score is the
     share of the text's letters in spans of the main language, each weighted by how certain it is. Ties go to the
     language with more training text, which a text wholly in unknown scripts also gets, with score 0. A text that is
-    null or has no letter is ``und`` with score 0.
+    null or has no letter is ``und`` with score 0. An empty table passes through. A very long text is labelled whole, in
+    one step of Viterbi per word.
     """
     shared = share(docs.sparkSession, profiles)
     batch_bytes = BATCH_BYTES // (len(profiles.languages) // 16 + 1)

@@ -1,8 +1,12 @@
+import math
+import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from giftferry.llm import language_id
 from giftferry.llm.language_id import MAX_LANGUAGES, identify_languages, learn_languages, viterbi
 from giftferry.llm.queries import predicted_languages
 from giftferry.llm.ragged import offsets_of
@@ -56,6 +60,34 @@ def test_mixed_text_is_cut_into_spans(identify):
     assert result.lang == "en" and 0.5 < result.score < 0.6
 
 
+def test_spans_are_the_best_of_all_paths_under_plainly_counted_ngrams(identify):
+    def ngrams(text):
+        padded = [f"   {word} " for word in text.split()]
+        return [word[end - order : end] for word in padded for end in range(4, len(word) + 1) for order in (1, 2, 3, 4)]
+
+    counts = {"en": Counter(ngrams(ENGLISH)), "de": Counter(ngrams(GERMAN))}
+
+    def score(word, language):
+        shares = {name: [own[ngram] / own.total() for ngram in ngrams(word)] for name, own in counts.items()}
+        fits = {name: sum(math.log(p + language_id.UNSEEN_PROBABILITY) for p in shares[name]) / 4 for name in counts}
+        return max(fits[language] - max(fits.values()), -language_id.MAX_WORD_COST)
+
+    def total(words, path):
+        return sum(map(score, words, path)) - 10 * sum(a != b for a, b in pairwise(path))
+
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices(f"{ENGLISH} {GERMAN} winter finger".split(), k=7)) for _ in range(20)]
+    for text, result in zip(texts, identify(*texts)):
+        found = [span.lang for span in result.spans for _ in text[span.start : span.end].split()]
+        best = max(total(text.split(), path) for path in product(counts, repeat=7))
+        assert total(text.split(), found) == pytest.approx(best, abs=0.3)
+
+
+def test_a_true_tie_goes_to_the_language_with_more_text(spark):
+    profiles = learn_languages(labelled(spark, [("aa", ENGLISH), ("zz", ENGLISH), ("zz", ENGLISH)]))
+    assert identify_languages(documents(spark, [(1, "nice garden")]), profiles).first().language[:2] == ("zz", 0.5)
+
+
 def test_one_foreign_word_is_not_worth_a_switch(identify):
     (result,) = identify("the children are schön and playing")
     assert [span.lang for span in result.spans] == ["en"]

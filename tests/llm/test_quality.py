@@ -1,11 +1,15 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from giftferry.llm import quality
 from giftferry.llm.quality import calibrate, fit_support_vectors, sample_examples, score_quality, train_quality_model
 from giftferry.llm.queries import quality_scores
+from giftferry.llm.words import hash_sequence
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, read_rows, sample_dir, values
 
@@ -33,6 +37,34 @@ def test_coordinate_descent_reaches_the_least_hinge_loss(monkeypatch):
     assert found == pytest.approx(least, rel=0.01)
 
 
+def plain_ngrams(text):
+    def hashed(*parts, **options):
+        return int(hash_sequence(*np.array(parts, np.uint64)[:, None], **options)[0])
+
+    def kind(byte):
+        letter = bytes([byte])
+        return ord("A" if letter.isupper() else "0" if letter.isdigit() else "a" if letter.islower() else letter)
+
+    words, shapes, found = [0], [0, 0], set()
+    for word in (text or "").encode().split():
+        words.insert(0, xxhash.xxh3_64_intdigest(word.lower()))
+        outline = [ord("a") if byte > 127 else kind(byte) for byte in (word[0], word[:2][-1], word[-2:][0], word[-1])]
+        shapes.insert(0, hashed(*outline) + (words[0] == words[1]))
+        ngrams = [words[:1], words[:2], shapes[:1], shapes[:2], shapes[:3]]
+        found |= {hashed(*parts, seed=seed, bits=quality.HASH_BITS) for seed, parts in enumerate(ngrams)}
+    return sorted(found)
+
+
+def test_scores_match_a_plain_version_word_by_word():
+    texts = [*ODD_TEXTS, "Buy NOW now, only $9.99!\nÉtion x", prose(random.Random(3), 300, 20)]
+    ratios, weights = np.random.default_rng(3).normal(size=(2, 1 << quality.HASH_BITS))
+    model = quality.QualityModel(ratios, weights, bias=0.2, converged=True, slope=1.5, intercept=-0.1)
+    for text, score in zip(texts, model.probabilities(pa.array(texts)), strict=True):
+        own = plain_ngrams(text)
+        margin = ratios[own] @ weights[own] / (math.hypot(*ratios[own]) or 1) + 0.2
+        assert score == pytest.approx(1 / (1 + math.exp(0.1 - 1.5 * margin)))
+
+
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(12)
     margins = rng.normal(size=20_000)
