@@ -45,7 +45,7 @@ def lookup(df: DataFrame, other: DataFrame, on: JoinKeys, how: str = "left") ->
 
 
 def into_buckets(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
-    """``df``, which has no hot ``key``, dealt like a table with so many ``buckets``, so that a join moves only ``df``."""
+    """``df``, which has no hot ``key``, dealt like a table with so many ``buckets``, so a join moves only ``df``."""
     return df.repartition(buckets, as_column(key)) if buckets else df
 
 

@@ -57,7 +57,7 @@ def file_columns(files: DataFrame) -> DataFrame:
 
 
 def summarized(columns: DataFrame, *by: str) -> DataFrame:
-    """``file_columns`` summed up over the files of each group. Nothing is declared of a column that any of them lacks."""
+    """``file_columns`` summed up over each group's files. Nothing is declared of a column that any of them lacks."""
     rank = f"array_position(array{STATUSES}, status)"
     grouped = columns.groupBy(*by, "column_name").agg(
         F.expr(f"min(struct({rank}, status, data_type, declared_size IS NULL, declared_size)) AS worst"),

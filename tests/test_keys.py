@@ -74,7 +74,7 @@ def test_minimal_keys_match_brute_force(spark):
     ]
     rows += [*rows[:20], ("p3", None, *"zzzzz"), (None, *"yyyyyy"), ("tie", None, *"qqqqq"), ("tie", *"qqqqqq")]
     columns = ", ".join(f"{name} string" for name in names)
-    tables = {"t": frame(spark, columns, rows), "u": frame(spark, columns, rows[:110]), "none": frame(spark, columns, [])}
+    tables = {name: frame(spark, columns, own) for name, own in {"t": rows, "u": rows[:110], "none": []}.items()}
     groups = {("t", "table", ""): rows, ("u", "table", ""): rows[:110]}
     groups |= {("t", "part", part): [row for row in rows if row[0] == part] for part, *_ in rows if part}
     expected = [(*group, *key) for group, own in groups.items() for key in keys_by_brute_force(names, own)]

@@ -133,6 +133,18 @@ def test_a_huge_block_at_one_address_gives_few_candidates(snapshot):
     assert 1999 <= candidate_pairs(snapshot(**person_tables(records))).count() < len(records)
 
 
+def test_candidates_among_strangers_at_one_address_grow_no_faster_than_the_crowd(snapshot):
+    rng, people = random.Random(13), made_up_population(random.Random(11))
+
+    def candidates(size):
+        crowd = [{field: rng.choice(people)[field] for field in ("first", "last")} for _ in range(size)]
+        born = (rng.choice(people[:600])["born"] for _ in crowd)
+        records = {n: {**p, "born": next(born), "street": "1 Campus Way", "mail": None} for n, p in enumerate(crowd)}
+        return candidate_pairs(snapshot(**person_tables(records))).count()
+
+    assert candidates(16_000) <= 4 * candidates(4_000)
+
+
 def test_linkage_reads_whole_addresses_and_every_phone_slot(snapshot):
     address = {"addrkey": 1, "addrid": "A", "addrline1": "", "addrline3": "Hall 2", "addrcity": "Town"}
     traits = contact_traits(snapshot(address=[{**address, "addrfaxph": "4-21"}]))

@@ -137,4 +137,5 @@ def test_census_of_the_other_formats(spark, tmp_path, kind):
     rows = spark.sql(r"SELECT * FROM VALUES (1, 'a\nb'), (2, NULL), (3, '') AS t (Key, note)").coalesce(1)
     rows.write.save(str(tmp_path / "t"), kind, header=True, **({"compression": "gzip"} if kind == "csv" else {}))
     (file,) = footers.file_census(spark, storage.list_files(spark, str(tmp_path)), kind).collect()
-    assert ([column.column_name for column in file.columns], file.row_count, file.null_counts) == (["key", "note"], 3, [0, 1])
+    assert [column.column_name for column in file.columns] == ["key", "note"]
+    assert (file.row_count, file.null_counts) == (3, [0, 1])
