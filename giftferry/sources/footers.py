@@ -12,7 +12,7 @@ import json
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from giftferry.session import Background
 from giftferry.sources import storage
 
 # Tasks carry this module's code, so executors need PyArrow but no copy of the package.
@@ -33,6 +34,8 @@ FILES_PER_TASK = 32
 WIDTH = "width"
 
 _SPARK_SCHEMA, _SPARK_TEXT_TYPE = b"org.apache.spark.sql.parquet.row.metadata", "__CHAR_VARCHAR_TYPE_STRING"
+# ORC has no type of its own for some of Spark's, and notes the one that is meant beside the column.
+_ORC_TYPE = "spark.sql.catalyst.type"
 _COMPRESSIONS = {"gz": "gzip", "bz2": "bz2"}
 
 
@@ -53,13 +56,24 @@ class Layout(NamedTuple):
     columns: tuple[Declared, ...]
 
 
+def _declare(name: str, data_type: str, nullable: bool, notes: Mapping[str, object]) -> Declared:
+    spelled = notes.get(_SPARK_TEXT_TYPE) or notes.get(_ORC_TYPE) or data_type
+    sized = re.fullmatch(r"(char|varchar|decimal)\((.*)\)", spelled)
+    size = sized[2] if sized else notes.get(WIDTH)
+    plain_type = "string" if sized and sized[1] != "decimal" else spelled
+    return Declared(name.lower(), plain_type, None if size is None else str(size), nullable)
+
+
 def declared(field: StructField) -> Declared:
     """Names go to lower case, and ``char`` and ``varchar`` count as ``string`` with a size."""
-    spelled = field.metadata.get(_SPARK_TEXT_TYPE, field.dataType.simpleString())
-    sized = re.fullmatch(r"(char|varchar|decimal)\((.*)\)", spelled)
-    size = sized[2] if sized else field.metadata.get(WIDTH)
-    data_type = "string" if sized and sized[1] != "decimal" else spelled
-    return Declared(field.name.lower(), data_type, None if size is None else str(size), field.nullable)
+    return _declare(field.name, field.dataType.simpleString(), field.nullable, field.metadata)
+
+
+def _type_name(arrow_type: pa.DataType) -> str:
+    try:
+        return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
+    except TypeError:
+        return str(arrow_type)
 
 
 def _declarations(schema: pa.Schema) -> list[Declared]:
@@ -67,11 +81,11 @@ def _declarations(schema: pa.Schema) -> list[Declared]:
     columns = []
     for field in schema:
         if field.name in stated.names:
-            data_type, notes = stated[field.name].dataType, stated[field.name].metadata
+            data_type, notes = stated[field.name].dataType.simpleString(), stated[field.name].metadata
         else:
-            data_type = from_arrow_type(field.type, prefer_timestamp_ntz=True)
+            data_type = _type_name(field.type)
             notes = {key.decode(): value.decode(errors="replace") for key, value in (field.metadata or {}).items()}
-        columns.append(declared(StructField(field.name, data_type, field.nullable, notes)))
+        columns.append(_declare(field.name, data_type, field.nullable, notes))
     return columns
 
 
@@ -173,15 +187,26 @@ def file_census(spark: SparkSession, files: Sequence[str], file_format: str, cou
     return listing.mapInArrow(describe, "facts string").selectExpr(f"inline(array(from_json(facts, '{schema}')))")
 
 
+def _columns_by_file(spark: SparkSession, files: Sequence[str], file_format: str) -> list[tuple[Declared, ...]]:
+    if files and _can_open(files[0]):
+        return [tuple(Declared(**c) for c in _describe(file, file_format, False)["columns"]) for file in files]
+    with Background(spark, FILES_PER_TASK) as background:
+        tables = [background.submit(spark.read.load, storage.path_of(file), file_format) for file in files]
+    return [tuple(map(declared, table.result().schema)) for table in tables]
+
+
 def file_layouts(spark: SparkSession, files: Sequence[str], file_format: str) -> list[Layout]:
-    """The different layouts among ``files``, the commonest first. A file that cannot be read has no columns."""
-    if len(files) > FILES_PER_TASK or files and not _can_open(files[0]):
+    """The different layouts among ``files``, the commonest first. No data is read.
+
+    Where PyArrow cannot open the files, Spark reads each footer in a task of its own, and sees no ``NOT NULL``.
+    """
+    if len(files) > FILES_PER_TASK and _can_open(files[0]):
         alike = file_census(spark, files, file_format, counting=False).groupBy("columns")
         found = alike.agg(F.min("file"), F.count("*")).collect()
     else:
         members = defaultdict(list)
-        for file in files:
-            members[tuple(tuple(c.values()) for c in _describe(file, file_format, False)["columns"])].append(file)
+        for file, columns in zip(files, _columns_by_file(spark, files, file_format)):
+            members[columns].append(file)
         found = [(columns, min(alike), len(alike)) for columns, alike in members.items()]
     layouts = (Layout(file, n, tuple(Declared(*column) for column in columns)) for columns, file, n in found)
     return sorted(layouts, key=lambda layout: (-layout.n_files, layout.example))

@@ -46,19 +46,22 @@ class Files:
     def short_name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2].removesuffix(f".{self.format}")
 
-    def discover(self, table: Table) -> DataFrame:
-        """The rows with whatever columns the files describe. CSV takes the types that ``table`` declares."""
+    def _require(self, table: Table) -> None:
         if not storage.exists(self.spark, self.path):
             raise SchemaError(f"{table.name} is not at {self.path}")
-        if self.format != "csv":
-            return self.spark.read.load(self.path, self.format)
-        return read_csv(self.spark, self.path, self._csv_schema(table))
 
     def _csv_schema(self, table: Table) -> StructType:
         types = {column.name: column.dataType for column in table.schema}
         names = self.spark.read.options(**csv_read_options()).csv(self.path).columns
         return StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
 
+    def discover(self, table: Table) -> DataFrame:
+        """The rows with whatever columns the files describe. CSV takes the types that ``table`` declares."""
+        self._require(table)
+        if self.format == "csv":
+            return read_csv(self.spark, self.path, self._csv_schema(table))
+        return self.spark.read.load(self.path, self.format)
+
     def layouts(self) -> list[Layout]:
         return file_layouts(self.spark, storage.list_files(self.spark, self.path), self.format)
 
@@ -67,21 +70,25 @@ class Files:
 
         Of CSV files only the first is looked at, since the others are compared with it as they are read.
         """
-        if self.format == "csv" and storage.exists(self.spark, self.path):
+        if self.format == "csv":
+            self._require(table)
             _require_columns(table, [Layout(self.path, 1, tuple(map(declared, self._csv_schema(table))))])
-            return
-        rows = self.discover(table)
-        files, whole = rows.inputFiles(), _own_layout(self.path, rows)
-        # Columns that are spelled out in the names of folders are in no footer.
-        in_paths = tuple(c for c in whole.columns if files and f"/{c.column_name}=" in files[0].lower())
-        layouts = file_layouts(self.spark, files, self.format) if len(files) > 1 else [whole]
-        _require_columns(table, [layout._replace(columns=layout.columns + in_paths) for layout in layouts])
+        else:
+            self.read(table)
 
     def read(self, table: Table) -> DataFrame:
-        self.validate(table)
         if self.format == "csv":
+            self.validate(table)
             return project(self.discover(table), **same(*table.schema.names))
-        return self.spark.read.load(self.path, self.format, table.schema).select(*table.schema.names)
+        self._require(table)
+        rows = self.spark.read.load(self.path, self.format, table.schema)
+        if not (files := rows.inputFiles()):
+            raise SchemaError(f"{table.name} has no file in {self.path}")
+        # Columns that are spelled out in the names of folders are in no footer.
+        in_paths = tuple(declared(column) for column in table.schema if f"/{column.name}=" in files[0].lower())
+        layouts = file_layouts(self.spark, files, self.format)
+        _require_columns(table, [layout._replace(columns=layout.columns + in_paths) for layout in layouts])
+        return rows if rows.columns == table.schema.names else project(rows, *table.schema.names)
 
 
 @dataclass(frozen=True)

@@ -132,6 +132,14 @@ def test_audit_tells_the_files_of_one_folder_apart(spark, uneven, options, writt
         delivered_schema_audit(spark, str(uneven), replace(options, strict=True))
 
 
+def test_sound_files_pass_in_orc_and_beside_columns_of_any_type(spark, sample, tmp_path):
+    rows = pq.read_table(f"{sample}/jobs.parquet")
+    pq.write_table(rows.append_column("flags", pa.nulls(len(rows), pa.uint64())), tmp_path / "jobs.parquet")
+    Snapshot(spark, sample).raw("payments").repartition(2).write.orc(str(tmp_path / "payments.orc"))
+    for name in ("jobs", "payments"):
+        assert_same_rows(*(Snapshot(spark, folder).raw(name).collect() for folder in (str(tmp_path), sample)))
+
+
 @pytest.mark.parametrize("kind", ["orc", "csv"])
 def test_census_of_the_other_formats(spark, tmp_path, kind):
     rows = spark.sql(r"SELECT * FROM VALUES (1, 'a\nb'), (2, NULL), (3, '') AS t (Key, note)").coalesce(1)
