@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
@@ -10,6 +11,7 @@ from giftferry.llm import language_id
 from giftferry.llm.language_id import MAX_LANGUAGES, identify_languages, learn_languages, viterbi
 from giftferry.llm.queries import predicted_languages
 from giftferry.llm.ragged import offsets_of
+from giftferry.llm.words import hash_sequence
 from tests.llm.support import documents
 from tests.support import frame, read_rows, sample_dir
 
@@ -61,9 +63,16 @@ def test_mixed_text_is_cut_into_spans(identify):
 
 
 def test_spans_are_the_best_of_all_paths_under_plainly_counted_ngrams(identify):
+    def slot(ngram):
+        state = np.zeros(1, np.uint64)
+        for letter in reversed(ngram):
+            state = hash_sequence(state + np.uint64(ord(letter)))
+        return int(state[0]) >> 64 - language_id.HASH_BITS
+
+    @cache
     def ngrams(text):
-        padded = [f"   {word} " for word in text.split()]
-        return [word[end - order : end] for word in padded for end in range(4, len(word) + 1) for order in (1, 2, 3, 4)]
+        padded = [f"\0\0\0{word}\0" for word in text.split()]
+        return [slot(word[end - n : end]) for word in padded for end in range(4, len(word) + 1) for n in (1, 2, 3, 4)]
 
     counts = {"en": Counter(ngrams(ENGLISH)), "de": Counter(ngrams(GERMAN))}
 
@@ -80,7 +89,7 @@ def test_spans_are_the_best_of_all_paths_under_plainly_counted_ngrams(identify):
     for text, result in zip(texts, identify(*texts)):
         found = [span.lang for span in result.spans for _ in text[span.start : span.end].split()]
         best = max(total(text.split(), path) for path in product(counts, repeat=7))
-        assert total(text.split(), found) == pytest.approx(best, abs=0.3)
+        assert total(text.split(), found) == pytest.approx(best, abs=1e-3)
 
 
 def test_a_true_tie_goes_to_the_language_with_more_text(spark):
