@@ -36,8 +36,6 @@ PAYS_A_PLEDGE = f"giftplgkey > {LAST_MARKER}"
 # The first line of a split carries the attributes of the whole transaction.
 IS_HEADER = "giftkey = giftallkey"
 
-MISSING_PARENT = "missing_parent_line"
-
 
 def lines_of(db: Snapshot, *types: str) -> DataFrame:
     """The ledger lines of the given types."""
@@ -100,7 +98,7 @@ def resolve_transactions(lines: DataFrame, ledger: DataFrame, buckets: int | Non
     placed = own.unionByName(joint, allowMissingColumns=True).selectExpr("*", f"({IS_PRIMARY}) IS TRUE AS is_primary")
     faults = {
         "invalid_joint_key": F.expr(f"NOT is_primary AND ({IS_JOINT}) IS NOT TRUE"),
-        MISSING_PARENT: F.expr("NOT is_primary AND _has_parent IS NULL"),
+        "missing_parent_line": F.expr("NOT is_primary AND _has_parent IS NULL"),
         "no_transaction_id": F.expr("xid IS NULL"),
     }
     return screen(placed, **faults).drop("_has_parent")

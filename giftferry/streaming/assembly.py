@@ -1,117 +1,69 @@
 """Assembling outright gifts from ledger lines that arrive in any order.
 
-A joint line may come long before the line that it points at, and any number of lines may point at the same one.
-A stream-to-stream join would hold all of those in one state partition. The state is therefore kept in tables, and
-each micro-batch is joined to them like any other table, with hot keys split.
+One stream gives each line its transaction, and a second adds the placed lines to their gifts. Both look up in keyed
+state just the keys that a batch names, so a batch costs the same however long the history is and wherever in it the
+keys lie. Any number of lines may point at one parent or come from one donor. Those are therefore spread by a salt, and
+only one row per salt goes on to the task that holds the parent or the donor.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from giftferry.functions.money import GRAND_TOTAL, MONEY
-from giftferry.operators.lookups import drop_matching, keep_matching
-from giftferry.plans.giving.lines import IS_JOINT, MISSING_PARENT, OUTRIGHT, resolve_transactions
+from giftferry.functions.columns import project, union_all
+from giftferry.functions.money import GRAND_TOTAL
+from giftferry.plans.giving.lines import IS_JOINT, IS_PRIMARY, OUTRIGHT
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
-from giftferry.sources import storage
-from giftferry.streaming.sink import BatchLog, KeyedTable, run_stream, stream_path
-
-_LINE = f"giftkey bigint, giftallkey bigint, giftjntkey bigint, gifttype string, giftid string, giftamount {MONEY}"
-_SHARE = f"xid bigint, giftid string, is_primary boolean, lines bigint, amount {GRAND_TOTAL}"
-_GIFT = f"xid bigint, line_count bigint, joint_lines bigint, amount {GRAND_TOTAL}, donor_id string, donor_count bigint"
-
-# The most key ranges in which one batch looks up the history.
-MAX_SPANS = 64
-
-
-def near_keys(stored: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
-    """Narrow ``stored`` to a few ranges that cover the wanted keys, so that Parquet skips the pages between them.
-
-    The keys are gathered into a bounded number of bands, and the ranges are cut at the widest gaps between those. A
-    very late line thus adds a range of its own instead of stretching one over the whole history.
-    """
-    keys = wanted.select(F.col(wanted_column).alias("key")).dropna()
-    lowest, highest = keys.agg(F.min("key"), F.max("key")).first()
-    if lowest is None:
-        return stored.limit(0)
-    band = F.expr(f"key DIV {(highest - lowest) // MAX_SPANS**2 + 1}").alias("band")
-    bands = sorted(row[1:] for row in keys.groupBy(band).agg(F.min("key"), F.max("key")).collect())
-    by_gap = sorted(range(1, len(bands)), key=lambda n: bands[n - 1][1] - bands[n][0])
-    cuts = sorted([0, *by_gap[: MAX_SPANS - 1], len(bands)])
-    return stored.where(" OR ".join(f"{column} BETWEEN {bands[a][0]} AND {bands[b - 1][1]}" for a, b in pairwise(cuts)))
-
-
-def _shares(lines: DataFrame) -> DataFrame:
-    """What each donor's lines add to each gift."""
-    amount = F.sum("giftamount").cast(GRAND_TOTAL).alias("amount")
-    return lines.groupBy("xid", "giftid", "is_primary").agg(F.count("*").alias("lines"), amount)
-
-
-def _gift_totals(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("xid").agg(
-        F.sum("lines").alias("line_count"),
-        F.expr("sum(if(is_primary, 0, lines)) AS joint_lines"),
-        F.sum("amount").cast(GRAND_TOTAL).alias("amount"),
-        F.expr("min(if(is_primary, giftid, NULL)) AS donor_id"),
-        F.count_distinct("giftid").alias("donor_count"),
+from giftferry.streaming.sink import keep_current_through_log
+
+LINE = ("giftkey", "giftallkey", "giftjntkey", "gifttype", "giftid", "giftamount")
+# The most tasks over which the lines of one parent or donor are spread. Only salts that occur take up any state.
+SALTS = 1024
+
+
+def line_events(ledger: DataFrame) -> DataFrame:
+    """Each outright line once with its ``xid``, as soon as that is known, and each joint one also when it ``asks``."""
+    outright = ledger.where(F.col("gifttype") == OUTRIGHT).selectExpr(*LINE, f"pmod(hash(giftkey), {SALTS}) AS salt")
+    joint = outright.where(IS_JOINT)
+    questions = joint.select("giftjntkey", "salt").dropDuplicates()
+    answers = questions.join(project(ledger, giftjntkey="giftkey", xid="giftallkey"), "giftjntkey")
+    events = [
+        outright.where(IS_PRIMARY).withColumn("xid", F.col("giftallkey")),
+        joint.join(answers, ["giftjntkey", "salt"]),
+        joint.withColumn("asks", F.lit(True)),
+    ]
+    return union_all(events, fill_missing=True)
+
+
+def gift_totals(events: DataFrame) -> DataFrame:
+    """One row per gift. A stream cannot count distinct values, so each donor's first line adds a row to count."""
+    lines = events.where("xid IS NOT NULL")
+    donors = lines.select("xid", "giftid", "salt").dropna().dropDuplicates().drop("salt").dropDuplicates()
+    return (
+        union_all([lines, donors], fill_missing=True)
+        .groupBy("xid")
+        .agg(
+            F.count("giftkey").alias("line_count"),
+            F.expr(f"count_if({IS_JOINT}) AS joint_lines"),
+            F.sum("giftamount").cast(GRAND_TOTAL).alias("amount"),
+            F.expr(f"min(if({IS_PRIMARY}, giftid, NULL)) AS donor_id"),
+            F.expr("count_if(giftkey IS NULL) AS donor_count"),
+        )
     )
 
 
-class GiftAssembler:
-    """The stored state of the assembly, in ``folder``::
-
-        arrived/   every ledger line so far, in a few columns
-        parked/    the joint lines that came before the line they point at, each written once
-        shares/    what each batch added to each gift, per donor
-        table/     the gifts
-
-    A batch reads only what earlier batches wrote, so replaying it gives the same rows. Each log is sorted by the key
-    that it is looked up by, and is read only near the keys that the batch touches.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        line = StructType.fromDDL(_LINE)
-        self._columns = line.names
-        self._arrived = BatchLog(spark, storage.join_path(folder, "arrived"), line, order="giftkey")
-        self._parked = BatchLog(spark, storage.join_path(folder, "parked"), line, order="giftjntkey")
-        self._shares = BatchLog(spark, storage.join_path(folder, "shares"), StructType.fromDDL(_SHARE), order="xid")
-        self.gifts = KeyedTable(spark, storage.join_path(folder, "table"), StructType.fromDDL(_GIFT), "xid")
-
-    def waiting(self) -> DataFrame:
-        """The joint lines whose primary line has not arrived."""
-        last = self._parked.last_batch()
-        parked = self._parked.read(0, last).select(self._columns)
-        return drop_matching(parked, self._arrived.read(0, last), {"giftjntkey": "giftkey"})
-
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Place the new lines and the parked ones that they free, and total the gifts that those join."""
-
-        def earlier(log: BatchLog, wanted: DataFrame, wanted_column: str) -> DataFrame:
-            stored = log.read(0, batch_id - 1).drop("batch")
-            if not batch_id:
-                return stored
-            nearby = near_keys(stored, log.order, wanted, wanted_column)
-            return keep_matching(nearby, wanted, {log.order: wanted_column})
-
-        new = self._arrived.write(batch.select(self._columns), batch_id)
-        outright = new.where(F.col("gifttype") == OUTRIGHT)
-        parents = new.unionByName(earlier(self._arrived, outright.where(IS_JOINT), "giftjntkey"))
-        lines = resolve_transactions(outright.unionByName(earlier(self._parked, new, "giftkey")), parents)
-
-        self._parked.write(lines.where(F.col("reason") == MISSING_PARENT).select(self._columns), batch_id)
-        shares = self._shares.write(_shares(lines.where("xid IS NOT NULL")), batch_id)
-        self.gifts.upsert(_gift_totals(shares.unionByName(earlier(self._shares, shares, "xid"))), batch_id)
+def waiting_lines(events: DataFrame) -> DataFrame:
+    """The joint lines whose parent has not arrived."""
+    answered = events.where(f"asks IS NULL AND {IS_JOINT}")
+    return events.where("asks").join(answered, "giftkey", "left_anti").select(*LINE)
 
 
 def stream_gift_assembly(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Keep the totals of outright gifts current as their lines arrive; list the joint lines that are still waiting."""
     with Job("stream_gift_assembly", spark, source_dir, options) as job:
-        assembler = GiftAssembler(spark, stream_path(job))
-        run_stream(job, job.db.stream("gifts", options.files_per_batch), assembler.add_batch)
-        job.report("waiting_lines", assembler.waiting())
-        return job.result(assembler.gifts.current())
+        arriving = line_events(job.db.stream("gifts", options.files_per_batch))
+        events, gifts = keep_current_through_log(job, arriving, gift_totals, "xid")
+        job.report("waiting_lines", waiting_lines(events))
+        return job.result(gifts)

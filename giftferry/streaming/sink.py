@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from giftferry.functions.columns import Names, as_names
@@ -22,6 +24,13 @@ _MARKERS = "_complete"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# In this format a join keeps its state in one RocksDB per partition, and not in four.
+JOIN_FORMAT = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
+# How often a stream looks for the output of another that is catching up.
+FOLLOW_INTERVAL = "250 milliseconds"
+
+_starting = threading.Lock()
 
 
 class BatchLog:
@@ -29,14 +38,10 @@ class BatchLog:
 
     Each attempt at a batch writes a folder of its own and then a marker in ``_complete``. Readers take one marked
     folder per batch, so a stop loses no row and a replay doubles none. Every ``fan_in`` folders are merged into
-    one, and so on, which keeps the folders that a read touches logarithmic in the number of batches. Files are
-    sorted by ``order``, if it is given, so that a filter on it skips most of their pages.
+    one, and so on, which keeps the folders that a read touches logarithmic in the number of batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN, order: str | None = None
-    ):
-        self.order = order
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = FAN_IN):
         self._spark = spark
         self._folder = folder
         self._markers = storage.join_path(folder, _MARKERS)
@@ -50,7 +55,6 @@ class BatchLog:
 
     def _store(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         name = f"{first}-{last}-{uuid.uuid4().hex}"
-        rows = rows.sortWithinPartitions(self.order) if self.order else rows
         written = storage.write_table(rows, storage.join_path(self._folder, name))
         storage.write_text(self._spark, storage.join_path(self._markers, name), "")
         return written
@@ -109,16 +113,23 @@ class KeyedTable(BatchLog):
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts in this block keep its state in RocksDB, unless the session names a store itself."""
-    chosen = spark.conf.get(STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Where the session leaves it open, have a query that starts in this block keep its state in RocksDB.
+
+    Every partition opens stores of its own, so a single machine gets one partition per core and not Spark's 200.
+    """
+    with _starting:
+        wanted = {} if spark.conf.get(STATE_STORE, None) else {STATE_STORE: ROCKSDB, **JOIN_FORMAT}
+        if spark.sparkContext.master.partition("[")[0] == "local":
+            wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def stream_path(job: Job, *names: str) -> str:
@@ -137,25 +148,45 @@ def live_table(spark: SparkSession, output_dir: str, job_name: str) -> DataFrame
     return KeyedTable(spark, folder, schema, key).current()
 
 
-def run_stream(job: Job, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Pass the new and changed rows of each micro-batch to ``on_batch``, going on from the job's checkpoint."""
-    interval = job.options.poll_interval
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", stream_path(job, "checkpoint"))
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(on_batch)
-    )
-    with _state_off_heap(job.spark):
-        query = writer.start()
+@contextmanager
+def _running(job: Job, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> Iterator[StreamingQuery]:
+    """A query that goes on from its checkpoint. Without an ``interval`` it catches up and ends."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _state_defaults(job.spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=stream_path(job, checkpoint))
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
 
+def _into_table(job: Job, aggregate: DataFrame, key: Names) -> tuple[DataStreamWriter, KeyedTable]:
+    table = KeyedTable(job.spark, stream_path(job, "table"), aggregate.schema, key)
+    return aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), table
+
+
 def keep_current(job: Job, aggregate: DataFrame, key: Names) -> DataFrame:
     """Run a streaming aggregate into the stream's table, and return the job's result: that table as it then is."""
-    table = KeyedTable(job.spark, stream_path(job, "table"), aggregate.schema, key)
-    run_stream(job, aggregate, table.upsert)
+    writer, table = _into_table(job, aggregate, key)
+    with _running(job, writer, "checkpoint", job.options.poll_interval) as query:
+        query.awaitTermination()
     return job.result(table.current())
+
+
+def keep_current_through_log(
+    job: Job, events: DataFrame, aggregate: Callable[[DataFrame], DataFrame], key: Names
+) -> tuple[DataFrame, DataFrame]:
+    """Keep an ``aggregate`` of joined ``events`` in the stream's table. Returns all the events, and the table.
+
+    Spark lets a join of streams only append. So one query logs the events, exactly once, and a second follows the log.
+    """
+    log, interval = stream_path(job, "events"), job.options.poll_interval
+    with ExitStack() as running:
+        to_log = events.writeStream.format("parquet").option("path", log)
+        leader = running.enter_context(_running(job, to_log, "events_checkpoint", interval))
+        writer, table = _into_table(job, aggregate(job.spark.readStream.schema(events.schema).parquet(log)), key)
+        follower = running.enter_context(_running(job, writer, "checkpoint", interval or FOLLOW_INTERVAL))
+        while follower.isActive and not leader.awaitTermination(1):
+            pass
+        follower.processAllAvailable()
+    return job.spark.read.schema(events.schema).parquet(log), table.current()

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from giftferry import RunOptions
 from giftferry.streaming import monitors
-from giftferry.streaming.assembly import GiftAssembler, near_keys, stream_gift_assembly
+from giftferry.streaming.assembly import SALTS, stream_gift_assembly
 from giftferry.streaming.sink import KeyedTable, live_table
 from tests.support import assert_meets_spec, frame, read_rows, values, write_rows
 
@@ -57,20 +58,37 @@ def test_a_joint_line_waits_for_its_primary_line(spark, tmp_path, options, writt
     assert deliver_and_run(6001, 1, "A") == ([(6001, 2, 1, 10, "A", 2)], [])
 
 
-def test_a_very_late_line_does_not_widen_the_search_to_all_history(spark):
-    history = spark.range(1_000_000).toDF("giftkey")
-    wanted = frame(spark, "pointer long", [(7,), (None,), *((key,) for key in range(999_000, 999_900))])
-    assert near_keys(history, "giftkey", wanted, "pointer").count() == 901
+def ledger_line(key, pointer):
+    return dict(giftkey=key, giftallkey=key, giftjntkey=pointer, gifttype="g", giftid="A", giftamount=5)
 
 
-def test_a_line_that_never_resolves_is_stored_once(spark, tmp_path):
-    columns = "giftkey long, giftallkey long, giftjntkey long, gifttype string, giftid string, giftamount decimal(19,4)"
-    assembler = GiftAssembler(spark, str(tmp_path))
-    for batch_id, (key, pointer) in enumerate([(6001, 9999), (6002, 0), (6003, 6002)]):
-        assembler.add_batch(frame(spark, columns, [(key, key, pointer, "g", "A", 5)]), batch_id)
-    assert values(assembler.waiting(), "giftkey") == [6001]
-    assert [row["giftkey"] for row in read_rows(tmp_path / "parked")] == [6001]
-    assert values(assembler.gifts.current()) == [(6002, 2, 1, 10, "A", 1)]
+def test_a_batch_touches_only_its_own_keys_wherever_in_the_history_they_lie(spark, tmp_path, options, monkeypatch):
+    rng, folder, progress, stop = random.Random(3), tmp_path / "source", [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: stop(query) or progress.extend(query.recentProgress))
+
+    def rows_touched(name, lines):
+        write_rows(folder / f"gifts.parquet/{name}.parquet", "gifts", lines)
+        progress.clear()
+        assert_meets_spec("stream_gift_assembly", folder, stream_gift_assembly(spark, str(folder), options))
+        return sum(p.numInputRows + sum(s.customMetrics["rocksdbGetCount"] for s in p.stateOperators) for p in progress)
+
+    assert rows_touched("history", [ledger_line(key, 0) for key in range(10_000, 60_000)]) > 100_000
+    assert rows_touched("late", [ledger_line(90_000 + n, rng.randrange(10_000, 60_000)) for n in range(100)]) < 4_000
+
+
+def test_the_lines_of_a_hot_parent_are_spread_and_one_that_never_resolves_is_stored_once(spark, tmp_path, out, written):
+    folder, options = tmp_path / "source", RunOptions(str(out))
+    waiting = [ledger_line(6001, 9999), *(ledger_line(10_000 + n, 6002) for n in range(3 * SALTS))]
+    for name, lines in {"joint": waiting, "parent": [ledger_line(6002, 0)]}.items():
+        write_rows(folder / f"gifts.parquet/{name}.parquet", "gifts", lines)
+        gifts = stream_gift_assembly(spark, str(folder), options)
+    assert values(gifts) == [(6002, 3 * SALTS + 1, 3 * SALTS, 15 * SALTS + 5, "A", 1)]
+    assert [row["giftkey"] for row in read_rows(written("stream_gift_assembly/reports/waiting_lines"))] == [6001]
+
+    events = spark.read.parquet(str(out / "stream_gift_assembly/stream/events"))
+    assert events.where("giftkey = 6001").count() == 1
+    per_task = events.where("xid = 6002").selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(values(per_task, "count")) < SALTS
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path, out):
