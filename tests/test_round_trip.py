@@ -172,6 +172,27 @@ def test_a_trial_load_is_repaired_both_ways(spark, trial, options, written):
     assert values(results.address_retry_file(spark, trial), "external_id", "attempts") == [("2", 1), ("3", 0)]
 
 
+def test_research_loads_of_one_object_type_are_repaired_each_on_its_own(spark, source):
+    def attempt(kind, key, target_id):
+        return {"source_table": "load_results", "object_type": kind, "external_id": key, "target_id": target_id}
+
+    own = {"rowkey": 1, "ownerid": "A", "srccode": "s", "fintype": "t", "cprscomm": "A note"}
+    attempts = [("Occurrence", "FINC_1", "o1"), ("Occurrence", "NOTE_C_1", None), ("Occurrence", "rtng_1", "o2")]
+    attempts += [("Assessment", "dp_1", "a1"), ("Assessment", "dp_1", "a2")]
+    folder = source(
+        research=[{**own, "source_table": name} for name in ("finance", "customprospect", "demogrph", "rating")],
+        entity_name=[{"namekey": 1, "nameid": "A", "nametype": "a", "namelast": "Ames"}],
+        code_table=codes(source_types={"s": "Staff"}, financial_types={"t": "Land"}),
+        target_extract=extract(*(attempt(*row) for row in attempts), persons="A"),
+    )
+    assert values(repair.trial_load_repair(spark, folder), "external_id", "target_id", "action", "load_name") == [
+        ("NOTE_C_1", "", "resend", "note_occurrence_load"),
+        ("dp_1", "a1", "delete_double", "demographic_assessment_load"),
+        ("rtng_1", "", "send", "rating_assessment_load"),
+        ("rtng_1", "o2", "delete_obsolete", None),
+    ]
+
+
 def test_a_state_under_the_wrong_country_shows(spark, trial, options, written):
     places = repair.refused_place_review(spark, trial, options)
     assert values(places) == [("state is not in the list", "North", "There", 2, 2, 1, 0, "Here")]
