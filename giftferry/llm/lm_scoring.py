@@ -8,7 +8,8 @@ words is never collected: the ranks of the commonest are broadcast, and those of
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftferry.llm.maxent import END, MaxEnt
+from giftferry.llm.maxent import END, TABLES, MaxEnt
 from giftferry.llm.ragged import as_lists, offsets_of, pack, row_sums, unpack
-from giftferry.llm.tasks import Batches, id_and_text, share, stage, sum_over_tasks, text_of
+from giftferry.llm.tasks import Batches, id_and_text, share, stage, text_of
 from giftferry.llm.word_classes import ClassTree, Frequencies
 from giftferry.llm.words import count_words, most_common, places_in, small_batches, split_words
 from giftferry.operators.lookups import lookup
@@ -28,6 +29,10 @@ from giftferry.operators.ranking import assign_ordinals
 COMMON_WORDS = 1 << 19
 # The model works on this much of the encoded texts at a time, or on one text if it is longer.
 SEQUENCE_BYTES = 1 << 18
+# Learners send their changes in chunks of so many entries, which are merged side by side.
+CHUNK = 1 << 15
+
+_CHANGES = "name string, start long, change binary"
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,9 @@ class Training:
     """The size of the model, and how its one pass over all training texts is spread."""
 
     hash_bits: int = 18
+    # The filter of followers grows with the corpus, at two to four cells a token, up to this power of two of cells. The
+    # fuller it is beyond that, the less weight it is given. Each Python worker holds it twice, at four bytes a cell.
+    max_follower_bits: int = 24
     # In each step, learners start from the same weights, read their own texts, and have their changes averaged.
     steps: int = 3
     learner_tokens: int = 4_000_000
@@ -42,7 +50,7 @@ class Training:
     max_learners: int = 4096
 
     def __post_init__(self):
-        if min(self.hash_bits, self.steps, self.min_learners) < 1:
+        if min(self.hash_bits, self.max_follower_bits, self.steps, self.min_learners) < 1:
             raise ValueError(f"{self} needs positive sizes")
 
 
@@ -122,24 +130,49 @@ def encode_texts(
     return stage(gapped.drop("rare").join(per_text, "row", "left").mapInArrow(fill_gaps, "doc_id long, ranks binary"))
 
 
-def _train_step(sequences: DataFrame, maxent: MaxEnt, dtype: type, learners: int, seed: int) -> MaxEnt:
-    """The model after ``learners`` have each learned from their share of ``sequences``, in the order of a hash."""
-    start = share(sequences.sparkSession, maxent)
+def _change(name: str, start: int, change: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"name": [name], "start": [start], "change": [change.astype(TABLES[name]).tobytes()]})
+
+
+def _read_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
+    for batch in batches:
+        for name, start, change in zip(batch["name"].to_pylist(), batch["start"].to_pylist(), batch["change"]):
+            yield name, start, np.frombuffer(change.as_py(), TABLES[name])
+
+
+def _merge_changes(batches: Batches) -> Batches:
+    """Each chunk once, with the learners' steps added up and their new followers united."""
+    merged = {}
+    for name, start, change in _read_changes(batches):
+        if name == "followers":
+            merged[name, start] = merged.get((name, start), 0) | change
+        else:
+            merged[name, start] = merged.get((name, start), 0) + change.astype(np.float64)
+    return (_change(*chunk, change) for chunk, change in merged.items())
 
-    def changes(batches: Batches) -> np.ndarray:
-        local = start.value.copy()
+
+def _train_step(sequences: DataFrame, maxent: MaxEnt, dtype: type, learners: int, seed: int) -> None:
+    """Have ``learners`` each learn from their share of ``sequences``, in the order of a hash, and update ``maxent``."""
+    shared = share(sequences.sparkSession, maxent)
+
+    def learn(batches: Batches) -> Batches:
+        local = shared.value.copy()
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in small_batches(batches, "ranks", SEQUENCE_BYTES):
             local.learn(unpack(batch["ranks"], dtype)[0], rng)
-        updates = (local.updates - start.value.updates).astype(np.float32)
-        return np.column_stack([local.weights - start.value.weights, updates])
-
-    learner = F.pmod(F.hash("order"), F.lit(learners))
-    dealt = sequences.repartitionById(learners, learner).sortWithinPartitions("order")
-    mean = sum_over_tasks(dealt, changes, (len(maxent.weights), maxent.weights.shape[1] + 1)) / learners
-    start.destroy()
-    weights = maxent.weights + mean[:, :-1].astype(np.float32)
-    return replace(maxent, weights=weights, updates=maxent.updates + mean[:, -1])
+        for name in TABLES:
+            # Bits are only ever set, so the difference of two filters is the new bits.
+            change = getattr(local, name).reshape(-1)
+            change -= getattr(shared.value, name).reshape(-1)
+            chunks = ((start, change[start : start + CHUNK]) for start in range(0, len(change), CHUNK))
+            yield from (_change(name, start, chunk) for start, chunk in chunks if chunk.any())
+
+    dealt = sequences.repartitionById(learners, F.pmod(F.hash("order"), F.lit(learners))).sortWithinPartitions("order")
+    merged = stage(dealt.mapInArrow(learn, _CHANGES).repartition("name", "start").mapInArrow(_merge_changes, _CHANGES))
+    shared.destroy()
+    for name, start, change in _read_changes(merged.toArrow().to_batches()):
+        chunk = getattr(maxent, name).reshape(-1)[start : start + CHUNK]
+        chunk += change if name == "followers" else change / learners
 
 
 def train_on_encoded(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> LanguageModel:
@@ -147,10 +180,11 @@ def train_on_encoded(encoded: DataFrame, vocabulary: Vocabulary, training: Train
     sequences = encoded.select(F.xxhash64("doc_id", "ranks").alias("order"), "ranks")
     learners = math.ceil(vocabulary.n_tokens / (training.steps * training.learner_tokens))
     learners = min(max(learners, training.min_learners), training.max_learners)
-    maxent = MaxEnt.untrained(ClassTree.of(vocabulary.frequencies), training.hash_bits)
+    follower_bits = min(vocabulary.n_tokens.bit_length() + 1, training.max_follower_bits)
+    maxent = MaxEnt.untrained(ClassTree.of(vocabulary.frequencies), training.hash_bits, follower_bits)
     for step in range(training.steps):
         share_of_step = sequences.where(F.pmod("order", F.lit(training.steps)) == step)
-        maxent = _train_step(share_of_step, maxent, vocabulary.dtype, learners, step)
+        _train_step(share_of_step, maxent, vocabulary.dtype, learners, step)
     return LanguageModel(vocabulary, maxent)
 
 

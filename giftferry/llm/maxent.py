@@ -4,15 +4,21 @@ The softmax is factored over a tree of classes: a word's probability is the prod
 probability within its class. Each n-gram and skip feature of the history is hashed, together with the class, to one
 short row of weights, so a token's cost follows its depth and not the size of the vocabulary (Goodman, 2001; Morin and
 Bengio, 2005; Mikolov and others, 2011).
+
+Most n-grams are too rare for weights of their own, which would drown in those that they collide with. So a Bloom filter
+also remembers which members of a class have followed each n-gram context, at a few bits for each. Having followed is a
+further feature, whose weight is shared by all contexts of the same kind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from giftferry.llm.followers import Probe
 from giftferry.llm.word_classes import WIDTH, ClassTree
 from giftferry.llm.words import hash_sequence
 
@@ -26,6 +32,18 @@ LEARNING_RATE = 0.6
 # A row starts as if it had been updated this often, so that a context seen once or twice changes little.
 PRIOR_UPDATES = 10
 MAX_LOGIT = 40
+# The first so many features are n-grams, whose followers are remembered.
+N_GRAMS = 2
+# The kinds of context: by n-gram, level of the class, bit length of the previous word's rank, and number of followers.
+KINDS = (N_GRAMS, 32, 64, WIDTH + 1)
+# The fields of a model that are learned, and their types.
+TABLES = {
+    "weights": np.float32,
+    "updates": np.float64,
+    "kind_weights": np.float32,
+    "kind_updates": np.float64,
+    "followers": np.uint32,
+}
 
 
 def features(ranks: np.ndarray) -> np.ndarray:
@@ -37,39 +55,69 @@ def features(ranks: np.ndarray) -> np.ndarray:
     return np.stack([hash_sequence(*words, seed=n, bits=32) for n, words in enumerate(contexts)]).view(np.int64)
 
 
+class _Factors(NamedTuple):
+    """A minibatch of ``tokens`` at one level: the ``targets`` among their classes' members, and the ``odds`` of all."""
+
+    tokens: np.ndarray
+    targets: np.ndarray
+    odds: np.ndarray
+    rows: np.ndarray
+    followed: Probe
+    kinds: np.ndarray
+
+
+def _step_sizes(updates: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Count an update of each of ``rows`` and return its size. Steps shrink as a row is updated more."""
+    before = updates.take(rows)
+    np.add.at(updates, rows.ravel(), 1.0)
+    # All uses of a row in one minibatch see the same weights, so together they must not overshoot.
+    uses = updates.take(rows) - before
+    return 1 / (np.sqrt(before + PRIOR_UPDATES) / LEARNING_RATE + uses).astype(np.float32).ravel()
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """``weights`` has a power of two of rows and ``updates`` counts their steps."""
+    """``weights`` has a power of two of rows and ``followers`` of cells. The ``updates`` count the weights' steps."""
 
     tree: ClassTree
     weights: np.ndarray
     updates: np.ndarray
+    kind_weights: np.ndarray
+    kind_updates: np.ndarray
+    followers: np.ndarray
 
     @classmethod
-    def untrained(cls, tree: ClassTree, hash_bits: int) -> MaxEnt:
+    def untrained(cls, tree: ClassTree, hash_bits: int, follower_bits: int = 20) -> MaxEnt:
         """The model that ignores history and predicts each word by its count."""
-        return cls(tree, np.zeros((1 << hash_bits, WIDTH), np.float32), np.zeros(1 << hash_bits))
+        shapes = (1 << hash_bits, WIDTH), 1 << hash_bits, np.prod(KINDS), np.prod(KINDS), 1 << follower_bits
+        return cls(tree, *map(np.zeros, shapes, TABLES.values()))
 
     def copy(self) -> MaxEnt:
         """A model that can learn on its own. Its arrays get fresh types, as unpickled ones make ``np.add.at`` slow."""
-        return replace(self, weights=self.weights.astype(np.float32), updates=self.updates.astype(np.float64))
-
-    def _factors(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level and minibatch: the tokens, their rows of weights, their targets and the odds of all members."""
-        contexts = features(ranks)
-        for tokens, classes, members in self.tree.paths(ranks):
-            for part in (slice(start, start + MINIBATCH) for start in range(0, len(tokens), MINIBATCH)):
-                rows = (contexts.take(tokens[part], axis=1) + classes[part] * CLASS_STRIDE) & (len(self.weights) - 1)
-                logits = self.tree.biases.take(classes[part], axis=0, mode="clip")
+        return MaxEnt(self.tree, *(getattr(self, name).astype(dtype) for name, dtype in TABLES.items()))
+
+    def _factors(self, ranks: np.ndarray) -> Iterator[_Factors]:
+        contexts, rarity = features(ranks), np.frexp(np.roll(ranks, 1))[1]
+        first_kinds = np.arange(0, np.prod(KINDS), np.prod(KINDS[2:])).reshape(*KINDS[:2], 1)
+        for level, path in zip(reversed(range(len(self.tree.first_ranks) - 1)), self.tree.paths(ranks)):
+            for start in range(0, len(path[0]), MINIBATCH):
+                tokens, classes, targets = (column[start : start + MINIBATCH] for column in path)
+                keys = contexts.take(tokens, axis=1) + classes * CLASS_STRIDE
+                rows, followed = keys & (len(self.weights) - 1), Probe(self.followers, keys[:N_GRAMS])
+                kinds = first_kinds[:, level] + rarity.take(tokens) * KINDS[3] + np.bitwise_count(followed.members)
+
+                logits = self.tree.biases.take(classes, axis=0, mode="clip")
                 for feature_rows in rows:
                     logits += self.weights.take(feature_rows, axis=0)
+                for has_followed, weight in zip(followed.indicators(), self.kind_weights.take(kinds)):
+                    logits += has_followed * weight.repeat(WIDTH).reshape(-1, WIDTH)
                 odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-                yield tokens[part], rows, members[part], odds
+                yield _Factors(tokens, targets, odds, rows, followed, kinds)
 
     def log10_probabilities(self, ranks: np.ndarray) -> np.ndarray:
         """The log probability of each token of some whole texts, given the tokens before it in its text."""
         result, ones = np.zeros(len(ranks)), np.ones(WIDTH, np.float32)
-        for tokens, _, targets, odds in self._factors(ranks):
+        for tokens, targets, odds, *_ in self._factors(ranks):
             result[tokens] += np.log10(odds.take(np.arange(len(targets)) * WIDTH + targets) / (odds @ ones))
         return result
 
@@ -77,17 +125,20 @@ class MaxEnt:
         """One pass of stochastic gradient ascent over some whole texts, in place.
 
         The gradient is the target less the predicted distribution. An outcome drawn from that distribution stands in
-        for it without bias, so a feature changes two weights instead of a row. Steps shrink as a row is updated more.
+        for it without bias, so a feature changes two weights instead of a row. A token is remembered as a follower
+        only after it was predicted, so the weights learn what a follower is worth in a text that is new.
         """
         flat, running_sum = self.weights.reshape(-1), np.tri(WIDTH, dtype=np.float32)
-        for _, rows, targets, odds in self._factors(ranks):
+        for _, targets, odds, rows, followed, kinds in self._factors(ranks):
             cumulative = running_sum @ odds.T
             passed = cumulative[:-1] < cumulative[-1] * rng.random(len(targets), np.float32)
             drawn = passed.sum(axis=0, dtype=np.int16)
-            before = self.updates.take(rows)
-            np.add.at(self.updates, rows.ravel(), 1.0)
-            # All uses of a row in one minibatch see the same weights, so together they must not overshoot.
-            uses = self.updates.take(rows) - before
-            steps = 1 / (np.sqrt(before + PRIOR_UPDATES) / LEARNING_RATE + uses).astype(np.float32).ravel()
+            steps = _step_sizes(self.updates, rows)
             np.add.at(flat, (rows * WIDTH + targets).ravel(), steps)
             np.subtract.at(flat, (rows * WIDTH + drawn).ravel(), steps)
+
+            gradient = ((followed.members >> targets & 1) - (followed.members >> drawn & 1)).ravel()
+            changed = np.flatnonzero(gradient != 0)
+            steps = _step_sizes(self.kind_updates, kinds.take(changed))
+            np.add.at(self.kind_weights, kinds.take(changed), steps * gradient.take(changed).astype(np.float32))
+            followed.add(targets)

@@ -1,14 +1,16 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pytest
 
 from giftferry.llm import word_classes
+from giftferry.llm.followers import MIX, Probe
 from giftferry.llm.lm_scoring import Training, score_texts, train_language_model
-from giftferry.llm.maxent import CLASS_STRIDE, COMMON_RANKS, END, MaxEnt
+from giftferry.llm.maxent import CLASS_STRIDE, COMMON_RANKS, END, KINDS, N_GRAMS, MaxEnt
 from giftferry.llm.queries import language_model_scores
 from giftferry.llm.word_classes import WIDTH, ClassTree, Frequencies
 from giftferry.llm.words import hash_sequence
@@ -28,6 +30,24 @@ def unigram(text, counts):
     return len(found), sum(map(bool, found)), pytest.approx(sum(math.log10((count + 1) / total) for count in found))
 
 
+def plain_followers(cells, key):
+    mixed = key * int(MIX) % 2**64 * len(cells) * WIDTH**2 >> 64
+    cell, high, low = int(cells[mixed // WIDTH**2]), mixed // WIDTH % WIDTH, mixed % WIDTH
+    return [m for m in range(WIDTH) if cell >> (m + low) % WIDTH & cell >> WIDTH + (m + high) % WIDTH & 1]
+
+
+def discounted_bigram(training, unseen, discount=0.75):
+    """The log10 probability of the ``unseen`` texts by word pairs, with an add-one unigram to fall back on."""
+    pairs = Counter(pair for text in training for pair in pairwise([None, *tokens(text)]))
+    counts, kinds = Counter(t for text in training for t in tokens(text)), Counter(first for first, _ in pairs)
+    mass, total = counts.total() + len(counts) + 1, 0
+    for a, b in (pair for text in unseen for pair in pairwise([None, *tokens(text)])):
+        alone = (counts[b] + 1) / mass
+        after = max(pairs[a, b] - discount, 0) + discount * kinds[a] * alone
+        total += math.log10(after / counts[a] if counts[a] else alone)
+    return total
+
+
 def plain_score(text, rank_of, model):
     """The model's log10 probability, one token and one class at a time."""
     tree, history, total = model.tree, [END, END], 0
@@ -39,8 +59,13 @@ def plain_score(text, rank_of, model):
         slot = rank - tree.first_ranks[depth]
         for level in range(depth, -1, -1):
             own_class = tree.first_classes[level] + slot // WIDTH
-            rows = [(context + own_class * CLASS_STRIDE) % len(model.weights) for context in hashes]
+            keys = [context + int(own_class) * CLASS_STRIDE for context in hashes]
+            rows = [key % len(model.weights) for key in keys]
             odds = np.exp(tree.biases[own_class] + model.weights[rows].sum(axis=0, dtype=float))
+            for n, key in enumerate(keys[:N_GRAMS]):
+                followers = plain_followers(model.followers, key)
+                kind = n, level, history[-1].bit_length(), len(followers)
+                odds[followers] *= math.exp(model.kind_weights.reshape(KINDS)[kind])
             total += math.log10(odds[slot % WIDTH] / odds.sum())
             slot = tree.first_ranks[level] - tree.first_ranks[level - 1] + slot // WIDTH
         history.append(rank)
@@ -73,6 +98,23 @@ def test_probabilities_add_up_to_one_and_rare_words_and_skips_are_learned():
         assert probabilities[1:].argmax() + 1 == expected
 
 
+def test_the_filter_loses_no_follower_even_of_keys_that_share_a_cell_and_invents_few():
+    rng, cells = np.random.default_rng(5), np.zeros(1 << 12, np.uint32)
+    keys, members = rng.integers(0, 2000, 6000) * 7919, rng.integers(0, WIDTH, 6000)
+    Probe(cells, keys).add(members)
+    assert Probe(cells, keys).indicators()[np.arange(6000), members].all()
+    assert Probe(cells, rng.integers(1 << 30, 1 << 40, 6000)).indicators().mean() < 0.03
+
+
+def test_a_passage_that_was_seen_once_is_recognised_with_hardly_any_weights():
+    rng, n_words = np.random.default_rng(8), 5000
+    model = MaxEnt.untrained(ClassTree.of(Frequencies(np.array([1]), np.array([0, n_words]))), hash_bits=2)
+    *repeated, once, never = (np.append(rng.integers(1, n_words, 500), END) for _ in range(42))
+    for passage in [*(passage for passage in repeated for _ in range(2)), once]:
+        model.learn(passage, rng)
+    assert model.log10_probabilities(once).mean() > -1 > -3.5 > model.log10_probabilities(never).mean()
+
+
 def test_odd_rows_word_order_and_the_join_for_rare_words(spark):
     rng, refrain = random.Random(7), "red green blue yellow " * 5
     training = [*ODD_TEXTS, *[refrain] * 300, prose(rng, 30_000)]
@@ -110,3 +152,11 @@ def test_model_beats_unigrams_on_held_out_texts(spark):
     for doc_id, _, length, known, train_tokens, base_score, *_ in rows:
         assert (train_tokens, length, known, base_score) == (n_tokens, *unigram(texts[doc_id], counts))
     assert np.mean([score > base_score for _, unseen, *_, base_score, score, _ in rows if unseen]) > 0.9
+
+
+def test_model_beats_a_discounted_bigram_on_held_out_texts(spark):
+    folder = sample_dir("sf0.1")
+    texts = {doc["doc_id"]: doc["text"] for doc in read_rows(folder / "documents.parquet")}
+    scores = dict(values(language_model_scores(spark, str(folder)).where("held_out"), "doc_id", "score"))
+    training = [text for doc_id, text in texts.items() if doc_id not in scores]
+    assert sum(scores.values()) > discounted_bigram(training, map(texts.get, scores))
