@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import classify
+from giftferry.llm import spdx
 from giftferry.llm.license_rules import KEYWORDS, RESPELLINGS, RULES, SENTENCES, STATEMENTS, TERMS, Rule, any_of
 from giftferry.llm.tasks import text_of
 
@@ -91,6 +92,9 @@ def scan_licenses(
     twice is listed once. ``sentences`` count only within ``statements``, each of which must contain one of the
     lower-case ``keywords``. Rows are independent, so repeated ones and an empty table pass through. A very long text is
     scanned whole, in time and memory in proportion to its length.
+
+    The field ``spdx`` has each distinct SPDX ``expression`` with the freest ``terms`` that its choices allow. They are
+    ``unknown`` if every choice includes a licence that is not known.
     """
     text, nothing = text_of(text_column), F.array().cast("array<string>")
 
@@ -98,8 +102,8 @@ def scan_licenses(
         known = _with(_normalised(sentence), lambda normalised: _identifiers(normalised, statements, sentences))
         return F.when(_has_keyword(sentence, keywords), known).otherwise(F.array(F.lit(_OTHER)))
 
-    def finding(licenses: Column, terms: Column, found: Column) -> Column:
-        return F.struct(licenses.alias("licenses"), terms.alias("terms"), found.alias("sentences"))
+    def finding(names: Column, terms: Column, found: Column) -> Column:
+        return F.struct(names.alias("licenses"), terms.alias("terms"), found.alias("sentences"), offers.alias("spdx"))
 
     def judge(identifiers: Column) -> Column:
         found = F.array_remove(identifiers, _OTHER)
@@ -111,6 +115,17 @@ def scan_licenses(
 
         return _with(_matching_rules(identifiers, rules), summarise)
 
-    scanned = _with(F.flatten(F.transform(F.split(text, SENTENCE_END), identify)), judge)
+    def strictness(operand: Column) -> Column:
+        matched = _matching_rules(identify(F.concat(F.lit(spdx.TAG), operand)), rules)
+        return F.coalesce(F.array_max(matched["strictness"]), F.lit(len(TERMS)))
+
+    def offer(expression: Column) -> Column:
+        terms = F.get(F.lit([*TERMS, "unknown"]), spdx.least_strictness(expression, strictness))
+        return F.struct(expression.alias("expression"), terms.alias("terms"))
+
+    is_tagged = _has_keyword(text, [spdx.TAG.lower()])
+    separated = F.when(is_tagged, spdx.one_operand_per_tag(text)).otherwise(text)
+    offers = F.transform(F.when(is_tagged, spdx.expressions(text)).otherwise(nothing), offer)
+    scanned = _with(F.flatten(F.transform(F.split(separated, SENTENCE_END), identify)), judge)
     no_finding = finding(nothing, F.lit("none"), nothing)
     return docs.withColumn(into, F.when(_has_keyword(text, keywords), scanned).otherwise(no_finding))

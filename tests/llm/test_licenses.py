@@ -5,9 +5,10 @@ import random
 import pytest
 import regex
 
-from giftferry.llm.license_rules import RESPELLINGS, RULES, SENTENCES, STATEMENTS, any_of
+from giftferry.llm.license_rules import RESPELLINGS, RULES, SENTENCES, STATEMENTS, TERMS, any_of
 from giftferry.llm.licenses import SENTENCE_END, scan_licenses
 from giftferry.llm.queries import license_findings
+from giftferry.llm.spdx import CHAINED_OPERAND, TAG
 from tests.llm.support import documents
 from tests.support import assert_same_rows, read_rows, sample_dir
 
@@ -89,6 +90,9 @@ CASES = {
     "SPDX-License-Identifier: GPL-2.0-only OR GPL-3.0-only": (["GPL-2.0-only", "GPL-3.0-only"], "copyleft"),
     "SPDX-License-Identifier: Apache-2.0 OR GPL-2.0": (["Apache-2.0", "GPL-2.0-only"], "copyleft"),
     "SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception) OR MIT\nint x;": (["Apache-2.0", "MIT"], "permissive"),
+    "SPDX-License-Identifier: MIT AND LicenseRef-Example AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: (Example-1.0 or CC-BY-NC-4.0)": (["CC-BY-NC-4.0"], "non_commercial"),
+    "SPDX-License-Identifier: LicenseRef-Example": ([], "unknown"),
     "Licensed under the terms and conditions of either the Apache License, Version 2.0, or the Mozilla Public License,"
     " Version 2.0, or, at your option, the GNU GPL v3.": (["Apache-2.0", "GPL-3.0-only", "MPL-2.0"], "copyleft"),
     "This book was published under contract with MIT Press. All rights reserved.": (
@@ -123,7 +127,7 @@ def test_notice(findings, case):
 def plain_licenses(text):
     """The scan in plain Python, without any keyword to pass."""
     sequence = ""
-    for sentence in regex.split(SENTENCE_END, text):
+    for sentence in regex.split(SENTENCE_END, regex.sub(CHAINED_OPERAND, rf"\g<0>\n\n{TAG}", text)):
         spelled = sentence.lower().replace("licenc", "licens").replace("©", " copyright ")
         spelled = regex.sub(r"[^\p{L}\p{N}]+", " ", regex.sub(r"(?<=\d)\+", " or later ", f" {spelled} "))
         for pattern, replacement in RESPELLINGS.items():
@@ -156,6 +160,48 @@ def test_spliced_notices_match_plain_python_and_the_keywords_change_nothing(spar
     assert [row.license.licenses for row in both] == [plain_licenses(row.text) for row in both]
 
 
+def test_the_freest_terms_of_an_expression_are_those_of_its_best_choice(spark):
+    rng, ranking = random.Random(3), [*TERMS, "unknown"]
+    operands = {
+        "CC0-1.0": "public_domain",
+        "Apache-2.0 WITH LLVM-exception": "permissive",
+        "GPL-2.0+": "copyleft",
+        "CC-BY-NC-4.0": "non_commercial",
+        "LicenseRef-Example": "unknown",
+    }
+
+    def draw(depth):
+        """An expression, its outermost operator, and every set of licences that would satisfy it."""
+        if not depth or rng.random() < 0.2:
+            return (operand := rng.choice(list(operands))), None, [{operand}]
+        parts = draw(depth - 1), draw(depth - 1)
+        if rng.random() < 0.5:
+            return " OR ".join(text for text, _, _ in parts), "OR", parts[0][2] + parts[1][2]
+        both = " AND ".join(f"({text})" if operator == "OR" else text for text, operator, _ in parts)
+        return both, "AND", [left | right for left in parts[0][2] for right in parts[1][2]]
+
+    drawn = [draw(4) for _ in range(150)]
+    docs = documents(spark, enumerate(f"/* {TAG} {text} */ Or else." for text, _, _ in drawn))
+    for row in scan_licenses(docs).collect():
+        text, _, choices = drawn[row.doc_id]
+        freest = min(max(ranking.index(operands[name]) for name in choice) for choice in choices)
+        assert row.license.spdx == [(text, ranking[freest])]
+        assert len(row.license.licenses) == len(set().union(*choices) - {"LicenseRef-Example"})
+
+
+def test_broken_repeated_and_very_long_expressions(spark):
+    cases = {
+        None: [],
+        f"{TAG}\nMIT": [],
+        f"{TAG} MIT.\n{TAG} MIT\n{TAG} GPL-3.0-only OR": ["permissive", "copyleft"],
+        f"{TAG} Zlib AND ((GPL-3.0-only or CC0-1.0": ["permissive"],
+        f"{TAG} MIT)) AND GPL-3.0-only": ["copyleft"],
+        f"{TAG} {'GPL-3.0-only OR ' * 3000}MIT": ["permissive"],
+    }
+    found = {row.doc_id: row.license.spdx for row in scan_licenses(documents(spark, enumerate(cases))).collect()}
+    assert [[offer.terms for offer in found[n]] for n in range(len(cases))] == list(cases.values())
+
+
 def test_sentences_are_reported_in_order(findings):
     assert findings[list(CASES).index(MIT)].sentences == ["COPYRIGHT", "MIT_PERMISSION", "MIT_NOTICE"]
 
