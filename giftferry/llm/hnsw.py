@@ -16,6 +16,8 @@ from giftferry.llm.ragged import row_numbers, run_offsets
 BATCH = 256
 # How many of a search's best unexpanded nodes one step expands.
 EXPANSIONS = 4
+# The size of a search's table of seen nodes, per node of its beam. It does not change any result.
+SEEN_PER_BEAM = 128
 
 
 def _best(scores: np.ndarray, count: int) -> np.ndarray:
@@ -23,33 +25,61 @@ def _best(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
 
 
+class _Seen:
+    """Per search, a table of the nodes that it has met, whose size follows the beam and not the graph.
+
+    A node's low bits are its slot, which holds its high bits. It displaces, and so forgets, the node that was there.
+    """
+
+    def __init__(self, n_searches: int, n_nodes: int, beam: int):
+        self._bits = (min(n_nodes, SEEN_PER_BEAM * beam) - 1).bit_length()
+        self._tags = np.zeros(n_searches << self._bits, np.min_scalar_type((n_nodes >> self._bits) + 1))
+
+    def meet(self, searches: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Note the nodes. Return which were not in the table, and which may be missing only by being displaced."""
+        slots = searches << self._bits | nodes & ((1 << self._bits) - 1)
+        before, tags = self._tags.take(slots), ((nodes >> self._bits) + 1).astype(self._tags.dtype)
+        self._tags[slots] = tags
+        return before != tags, before != 0
+
+
 def _search_layer(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
     """Per query, the best ``beam`` nodes that a best-first walk from its entry finds, padded with -1."""
-    rows = np.arange(len(queries))[:, None]
-    seen = np.zeros((len(queries), len(layer) + 1), bool)
-    seen[:, -1] = seen[rows[:, 0], entries] = True
-    nodes, scores = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf)
+    searches, seen = np.arange(len(queries)), _Seen(len(queries), len(layer), beam)
+    seen.meet(searches, entries)
+    nodes, scores = np.full((len(queries), beam), -1, np.int32), np.full((len(queries), beam), -np.inf, vectors.dtype)
     nodes[:, 0], scores[:, 0] = entries, np.einsum("ij,ij->i", vectors[entries], queries)
-    waiting = nodes >= 0
+    waiting, results = nodes >= 0, nodes.copy()
 
-    while waiting.any():
-        chosen = _best(np.where(waiting, scores, -np.inf), EXPANSIONS)
+    while len(searches):
+        rows, chosen = np.arange(len(searches))[:, None], _best(np.where(waiting, scores, -np.inf), EXPANSIONS)
         around = np.where(waiting[rows, chosen][:, :, None], layer[nodes[rows, chosen]], -1)
         waiting[rows, chosen] = False
-        for neighbours in around.transpose(1, 0, 2):
-            neighbours[seen[rows, neighbours]] = -1
-            seen[rows, neighbours] = True
-        around = around.reshape(len(queries), -1)
-        query, slot = np.nonzero(around >= 0)
-        found = np.full(around.shape, -np.inf)
-        found[query, slot] = np.einsum("ij,ij->i", vectors.take(around[query, slot], 0), queries.take(query, 0))
-
-        merged = [np.hstack(pair) for pair in ((scores, found), (nodes, around), (waiting, around >= 0))]
-        kept = _best(merged[0], beam)
-        scores, nodes, waiting = (values[rows, kept] for values in merged)
-    return nodes
+        around = np.sort(around.reshape(len(searches), -1))
+        places = np.flatnonzero(np.diff(around, prepend=np.int32(-1)) > 0)
+        row, met = places // around.shape[1], around.take(places)
+        is_new, in_doubt = seen.meet(searches[row], met)
+        row, met, in_doubt = (values.compress(is_new) for values in (row, met, in_doubt))
+
+        found = np.einsum("ij,ij->i", vectors.take(met, 0), queries.take(searches[row], 0))
+        # A forgotten node is either still in the beam or no better than all that are.
+        enters = found > scores.min(axis=1)[row]
+        doubtful = np.flatnonzero(enters & in_doubt)
+        enters[doubtful] = (nodes[row[doubtful]] != met[doubtful, None]).all(axis=1)
+        arrivals = np.bincount(row[enters], minlength=len(searches))
+        arrived = np.arange(arrivals.max()) < arrivals[:, None]
+        new_scores, new_nodes = np.full(arrived.shape, -np.inf, scores.dtype), np.full(arrived.shape, -1, np.int32)
+        new_scores[arrived], new_nodes[arrived] = found[enters], met[enters]
+
+        merged = [np.hstack(pair) for pair in ((scores, new_scores), (nodes, new_nodes), (waiting, arrived))]
+        kept = _best(merged[0], beam) + rows * merged[0].shape[1]
+        goes_on = merged[2].take(kept).any(axis=1)
+        results[searches[~goes_on]] = merged[1].take(kept[~goes_on])
+        searches, kept = searches[goes_on], kept[goes_on]
+        scores, nodes, waiting = (values.take(kept) for values in merged)
+    return results
 
 
 def _descend(vectors: np.ndarray, upper_layers: Sequence[np.ndarray], queries: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ part. Vectors of different lengths are never compared. Repeated rows count once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,22 +19,23 @@ from pyspark.sql import functions as F
 from giftferry.functions.columns import as_column
 from giftferry.llm.hnsw import BATCH, build_graph, search_graph
 from giftferry.llm.ragged import as_lists, offsets_of, ranges, row_numbers, run_offsets, unpack
-from giftferry.llm.spherical_kmeans import fit_centroids, nearest_cells, read_vectors
+from giftferry.llm.spherical_kmeans import fit_centroids, nearest_cells, read_vectors, strips
 from giftferry.llm.tasks import share, stage
 from giftferry.operators.lookups import lookup
 
-# Picks the nodes worth scoring, given a shard's scaled vectors, its layers and a batch of scaled queries.
-Finder = Callable[[np.ndarray, list[np.ndarray], np.ndarray], np.ndarray]
-
 _INDEX = (
     "dims int, cell long, shard long, centre binary, slots long,"
     " vectors binary, copies binary, ids binary, layer_sizes binary, layers binary"
 )
 _CELL = ["dims", "cell"]
+# What a shard's vectors, links and ids may take together. A task needs several times as much to build it.
+SHARD_BYTES = 32 << 20
 # Cells are made a little smaller than shards, so that few of them need two.
 CELL_FILL = 0.8
 # Beyond this beam, comparing with every vector of a shard is cheaper than walking its graph.
 WIDEST_BEAM = 2048
+# Products of scaled vectors that differ by less than this share may be a tie on the original ones.
+_NEAR_TIE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,10 @@ BRUTE_FORCE = Effort(beam=None)
 
 
 def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = df.select(as_column(id_column).cast("long"), as_column(vector_column).cast("array<double>"))
+    """The rows that take part. Vectors in single precision stay so until they are scored, at half the bytes."""
+    vector = as_column(vector_column)
+    is_single = df.select(vector).dtypes[0][1] == "array<float>"
+    rows = df.select(as_column(id_column).cast("long"), vector if is_single else vector.cast("array<double>"))
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = rows.toDF("id", "vector").where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)")
     return usable.withColumn("dims", F.size("vector"))
@@ -72,11 +75,16 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
+def _scaled(matrix: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """With 1 as the largest component, so that no product overflows."""
+    return matrix / np.abs(matrix).max(axis=axis, keepdims=True)
+
+
 def build_index(
     vectors: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    shard_rows: int = 10_000,
+    shard_rows: int | None = None,
     min_cells: int = 4,
     sample_per_cell: int = 256,
     links: int = 16,
@@ -87,7 +95,7 @@ def build_index(
 
     The cells are fitted on about ``sample_per_cell`` vectors each. Their distinct rows are dealt to shards by id and
     vector together, so no id, vector or row that repeats can crowd one.
-    Within a shard, copies of a vector share one node.
+    A shard has about ``shard_rows`` at most, by default as many as fit ``SHARD_BYTES``; copies there share one node.
     ``links`` is the number of neighbours that a new node gets, out of the ``beam`` best that a search finds.
     """
     if not 2 <= links <= beam:
@@ -95,6 +103,8 @@ def build_index(
     draw = F.shiftrightunsigned(F.xxhash64("vector", "id"), 11) / 2.0**53
     usable = stage(_usable(vectors, id_column, vector_column).distinct().withColumn("draw", draw))
     n_rows, width = usable.selectExpr("count(*)", "coalesce(max(dims), 1)").first()
+    component_bytes = 4 if dict(usable.dtypes)["vector"] == "array<float>" else 8
+    shard_rows = shard_rows or max(1, SHARD_BYTES // (width * component_bytes + 8 * links + 16))
     n_cells = max(min_cells, round(n_rows / (CELL_FILL * shard_rows)))
     fitted = fit_centroids(usable, n_rows, width, n_cells, max_cosine=0.95, per_cell=sample_per_cell, rounds=2)
     centroids = share(vectors.sparkSession, fitted)
@@ -107,7 +117,7 @@ def build_index(
         distinct, inverse = np.unique(_matrix(rows), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(0).permutation(len(distinct))
         nodes, ids = np.unique([np.argsort(shuffled)[inverse], rows["id"].to_numpy()], axis=1)
-        layers = build_graph(distinct[shuffled] / np.abs(distinct).max(), links, beam)
+        layers = build_graph(_scaled(distinct[shuffled]), links, beam)
         arrays = {
             "centre": centroids.value[rows["cell"][0].as_py(), : distinct.shape[1]],
             "vectors": distinct[shuffled],
@@ -123,22 +133,37 @@ def build_index(
     return stage(sharded.groupBy(*_CELL, "shard").applyInArrow(build, _INDEX), path, large_rows=True)
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int, skip_own_id: bool, find: Finder) -> pa.Table:
-    """Each query's best ``k`` ids among the nodes that ``find`` picks, scored on the original vectors."""
+def _candidates(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, count: int, beam: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries and nodes worth scoring: those that a walk finds, or without a beam the best ``count`` and ties."""
+    if beam is not None:
+        nodes = search_graph(vectors, layers, queries.astype(vectors.dtype), max(beam, count))
+        return np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
+    pairs, last = [], -min(count, len(vectors))
+    for rows in strips(len(queries), len(vectors)):
+        scores = queries[rows] @ vectors.T
+        worst = np.partition(scores, last, axis=1)[:, last, None]
+        pairs.append(np.argwhere(scores >= worst - _NEAR_TIE * np.abs(worst)) + [rows.start, 0])
+    return tuple(np.concatenate(pairs).T)
+
+
+def _search_shard(shard: pa.Table, queries: pa.Table, k: int, skip_own_id: bool, beam: int | None) -> pa.Table:
+    """Each query's best ``k`` ids among its candidates, scored on the original vectors in double precision."""
     results = [pa.schema(dict.fromkeys(("query_id", "turn", "id"), pa.int64()) | {"score": pa.float64()}).empty_table()]
     if not len(shard) or not len(queries):
         return results[0]
     asked, query_ids, turns = _matrix(queries), queries["id"].to_numpy(), queries["turn"].to_numpy().astype(np.int64)
-    vectors = unpack(shard["vectors"], np.float64)[0].reshape(-1, asked.shape[1])
     copies, ids, layer_sizes = (unpack(shard[name], np.int64)[0] for name in ("copies", "ids", "layer_sizes"))
+    stored = unpack(shard["vectors"], np.uint8)[0].reshape(len(copies), -1)
+    vectors, asked = stored.view(f"f{stored.shape[1] // asked.shape[1]}"), asked.astype(np.float64)
     slots = unpack(shard["layers"], np.int32)[0].reshape(-1, shard["slots"][0].as_py())
     layers, first_ids = np.split(slots, np.cumsum(layer_sizes)[:-1]), offsets_of(copies)
-    scaled = vectors / np.abs(vectors).max()
+    scaled = _scaled(vectors.astype(np.float64) if beam is None else vectors)
 
     for start in range(0, len(asked), BATCH):
-        batch = asked[start : start + BATCH]
-        nodes = find(scaled, layers, batch / np.abs(batch).max(axis=1, keepdims=True))
-        query, nodes = np.nonzero(nodes >= 0)[0] + start, nodes[nodes >= 0]
+        query, nodes = _candidates(scaled, layers, _scaled(asked[start : start + BATCH], axis=1), k + 1, beam)
+        query += start
         # Adding component by component gives equal vectors equal scores in every shard.
         scores = sum(asked[query, dimension] * vectors[nodes, dimension] for dimension in range(asked.shape[1]))
         taken = np.minimum(copies[nodes], k + 1)
@@ -180,17 +205,8 @@ def _visits(index: DataFrame, queries: DataFrame, k: int, n_cells: int | None) -
 def _search(
     index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool, effort: Effort, block_rows: int
 ) -> DataFrame:
-    beam = effort.beam
-
-    def find(vectors: np.ndarray, layers: list[np.ndarray], batch: np.ndarray) -> np.ndarray:
-        if beam is not None:
-            return search_graph(vectors, layers, batch, max(beam, k + 1))
-        scores = batch @ vectors.T
-        worst = np.sort(scores, axis=1)[:, -min(k + 1, len(vectors)), None]
-        return np.where(np.isclose(scores, worst, atol=0) | (scores > worst), np.arange(len(vectors)), -1)
-
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, skip_own_id, find)
+        return _search_shard(shard, block, k, skip_own_id, effort.beam)
 
     blocks, n_blocks = _dealt(_visits(index, queries, k, effort.cells), "block", block_rows)
     n_shards = index.groupBy(*_CELL).agg((F.max("shard") + 1).alias("parts"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from giftferry.llm import hnsw, neighbours
 from giftferry.llm.hnsw import build_graph, search_graph
 from giftferry.llm.neighbours import BRUTE_FORCE, Effort, build_index, measure_effort, recall, search_index
 from giftferry.llm.queries import nearest_embeddings
@@ -34,6 +35,31 @@ def test_graph_reaches_a_recall_of_nine_in_ten(shape):
     assert np.mean([np.isin(true, row).mean() for true, row in zip(truth, found)]) >= 0.9
 
 
+def test_a_search_that_forgets_most_of_what_it_has_seen_finds_the_same_nodes(monkeypatch):
+    points = cloud("uniform")
+    layers = build_graph(points, links=8, beam=32)
+    remembering = search_graph(points, layers, points[:100], 32)
+    monkeypatch.setattr(hnsw, "SEEN_PER_BEAM", 1)
+    assert np.array_equal(search_graph(points, layers, points[:100], 32), remembering)
+    assert all(len(set(row)) == 32 for row in remembering)
+
+
+@pytest.mark.parametrize("precision, row_bytes", [("float", 272), ("double", 400)])
+def test_shards_are_sized_by_bytes_and_scores_are_exact_in_either_precision(spark, monkeypatch, precision, row_bytes):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 60_000)
+    asked = cloud("uniform", n=900)
+    points = asked.astype({"float": np.float32, "double": np.float64}[precision])
+    index = build_index(frame(spark, f"vec_id long, embedding array<{precision}>", enumerate(points.tolist())))
+    sizes = values(index.selectExpr("length(ids) div 8", "length(vectors)"))
+    assert sum(size for _, size in sizes) == points.nbytes
+    assert max(n_rows for n_rows, _ in sizes) * row_bytes < 1.25 * 60_000
+
+    queries = frame(spark, "vec_id long, embedding array<double>", enumerate(asked[:5].tolist()))
+    found, scores = values(search_index(index, queries, k=3, effort=BRUTE_FORCE)), asked[:5] @ points.T
+    assert [row[2] for row in found] == np.argsort(-scores)[:, 1:4].ravel().tolist()
+    assert all(score == pytest.approx(scores[query, other], abs=1e-14) for query, _, other, score in found)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(1, [1, 0]), (5, [2, 0]), (5, [2, 0]), (3, [2, 0]), (4, [-1, 1]), (20, [1, 1, 1]), (21, [0, 0, 3])]
     odd = [None, [], [0, 0], [None, 1], [math.nan, 1], [math.inf, 1], [-math.inf, 1]]
