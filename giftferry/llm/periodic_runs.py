@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from giftferry.functions.columns import as_column
 from giftferry.llm.grammar import Grammar, Stretches, re_pair, terminals
-from giftferry.llm.ragged import as_lists, offsets_of, ranges, run_offsets, slices_up_to
-from giftferry.llm.tasks import Batches, id_and_text
-from giftferry.llm.words import Words, small_batches, split_words
+from giftferry.llm.ragged import as_lists, offsets_of, pack, ranges, run_offsets, slices_up_to, unpack
+from giftferry.llm.tasks import Batches, id_and_text, text_of
+from giftferry.llm.words import WHITE_SPACE, Words, among, byte_lengths, kind_changes, small_batches, split_words
 
 # Little enough text at a time for the tables of its pairs to stay in the processor's cache.
 BATCH_BYTES = 512 << 10
@@ -124,3 +126,31 @@ def find_runs(docs: DataFrame, min_words: int = 12, id_column: str = "doc_id", t
             yield pa.record_batch(columns, ["id", "n_words", "runs", "collapsed"])
 
     return id_and_text(docs, id_column, text_column).mapInArrow(search, _RESULT).withColumnRenamed("id", id_column)
+
+
+def _without_repeats(texts: pa.Array, min_words: int) -> pa.StringArray:
+    runs, (data, offsets) = runs_in(split_words(texts, lower=False), min_words), unpack(texts)
+    separating = among(data, WHITE_SPACE)
+    cuts = kind_changes(separating, offsets)
+    word_ends, size = cuts[1:][~separating[cuts[:-1]]], len(data) + 1
+    starts, ends = word_ends[runs.starts + runs.periods - 1], word_ends[runs.ends - 1]
+    kept = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] == 0
+    return pack(data[kept], offsets_of(kept)[offsets]).view(pa.string())
+
+
+def collapse_runs(docs: DataFrame, min_words: int = 12, text_column: str = "text") -> DataFrame:
+    """The rows with all their columns, and with texts that lack the words that ``find_runs`` drops.
+
+    A dropped word takes the white space before it along. All other bytes stay, so lines, paragraphs and indentation
+    survive, and a text without a run, a null or a blank one included, is unchanged. Rows are independent, so repeated
+    ones and an empty table pass through. A very long text costs what it does in ``find_runs``.
+    """
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
+
+    @F.arrow_udf("string")
+    def collapse(texts: pa.Array) -> pa.Array:
+        parts = (_without_repeats(texts[rows], min_words) for rows in slices_up_to(byte_lengths(texts), BATCH_BYTES))
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
+
+    return docs.withColumn(text_column, F.when(as_column(text_column).isNotNull(), collapse(text_of(text_column))))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from itertools import groupby
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from giftferry.llm.grammar import re_pair, terminals
-from giftferry.llm.periodic_runs import crossing_runs, find_runs, runs_in
+from giftferry.llm.periodic_runs import collapse_runs, crossing_runs, find_runs, runs_in
 from giftferry.llm.queries import run_report
 from giftferry.llm.words import split_words
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -106,3 +107,22 @@ def test_report_picks_the_first_of_the_longest_runs(spark):
         (2, 0, None, None, None, None, sha(""), sha("")),
     ]
     assert run_report(documents(spark, [])).isEmpty()
+
+
+def test_collapsing_in_place_keeps_the_layout_and_all_columns(spark):
+    def plain(text):
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        runs = brute_force(re.findall(r"\S+", text, re.ASCII), min_words=5)[0]
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        return "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+    rng, gaps = random.Random(12), [" ", "  ", "\n", "\r\n\t"]
+    drawn = ["".join(rng.choice(gaps) + rng.choice("aé") for _ in range(rng.randrange(60))) + " " for _ in range(150)]
+    cases = [(text, text) for text in ODD_TEXTS * 2] + [(text, plain(text)) for text in drawn]
+    cases.append(("Title\n\n" + "  buy now\n" * 100_000 + "\nEnd.\n", "Title\n\n  buy now\n\nEnd.\n"))
+    docs = documents(spark, [(n or None, text) for n, (text, _) in enumerate(cases)])
+    collapsed = collapse_runs(docs, min_words=5)
+    assert collapsed.columns == docs.columns
+    assert {row.doc_id or 0: row.text for row in collapsed.collect()} == {n: text for n, (_, text) in enumerate(cases)}
+    assert collapse_runs(documents(spark, [])).collect() == []
+    assert [row.text for row in collapse_runs(documents(spark, [(1, None)])).collect()] == [None]
