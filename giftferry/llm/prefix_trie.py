@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from giftferry.functions.columns import as_column
 from giftferry.llm.tasks import Batches, stage, text_of
-from giftferry.operators.lookups import lookup
+from giftferry.operators.lookups import drop_matching, lookup
 from giftferry.operators.ranking import sequence_within
 
 # A window sees at most so many blocks of one conversation. Totals are carried from one such segment to the next.
@@ -194,6 +194,28 @@ def build_trie(turns: DataFrame, width: int = 8) -> Trie:
     return Trie(nodes, last_blocks.selectExpr(f"{_node_after(str(width), width)} AS node", "conv_id"))
 
 
+def drop_covered_conversations(
+    turns: DataFrame,
+    id_column: str = "conv_id",
+    order_column: str = "turn",
+    role_column: str = "role",
+    text_column: str = "text",
+    width: int = 8,
+) -> DataFrame:
+    """The rows, with all their columns, of the fewest conversations that still make up the whole trie.
+
+    A chat that is logged anew after every reply leaves many beginnings of itself. A conversation goes if a longer one
+    begins with all its turns, or if an equal one has a lower id. Turns are read as in ``encode_turns``. Rows without a
+    conversation id stay, and an empty table gives an empty result.
+    """
+    if not 1 <= width <= 32:
+        raise ValueError("width must be between 1 and 32")
+    encoded = encode_turns(turns, id_column, order_column, role_column, text_column)
+    nodes = _roll_up(stage(_blocks(encoded, width)), width, "min(conv_id) AS owner", "max(n_turns) AS deepest")
+    covered = drop_matching(encoded.where("position = 1"), nodes.where("deepest = depth"), {"conv_id": "owner"})
+    return drop_matching(turns, covered, {id_column: "conv_id"})
+
+
 def end_digests(trie: Trie) -> DataFrame:
     """Per ``node`` at which conversations end, ``ends_sha256``: the digest of their ascending ids, joined by commas.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftferry.llm import prefix_trie
-from giftferry.llm.prefix_trie import build_trie, encode_turns
+from giftferry.llm.prefix_trie import build_trie, drop_covered_conversations, encode_turns
 from giftferry.llm.queries import trie_report
 from tests.llm.support import CLASHING, ODD_TEXTS, words_of
 from tests.support import assert_same_rows, frame, values
@@ -88,3 +88,25 @@ def test_a_conversation_with_most_of_the_rows(spark):
 
 def test_no_conversation_gives_no_node(spark):
     assert trie_report(encode_turns(turns(spark, []))).isEmpty()
+
+
+def test_conversations_that_another_one_covers_are_dropped(spark):
+    rng, texts = random.Random(13), [None, "", "yes", "no " * 5000]
+    chats = [[(rng.choice(["user", None]), rng.choice(texts)) for _ in range(rng.randint(1, 10))] for _ in range(25)]
+    logs = [chat[: rng.randint(1, len(chat))] for chat in rng.choices(chats, k=90)]
+    rows = [(conv_id, n or None, *turn) for conv_id, said in enumerate(logs) for n, turn in enumerate(said)]
+    rows += rows[:1]
+    said = in_order(rows)
+    covered = {
+        one
+        for one, own in said.items()
+        for other, theirs in said.items()
+        if theirs[: len(own)] == own and (len(theirs) > len(own) or other < one)
+    }
+    rows.append((None, 0, "user", "yes"))
+    table = turns(spark, rows)
+    kept = drop_covered_conversations(table, width=3)
+    assert kept.columns == table.columns and 30 < len(covered) < 85
+    expected = [row for row in rows if row[0] not in covered]
+    assert_same_rows(kept.select("conv_id", "turn", "role", "text").collect(), expected)
+    assert drop_covered_conversations(turns(spark, []), width=3).collect() == []
