@@ -34,6 +34,7 @@ from giftferry.llm.spherical_kmeans import (
 from giftferry.llm.tasks import Batches, share, stage, sum_over_tasks
 from giftferry.operators.graph import connected_components
 from giftferry.operators.lookups import drop_matching, lookup
+from giftferry.operators.ranking import best_record
 
 log = logging.getLogger(__name__)
 
@@ -305,7 +306,17 @@ def drop_near_duplicate_vectors(
     search: CosineSearch = CosineSearch(),
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    merit_column: str | None = None,
 ) -> DataFrame:
-    """The rows that ``near_duplicate_vectors`` keeps, with all their columns."""
+    """The rows, with all their columns, of one id in each component of ``near_duplicate_vectors``.
+
+    That is the id with the highest value in ``merit_column``, such as a quality score or a date. Null is the lowest
+    value. Among ties, or without such a column, the lowest id stays. So do all rows without an id.
+    """
     verdicts = near_duplicate_vectors(embeddings, search, id_column, vector_column).toDF("id", "links", "group", "kept")
-    return drop_matching(embeddings, verdicts.where("NOT kept"), {id_column: "id"})
+    if merit_column is None:
+        return drop_matching(embeddings, verdicts.where("NOT kept"), {id_column: "id"})
+    linked = stage(verdicts.where("links > 0").select("id", "group").distinct())
+    merits = embeddings.select(as_column(id_column).cast("long").alias("id"), as_column(merit_column).alias("merit"))
+    best = best_record(lookup(merits, linked, "id", "inner"), "group", [F.desc_nulls_last("merit"), "id"])
+    return drop_matching(embeddings, drop_matching(linked, best, "id"), {id_column: "id"})

@@ -98,3 +98,14 @@ def test_query_matches_its_sql(spark, sample, tmp_path):
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
     assert not all(row[3] for row in rows)
+
+
+def test_the_member_with_the_highest_merit_stays(spark):
+    chain = [(1, [1.0, 0.0], 0.2), (2, [1.0, 0.25], None), (3, [1.0, 0.55], 0.9)]
+    tied = [(5, [-1.0, 0.0], 0.5), (4, [-2.0, 0.0], 0.5), (4, [-2.0, 0.0], 0.5)]
+    unrated = [(7, [0.0, -1.0], None), (6, [0.0, -1.0], None)]
+    alone = [(8, None, 0.1), (9, [0.0, 1.0], None), (None, [1.0, 0.0], 1.0)]
+    table = frame(spark, "vec_id long, embedding array<float>, group double", chain + tied + unrated + alone)
+    kept = drop_near_duplicate_vectors(table, CosineSearch(recall=1), merit_column="group")
+    assert kept.columns == table.columns
+    assert values(kept, "vec_id") == [None, 3, 4, 4, 6, 8, 9]
