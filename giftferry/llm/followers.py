@@ -15,6 +15,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 _HALF = (1 << WIDTH) - 1
 # Multiplying a half by this puts it twice side by side, so that a shift rotates it.
 _TWICE = (1 << WIDTH) + 1
+_BITS = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float32)
 
 
 class Probe:
@@ -25,20 +26,20 @@ class Probe:
         mixed = (keys.view(np.uint64) * MIX >> np.uint64(64 - used_bits)).view(np.int64)
         self._cells, self._places, turns = cells, mixed >> 2 * WIDTH_BITS, mixed.astype(np.uint32)
         self._low_turn, self._high_turn = turns & (WIDTH - 1), turns >> WIDTH_BITS & (WIDTH - 1)
-        found = cells.take(self._places)
+        self._found = found = cells.take(self._places)
         both = ((found & _HALF) * _TWICE >> self._low_turn) & ((found >> WIDTH) * _TWICE >> self._high_turn)
         self.members = both.astype("<u2")
 
     def indicators(self) -> np.ndarray:
         """``members`` with a further axis of zeros and ones."""
-        return np.unpackbits(self.members.view(np.uint8), bitorder="little").reshape(*self.members.shape, WIDTH)
+        return _BITS.take(self.members.view(np.uint8), axis=0).reshape(*self.members.shape, WIDTH)
 
     def add(self, members: np.ndarray) -> None:
         """Put a member into the filter for each key."""
         low, high = ((members.astype(np.uint32) + turn) & (WIDTH - 1) for turn in (self._low_turn, self._high_turn))
-        places, bits = self._places.ravel(), (1 << low | 1 << WIDTH << high).ravel()
+        places, bits, held = self._places, 1 << low | 1 << WIDTH << high, self._found
         # Of several writes to one cell only one holds, so the others are repeated.
-        while len(places):
-            self._cells.put(places, self._cells.take(places) | bits)
-            lost = np.flatnonzero(self._cells.take(places) & bits != bits)
-            places, bits = places.take(lost), bits.take(lost)
+        while len(missing := np.flatnonzero(held & bits != bits)):
+            places, bits = places.take(missing), bits.take(missing)
+            self._cells[places] = self._cells.take(places) | bits
+            held = self._cells.take(places)

@@ -158,8 +158,7 @@ def _train_step(sequences: DataFrame, maxent: MaxEnt, dtype: type, learners: int
     def learn(batches: Batches) -> Batches:
         local = shared.value.copy()
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in small_batches(batches, "ranks", SEQUENCE_BYTES):
-            local.learn(unpack(batch["ranks"], dtype)[0], rng)
+        local.learn((unpack(some["ranks"], dtype)[0] for some in small_batches(batches, "ranks", SEQUENCE_BYTES)), rng)
         for name in TABLES:
             # Bits are only ever set, so the difference of two filters is the new bits.
             change = getattr(local, name).reshape(-1)

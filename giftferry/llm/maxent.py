@@ -12,14 +12,17 @@ further feature, whose weight is shared by all contexts of the same kind.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
 from giftferry.llm.followers import Probe
-from giftferry.llm.word_classes import WIDTH, ClassTree
+from giftferry.llm.word_classes import WIDTH, WIDTH_BITS, ClassTree
 from giftferry.llm.words import hash_sequence
 
 END = 0
@@ -28,10 +31,13 @@ COMMON_RANKS = 32
 # Odd, so that the rows of one context in different classes differ.
 CLASS_STRIDE = 0x9E3779B1
 MINIBATCH = 2048
+# Scoring changes no weight, so it can take more tokens at a time with the same result.
+SCORING_BATCH = 8192
 LEARNING_RATE = 0.6
 # A row starts as if it had been updated this often, so that a context seen once or twice changes little.
 PRIOR_UPDATES = 10
-MAX_LOGIT = 40
+# Odds stay between this and its inverse.
+MAX_ODDS = 2.0**58
 # The first so many features are n-grams, whose followers are remembered.
 N_GRAMS = 2
 # The kinds of context: by n-gram, level of the class, bit length of the previous word's rank, and number of followers.
@@ -71,8 +77,15 @@ def _step_sizes(updates: np.ndarray, rows: np.ndarray) -> np.ndarray:
     before = updates.take(rows)
     np.add.at(updates, rows.ravel(), 1.0)
     # All uses of a row in one minibatch see the same weights, so together they must not overshoot.
-    uses = updates.take(rows) - before
-    return 1 / (np.sqrt(before + PRIOR_UPDATES) / LEARNING_RATE + uses).astype(np.float32).ravel()
+    uses = (updates.take(rows) - before).astype(np.float32)
+    return 1 / (np.sqrt(before.astype(np.float32) + PRIOR_UPDATES) * (1 / LEARNING_RATE) + uses).ravel()
+
+
+def _aligned_exp(table: np.ndarray) -> np.ndarray:
+    """The exponential of a table, placed so that each row fills one cache line instead of straddling two."""
+    memory = np.empty(table.size + WIDTH, np.float32)
+    start = -(memory.ctypes.data // memory.itemsize) % WIDTH
+    return np.exp(table, out=memory[start : start + table.size].reshape(table.shape))
 
 
 @dataclass(frozen=True)
@@ -96,49 +109,58 @@ class MaxEnt:
         """A model that can learn on its own. Its arrays get fresh types, as unpickled ones make ``np.add.at`` slow."""
         return MaxEnt(self.tree, *(getattr(self, name).astype(dtype) for name, dtype in TABLES.items()))
 
-    def _factors(self, ranks: np.ndarray) -> Iterator[_Factors]:
-        contexts, rarity = features(ranks), np.frexp(np.roll(ranks, 1))[1]
+    @cached_property
+    def _multipliers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The exponentials of the biases and weights. Odds are their products, which spares an exponential for each."""
+        return _aligned_exp(np.maximum(self.tree.biases, -math.log(MAX_ODDS))), _aligned_exp(self.weights)
+
+    def _factors(self, ranks: np.ndarray, at_a_time: int = MINIBATCH) -> Iterator[_Factors]:
+        contexts, rarity = features(ranks), np.frexp(np.roll(ranks, 1))[1].astype(np.intp) * KINDS[3]
+        biases, multipliers = self._multipliers
         first_kinds = np.arange(0, np.prod(KINDS), np.prod(KINDS[2:])).reshape(*KINDS[:2], 1)
         for level, path in zip(reversed(range(len(self.tree.first_ranks) - 1)), self.tree.paths(ranks)):
-            for start in range(0, len(path[0]), MINIBATCH):
-                tokens, classes, targets = (column[start : start + MINIBATCH] for column in path)
+            for start in range(0, len(path[0]), at_a_time):
+                tokens, classes, targets = (column[start : start + at_a_time] for column in path)
                 keys = contexts.take(tokens, axis=1) + classes * CLASS_STRIDE
                 rows, followed = keys & (len(self.weights) - 1), Probe(self.followers, keys[:N_GRAMS])
-                kinds = first_kinds[:, level] + rarity.take(tokens) * KINDS[3] + np.bitwise_count(followed.members)
+                kinds = first_kinds[:, level] + rarity.take(tokens) + np.bitwise_count(followed.members)
 
-                logits = self.tree.biases.take(classes, axis=0, mode="clip")
+                odds = biases.take(classes, axis=0, mode="clip")
                 for feature_rows in rows:
-                    logits += self.weights.take(feature_rows, axis=0)
-                for has_followed, weight in zip(followed.indicators(), self.kind_weights.take(kinds)):
-                    logits += has_followed * weight.repeat(WIDTH).reshape(-1, WIDTH)
-                odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-                yield _Factors(tokens, targets, odds, rows, followed, kinds)
+                    odds *= multipliers.take(feature_rows, axis=0)
+                for gains, gain in zip(followed.indicators(), np.exp(self.kind_weights.take(kinds)) - 1):
+                    gains *= gain.repeat(WIDTH).reshape(-1, WIDTH)
+                    gains += 1
+                    odds *= gains
+                yield _Factors(tokens, targets, odds.clip(1 / MAX_ODDS, MAX_ODDS, out=odds), rows, followed, kinds)
 
     def log10_probabilities(self, ranks: np.ndarray) -> np.ndarray:
         """The log probability of each token of some whole texts, given the tokens before it in its text."""
         result, ones = np.zeros(len(ranks)), np.ones(WIDTH, np.float32)
-        for tokens, targets, odds, *_ in self._factors(ranks):
+        for tokens, targets, odds, *_ in self._factors(ranks, SCORING_BATCH):
             result[tokens] += np.log10(odds.take(np.arange(len(targets)) * WIDTH + targets) / (odds @ ones))
         return result
 
-    def learn(self, ranks: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass of stochastic gradient ascent over some whole texts, in place.
+    def learn(self, batches: Iterable[np.ndarray], rng: np.random.Generator) -> None:
+        """One pass of stochastic gradient ascent over batches of whole texts, in place.
 
         The gradient is the target less the predicted distribution. An outcome drawn from that distribution stands in
         for it without bias, so a feature changes two weights instead of a row. A token is remembered as a follower
         only after it was predicted, so the weights learn what a follower is worth in a text that is new.
         """
-        flat, running_sum = self.weights.reshape(-1), np.tri(WIDTH, dtype=np.float32)
-        for _, targets, odds, rows, followed, kinds in self._factors(ranks):
+        flat, running_sum = self._multipliers[1].reshape(-1), np.tri(WIDTH, dtype=np.float32)
+        for _, targets, odds, rows, followed, kinds in chain.from_iterable(map(self._factors, batches)):
             cumulative = running_sum @ odds.T
             passed = cumulative[:-1] < cumulative[-1] * rng.random(len(targets), np.float32)
             drawn = passed.sum(axis=0, dtype=np.int16)
-            steps = _step_sizes(self.updates, rows)
-            np.add.at(flat, (rows * WIDTH + targets).ravel(), steps)
-            np.subtract.at(flat, (rows * WIDTH + drawn).ravel(), steps)
+            steps, starts = np.exp(_step_sizes(self.updates, rows)), rows << WIDTH_BITS
+            np.multiply.at(flat, (starts + targets).ravel(), steps)
+            np.multiply.at(flat, (starts + drawn.astype(np.intp)).ravel(), 1 / steps)
 
-            gradient = ((followed.members >> targets & 1) - (followed.members >> drawn & 1)).ravel()
+            members = followed.members.view("<i2")
+            gradient = ((members >> targets.astype(np.int16) & 1) - (members >> drawn & 1)).ravel()
             changed = np.flatnonzero(gradient != 0)
             steps = _step_sizes(self.kind_updates, kinds.take(changed))
             np.add.at(self.kind_weights, kinds.take(changed), steps * gradient.take(changed).astype(np.float32))
             followed.add(targets)
+        np.log(flat, out=self.weights.reshape(-1))

@@ -89,7 +89,7 @@ def test_probabilities_add_up_to_one_and_rare_words_and_skips_are_learned():
     model = MaxEnt.untrained(ClassTree.of(Frequencies(np.array([1]), np.array([0, n_words]))), hash_bits=16)
     common, rare = rng.integers(1, 10, 30_000), rng.integers(2000, 2100, 30_000)
     fillers = rng.integers(100, 1000, (3, 30_000))
-    model.learn(np.column_stack([common, *fillers, common + 2900, rare, rare + 500, 0 * rare]).ravel(), rng)
+    model.learn([np.column_stack([common, *fillers, common + 2900, rare, rare + 500, 0 * rare]).ravel()], rng)
 
     for history, expected in {(9, 101, 202, 303): 2909, (2050,): 2550}.items():
         texts = np.array([[*history, rank, END] for rank in range(n_words)])
@@ -110,8 +110,7 @@ def test_a_passage_that_was_seen_once_is_recognised_with_hardly_any_weights():
     rng, n_words = np.random.default_rng(8), 5000
     model = MaxEnt.untrained(ClassTree.of(Frequencies(np.array([1]), np.array([0, n_words]))), hash_bits=2)
     *repeated, once, never = (np.append(rng.integers(1, n_words, 500), END) for _ in range(42))
-    for passage in [*(passage for passage in repeated for _ in range(2)), once]:
-        model.learn(passage, rng)
+    model.learn([*(passage for passage in repeated for _ in range(2)), once], rng)
     assert model.log10_probabilities(once).mean() > -1 > -3.5 > model.log10_probabilities(never).mean()
 
 
