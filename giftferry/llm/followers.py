@@ -34,6 +34,16 @@ class Probe:
         """``members`` with a further axis of zeros and ones."""
         return _BITS.take(self.members.view(np.uint8), axis=0).reshape(*self.members.shape, WIDTH)
 
+    def counts(self) -> np.ndarray:
+        """The number of members of each key, by adding up neighbouring bits."""
+        pairs = self.members - (self.members >> 1 & 0x5555)
+        nibbles = (pairs & 0x3333) + (pairs >> 2 & 0x3333)
+        return (nibbles + (nibbles >> 4) & 0x0F0F) * 0x0101 >> 8
+
+    def has(self, members: np.ndarray) -> np.ndarray:
+        """One where a key holds its member, and zero where not."""
+        return (self.members >> members.astype(np.uint16) & 1).astype(np.float32)
+
     def add(self, members: np.ndarray) -> None:
         """Put a member into the filter for each key."""
         low, high = ((members.astype(np.uint32) + turn) & (WIDTH - 1) for turn in (self._low_turn, self._high_turn))
@@ -41,5 +51,5 @@ class Probe:
         # Of several writes to one cell only one holds, so the others are repeated.
         while len(missing := np.flatnonzero(held & bits != bits)):
             places, bits = places.take(missing), bits.take(missing)
-            self._cells[places] = self._cells.take(places) | bits
+            self._cells[places] = held.take(missing) | bits
             held = self._cells.take(places)

@@ -12,7 +12,6 @@ further feature, whose weight is shared by all contexts of the same kind.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,14 +29,16 @@ END = 0
 COMMON_RANKS = 32
 # Odd, so that the rows of one context in different classes differ.
 CLASS_STRIDE = 0x9E3779B1
-MINIBATCH = 2048
-# Scoring changes no weight, so it can take more tokens at a time with the same result.
-SCORING_BATCH = 8192
-LEARNING_RATE = 0.6
+MINIBATCH = 4096
+LEARNING_RATE = 0.5
+# A smaller error is rounded at random, up to this or down to none. The gradient keeps its mean, with fewer writes.
+LEAST_ERROR = 0.5
+# The most that the logistic loss of one contest bends, which bounds a safe step.
+CURVATURE = 0.25
 # A row starts as if it had been updated this often, so that a context seen once or twice changes little.
 PRIOR_UPDATES = 10
-# Odds stay between this and its inverse.
-MAX_ODDS = 2.0**58
+# No weight or bias counts for more than this, so that the product of their exponentials fits in single precision.
+MAX_WEIGHT = 20
 # The first so many features are n-grams, whose followers are remembered.
 N_GRAMS = 2
 # The kinds of context: by n-gram, level of the class, bit length of the previous word's rank, and number of followers.
@@ -61,12 +62,12 @@ def features(ranks: np.ndarray) -> np.ndarray:
     return np.stack([hash_sequence(*words, seed=n, bits=32) for n, words in enumerate(contexts)]).view(np.int64)
 
 
-class _Factors(NamedTuple):
-    """A minibatch of ``tokens`` at one level: the ``targets`` among their classes' members, and the ``odds`` of all."""
+class _Choices(NamedTuple):
+    """A minibatch of ``tokens`` at one level: the ``targets`` among their ``classes``' members, and their features."""
 
     tokens: np.ndarray
+    classes: np.ndarray
     targets: np.ndarray
-    odds: np.ndarray
     rows: np.ndarray
     followed: Probe
     kinds: np.ndarray
@@ -78,14 +79,25 @@ def _step_sizes(updates: np.ndarray, rows: np.ndarray) -> np.ndarray:
     np.add.at(updates, rows.ravel(), 1.0)
     # All uses of a row in one minibatch see the same weights, so together they must not overshoot.
     uses = (updates.take(rows) - before).astype(np.float32)
-    return 1 / (np.sqrt(before.astype(np.float32) + PRIOR_UPDATES) * (1 / LEARNING_RATE) + uses).ravel()
+    return 1 / (np.sqrt(before.astype(np.float32) + PRIOR_UPDATES) * (1 / LEARNING_RATE) + uses * CURVATURE)
 
 
-def _aligned_exp(table: np.ndarray) -> np.ndarray:
-    """The exponential of a table, placed so that each row fills one cache line instead of straddling two."""
+def _aligned(table: np.ndarray) -> np.ndarray:
+    """A copy of a table, placed so that each row fills one cache line instead of straddling two."""
     memory = np.empty(table.size + WIDTH, np.float32)
     start = -(memory.ctypes.data // memory.itemsize) % WIDTH
-    return np.exp(table, out=memory[start : start + table.size].reshape(table.shape))
+    placed = memory[start : start + table.size].reshape(table.shape)
+    placed[:] = table
+    return placed
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _exponentials(table: np.ndarray) -> np.ndarray:
+    placed = _aligned(table)
+    return np.exp(placed.clip(-MAX_WEIGHT, MAX_WEIGHT, out=placed), out=placed)
 
 
 @dataclass(frozen=True)
@@ -107,60 +119,75 @@ class MaxEnt:
 
     def copy(self) -> MaxEnt:
         """A model that can learn on its own. Its arrays get fresh types, as unpickled ones make ``np.add.at`` slow."""
-        return MaxEnt(self.tree, *(getattr(self, name).astype(dtype) for name, dtype in TABLES.items()))
+        others = {name: getattr(self, name).astype(dtype) for name, dtype in TABLES.items() if name != "weights"}
+        return MaxEnt(self.tree, _aligned(self.weights), **others)
 
     @cached_property
-    def _multipliers(self) -> tuple[np.ndarray, np.ndarray]:
+    def _multipliers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The exponentials of the biases and weights. Odds are their products, which spares an exponential for each."""
-        return _aligned_exp(np.maximum(self.tree.biases, -math.log(MAX_ODDS))), _aligned_exp(self.weights)
+        return _exponentials(self.tree.biases), _exponentials(self.weights), _exponentials(self.kind_weights)
 
-    def _factors(self, ranks: np.ndarray, at_a_time: int = MINIBATCH) -> Iterator[_Factors]:
-        contexts, rarity = features(ranks), np.frexp(np.roll(ranks, 1))[1].astype(np.intp) * KINDS[3]
-        biases, multipliers = self._multipliers
+    def _choices(self, ranks: np.ndarray) -> Iterator[_Choices]:
+        contexts, rarity = features(ranks), np.frexp(np.roll(ranks, 1))[1].astype(np.uint16) * KINDS[3]
         first_kinds = np.arange(0, np.prod(KINDS), np.prod(KINDS[2:])).reshape(*KINDS[:2], 1)
         for level, path in zip(reversed(range(len(self.tree.first_ranks) - 1)), self.tree.paths(ranks)):
-            for start in range(0, len(path[0]), at_a_time):
-                tokens, classes, targets = (column[start : start + at_a_time] for column in path)
-                keys = contexts.take(tokens, axis=1) + classes * CLASS_STRIDE
+            for start in range(0, len(path[0]), MINIBATCH):
+                tokens, classes, targets = (column[start : start + MINIBATCH] for column in path)
+                keys = contexts.take(tokens, axis=1)
+                keys += classes * CLASS_STRIDE
                 rows, followed = keys & (len(self.weights) - 1), Probe(self.followers, keys[:N_GRAMS])
-                kinds = first_kinds[:, level] + rarity.take(tokens) + np.bitwise_count(followed.members)
-
-                odds = biases.take(classes, axis=0, mode="clip")
-                for feature_rows in rows:
-                    odds *= multipliers.take(feature_rows, axis=0)
-                for gains, gain in zip(followed.indicators(), np.exp(self.kind_weights.take(kinds)) - 1):
-                    gains *= gain.repeat(WIDTH).reshape(-1, WIDTH)
-                    gains += 1
-                    odds *= gains
-                yield _Factors(tokens, targets, odds.clip(1 / MAX_ODDS, MAX_ODDS, out=odds), rows, followed, kinds)
+                kinds = (rarity.take(tokens) + followed.counts()).astype(np.intp)
+                kinds += first_kinds[:, level]
+                yield _Choices(tokens, classes, targets, rows, followed, kinds)
 
     def log10_probabilities(self, ranks: np.ndarray) -> np.ndarray:
         """The log probability of each token of some whole texts, given the tokens before it in its text."""
         result, ones = np.zeros(len(ranks)), np.ones(WIDTH, np.float32)
-        for tokens, targets, odds, *_ in self._factors(ranks, SCORING_BATCH):
-            result[tokens] += np.log10(odds.take(np.arange(len(targets)) * WIDTH + targets) / (odds @ ones))
+        biases, multipliers, kind_multipliers = self._multipliers
+        for tokens, classes, targets, rows, followed, kinds in self._choices(ranks):
+            odds = biases.take(classes, axis=0, mode="clip")
+            for feature_rows in rows:
+                odds *= multipliers.take(feature_rows, axis=0)
+            gains = kind_multipliers.take(kinds) - 1
+            own = odds.take(np.arange(0, odds.size, WIDTH) + targets)
+            own *= (gains * followed.has(targets) + 1).prod(axis=0)
+            # Followers of one context all gain alike, so the class's total needs only the sum of their odds.
+            of_bigram, of_trigram = followed.indicators()
+            of_bigram *= odds
+            total = odds @ ones + gains[0] * (of_bigram @ ones)
+            total += gains[1] * (_row_dots(odds, of_trigram) + gains[0] * _row_dots(of_bigram, of_trigram))
+            result[tokens] += np.log10(own / total)
         return result
 
     def learn(self, batches: Iterable[np.ndarray], rng: np.random.Generator) -> None:
         """One pass of stochastic gradient ascent over batches of whole texts, in place.
 
-        The gradient is the target less the predicted distribution. An outcome drawn from that distribution stands in
-        for it without bias, so a feature changes two weights instead of a row. A token is remembered as a follower
-        only after it was predicted, so the weights learn what a follower is worth in a text that is new.
+        At each level, a token's own member meets one rival, drawn evenly from its class. Under a softmax it
+        wins with the logistic function of the two's difference, so that contest has the softmax's own optimum (Titsias,
+        2016) and touches two weights of a feature instead of a row. A token is remembered as a follower only after it
+        was predicted, so the weights learn what a follower is worth in a text that is new.
         """
-        flat, running_sum = self._multipliers[1].reshape(-1), np.tri(WIDTH, dtype=np.float32)
-        for _, targets, odds, rows, followed, kinds in chain.from_iterable(map(self._factors, batches)):
-            cumulative = running_sum @ odds.T
-            passed = cumulative[:-1] < cumulative[-1] * rng.random(len(targets), np.float32)
-            drawn = passed.sum(axis=0, dtype=np.int16)
-            steps, starts = np.exp(_step_sizes(self.updates, rows)), rows << WIDTH_BITS
-            np.multiply.at(flat, (starts + targets).ravel(), steps)
-            np.multiply.at(flat, (starts + drawn.astype(np.intp)).ravel(), 1 / steps)
-
-            members = followed.members.view("<i2")
-            gradient = ((members >> targets.astype(np.int16) & 1) - (members >> drawn & 1)).ravel()
-            changed = np.flatnonzero(gradient != 0)
-            steps = _step_sizes(self.kind_updates, kinds.take(changed))
-            np.add.at(self.kind_weights, kinds.take(changed), steps * gradient.take(changed).astype(np.float32))
+        vars(self).pop("_multipliers", None)
+        weights, biases = self.weights.reshape(-1), self.tree.biases
+        for _, classes, targets, rows, followed, kinds in chain.from_iterable(map(self._choices, batches)):
+            luck = rng.bit_generator.random_raw(len(targets))
+            # A rival's number differs from the target's in these bits.
+            rivals, chances = luck.view(np.int64) & (WIDTH - 1), (luck >> 40).astype(np.int32).astype(np.float32)
+            own, own_bias = rows << WIDTH_BITS | targets, np.minimum(classes, len(biases) - 1) << WIDTH_BITS | targets
+            ahead = followed.has(targets) - followed.has(targets ^ rivals)
             followed.add(targets)
-        np.log(flat, out=self.weights.reshape(-1))
+            lead = biases.take(own_bias) - biases.take(own_bias ^ rivals)
+            for places in own:
+                lead += weights.take(places) - weights.take(places ^ rivals)
+            lead += (self.kind_weights.take(kinds) * ahead).sum(axis=0)
+            error = 0.5 - 0.5 * np.tanh(0.5 * lead)
+
+            corrected = np.flatnonzero(chances * (LEAST_ERROR / 2**24) < error)
+            error, own = np.maximum(error.take(corrected), LEAST_ERROR), own.take(corrected, axis=1)
+            steps = (_step_sizes(self.updates, own >> WIDTH_BITS) * error).ravel()
+            np.add.at(weights, own.ravel(), steps)
+            np.subtract.at(weights, (own ^ rivals.take(corrected)).ravel(), steps)
+            gradient = ahead.take(corrected, axis=1) * error
+            changed = np.flatnonzero(gradient != 0)
+            kinds = kinds.take(corrected, axis=1).take(changed)
+            np.add.at(self.kind_weights, kinds, _step_sizes(self.kind_updates, kinds) * gradient.take(changed))

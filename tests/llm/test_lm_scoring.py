@@ -102,7 +102,9 @@ def test_the_filter_loses_no_follower_even_of_keys_that_share_a_cell_and_invents
     rng, cells = np.random.default_rng(5), np.zeros(1 << 12, np.uint32)
     keys, members = rng.integers(0, 2000, 6000) * 7919, rng.integers(0, WIDTH, 6000)
     Probe(cells, keys).add(members)
-    assert Probe(cells, keys).indicators()[np.arange(6000), members].all()
+    found = Probe(cells, keys)
+    assert found.indicators()[np.arange(6000), members].all() and found.has(members).all()
+    assert (found.counts() == found.indicators().sum(axis=1)).all()
     assert Probe(cells, rng.integers(1 << 30, 1 << 40, 6000)).indicators().mean() < 0.03
 
 
