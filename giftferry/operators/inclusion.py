@@ -7,7 +7,7 @@ costs a row per column, and the work on any value is bounded by the number of co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,14 @@ def indexed_form(text: str) -> str:
     return f"if(length({text}) > {LONGEST_PLAIN_VALUE}, '#' || sha2({text}, 256), {text})"
 
 
-def value_index(tables: Tables, types: Sequence[str] = KEY_TYPES) -> DataFrame:
-    """The ``row_count`` of each ``value``, neither null nor blank, in each column of the given ``data_type``s."""
+def value_index(
+    tables: Tables, types: Sequence[str] = KEY_TYPES, split_by: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The ``row_count`` of each ``value``, neither null nor blank, in each column of the given ``data_type``s.
+
+    With ``split_by``, rows are counted apart by ``row_kind``: their value in the column that it names for their table,
+    or null if it names none.
+    """
     cells = []
     for name, df in tables.items():
         entries = [
@@ -36,9 +42,12 @@ def value_index(tables: Tables, types: Sequence[str] = KEY_TYPES) -> DataFrame:
             if kind in types
         ]
         if entries:
-            cells.append(df.selectExpr(f"{sql_text(name)} AS table_name", f"inline(array({', '.join(entries)}))"))
+            labels = [f"{sql_text(name)} AS table_name"]
+            if split_by:
+                labels.append(f"string({quoted(split_by[name]) if name in split_by else 'NULL'}) AS row_kind")
+            cells.append(df.selectExpr(*labels, f"inline(array({', '.join(entries)}))"))
     present = union_all(cells).where("text <> ''").withColumn("value", F.expr(indexed_form("text")))
-    return present.groupBy(*COLUMN, "data_type", "value").agg(F.count("*").alias("row_count"))
+    return present.groupBy(present.drop("text").columns).agg(F.count("*").alias("row_count"))
 
 
 def inclusion_coverage(
@@ -47,16 +56,17 @@ def inclusion_coverage(
     """How much of each column is found in each parent that it shares a value with or is ``declared`` to point at.
 
     Args:
-        children: Part of a written ``value_index``.
+        children: Part of a written ``value_index``. If that is split, each kind of row is judged on its own.
         parents: Each ``data_type`` and ``value`` of each parent once, with any columns that name the parent.
-        declared: ``table_name``, ``column_name`` and the columns that name a parent.
+        declared: The columns that name a child, and those that name a parent.
         min_percent: A parent ``is_candidate`` if it holds this share of the column's rows, or of its distinct values.
             Either is enough, since one frequent marker spoils the first and many rare typing errors the second.
 
     Returns the column's ``row_count`` and ``value_count``, the exact ``matched_rows`` and ``matched_values``,
     ``is_candidate``, ``is_best`` for the candidates that match the most rows, and ``is_declared``.
     """
-    link = [*COLUMN, *(name for name in parents.columns if name not in ("data_type", "value"))]
+    child = [name for name in children.columns if name not in ("data_type", "value", "row_count")]
+    link = [*child, *(name for name in parents.columns if name not in ("data_type", "value"))]
     shared = children.join(parents, ["data_type", "value"])
     marked = [shared.select(*link, "row_count", F.lit(False).alias("is_declared"))]
     if declared is not None:
@@ -70,12 +80,12 @@ def inclusion_coverage(
             F.bool_or("is_declared").alias("is_declared"),
         )
     )
-    totals = children.groupBy(*COLUMN).agg(F.sum("row_count").alias("row_count"), F.count("*").alias("value_count"))
+    totals = children.groupBy(*child).agg(F.sum("row_count").alias("row_count"), F.count("*").alias("value_count"))
     counts = ["row_count", "value_count", "matched_rows", "matched_values"]
     is_candidate = F.expr(
         f"matched_rows > 0 AND (100 * matched_rows >= {min_percent} * row_count"
         f" OR 100 * matched_values >= {min_percent} * value_count)"
     )
-    most = F.max(F.when(is_candidate, F.col("matched_rows"))).over(Window.partitionBy(*COLUMN))
+    most = F.max(F.when(is_candidate, F.col("matched_rows"))).over(Window.partitionBy(*child))
     verdicts = is_candidate.alias("is_candidate"), (is_candidate & (F.col("matched_rows") == most)).alias("is_best")
-    return matches.join(totals, COLUMN, "left").fillna(0, counts).select(*link, *counts, *verdicts, "is_declared")
+    return matches.join(totals, child, "left").fillna(0, counts).select(*link, *counts, *verdicts, "is_declared")

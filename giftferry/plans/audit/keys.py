@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import listed, literal_table
@@ -16,17 +16,44 @@ from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.locations import locate
 from giftferry.sources.schemas import FOREIGN_KEYS, LEGACY_TABLES, SOURCES, TABLES
 from giftferry.sources.snapshot import Snapshot, trim_text
+from giftferry.sources.storage import materialize
 
 PARENT = ["parent_table", "parent_list"]
 # The column by which each stacked table falls into parts.
 PARTS = {**dict.fromkeys(SOURCES, "source_table"), "code_table": "list_name"}
 
+_AS_PARENT = ("table_name AS parent_table", "'' AS parent_list", "data_type")
+
 
 def _discovered(job: Job, names: tuple[str, ...]) -> Tables:
     found = {name: job.in_background(job.db.discover, name) for name in names}
     return {name: trim_text(table.result()) for name, table in found.items()}
 
 
+def _distinct_legacy_rows(job: Job) -> Tables:
+    return {
+        name: drop_copies(rows, TABLES[name].key) if TABLES[name].has_copies else rows
+        for name, rows in _discovered(job, LEGACY_TABLES).items()
+    }
+
+
+def _is_first(tables: Tables) -> Column:
+    return F.concat_ws(".", *COLUMN).isin([f"{name}.{df.columns[0]}" for name, df in tables.items()])
+
+
+def _list_values(codes: DataFrame) -> DataFrame:
+    return codes.selectExpr(
+        "'code_table' AS parent_table",
+        "list_name AS parent_list",
+        "'string' AS data_type",
+        f"{indexed_form('table_code')} AS value",
+    ).distinct()
+
+
+def _parent_values(tables: Tables, index: DataFrame, codes: DataFrame) -> DataFrame:
+    return index.where(_is_first(tables)).selectExpr(*_AS_PARENT, "value").union(_list_values(codes))
+
+
 def dictionary_links(db: Snapshot) -> DataFrame:
     """The foreign keys that the field dictionary declares, where it names a legacy table or a list that exists."""
     tables = listed(db.spark, "name", LEGACY_TABLES).selectExpr("name", "name AS parent_table", "'' AS parent_list")
@@ -48,21 +75,32 @@ def discover_links(tables: Tables, index: DataFrame, codes: DataFrame, declared:
     ``index`` is the tables' written ``value_index``. A ``declared`` link counts if both its ends exist and are of one
     type.
     """
-    is_first = F.concat_ws(".", *COLUMN).isin([f"{name}.{df.columns[0]}" for name, df in tables.items()])
-    as_parent = ("table_name AS parent_table", "'' AS parent_list", "data_type")
-    lists = codes.selectExpr(
-        "'code_table' AS parent_table",
-        "list_name AS parent_list",
-        "'string' AS data_type",
-        f"{indexed_form('table_code')} AS value",
-    ).distinct()
+    is_first = _is_first(tables)
     if declared is not None:
         entries = [(name, *column) for name, df in tables.items() for column in df.dtypes if column[1] in KEY_TYPES]
         columns = literal_table(index.sparkSession, "table_name string, column_name string, data_type string", entries)
-        ends = columns.where(is_first).selectExpr(*as_parent).union(lists.drop("value"))
+        ends = columns.where(is_first).selectExpr(*_AS_PARENT).union(_list_values(codes).drop("value"))
         declared = declared.join(columns.where(~is_first), COLUMN).join(ends, [*PARENT, "data_type"], "left_semi")
-    parents = index.where(is_first).selectExpr(*as_parent, "value").union(lists)
-    return inclusion_coverage(index.where(~is_first), parents, declared)
+    return inclusion_coverage(index.where(~is_first), _parent_values(tables, index, codes), declared)
+
+
+def links_by_kind(tables: Tables, split_index: DataFrame, codes: DataFrame) -> DataFrame:
+    """The coverage of each column's links within each ``row_kind`` of a written, split ``value_index``.
+
+    The ``verdict`` on a best link of the whole column is ``holds`` or ``fails``. In a kind in which none of those
+    holds, the kind's own best links are ``conditional``. Rows of no kind count only towards the whole column.
+    """
+    summed = split_index.groupBy(*COLUMN, "data_type", "value").agg(F.sum("row_count").alias("row_count"))
+    index, child = materialize(summed), [*COLUMN, "row_kind"]
+    general = discover_links(tables, index, codes, None).where("is_best").select(*COLUMN, *PARENT)
+    children = split_index.where(~_is_first(tables)).where("row_kind IS NOT NULL")
+    expected = children.select(*child).distinct().join(general, COLUMN)
+    coverage = inclusion_coverage(children, _parent_values(tables, index, codes), expected)
+
+    is_explained = F.expr("bool_or(is_declared AND is_candidate)").over(Window.partitionBy(*child))
+    kept = coverage.withColumn("is_explained", is_explained).where("is_declared OR is_best AND NOT is_explained")
+    verdict = "CASE WHEN NOT is_declared THEN 'conditional' WHEN is_candidate THEN 'holds' ELSE 'fails' END AS verdict"
+    return kept.selectExpr(*child, *PARENT, "row_count", "value_count", "matched_rows", "matched_values", verdict)
 
 
 def column_catalog(db: Snapshot, tables: Tables, links: DataFrame) -> DataFrame:
@@ -84,10 +122,7 @@ def foreign_key_discovery(spark: SparkSession, source_dir: str, options: RunOpti
     lists the declared links that the values do not bear out, and the best ones that nobody declared.
     """
     with Job("foreign_key_discovery", spark, source_dir, options) as job:
-        tables = {
-            name: drop_copies(rows, TABLES[name].key) if TABLES[name].has_copies else rows
-            for name, rows in _discovered(job, LEGACY_TABLES).items()
-        }
+        tables = _distinct_legacy_rows(job)
         index = job.write("staging/value_index", value_index(tables)).result()
         codes = job.db.codes.table.where("list_name <> 'fieldlst'")
         links = job.write_table(discover_links(tables, index, codes, declared_links(job)))
@@ -96,6 +131,22 @@ def foreign_key_discovery(spark: SparkSession, source_dir: str, options: RunOpti
         return links
 
 
+def conditional_link_discovery(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
+    """Find the kinds of rows for which each link holds or fails, and the links that only one kind has.
+
+    A column often means different things in different rows: the pledge pointer of a payment is a key, and that of a
+    gift a marker. Kinds are the types of ledger lines and names, the roles of relations and the stacked sources. The
+    report ``exceptions`` has the rows that a mapping must treat apart.
+    """
+    with Job("conditional_link_discovery", spark, source_dir, options) as job:
+        tables = _distinct_legacy_rows(job)
+        split_by = {name: TABLES[name].split_by for name in tables if TABLES[name].split_by}
+        index = job.write("staging/value_index", value_index(tables, split_by=split_by)).result()
+        links = job.write_table(links_by_kind(tables, index, job.db.codes.table.where("list_name <> 'fieldlst'")))
+        job.report("exceptions", links.where("verdict <> 'holds'"))
+        return links
+
+
 def primary_key_discovery(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:
     """Find every minimal set of columns that could be the key of each table, stacked source and code list."""
     with Job("primary_key_discovery", spark, source_dir, options) as job:

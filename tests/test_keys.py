@@ -9,7 +9,7 @@ import pytest
 from giftferry.operators import unique_keys
 from giftferry.operators.inclusion import value_index
 from giftferry.operators.unique_keys import minimal_keys
-from giftferry.plans.audit.keys import column_catalog_report, discover_links, foreign_key_discovery
+from giftferry.plans.audit.keys import column_catalog_report, discover_links, foreign_key_discovery, links_by_kind
 from giftferry.sources.schemas import FOREIGN_KEYS, TABLES
 from giftferry.specs import spec_sql
 from tests.support import assert_same_rows, frame, read_rows, run_sql, values, write_rows
@@ -37,6 +37,22 @@ def test_coverage_worked_out_by_hand(spark):
     assert values(undeclared) == [(*row[:-1], False) for row in found[:-1]]
 
 
+def test_a_column_that_points_elsewhere_in_some_kinds_of_rows(spark):
+    pointers = [*(("gift", f"p{n}") for n in range(30)), ("memo", "none"), *[("transfer", "LIB")] * 2, (None, "p1")]
+    tables = {
+        "people": frame(spark, "id string", [(f"p{n}",) for n in range(30)]),
+        "lines": frame(spark, "key long, row_kind string, party string", [(n, *p) for n, p in enumerate(pointers)]),
+    }
+    codes = frame(spark, "list_name string, table_code string", [("funds", "LIB")])
+    links = links_by_kind(tables, value_index(tables, split_by={"lines": "row_kind"}), codes)
+    assert values(links.drop("table_name")) == [
+        ("party", "gift", "people", "", 30, 30, 30, 30, "holds"),
+        ("party", "memo", "people", "", 1, 1, 0, 0, "fails"),
+        ("party", "transfer", "code_table", "funds", 2, 1, 2, 1, "conditional"),
+        ("party", "transfer", "people", "", 2, 1, 0, 0, "fails"),
+    ]
+
+
 def test_links_are_recovered_without_the_dictionary_and_shown_in_the_catalog(spark, sample, tmp_path, options, written):
     hidden = [row for row in read_rows(f"{sample}/code_table.parquet") if row["list_name"].strip() != "fieldlst"]
     write_rows(tmp_path / "codes.parquet", "code_table", hidden)
