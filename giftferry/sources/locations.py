@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from giftferry.functions.columns import project, same
 from giftferry.sources import storage
-from giftferry.sources.footers import Layout, declared, file_layouts
+from giftferry.sources.footers import Layout, declared, file_layouts, merge_layouts
 from giftferry.sources.load_files import csv_read_options, read_csv
 from giftferry.sources.schemas import SchemaError, Table
 
@@ -21,16 +22,39 @@ def _own_layout(name: str, df: DataFrame) -> Layout:
     return Layout(name, 1, tuple(map(declared, df.schema)))
 
 
-def _require_columns(table: Table, layouts: list[Layout]) -> None:
+def _require_sound(table: Table, layouts: list[Layout], problems_of: Callable[[Mapping], list[str]]) -> None:
     complaints = []
     for example, n_files, columns in layouts:
-        if problems := table.problems({column.column_name: column.data_type for column in columns}):
+        if problems := problems_of({column.column_name: column.data_type for column in columns}):
             others = f" and {n_files - 1} more files" if n_files > 1 else ""
             complaints.append(f"{table.name} in {example}{others}: {'; '.join(problems)}")
     if complaints:
         raise SchemaError("\n".join(complaints))
 
 
+def _require_columns(table: Table, layouts: list[Layout]) -> None:
+    _require_sound(table, layouts, table.problems)
+
+
+def _require_agreement(table: Table, layouts: list[Layout]) -> None:
+    """Fail if files give any column different types, or if only some have a column of ``table``.
+
+    The odd files are those that depart from the type in ``table`` where any file has that, and else from most files.
+    """
+    held = {(column.column_name, column.data_type) for layout in layouts for column in layout.columns}
+    usual = {column.column_name: column.data_type for column in merge_layouts(layouts)}
+    usual.update(held.intersection(declared(column)[:2] for column in table.schema))
+
+    def departures(found: Mapping[str, str]) -> list[str]:
+        return [
+            f"{name} is {found[name]}, not {data_type}" if name in found else f"{name} is missing"
+            for name, data_type in usual.items()
+            if found.get(name) != data_type and (name in found or name in table.schema.names)
+        ]
+
+    _require_sound(table, layouts, departures)
+
+
 @dataclass(frozen=True)
 class Files:
     """A file or a folder of files. The end of its name tells the format, which is otherwise Parquet."""
@@ -56,11 +80,17 @@ class Files:
         return StructType([StructField(name, types.get(name.lower(), StringType())) for name in names])
 
     def discover(self, table: Table) -> DataFrame:
-        """The rows with whatever columns the files describe. CSV takes the types that ``table`` declares."""
+        """The rows with whatever columns any of the files describe. CSV takes the types that ``table`` declares.
+
+        Files that disagree are named and fail the read. Only a column that ``table`` does not know may be in some and
+        not in others, where it is null.
+        """
         self._require(table)
         if self.format == "csv":
             return read_csv(self.spark, self.path, self._csv_schema(table))
-        return self.spark.read.load(self.path, self.format)
+        layouts = self.layouts()
+        _require_agreement(table, layouts)
+        return self.spark.read.load(self.path, self.format, mergeSchema=len(layouts) > 1)
 
     def layouts(self) -> list[Layout]:
         return file_layouts(self.spark, storage.list_files(self.spark, self.path), self.format)

@@ -10,7 +10,8 @@ import pytest
 from giftferry import cli
 from giftferry.operators.quality import DataQualityError
 from giftferry.plans.audit.deliveries import delivered_schema_audit
-from giftferry.plans.audit.profiling import declared_columns
+from giftferry.plans.audit.keys import column_catalog_report
+from giftferry.plans.audit.profiling import database_profile_report, declared_columns
 from giftferry.plans.contact.emails import email_load
 from giftferry.plans.delivery.migration import input_fingerprint
 from giftferry.plans.delivery.site_intake import site_table_intake
@@ -112,6 +113,24 @@ def test_a_load_fails_and_names_the_odd_files(spark, uneven, monkeypatch, way):
         Snapshot(spark, str(uneven)).table("payments")
 
 
+@pytest.mark.parametrize("profile", [column_catalog_report, database_profile_report])
+def test_a_profile_fails_and_names_the_odd_files(spark, uneven, profile):
+    with pytest.raises(SchemaError, match=r"2/b.parquet: paydate is missing\n.*2/c.parquet: paydueamt is string"):
+        profile(spark, str(uneven))
+
+
+def test_a_further_column_is_discovered_in_whichever_file_it_is(spark, tmp_path):
+    def deliver(name, **columns):
+        (tmp_path / "jobs.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / f"jobs.parquet/{name}.parquet")
+        return Snapshot(spark, str(tmp_path)).discover("jobs")
+
+    assert deliver("a", jobskey=[1]).columns == ["jobskey"]
+    assert values(deliver("b", jobskey=[2], grade=["x"])) == [(1, None), (2, "x")]
+    with pytest.raises(SchemaError, match="c.parquet: grade is bigint, not string"):
+        deliver("c", jobskey=[3], grade=[7])
+
+
 def test_audit_tells_the_files_of_one_folder_apart(spark, uneven, options, written):
     (uneven / "jobs.parquet").write_text("deliberately not Parquet")
     found = delivered_schema_audit(spark, str(uneven), options).where("table_name = 'payments'").drop("table_name")
