@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from giftferry.functions.columns import literal_table, project, recode
+from giftferry.functions.columns import classify, literal_table, project, recode
 from giftferry.functions.text import blank_to_null
 from giftferry.operators.lookups import lookup
 from giftferry.operators.ranking import assign_ordinals
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources import storage
-from giftferry.sources.csv_records import header_names, split_records
+from giftferry.sources.csv_records import Dialect, header_names, split_records
 from giftferry.sources.load_files import parse_record
 from giftferry.sources.schemas import LEDGER_EXTRACTS, TABLES, SchemaError, source_table, text_columns
 
@@ -71,6 +71,7 @@ FILE_KINDS = {
 
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|deflate))?$", re.IGNORECASE)
 _KIND_IN_PATH = "^[^/.]*"
+_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 
 def _comparable(header: str) -> str:
@@ -95,22 +96,22 @@ def _sort_files(job: Job, folder: str) -> list[str]:
     return list(readable)
 
 
-def _layout(file_name: str, kind: FileKind, header: str) -> StructType:
+def _layout(file_name: str, kind: FileKind, header: list[str]) -> StructType:
     """A file's columns under our names. Unneeded ones stay, since a record's fields must all be counted."""
     ours = {_comparable(TARGET_HEADERS[column]): column for column in kind.columns}
-    names = [ours.pop(_comparable(name), None) for name in header_names(header)]
+    names = [ours.pop(_comparable(name), None) for name in header]
     if ours:
         raise SchemaError(f"{file_name} lacks {', '.join(TARGET_HEADERS[column] for column in ours.values())}")
     fields = [EXTRACT[name] if name else StructField(f"other_{n}", StringType()) for n, name in enumerate(names)]
     return StructType([*fields, StructField("malformed", StringType())])
 
 
-def _read_files(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+def _read_files(spark: SparkSession, folder: str, files: list[str], dialect: Dialect) -> DataFrame:
     """All records with their ``kind``, ``file_name`` and ``place``, parsed, in one pass however many layouts there are.
 
-    The unparsed ``record`` stays only where it is malformed. Only the distinct headers go to the driver.
+    The unparsed ``record`` stays only where there is a ``reason`` to reject it. Only distinct headers go to the driver.
     """
-    headers, records = split_records(spark, [storage.path_of(file) for file in files])
+    headers, records = split_records(spark, [storage.path_of(file) for file in files], dialect=dialect)
     named = headers.withColumn("file_name", storage.path_within(spark, folder, "file"))
     named = named.withColumn("kind", F.lower(F.regexp_extract("file_name", _KIND_IN_PATH, 0)))
     found = named.groupBy("kind", "header").agg(F.min("file_name"), F.count("*")).collect()
@@ -121,15 +122,20 @@ def _read_files(spark: SparkSession, folder: str, files: list[str]) -> DataFrame
 
     layouts, parsed = {}, {}
     for number, (kind, header, file_name, _) in enumerate(found):
-        layout = layouts[f"layout_{number}"] = _layout(file_name, FILE_KINDS[kind], header)
-        fields = parse_record("record", layout, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
+        layout = layouts[f"layout_{number}"] = _layout(file_name, FILE_KINDS[kind], header_names(header, dialect))
+        fields = parse_record("record", layout, sep=dialect.delimiter, **_KEEP_MALFORMED)
         parsed[f"layout_{number}"] = F.when((F.col("kind") == kind) & (F.col("header") == header), fields)
 
     def value(column: StructField) -> Column:
         holders = (F.col(name)[column.name] for name, layout in layouts.items() if column.name in layout.names)
         return F.coalesce(*holders, F.lit(None).cast(column.dataType))
 
-    is_malformed = F.col("unclosed") | value(StructField("malformed", StringType())).isNotNull()
+    faults = {
+        "unclosed_quote": F.col("unclosed"),
+        "wrong_encoding": F.col("garbled"),
+        "malformed": value(StructField("malformed", StringType())).isNotNull(),
+    }
+    reason = classify(((condition, name) for name, condition in faults.items()), None)
     return project(
         lookup(records, named, "file", "inner").withColumns(parsed),
         "file_name",
@@ -137,7 +143,8 @@ def _read_files(spark: SparkSession, folder: str, files: list[str]) -> DataFrame
         kind=F.array_position(F.lit(list(FILE_KINDS)), F.col("kind")),
         source_table=recode("kind", {name: kind.source_table for name, kind in FILE_KINDS.items()}),
         **{column.name: value(column) for column in EXTRACT[2:]},
-        record=F.when(is_malformed, F.col("record")),
+        reason=reason,
+        record=F.when(reason.isNotNull(), F.col("record")),
     )
 
 
@@ -145,16 +152,19 @@ def target_file_intake(spark: SparkSession, source_dir: str, options: RunOptions
     """Stack the target's CSV files, a folder or a file per kind in ``source_dir``, into ``target_extract.parquet``.
 
     Records are numbered by kind, file name and position, so taking in the same files again gives the same table. A
-    file of any size is read by many tasks, unless it is compressed. Header case and column order do not matter.
+    file of any size is read by many tasks, unless it is compressed. Header case and column order do not matter. The
+    settings name the files' delimiter and encoding.
 
     The job fails, and the last extract stays current, if there is no CSV file, or if one lacks a column or is of no
-    known kind. Files of other formats are a finding. A record with the wrong number of fields, an unclosed quote or a
-    value that is not of its column's type is rejected with its file's name.
+    known kind. Files of other formats are a finding. A record with the wrong number of fields, an unclosed quote, a
+    value that is not of its column's type or bytes of another encoding is rejected with its file's name and the reason.
     """
     with Job("target_file_intake", spark, source_dir, options) as job:
-        records = job.write("staging/records", _read_files(spark, source_dir, _sort_files(job, source_dir))).result()
-        job.reject(records.where("record IS NOT NULL").select("source_table", "file_name", "record"))
-        sound = records.where("record IS NULL").drop("record")
+        dialect = Dialect(options.settings.target_file_delimiter, options.settings.target_file_encoding)
+        files = _sort_files(job, source_dir)
+        records = job.write("staging/records", _read_files(spark, source_dir, files, dialect)).result()
+        job.reject(records.where("record IS NOT NULL").select("source_table", "file_name", "reason", "record"))
+        sound = records.where("record IS NULL").drop("reason", "record")
         trimmed = sound.withColumns({name: blank_to_null(F.trim(name)) for name in text_columns(EXTRACT)})
         numbered = assign_ordinals(trimmed, ["kind", "file_name", "place"], "rowno")
         return job.write("target_extract.parquet", numbered.select(*EXTRACT.names)).result()

@@ -84,6 +84,10 @@ class Settings:
         }
     )
 
+    # How the target's tools write their export, success and error files, for example ";" and "windows-1252".
+    target_file_delimiter: str = ","
+    target_file_encoding: str = "utf-8"
+
     # Headers of the load files, where they are not the column name in PascalCase.
     target_columns: Mapping[str, str] = field(
         default_factory=lambda: {

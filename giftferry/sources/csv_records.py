@@ -8,22 +8,59 @@ record begins. Unlike a plain count of quotes, this is not thrown off by a quote
 
 from __future__ import annotations
 
+import codecs
 import csv
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import union_all
 from giftferry.operators.lookups import lookup
 from giftferry.sources.storage import materialize
 
+# The lines of one record meet in one task. A quote that is never closed would bring the rest of its file there, so a
+# record whose lines add up to more than this fails the read instead.
+MAX_RECORD_BYTES = 64 << 20
+
 _QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _IS_PIECE = "begins_inside OR ends_inside"
 
 
-def header_names(header: str) -> list[str]:
-    return next(csv.reader([header]), [])
+@dataclass(frozen=True)
+class Dialect:
+    """The ``delimiter`` of some files, and their ``encoding``: UTF-8, or a one-byte code page that extends ASCII."""
+
+    delimiter: str = ","
+    encoding: str = "utf-8"
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\\\r\n':
+            raise ValueError("The delimiter must be one character, and no quote, backslash or line break")
+        page = bytes(range(256)).decode(self.encoding, "replace")
+        if not (self._is_utf8 or len(page) == 256 and page.startswith(bytes(range(128)).decode())):
+            raise ValueError(f"{self.encoding} is neither UTF-8 nor a one-byte code page that extends ASCII")
+
+    @property
+    def _is_utf8(self) -> bool:
+        return codecs.lookup(self.encoding).name.startswith("utf-8")
+
+    @property
+    def ends_in_quotes(self) -> str:
+        """A regular expression for the lines that begin a record and end inside a quoted value."""
+        delimiter = rf"\x{{{ord(self.delimiter):x}}}"
+        return rf'^(?:(?:{_QUOTED}"|(?!"))[^{delimiter}]*+{delimiter})*+{_QUOTED}\z'
+
+    def decode(self, line: Column) -> Column:
+        """The text of a line's bytes. Those that a code page leaves undefined are read as in Latin-1."""
+        if self._is_utf8:
+            return line
+        page = {chr(byte): bytes([byte]).decode(self.encoding, "ignore") or chr(byte) for byte in range(128, 256)}
+        return F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), "".join(page), "".join(page.values()))
+
+
+def header_names(header: str, dialect: Dialect = Dialect()) -> list[str]:
+    return next(csv.reader([header], delimiter=dialect.delimiter), [])
 
 
 def _scan(steps: DataFrame, within: str, order: str) -> DataFrame:
@@ -44,8 +81,11 @@ def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
     """Join each piece that begins inside quotes to the one before it."""
     number = f"count_if(NOT begins_inside) OVER (PARTITION BY {', '.join(within)} ORDER BY split, line) AS number"
     ordered = "sort_array(collect_list(struct(split, line, text, begins_inside, ends_inside))) AS pieces"
+    size = f"sum(octet_length(text) + 1) OVER (PARTITION BY {', '.join(within)}, number)"
+    runaway = f"raise_error(file || ' has a record of over {MAX_RECORD_BYTES} bytes. Is a quote never closed?')"
     return (
         pieces.selectExpr("*", number)
+        .withColumn("text", F.expr(f"if({size} > {MAX_RECORD_BYTES}, {runaway}, text)"))
         .groupBy(*within, "number")
         .agg(F.expr(ordered))
         .selectExpr(
@@ -61,21 +101,24 @@ def _without_return(text: str) -> str:
     return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def split_records(spark: SparkSession, paths: str | list[str], larger_than: int = 0) -> tuple[DataFrame, DataFrame]:
+def split_records(
+    spark: SparkSession, paths: str | list[str], larger_than: int = 0, dialect: Dialect = Dialect()
+) -> tuple[DataFrame, DataFrame]:
     """Each ``file``'s ``header``, which is its first line, and its other records, for files ``larger_than`` a size.
 
     The records have their ``file``, a ``place`` that orders them within it, and the unparsed ``record``. One is
-    ``unclosed`` if the file ends inside its quotes. Lines end with LF or CRLF, and empty ones between records do not
-    count. A task reads ``spark.sql.files.maxPartitionBytes`` at most, unless a file's compression forbids a split.
+    ``unclosed`` if the file ends inside its quotes, and ``garbled`` if it had bytes that are no text in the dialect's
+    encoding, which become U+FFFD. Lines end with LF or CRLF, and empty ones between records do not count. A task reads
+    ``spark.sql.files.maxPartitionBytes`` at most, unless a file's compression forbids a split.
     """
     text = spark.read.text(paths, lineSep="\n").where(f"_metadata.file_size > {larger_than}")
-    steps = text.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-        f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}' AS flips""",
-    ).selectExpr("*", f"""NOT contains(text, '"') OR flips <> ('"' || text RLIKE r'{_ENDS_IN_QUOTES}') AS keeps""")
+    opens = f"RLIKE r'{dialect.ends_in_quotes}'"
+    steps = (
+        text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text")
+        .withColumns({"line": F.monotonically_increasing_id(), "text": dialect.decode(F.col("text"))})
+        .selectExpr("*", f"""contains(text, '"') AND text {opens} AS flips""")
+        .selectExpr("*", f"""NOT contains(text, '"') OR flips <> ('"' || text {opens}) AS keeps""")
+    )
     lines = materialize(_scan(steps, "file, split", "line"))
 
     splits = lines.groupBy("file", "split").agg(
@@ -92,8 +135,13 @@ def split_records(spark: SparkSession, paths: str | list[str], larger_than: int
     # After the first step, at most two pieces per split are left for the second, which looks at a whole file.
     in_splits = _join_pieces(placed.where(_IS_PIECE), "file", "split")
     whole = [rows.where(f"NOT ({_IS_PIECE})") for rows in (placed, in_splits)]
+    legible = _without_return("make_valid_utf8(text)")
     records = union_all([*whole, _join_pieces(in_splits.where(_IS_PIECE), "file")]).selectExpr(
-        "file", "struct(split, line) AS place", f"{_without_return('text')} AS record", "ends_inside AS unclosed"
+        "file",
+        "struct(split, line) AS place",
+        f"{legible} AS record",
+        "ends_inside AS unclosed",
+        "NOT is_valid_utf8(text) AS garbled",
     )
-    headers = lines.where("split = 0 AND is_first").selectExpr("file", f"{_without_return('text')} AS header")
+    headers = lines.where("split = 0 AND is_first").selectExpr("file", f"{legible} AS header")
     return headers, records.where("record <> ''")

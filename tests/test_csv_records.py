@@ -3,16 +3,18 @@
 import csv
 import io
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql.types import StructType
 
+from giftferry import Settings
 from giftferry.plans.delivery.intake import target_file_intake
-from giftferry.sources import load_files
-from giftferry.sources.csv_records import split_records
+from giftferry.sources import csv_records, load_files
+from giftferry.sources.csv_records import Dialect, split_records
 from giftferry.sources.load_files import export_load, read_extract
 from giftferry.sources.schemas import SchemaError
-from tests.support import assert_same_rows, configured, frame, values
+from tests.support import assert_same_rows, configured, frame, read_rows, values
 from tests.test_round_trip import COMMON, target_files
 
 
@@ -71,3 +73,35 @@ def test_intake_numbers_the_records_of_a_split_file_in_order(spark, tmp_path):
     text = f"{COMMON},InverseId\n" + "".join(f'r{n},"{note}",,\n' for n, note in enumerate(notes))
     table = target_file_intake(spark, target_files(tmp_path, {"relations/all.csv": text}))
     assert values(table, "rowno", "target_id", "external_id") == [(n + 1, f"r{n}", x) for n, x in enumerate(notes)]
+
+
+@pytest.mark.parametrize("delimiter, encoding", [(";", "windows-1252"), ("|", "utf-8-sig")])
+def test_intake_of_another_delimiter_and_encoding(spark, tmp_path, options, delimiter, encoding):
+    notes = [f'Zoë’s {n} €{delimiter}"a"\n,"b' if n % 2 else "Müller, Söhne" for n in range(200)]
+    with open(tmp_path / "funds.csv", "w", encoding=encoding, newline="") as file:
+        rows = [COMMON.split(","), *([f"f{n}", note, ""] for n, note in enumerate(notes))]
+        csv.writer(file, delimiter=delimiter).writerows(rows)
+    settings = Settings(target_file_delimiter=delimiter, target_file_encoding=encoding)
+    table = target_file_intake(spark, str(tmp_path), replace(options, settings=settings))
+    assert values(table, "rowno", "external_id") == list(enumerate(notes, 1))
+
+
+def test_a_record_in_another_encoding_is_rejected_and_not_garbled(spark, tmp_path, options, written):
+    text = 'Id,CreatedDate,External_ID__c\r\nf1,,José\r\nf2,,plain\r\nf3\r\nf4,,"cut'
+    (tmp_path / "funds.csv").write_bytes(text.encode("latin-1"))
+    assert values(target_file_intake(spark, str(tmp_path), options), "external_id") == ["plain"]
+    rejects = {row["reason"]: row["record"] for row in read_rows(written("target_file_intake/rejects"))}
+    assert rejects == {"wrong_encoding": "f1,,Jos\ufffd", "malformed": "f3", "unclosed_quote": 'f4,,"cut'}
+
+
+@pytest.mark.parametrize("delimiter, encoding", [('"', "utf-8"), (";;", "utf-8"), (",", "utf-16"), (",", "shift_jis")])
+def test_dialects_that_cannot_be_split_are_refused(delimiter, encoding):
+    with pytest.raises(ValueError):
+        Dialect(delimiter, encoding)
+
+
+def test_a_quote_that_is_never_closed_does_not_bring_the_file_into_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 1500)
+    _, records = split_records(spark, target_files(tmp_path, {"open.csv": 'A,B\n1,"oops\n' + "2,fine\n" * 2000}))
+    with pytest.raises(Exception, match="open.csv has a record of over 1500 bytes"):
+        records.collect()
