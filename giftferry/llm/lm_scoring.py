@@ -169,8 +169,8 @@ def _train_step(sequences: DataFrame, maxent: MaxEnt, dtype: type, learners: int
     dealt = sequences.repartitionById(learners, F.pmod(F.hash("order"), F.lit(learners))).sortWithinPartitions("order")
     merged = stage(dealt.mapInArrow(learn, _CHANGES).repartition("name", "start").mapInArrow(_merge_changes, _CHANGES))
     shared.destroy()
-    for name, start, change in _read_changes(merged.toArrow().to_batches()):
-        chunk = getattr(maxent, name).reshape(-1)[start : start + CHUNK]
+    for name, start, packed in merged.toLocalIterator():
+        chunk, change = getattr(maxent, name).reshape(-1)[start : start + CHUNK], np.frombuffer(packed, TABLES[name])
         chunk += change if name == "followers" else change / learners
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -78,7 +79,10 @@ class _WithItsCode:
         self._value = value
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        # Arrays stay outside the inner pickle, so that neither side holds a second copy of them.
+        arrays = []
+        code = cloudpickle.dumps(self._value, buffer_callback=arrays.append)
+        return functools.partial(pickle.loads, buffers=arrays), (code,)
 
 
 def share(spark: SparkSession, value: T) -> Broadcast[T]:
