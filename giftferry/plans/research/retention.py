@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +103,16 @@ def fit_retention_model(histories: DataFrame) -> PipelineModel:
 
 
 def score_donors(model: PipelineModel, histories: DataFrame) -> DataFrame:
-    """Each donor at the scoring cutoff with the probability that they give again."""
-    score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
-    scored = model.transform(histories.where("years_back = 0"))
-    return project(scored, "donor_id", "past_lines", "last_gift_at", "gave_again", score=score)
+    """Each donor at the scoring cutoff with the probability that they give again.
+
+    Only the coefficients go to the tasks. ``transform`` would send the whole model, whose training summary holds the
+    session, and a session cannot be serialized once it has taken control totals.
+    """
+    regression = model.stages[-1]
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, regression.coefficients.toArray()))
+    score = F.round(1 / (1 + F.exp(-(sum(terms) + regression.intercept))), SCORE_DECIMALS)
+    donors = histories.where("years_back = 0")
+    return project(donors, "donor_id", "past_lines", "last_gift_at", "gave_again", score=score)
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:

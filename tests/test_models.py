@@ -9,10 +9,13 @@ from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from giftferry.operators.totals import ControlTotals
 from giftferry.plans.matching.person_linkage import candidate_pairs, contact_traits, learned_person_linkage
 from giftferry.plans.research import retention
 from giftferry.sources.snapshot import Snapshot
+from giftferry.sources.storage import materialize
 from tests.support import assert_same_rows, read_rows, run_sql, sample_dir, values, write_snapshot
 
 CUTOFF = datetime(2025, 7, 1)
@@ -62,6 +65,15 @@ def test_a_ledger_without_history_still_gets_scores(spark, source):
     assert 0 <= score <= 1
 
 
+def test_scores_are_those_of_the_saved_model_in_a_session_that_took_control_totals(spark, sample, options, written):
+    totals = ControlTotals(rows=F.count("*"))
+    assert totals.of(materialize(totals.watch(spark.range(3)))) == {"rows": 3}
+    scores = dict(values(retention.donor_retention_model(spark, sample, options), "donor_id", "score"))
+    saved = PipelineModel.load(str(written("donor_retention_model/model")))
+    donors = saved.transform(retention.donor_histories(Snapshot(spark, sample)).where("years_back = 0")).collect()
+    assert scores and scores == pytest.approx({row.donor_id: row.probability[1] for row in donors}, abs=1e-6)
+
+
 def made_up_population(rng):
     """People made up for the test: 600 individuals, 60 children who bear a parent's name, and 150 second entries."""
 
