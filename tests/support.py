@@ -145,6 +145,12 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(df: DataFrame) -> int:
+    """The rows that go through a shuffle when ``df`` is collected."""
+    shuffles = (node for node in plan_nodes(df) if node.nodeName() == "Exchange")
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):
