@@ -2,23 +2,31 @@
 
 Testing every pair of columns would take a join each. Here all columns go into one index from value to column, and one
 join of that index finds every pair that shares a value. Values are counted before they are shuffled, so a frequent one
-costs a row per column, and the work on any value is bounded by the number of columns, not of rows.
+costs a row per column and chunk of a table, and the join's work on any value is bounded by the number of columns, not
+of rows. Larger tables get more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import quoted, sql_text, union_all
 from giftferry.operators.profile import Tables
+from giftferry.operators.ranking import shuffle_partitions
 
 COLUMN = ["table_name", "column_name"]
 KEY_TYPES = ("string", "bigint")
 # Longer values, which are mostly comments, are indexed by their SHA-256 digest.
 LONGEST_PLAIN_VALUE = 64
+# A task counts the values in about this much of its rows at a time.
+CHUNK_BYTES = 16 << 20
+# One task sums the counts of about so many cells of the tables, or works on so many entries of the index.
+CELLS_PER_TASK = 4_000_000
+ENTRIES_PER_TASK = 1_000_000
 
 
 def indexed_form(text: str) -> str:
@@ -26,6 +34,37 @@ def indexed_form(text: str) -> str:
     return f"if(length({text}) > {LONGEST_PLAIN_VALUE}, '#' || sha2({text}, 256), {text})"
 
 
+def _spread(entries: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """``entries`` dealt by ``keys`` over at least so many ``tasks``, which Spark will not merge into larger ones."""
+    cores = min(shuffle_partitions(entries), entries.sparkSession.sparkContext.defaultParallelism)
+    return entries.repartition(max(tasks, cores), *keys)
+
+
+def _chunk_counts(df: DataFrame, columns: Mapping[int, str], split_by: str | None) -> DataFrame:
+    """The ``row_count`` of each ``text`` per ``row_kind`` and column ``number``, in each chunk of ``df``.
+
+    Spark's own partial aggregate would hold every distinct cell of a task's whole input at once.
+    """
+    chunk_bytes = CHUNK_BYTES
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, size = [first], first.nbytes
+            while size < chunk_bytes and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                size += batch.nbytes
+            kinds, *texts = pa.Table.from_batches(held).columns
+            for number, text in zip(columns, texts):
+                cells = pa.table({"row_kind": kinds, "text": text})
+                found = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
+                counted = found.select(cells.column_names).append_column("row_count", found["count_all"])
+                yield from counted.append_column("number", pa.repeat(number, len(found))).to_batches()
+
+    kind = f"string({quoted(split_by) if split_by else 'NULL'}) AS row_kind"
+    as_text = df.selectExpr(kind, *(f"string({quoted(name)}) AS text_{number}" for number, name in columns.items()))
+    return as_text.mapInArrow(counts, "row_kind string, text string, row_count long, number long")
+
+
 def value_index(
     tables: Tables, types: Sequence[str] = KEY_TYPES, split_by: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -34,20 +73,28 @@ def value_index(
     With ``split_by``, rows are counted apart by ``row_kind``: their value in the column that it names for their table,
     or null if it names none.
     """
-    cells = []
+    entries = [(name, column, kind) for name, df in tables.items() for column, kind in df.dtypes if kind in types]
+    counts, sizes = [], []
     for name, df in tables.items():
-        entries = [
-            f"struct({sql_text(column)} AS column_name, '{kind}' AS data_type, string({quoted(column)}) AS text)"
-            for column, kind in df.dtypes
-            if kind in types
-        ]
-        if entries:
-            labels = [f"{sql_text(name)} AS table_name"]
-            if split_by:
-                labels.append(f"string({quoted(split_by[name]) if name in split_by else 'NULL'}) AS row_kind")
-            cells.append(df.selectExpr(*labels, f"inline(array({', '.join(entries)}))"))
-    present = union_all(cells).where("text <> ''").withColumn("value", F.expr(indexed_form("text")))
-    return present.groupBy(present.drop("text").columns).agg(F.count("*").alias("row_count"))
+        if columns := {number: column for number, (table, column, _) in enumerate(entries) if table == name}:
+            counts.append(_chunk_counts(df, columns, (split_by or {}).get(name)))
+            sizes.append(df.selectExpr(f"count(*) * {len(columns)} AS cells"))
+    tasks = sum(size.cells for size in union_all(sizes).collect()) // CELLS_PER_TASK + 1
+    present = union_all(counts).where("text <> ''").withColumn("value", F.expr(indexed_form("text")))
+    kinds = ["row_kind"] if split_by else []
+    keys = ["number", *kinds, "value"]
+    summed = _spread(present, keys, tasks).groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
+    table, *column = (
+        f"array({', '.join(map(sql_text, labels))})[int(number)] AS {name}"
+        for name, labels in zip([*COLUMN, "data_type"], zip(*entries))
+    )
+    return summed.selectExpr(table, *kinds, *column, "value", "row_count")
+
+
+def without_kinds(split_index: DataFrame) -> DataFrame:
+    """The ``value_index`` of whole columns, from a written one that is split by ``row_kind``."""
+    keys, tasks = [*COLUMN, "data_type", "value"], split_index.count() // ENTRIES_PER_TASK + 1
+    return _spread(split_index, keys, tasks).groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
 
 def inclusion_coverage(
@@ -67,7 +114,8 @@ def inclusion_coverage(
     """
     child = [name for name in children.columns if name not in ("data_type", "value", "row_count")]
     link = [*child, *(name for name in parents.columns if name not in ("data_type", "value"))]
-    shared = children.join(parents, ["data_type", "value"])
+    keys, tasks = ["data_type", "value"], (children.count() + parents.count()) // ENTRIES_PER_TASK + 1
+    shared = _spread(children, keys, tasks).join(_spread(parents, keys, tasks).hint("shuffle_hash"), keys)
     marked = [shared.select(*link, "row_count", F.lit(False).alias("is_declared"))]
     if declared is not None:
         marked.append(declared.select(*link, F.lit(True).alias("is_declared")))

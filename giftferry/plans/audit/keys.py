@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import listed, literal_table
-from giftferry.operators.inclusion import COLUMN, KEY_TYPES, inclusion_coverage, indexed_form, value_index
+from giftferry.operators.inclusion import (
+    COLUMN,
+    KEY_TYPES,
+    inclusion_coverage,
+    indexed_form,
+    value_index,
+    without_kinds,
+)
 from giftferry.operators.profile import Tables, column_usage
 from giftferry.operators.ranking import drop_copies
 from giftferry.operators.unique_keys import minimal_keys
@@ -90,8 +97,7 @@ def links_by_kind(tables: Tables, split_index: DataFrame, codes: DataFrame) -> D
     The ``verdict`` on a best link of the whole column is ``holds`` or ``fails``. In a kind in which none of those
     holds, the kind's own best links are ``conditional``. Rows of no kind count only towards the whole column.
     """
-    summed = split_index.groupBy(*COLUMN, "data_type", "value").agg(F.sum("row_count").alias("row_count"))
-    index, child = materialize(summed), [*COLUMN, "row_kind"]
+    index, child = materialize(without_kinds(split_index)), [*COLUMN, "row_kind"]
     general = discover_links(tables, index, codes, None).where("is_best").select(*COLUMN, *PARENT)
     children = split_index.where(~_is_first(tables)).where("row_kind IS NOT NULL")
     expected = children.select(*child).distinct().join(general, COLUMN)

@@ -6,13 +6,13 @@ from itertools import combinations, product
 
 import pytest
 
-from giftferry.operators import unique_keys
+from giftferry.operators import inclusion, unique_keys
 from giftferry.operators.inclusion import value_index
 from giftferry.operators.unique_keys import minimal_keys
 from giftferry.plans.audit.keys import column_catalog_report, discover_links, foreign_key_discovery, links_by_kind
 from giftferry.sources.schemas import FOREIGN_KEYS, TABLES
 from giftferry.specs import spec_sql
-from tests.support import assert_same_rows, frame, read_rows, run_sql, values, write_rows
+from tests.support import assert_same_rows, frame, plan_nodes, read_rows, run_sql, values, write_rows
 
 
 def test_coverage_worked_out_by_hand(spark):
@@ -53,6 +53,20 @@ def test_a_column_that_points_elsewhere_in_some_kinds_of_rows(spark):
     ]
 
 
+def test_more_values_get_more_tasks_and_are_counted_across_chunks(spark, monkeypatch):
+    for name, limit in {"CHUNK_BYTES": 1, "CELLS_PER_TASK": 5_000, "ENTRIES_PER_TASK": 2_500}.items():
+        monkeypatch.setattr(inclusion, name, limit)
+
+    def most_tasks(df):
+        return max(node.numPartitions() for node in plan_nodes(df) if node.nodeName() == "Exchange")
+
+    tables = {"lines": spark.range(25_000, numPartitions=1).selectExpr("id", "id % 3 AS link")}
+    index = value_index(tables)
+    links = discover_links(tables, index, frame(spark, "list_name string, table_code string", []), None)
+    assert all(most_tasks(step) >= 10 for step in (index, inclusion.without_kinds(index), links))
+    assert values(links) == [("lines", "link", "lines", "", 25_000, 3, 25_000, 3, True, True, False)]
+
+
 def test_links_are_recovered_without_the_dictionary_and_shown_in_the_catalog(spark, sample, tmp_path, options, written):
     hidden = [row for row in read_rows(f"{sample}/code_table.parquet") if row["list_name"].strip() != "fieldlst"]
     write_rows(tmp_path / "codes.parquet", "code_table", hidden)
