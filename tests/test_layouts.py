@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftferry import RunOptions, cli
 from giftferry.operators.totals import ControlTotals
+from giftferry.plans.audit import trace as tracing
 from giftferry.plans.audit.trace import ledger_line_trace, transaction_trace
 from giftferry.plans.delivery.staging import write_staged_copy
 from giftferry.plans.giving import gifts, payments, pledges
@@ -24,6 +25,7 @@ from tests.support import (
     nodes_below,
     plan_nodes,
     rows_scanned,
+    rows_shuffled,
     run_sql,
     values,
 )
@@ -102,3 +104,11 @@ def test_every_load_row_is_traced_and_one_gift_can_be_looked_up(spark, sample, o
     assert cli.main([*show, "--rows", "2"]) == 0
     assert "only showing top 2 rows" in capsys.readouterr().out
     assert cli.main([*show, "--order-by", "nothing"]) == cli.main(["show", "email_load", *show[2:]]) == 1
+
+
+def test_the_trace_is_sampled_and_sorted_without_joining_it_again(spark, corrupted, monkeypatch):
+    monkeypatch.setattr(tracing, "write_clustered", lambda rows, *layout: rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        unsorted = ledger_line_trace(spark, corrupted)
+        assert rows_shuffled(unsorted) == 0
+    assert assert_meets_spec("ledger_line_trace", corrupted, unsorted) > 0
