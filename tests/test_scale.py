@@ -15,14 +15,17 @@ from giftferry.operators.lookups import lookup
 from giftferry.operators.profile import column_usage
 from giftferry.operators.ranking import best_record
 from giftferry.plans.common.target import accounts
-from giftferry.plans.giving.gifts import gift_transactions, loaded_gifts
+from giftferry.plans.delivery.release import ledger_child_release
+from giftferry.plans.giving.gifts import gift_transactions, loaded_gifts, screened_outright_lines
+from giftferry.plans.giving.lines import cross_linked_lines
 from giftferry.plans.giving.payments import scheduled_payments
 from giftferry.plans.giving.pledges import commitments
 from giftferry.plans.people.households import latest_spouse_edges
 from giftferry.sources import snapshot as snapshots
 from giftferry.sources import storage
 from giftferry.sources.snapshot import Snapshot
-from tests.support import configured
+from tests.support import configured, rows_shuffled, values
+from tests.test_giving import LISTS, line
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -104,6 +107,29 @@ def test_ledger_comments_are_shuffled_once_and_only_for_the_wanted_types(spark,
         assert shuffles_of(load._jdf.queryExecution().executedPlan().initialPlan(), "giftcomm|comments") == 1
 
 
+def plain_gifts():
+    """Ledger lines made up for the tests, at which nothing points."""
+    return [line(key, "g", 5) for key in range(6000, 7000)]
+
+
+@pytest.mark.parametrize(("plan", "rows"), [(screened_outright_lines, 1000), (cross_linked_lines, 1)])
+def test_ledger_lines_that_nothing_points_at_are_not_shuffled(spark, snapshot, plan, rows):
+    joint = line(7000, "g", 5, "B", giftjntkey=6000)
+    stand_in = line(7001, "y", 5, giftplgkey=8000, gifthnrkey=6001, giftjntkey=6002)
+    db = snapshot(gifts=[*plain_gifts(), joint, stand_in])
+    with configured(spark, NO_BROADCAST):
+        assert rows_shuffled(plan(db)) < 50
+    assert plan(db).count() == rows
+
+
+def test_the_release_does_not_copy_loads_that_are_only_parents_or_only_children(spark, source, options, written):
+    folder = source(gifts=plain_gifts(), **LISTS)
+    outcome = ledger_child_release(spark, folder, options).where("load_name = 'gift_transaction_load'")
+    assert values(outcome, "external_id", "amount", "status") == [(str(n), 5, "released") for n in range(6000, 7000)]
+    for load in ("gift_transaction_load", "gift_allocation_load"):
+        assert len({file.parent for file in written("ledger_child_release").glob(f"*/{load}/*.parquet")}) == 1
+
+
 def test_profile_reads_a_table_once(db):
     assert physical_plan(column_usage({"research": db.table("research")})).count("FileScan") == 1
 
