@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import ColumnLike, Names, as_names, or_else, project
+from giftferry.operators.lookups import lookup, split_possibly_repeated
 from giftferry.sources.storage import materialize
 
 # A group with up to this many rows is never worth spreading over several tasks.
@@ -30,20 +31,34 @@ def best_record(df: DataFrame, by: Names, order: Sequence[ColumnLike]) -> DataFr
 def drop_copies(df: DataFrame, key: Names) -> DataFrame:
     """One row per key, for a table in which rows with equal keys are identical.
 
-    Unlike ``distinct``, this compares only the key, and columns that are not used later are never read.
+    Unlike ``distinct``, this compares only the key, and columns that are not used later are never read. Of rows
+    without a copy only a hash is shuffled, for which ``df`` is read three times.
     """
-    return best_record(df, key, as_names(key))
+    repeated, single = split_possibly_repeated(df, key)
+    return single.unionByName(best_record(repeated, key, as_names(key)))
 
 
 def flag_primary(
-    df: DataFrame, key: str, by: Names, order: Sequence[ColumnLike], among: DataFrame | None = None
+    df: DataFrame,
+    key: str,
+    by: Names,
+    order: Sequence[ColumnLike],
+    among: DataFrame | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``is_primary``, true for the first row of each group. Only rows ``among`` those given compete, if any are.
 
     The winners are looked up by the unique row ``key``, so no group is ever gathered in one place.
+
+    With ``groups``, a table that is unique on ``by``, only its groups stay and their rows get its other columns. The
+    winners come along in that join, so ``df`` is shuffled once for both.
     """
-    winners = best_record(df if among is None else among, by, order).select(key)
-    return df.withColumn("is_primary", F.col(key).isin(winners))
+    winners = best_record(df if among is None else among, by, order)
+    if groups is None:
+        return df.withColumn("is_primary", F.col(key).isin(winners.select(key)))
+    decided = groups.join(project(winners, *as_names(by), _winner=key), as_names(by), "left")
+    has_won = F.when(F.col(key).isNotNull(), F.col(key).eqNullSafe(F.col("_winner")))
+    return lookup(df, decided, by, "inner").withColumn("is_primary", has_won).drop("_winner")
 
 
 def canonical_codes(df: DataFrame, label: str, code: str, into: str) -> DataFrame:

@@ -16,7 +16,7 @@ from giftferry.operators.cleanse import (
 )
 from giftferry.operators.quality import accepted, multiple_primaries, picklist_counts, require_empty, screen
 from giftferry.operators.ranking import drop_copies, flag_primary
-from giftferry.plans.common.target import resolve_ids
+from giftferry.plans.common.target import accounts
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.schemas import MONTH_FLAGS
@@ -69,14 +69,14 @@ def postal_addresses(db: Snapshot) -> DataFrame:
     """
     postal = accepted(screened_addresses(db))
     in_season = is_code(MONTH_FLAGS[db.settings.as_of.month - 1], "Y")
-    ranked = flag_primary(
+    owned = flag_primary(
         drop_copies(postal, "addrkey"),
         key="addrkey",
         by="addrid",
         order=[is_code("addrlocatr", "g").desc(), in_season.desc(), F.desc("addrdate"), "addrkey"],
         among=postal.where("addrmc1 = 'Y' AND NOT startswith(usage_type, 'Former')"),
+        groups=project(accounts(db), addrid="entity_id", parent_id="account_id"),
     )
-    owned = resolve_ids(db, ranked, "addrid", parent_id="account_id")
     described = db.decode(cleanse_addresses(db, owned), locator="addrlocatr", data_source="addrsource")
     usage = F.col("usage_type")
     return project(

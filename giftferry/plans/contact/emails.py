@@ -10,7 +10,7 @@ from giftferry.functions.text import fill_in
 from giftferry.operators.cleanse import fill_interval_start, mask_emails, order_audit_dates
 from giftferry.operators.quality import accepted, picklist_counts, screen
 from giftferry.operators.ranking import flag_primary
-from giftferry.plans.common.target import resolve_ids
+from giftferry.plans.common.target import accounts
 from giftferry.plans.job import Job
 from giftferry.settings import DEFAULTS, RunOptions
 from giftferry.sources.snapshot import Snapshot
@@ -46,7 +46,8 @@ def internet_addresses(db: Snapshot) -> DataFrame:
         F.desc("crdate"),
         "rowkey",
     ]
-    owned = resolve_ids(db, flag_primary(typed, "rowkey", "ownerid", best_first), "ownerid", parent_id="account_id")
+    owners = project(accounts(db), ownerid="entity_id", parent_id="account_id")
+    owned = flag_primary(typed, "rowkey", "ownerid", best_first, groups=owners)
     described = db.decode(owned, restriction="intrest", data_source="srccode")
     masked = mask_emails(described, "intaddress", UNDELIVERABLE_SUFFIX, PLACEHOLDER_ADDRESS)
     started = fill_interval_start(masked, "intstart", "intstop", fallback="crdate")

@@ -10,7 +10,7 @@ from giftferry.functions.dates import day, format_day
 from giftferry.functions.money import GRAND_TOTAL, grand_total, money_sum
 from giftferry.functions.text import blank_to_null, fill_in
 from giftferry.operators.ledger import share_of_parent, soft_credits
-from giftferry.operators.lookups import drop_matching, lookup, split_possibly_matching
+from giftferry.operators.lookups import drop_matching, lookup, possibly_matching, split_possibly_matching
 from giftferry.operators.quality import DataQualityError, accepted, reconcile_totals, rejected, screen
 from giftferry.operators.totals import ControlTotals
 from giftferry.plans.common.target import accounts, resolve_ids
@@ -146,7 +146,8 @@ def rejected_gift_lines(db: Snapshot) -> DataFrame:
     """The outright lines that are in no migrated gift, through their own fault or their transaction's."""
     columns = ("giftkey", "xid", "donor_id", "amount")
     faulty = rejected(screened_gifts(db), "xid")
-    of_faulty_gifts = lookup(project(outright_lines(db), *columns), faulty, "xid", "inner")
+    suspects = possibly_matching(project(outright_lines(db), *columns), "xid", faulty, "xid")
+    of_faulty_gifts = lookup(suspects, faulty, "xid", "inner")
     return rejected(screened_outright_lines(db), *columns).unionByName(of_faulty_gifts)
 
 
@@ -165,8 +166,10 @@ def gift_allocations(db: Snapshot) -> DataFrame:
 @shared
 def gift_soft_credits(db: Snapshot) -> DataFrame:
     """A credit for each joint donor of a gift who has an account of their own."""
-    gifts = project(loaded_gifts(db), "transaction_id", "total", donor_accounts=F.array("donor_account_id"))
-    return soft_credits(outright_lines(db).where("NOT is_primary"), gifts, accounts(db))
+    joint_lines = outright_lines(db).where("NOT is_primary")
+    joint_gifts = possibly_matching(loaded_gifts(db), "xid", joint_lines, "xid")
+    gifts = project(joint_gifts, "transaction_id", "total", donor_accounts=F.array("donor_account_id"))
+    return soft_credits(joint_lines, gifts, accounts(db))
 
 
 def outright_gift_lines(spark: SparkSession, source_dir: str, options: RunOptions = DEFAULTS) -> DataFrame:

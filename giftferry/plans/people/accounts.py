@@ -10,7 +10,7 @@ from giftferry.functions.dates import day
 from giftferry.functions.text import blank_to_null, compose_text, is_present
 from giftferry.operators.changes import upsert
 from giftferry.operators.cleanse import normalize_blanks
-from giftferry.operators.lookups import lookup
+from giftferry.operators.lookups import lookup, possibly_matching
 from giftferry.operators.quality import max_lengths, picklist_counts
 from giftferry.plans.common.entities import (
     IS_PERSON,
@@ -92,14 +92,19 @@ ORGANIZATION_EXTRAS = ("account_source", "display_title", *NAME_OVERRIDES)
 PERSON_NOTES = {"years_attended": "coretext", "display_title": "corettlbar", "death_comment": "deathcomm"}
 
 
-def _with_names(db: Snapshot, entities: DataFrame) -> DataFrame:
-    """Add the ``preferred`` name as a struct, the ``nickname`` and the ``president_salutation``, in one aggregate."""
+def _with_names(db: Snapshot, entities: DataFrame, are_few: bool = False) -> DataFrame:
+    """Add the ``preferred`` name as a struct, the ``nickname`` and the ``president_salutation``, in one aggregate.
+
+    If the entities ``are_few``, the names of all others stay out of the shuffle.
+    """
 
     def latest(value: str, condition: str, name: str) -> Column:
         return F.expr(f"max_by({value}, namekey) FILTER (WHERE {condition}) AS {name}")
 
     pieces = "struct(nametitle, namefirst, namemiddle, namelast, namesuffix, nameformn, namesalut)"
     names = db.table("entity_name").where(F.col("nametype").isin(PREFERRED_NAME, NICKNAME, PRESIDENT_SALUTATION))
+    if are_few:
+        names = possibly_matching(names, "nameid", entities, "coreid")
     best = names.groupBy(F.col("nameid").alias("coreid")).agg(
         latest(pieces, f"nametype = '{PREFERRED_NAME}'", "preferred"),
         latest("namefirst", f"nametype = '{NICKNAME}' AND namefirst <> ''", "nickname"),
@@ -172,7 +177,7 @@ def organization_accounts(db: Snapshot) -> DataFrame:
     )
     by_entity_type = recode("coretbltyp", RECORD_TYPE_BY_ENTITY_TYPE, DEFAULT_RECORD_TYPE)
     described = db.decode(
-        _with_names(db, organizations).join(websites, "coreid", "left"),
+        _with_names(db, organizations, are_few=True).join(websites, "coreid", "left"),
         account_type="coreconst",
         industry="coreindust",
         account_source="coresource",

@@ -53,6 +53,7 @@ class Buckets:
         """Write a new table at ``path``. Each bucket is written by one task, as one file per folder."""
         location = storage.qualified(df.sparkSession, path)
         writer = df.repartition(self.count, self.key).write.bucketBy(self.count, self.key).sortBy(self.key)
+        writer = writer.option("compression", storage.COMPRESSION)
         writer.saveAsTable(self._name(location), "parquet", partitionBy=self.partition, path=location)
 
     def read(self, spark: SparkSession, path: str, columns: str) -> DataFrame:

@@ -151,6 +151,11 @@ def rows_shuffled(df: DataFrame) -> int:
     return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
 
 
+def bytes_shuffled(df: DataFrame) -> int:
+    """The size, before compression, of the rows that go through a shuffle when ``df`` is collected."""
+    return sum(node.metrics().apply("dataSize").value() for node in plan_nodes(df) if node.nodeName() == "Exchange")
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -1,12 +1,15 @@
 """Rows that can match nothing stay out of shuffles, and no match is lost. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from giftferry.operators import lookups
+from giftferry.operators.ranking import drop_copies, flag_primary
 from giftferry.operators.similarity import possibly_near
+from giftferry.plans.giving import gifts
 from giftferry.plans.matching.person_linkage import contact_traits, pair_evidence, person_traits
 from giftferry.sources.storage import materialize
-from tests.support import configured, frame, rows_shuffled, values
+from tests.support import bytes_shuffled, configured, extract, frame, rows_shuffled, values
 from tests.test_models import person_tables
 
 
@@ -35,3 +38,32 @@ def test_people_who_are_in_no_candidate_pair_are_not_shuffled_for_evidence(spark
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert rows_shuffled(pair_evidence(db)) < 200
     assert values(pair_evidence(db), "surname", "address", "email") == [("same", "same", "different")]
+
+
+def test_rows_without_a_copy_are_not_shuffled_to_drop_copies(spark):
+    keys = [*range(1000), None]
+    rows = materialize(frame(spark, "key long, note string", [(key, "x" * 1000) for key in [*keys, 7, 7, None]]))
+    assert bytes_shuffled(drop_copies(rows, "key")) < 100_000
+    assert values(drop_copies(rows, "key"), "key") == [None, *range(1000)]
+
+
+def test_primaries_and_the_columns_of_their_groups_take_one_shuffle(spark):
+    rows = materialize(spark.range(1000).selectExpr("id", "nullif(id % 4, 3) AS owner", "repeat('x', 1000) AS note"))
+    groups, among = frame(spark, "owner long, name string", [(0, "a"), (1, "b"), (9, "c")]), rows.where("owner <> 1")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        flagged = flag_primary(rows, "id", "owner", [F.desc("id")], among, groups)
+        assert bytes_shuffled(flagged) < 1_000_000
+    assert values(flagged.where("is_primary"), "id", "name") == [(996, "a")]
+    in_two_steps = flag_primary(rows, "id", "owner", [F.desc("id")], among).join(groups, "owner")
+    assert values(flagged) == values(in_two_steps, *flagged.columns)
+
+
+def test_lines_of_sound_gifts_are_not_shuffled_for_the_rejects(spark, snapshot):
+    line = {"gifttype": "g", "giftjntkey": 0, "giftamount": 5}
+    ledger = [{**line, "giftkey": n, "giftallkey": n, "giftid": "A" if n > 6000 else "B"} for n in range(6000, 7000)]
+    db = snapshot(gifts=ledger, target_extract=extract(persons="A"))
+    db.plans["screened_outright_lines"] = materialize(gifts.screened_outright_lines(db))
+    db.plans["screened_gifts"] = materialize(gifts.screened_gifts(db))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_shuffled(gifts.rejected_gift_lines(db)) < 20
+    assert values(gifts.rejected_gift_lines(db), "giftkey", "reason") == [(6000, "no_donor_account")]
