@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from giftferry.functions.columns import Names, as_names, classify, or_else, project
-from giftferry.operators.lookups import JoinKeys, lookup
+from giftferry.functions.columns import Names, as_column, as_names, classify, or_else, project
+from giftferry.operators.lookups import JoinKeys, lookup, possibly_matching
+from giftferry.sources.storage import materialize
 
 Merge = Callable[[Column, Column], Column]
 
@@ -69,6 +71,23 @@ def upsert(target: DataFrame, source: DataFrame, key: Names, on_match: Mapping[s
     return project(joined, *keys, **merged, action=action, before="before")
 
 
+def possibly_changed(before: DataFrame, after: DataFrame, key: Names) -> tuple[DataFrame, DataFrame]:
+    """Two written tables without most of the rows that are equal in both. It thins them before ``diff_rows``.
+
+    Only hashes are shuffled. A key goes, from both tables, only if its two rows have the same 64-bit hash. Tables with
+    nested columns stay whole, because a hash does not tell where in such a value the nulls are.
+    """
+    if not all(isinstance(column.dataType, AtomicType) for column in after.schema):
+        return before, after
+    # Hashing skips nulls, so a value that moved to the next column would pass for unchanged without the flags.
+    cells = [part for name in after.columns for part in (as_column(name).isNull(), as_column(name))]
+    old, new = (rows.withColumn("_key_hash", F.hash(*map(as_column, as_names(key)))) for rows in (before, after))
+    versions = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    balances = versions.groupBy("_key_hash", F.xxhash64(*cells)).agg(F.sum("_side").alias("_balance"))
+    changed = materialize(balances.where("_balance <> 0").select("_key_hash"))
+    return tuple(possibly_matching(rows, "_key_hash", changed, "_key_hash").drop("_key_hash") for rows in (old, new))
+
+
 def diff_rows(before: DataFrame, after: DataFrame, key: Names) -> DataFrame:
     """What it takes to turn ``before`` into ``after``, which have the same columns and are unique on ``key``.
 

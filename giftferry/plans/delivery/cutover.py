@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftferry.functions.columns import literal_table, project, same, union_all
-from giftferry.operators.changes import CHANGES, UNCHANGED, diff_rows
+from giftferry.operators.changes import CHANGES, UNCHANGED, diff_rows, possibly_changed
 from giftferry.operators.quality import DataQualityError, count_keys
 from giftferry.operators.totals import ControlTotals
 from giftferry.plans.delivery.migration import PHASES, Load
@@ -39,7 +39,8 @@ def _write_changes(load: str, earlier: DataFrame, final: DataFrame, path: str) -
     except DataQualityError as error:
         raise DataQualityError(f"{load}: {error}") from error
     totals = ControlTotals(**{action: F.count_if(F.col("action") == action) for action in CHANGES})
-    differences = diff_rows(earlier, final, _key(load)).where(F.col("action") != UNCHANGED)
+    before, after = possibly_changed(earlier, final, _key(load))
+    differences = diff_rows(before, after, _key(load)).where(F.col("action") != UNCHANGED)
     changes = storage.write_table(totals.watch(differences), path)
     inserted, updated, deleted = map(totals.of(changes).get, CHANGES)
     return changes, [inserted, updated, deleted, n_final - inserted - updated]

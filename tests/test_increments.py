@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from giftferry import RunOptions
+from giftferry.operators.changes import diff_rows
 from giftferry.operators.quality import DataQualityError
 from giftferry.plans.delivery import additions, cutover
 from giftferry.plans.giving.funds import campaign_load
@@ -119,3 +120,21 @@ def test_the_runs_in_two_output_folders_are_compared_and_left_alone(spark, sourc
         ("C", "insert", None),
     ]
     assert files_in(tmp_path / "runs") == before
+
+
+def test_unchanged_rows_stay_out_of_the_comparison_of_columns(spark, options, written, monkeypatch):
+    columns, compared = "external_id string, a string, b string, at timestamp_ntz", []
+    kept = [(str(n), "x", None, None) for n in range(1000)]
+    earlier = frame(spark, columns, [*kept, ("moved", "x", None, None), ("later", "", "", "2020-01-01")])
+    final = frame(spark, columns, [*kept, ("moved", None, "x", None), ("later", "", "", "2020-01-01 00:00:00.000001")])
+
+    def counting_diff(before, after, key):
+        compared.append(before.count() + after.count())
+        return diff_rows(before, after, key)
+
+    monkeypatch.setattr(cutover, "diff_rows", counting_diff)
+    with Job("cutover", spark, "unused", options) as job:
+        changes = cutover.export_changes(job, {"load": earlier}, {"load": final})
+    assert values(changes, "external_id", "changed_columns") == [("later", "at"), ("moved", "a,b")]
+    assert [list(row.values()) for row in read_rows(written("cutover/reports/counts"))] == [["load", 0, 2, 0, 1000]]
+    assert compared == [4]
