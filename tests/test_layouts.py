@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftferry import RunOptions, cli
+from giftferry.operators import lookups
 from giftferry.operators.totals import ControlTotals
 from giftferry.plans.audit import trace as tracing
 from giftferry.plans.audit.trace import ledger_line_trace, transaction_trace
@@ -22,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     children_of,
     configured,
+    frame,
     nodes_below,
     plan_nodes,
     rows_scanned,
@@ -112,3 +114,22 @@ def test_the_trace_is_sampled_and_sorted_without_joining_it_again(spark, corrupt
         unsorted = ledger_line_trace(spark, corrupted)
         assert rows_shuffled(unsorted) == 0
     assert assert_meets_spec("ledger_line_trace", corrupted, unsorted) > 0
+
+
+def test_a_lookup_by_number_sorts_one_column_and_tells_keys_with_one_number_apart(spark):
+    keys = [(1, "a"), (1, "b"), (2, "a"), (1, ""), (1, None)]
+    rows = frame(spark, "kind int, key string", [*keys, (1, "a"), (1, "c")])
+    other = frame(spark, "kind int, key string, n int", [(*key, n) for n, key in enumerate(keys)])
+    by_sorting = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": 0}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **by_sorting}):
+        found = lookups.lookup_by_number(rows, other, ["kind", "key"], F.hash(F.length("key")))
+        assert {node.sortOrder().size() for node in plan_nodes(found) if node.nodeName() == "Sort"} == {1}
+    assert values(found) == [(1, "", 3), (1, "a", 0), (1, "a", 0), (1, "b", 1), (2, "a", 2)]
+
+
+def test_the_trace_does_not_carry_names_and_audit_dates_through_its_joins(spark, sample, options, written):
+    assert assert_meets_spec("largest_gift_trace", sample, tracing.largest_gift_trace(spark, sample, options)) > 0
+    staging = written("largest_gift_trace/staging")
+    assert assert_meets_spec("ledger_line_trace", sample, spark.read.parquet(str(staging / "trace"))) > 0
+    transactions = spark.read.parquet(str(staging / "screened_gifts"))
+    assert set(values(transactions, "account_name", "giftcrdate")) == {(None, None)}
