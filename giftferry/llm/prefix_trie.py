@@ -58,9 +58,9 @@ def encode_turns(
 ) -> DataFrame:
     """A written table with each turn's ``conv_id``, its ``position`` from 1 and its ``turn_id``, but without its text.
 
-    The id is a 128-bit hash of the role and the whole text, with the number of words between ASCII white space. A null
-    role or text is empty. A null order comes first, and ties go by role, then text. A repeated row is a further turn.
-    Rows without a conversation id are left out.
+    The id is 128 bits of the SHA-256 of the role and the whole text, with the number of words between ASCII white
+    space. A null role or text is empty. A null order comes first, and ties go by role, then text. A repeated row is a
+    further turn. Rows without a conversation id are left out.
     """
     rows = turns.select(
         as_column(id_column).cast("long").alias("conv_id"),
@@ -69,9 +69,12 @@ def encode_turns(
         text_of(text_column),
     )
     numbered = sequence_within(rows.where("conv_id IS NOT NULL"), "conv_id", ["turn", "role", "text"], "position")
-    turn_id = r"""struct(xxhash64('high', role, text) AS high, xxhash64('low', role, text) AS low,
+    # Some texts have the same XXH64 under every seed, so a second seed would not tell them apart.
+    digest = "sha2(concat(string(octet_length(role)), ':', role, text), 256) AS digest"
+    turn_id = r"""struct(bigint(conv(substr(digest, 1, 16), 16, -10)) AS high,
+                         bigint(conv(substr(digest, 17, 16), 16, -10)) AS low,
                          bigint(regexp_count(text, r'[^\x20\x09-\x0D]+')) AS tokens) AS turn_id"""
-    return stage(numbered.selectExpr("conv_id", "position", turn_id))
+    return stage(numbered.selectExpr("*", digest).selectExpr("conv_id", "position", turn_id))
 
 
 def _turn_columns(width: int) -> list[str]:

@@ -13,6 +13,12 @@ from giftferry.llm.queries import trie_report
 from tests.llm.support import CLASHING, ODD_TEXTS, words_of
 from tests.support import assert_same_rows, frame, values
 
+# Two texts that were constructed to have the same XXH64 hash, whatever its seed.
+HASH_TWINS = (
+    "000A}LT0 is the first half, and 0000g0a8 is the second one of them.",
+    "D2y!!!!1 is the first half, and 0000!@!! is the second one of them.",
+)
+
 
 def turns(spark, rows):
     table = frame(spark, "conv_id long, turn long, role string, text string", rows)
@@ -74,6 +80,15 @@ def test_odd_rows_and_many_copies_of_one_conversation(spark):
     assert_same_rows(trie_report(encoded.union(only_named)).collect(), brute_force({**in_order(rows), 30: []}))
 
 
+def test_turns_with_equal_fast_hashes_stay_apart(spark):
+    openings = [("user", text) for text in HASH_TWINS] + [(role, "hello") for role in HASH_TWINS]
+    rows = [(n, turn, *said) for n, first in enumerate(openings) for turn, said in enumerate([first, ("bot", "yes")])]
+    table = turns(spark, rows)
+    assert table.select(F.xxhash64("role", "text")).where("turn = 0").distinct().count() == 2
+    assert_same_rows(trie_report(encode_turns(table)).collect(), brute_force(in_order(rows)))
+    assert drop_covered_conversations(table).count() == len(rows)
+
+
 def test_a_conversation_with_most_of_the_rows(spark):
     long = spark.range(120_000).selectExpr("7L AS conv_id", "id AS turn", "'user' AS role", "'go on' AS text")
     table = long.union(long.where("turn < 40000").withColumn("conv_id", F.lit(3)))
